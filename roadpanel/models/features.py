@@ -78,12 +78,12 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> SQLTransformer:
     return _replacing({name: scaled[name] for name in cols})
 
 
-def fit_indexer(train: DataFrame, indexes: Mapping[str, str]) -> StringIndexerModel:
+def fit_indexer(train: DataFrame, indexes: Mapping[str, str]) -> PipelineModel:
     """A stage that numbers each column's codes from 0, the most frequent in ``train`` first.
 
     Ties go by the code's text. Null and unseen codes share the next free number.
     """
-    return _indexer(indexes, _count_categories(train, list(indexes)))
+    return PipelineModel(_indexers(indexes, _count_categories(train, list(indexes))))
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], on_invalid: str = "skip") -> DataFrame:
@@ -140,7 +140,7 @@ def fit_preparation(
     inputs = [f"_scaled_{name}" if name in scaled else name for name in features.names]
     return PipelineModel(
         [
-            *([_indexer(features.categorical, categories)] if categories else []),
+            *_indexers(features.categorical, categories),
             SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
             VectorAssembler(inputCols=inputs, outputCol=FEATURES),
         ]
@@ -160,13 +160,15 @@ def _count_categories(train: DataFrame, cols: Sequence[str]) -> list[CodeCounts]
     return concurrently(train.sparkSession, *(partial(count, name) for name in cols))
 
 
-def _indexer(indexes: Mapping[str, str], categories: list[CodeCounts]) -> StringIndexerModel:
-    return StringIndexerModel.from_arrays_of_labels(
-        [[code for code in counts if code is not None] for counts in categories],
-        inputCols=list(indexes),
-        outputCols=list(indexes.values()),
-        handleInvalid="keep",
-    )
+def _indexers(indexes: Mapping[str, str], categories: list[CodeCounts]) -> list[StringIndexerModel]:
+    # One stage per column: ``from_arrays_of_labels`` pads the shorter lists of codes, which would
+    # shift the number that unseen codes get.
+    return [
+        StringIndexerModel.from_labels(
+            [code for code in counts if code is not None], name, index, handleInvalid="keep"
+        )
+        for (name, index), counts in zip(indexes.items(), categories, strict=True)
+    ]
 
 
 def _index_moments(counts: list[int]) -> tuple[float | None, float | None]:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from roadpanel.functions.numeric import clip, finite, is_finite
 from roadpanel.operators.reshape import aggregate_by_column, column_at
 
+# A mean is kept as a base plus a small offset, so that values far from zero lose no precision.
 # ``aa``, ``bb`` and ``ab`` are sums of products of deviations from the two means.
 _PAIR_MOMENTS = (
-    "a bigint, b bigint, n double, mean_a double, mean_b double, aa double, bb double, ab double"
+    "a bigint, b bigint, n double, base_a double, base_b double, offset_a double, offset_b double, "
+    "aa double, bb double, ab double"
 )
 
 
@@ -32,7 +34,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")
     for side in "ab":
-        mean = F.when(n > 0, F.col(f"mean_{side}"))
+        base, mean = F.when(n > 0, F.col(f"base_{side}")), F.col("mean")
+        parts = parts.withColumn("mean", base - F.min(base).over(pair) + F.col(f"offset_{side}"))
         pooled = F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
         parts = parts.withColumn(f"shift_{side}", mean - pooled)
 
@@ -70,7 +73,7 @@ def _pearson(ab: Column, aa: Column, bb: Column, defined: Column) -> Column:
 def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task's reduction, built from closures so that executors need not import this package.
 
-    Entry ``[i, j]`` of ``mean`` and ``square`` describes column i on the rows where j is present.
+    Entry ``[i, j]`` of a matrix describes column i on the rows where j is present.
     """
 
     def batch_moments(values: np.ndarray):
@@ -81,32 +84,34 @@ def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         n = weights @ weights.T
         offset = centred @ weights.T / np.maximum(n, 1)
         raw_square = (centred * centred) @ weights.T
-        mean = origin[:, None] + offset
+        base = np.repeat(origin[:, None], width, axis=1)
         square = raw_square - n * offset**2
         cross = centred @ centred.T - n * offset * offset.T
         # Where those subtractions cancelled, start again from the rows. A constant then has
         # exactly its own value as mean and exactly no spread.
         for i, j in zip(*np.nonzero((n > 0) & (square <= 1e-4 * raw_square))):
             x, y = values[[i, j]][:, present[i] & present[j]]
-            mean[i, j] = x[0] + (x - x[0]).mean()
-            deviation = x - mean[i, j]
+            base[i, j], offset[i, j] = x[0], (x - x[0]).mean()
+            deviation = x - x[0] - offset[i, j]
             square[i, j] = deviation @ deviation
             cross[i, j] = cross[j, i] = deviation @ (y - y.mean())
-        return n, mean, square, cross
+        return n, base, offset, square, cross
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, mean, square, cross = np.zeros((4, width, width))
+        n, base, offset, square, cross = np.zeros((5, width, width))
         for batch in batches:
             values = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], dtype=float)
-            added, added_mean, added_square, added_cross = batch_moments(values)
+            added, added_base, added_offset, added_square, added_cross = batch_moments(values)
             share = added / np.maximum(n + added, 1)
-            gap = added_mean - mean
+            base = np.where(n > 0, base, added_base)
+            gap = added_base - base + added_offset - offset
             square += added_square + n * share * gap**2
             cross += added_cross + n * share * gap * gap.T
-            mean += share * gap
+            offset += share * gap
             n += added
         a, b = np.triu_indices(width, k=1)
-        moments = {"n": n, "mean_a": mean, "mean_b": mean.T, "aa": square, "bb": square.T, "ab": cross}
+        moments = {"n": n, "base_a": base, "base_b": base.T, "offset_a": offset, "offset_b": offset.T}
+        moments |= {"aa": square, "bb": square.T, "ab": cross}
         yield pa.record_batch({"a": a, "b": b, **{name: m[a, b] for name, m in moments.items()}})
 
     return reduce_partition

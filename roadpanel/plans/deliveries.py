@@ -120,7 +120,8 @@ def judge_files(files: DataFrame) -> DataFrame:
 
     def month_and_type(cells: Column) -> Column:
         month, holder_type = cell_at(cells, "period_no"), cell_at(cells, "_type_no")
-        return F.when(is_year_month(month), F.concat_ws(",", F.trim(month), F.trim(holder_type)))
+        # A valid month has six digits, so no separator is needed, and an absent type reads as empty.
+        return F.when(is_year_month(month), F.concat_ws("", F.trim(month), F.trim(holder_type)))
 
     months = F.transform("records", lambda cells: cell_at(cells, "period_no"))
     keys = F.sort_array(F.array_compact(F.transform("records", month_and_type)))

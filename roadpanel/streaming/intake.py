@@ -63,7 +63,7 @@ def stream_source_files(
     by_district, by_year = hash_part("district_id"), utc_year("received_at")
     ledger = AppendTable(spark, f"{job.folder}/ledger", entries.schema, by_year)
     current = MergeTable(spark, f"{job.folder}/current", _file_slots(entries).schema, by_district)
-    quarantine = AppendTable(spark, f"{job.folder}/quarantine", refused_files(judged).schema, by_year)
+    quarantine = refused_file_table(spark, job.folder)
 
     def update_slots(files: DataFrame) -> None:
         ledger.append_new(files, key=["file_id"])
@@ -83,6 +83,15 @@ def stream_source_files(
     return current.read()
 
 
+def refused_file_table(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The quarantine that :func:`stream_source_files` keeps."""
+    schema = StructType.fromDDL(
+        "file_id bigint, district_id bigint, source_name string, received_at timestamp, "
+        "reason string, header array<string>, bad_month_values array<string>"
+    )
+    return AppendTable(spark, f"{output_dir}/quarantine", schema, utc_year("received_at"))
+
+
 def stream_distinct_reports(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
