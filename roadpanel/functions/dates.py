@@ -18,9 +18,9 @@ def is_year_month(key: ColumnOrName) -> Column:
 
 def parse_year_month(key: ColumnOrName) -> Column:
     """The first day of the month that a ``yyyyMM`` key names."""
-    digits = F.trim(key)
-    first_day = month_start(F.substring(digits, 1, 4), F.substring(digits, 5, 2))
-    return F.when(column(key).rlike(_YEAR_MONTH), first_day)
+    key = column(key)
+    number = key.try_cast("int")
+    return F.when(key.rlike(_YEAR_MONTH), month_start(number / 100, number % 100))
 
 
 def parse_date(text: ColumnOrName) -> Column:

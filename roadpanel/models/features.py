@@ -61,7 +61,7 @@ def fit_median_filler(
 
     A column that has no value there is filled with ``empty``.
     """
-    found = ValueCounts.of_columns(train, cols).lower_medians().dropna()
+    found = ValueCounts.of(train, cols).lower_medians().dropna()
     medians, types = dict(found.select("column_name", "median").collect()), dict(train.dtypes)
     return _replacing({c: _filled_sql(c, types[c], medians.get(c, empty)) for c in cols})
 
@@ -98,7 +98,7 @@ def filled_dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     All come from one scan. Sums are taken about the median, where a filled gap adds nothing and a
     constant column has a variance of exactly 0.
     """
-    values = ValueCounts.of_columns(df, cols)
+    values = ValueCounts.of(df, cols)
     medians = F.broadcast(values.lower_medians().select("column_name", "median"))
     median, times = F.col("median").cast("double"), F.col("times")
     gap = F.coalesce(F.col("value").cast("double"), median) - median
@@ -118,7 +118,7 @@ def fit_preparation(
 ) -> PipelineModel:
     """Learn the whole preparation: fill with medians, index codes, scale, and assemble.
 
-    The result adds the vector ``features``, in which nothing is missing, and changes no column.
+    The result adds the scaled columns and the vector ``features``, and changes no other column.
     Indexes stay categories, as trees need them, unless ``scale_indexes`` makes them numbers too.
     """
     spread, categories = concurrently(
@@ -136,8 +136,8 @@ def fit_preparation(
         for index, counts in zip(features.categorical.values(), categories, strict=True):
             scaled[index] = _scaled_sql(quoted(index), *_index_moments(list(counts.values())))
 
-    added = ", ".join(f"{sql} AS {quoted(f'_scaled_{name}')}" for name, sql in scaled.items())
-    inputs = [f"_scaled_{name}" if name in scaled else name for name in features.names]
+    added = ", ".join(f"{sql} AS {quoted(scaled_name(name))}" for name, sql in scaled.items())
+    inputs = [scaled_name(name) if name in scaled else name for name in features.names]
     return PipelineModel(
         [
             *_indexers(features.categorical, categories),
@@ -147,6 +147,11 @@ def fit_preparation(
     )
 
 
+def scaled_name(feature: str) -> str:
+    """The column in which a preparation leaves a feature once it is filled and scaled."""
+    return f"{feature}_scaled"
+
+
 def _count_categories(train: DataFrame, cols: Sequence[str]) -> list[CodeCounts]:
     """For each column, the row count of each code in the order of their numbers: null is last."""
 
@@ -189,7 +194,7 @@ def _filled_sql(name: str, data_type: str, median: float | None) -> str:
 def _scaled_sql(value: str, mean: float | None, deviation: float | None) -> str:
     if not deviation:
         return f"IF({value} IS NULL, NULL, 0D)"
-    return f"({value} - {mean}D) / {deviation}D"
+    return f"({value} - {mean}D) * {1 / deviation}D"
 
 
 def _replacing(expressions: Mapping[str, str]) -> SQLTransformer:

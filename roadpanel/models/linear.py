@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from roadpanel.functions.names import quoted
 from roadpanel.functions.numeric import finite
-from roadpanel.models.moments import Moments, moment_aggregates
+from roadpanel.models.moments import Moments
 from roadpanel.operators.columns import complete_rows
+from roadpanel.operators.reshape import stack_cells
 from roadpanel.runtime import small_frame
 
 
@@ -39,12 +40,12 @@ class LinearModel:
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """One model for all rows. Without any row every coefficient is 0."""
-    totals = _moments(train, features, label).first()
-    if totals.n == 0:
+    found = _gather(_moments(train, features, label).toArrow())
+    if not found:
         return LinearModel(0.0, dict.fromkeys(features, 0.0), 0)
-    intercept, coefficients = Moments.from_aggregates(totals).least_squares()
+    intercept, coefficients = found[0].least_squares()
     weights = dict(zip(features, coefficients.tolist(), strict=True))
-    return LinearModel(float(intercept), weights, totals.n)
+    return LinearModel(float(intercept), weights, int(found[0].n))
 
 
 def fit_linear_by_group(
@@ -58,9 +59,7 @@ def fit_linear_by_group(
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            lists = {name: batch[name].flatten().to_numpy() for name in Moments._fields[1:]}
-            fields = {name: values.reshape(len(batch), -1) for name, values in lists.items()}
-            moments = Moments.from_aggregates({"n": batch["n"], **fields})
+            moments = Moments.from_arrow(batch)
             intercept, coefficients = moments.least_squares()
             figures = [intercept, *coefficients.T, *moments.errors(intercept, coefficients)]
             columns = [*batch.select([*by, "n"]).columns, *map(pa.array, figures)]
@@ -82,19 +81,40 @@ def backtest_by_year(
     once however many years there are.
     """
     dated = df.where(F.col(date).isNotNull()).withColumn("_year", F.year(date))
-    totals = sorted(_moments(dated, features, label, ["_year"]).collect())
-    yearly = [Moments.from_aggregates(row) for row in totals]
+    totals = _moments(dated, features, label, ["_year"]).toArrow().sort_by("_year")
+    years, yearly = totals["_year"].to_pylist(), _gather(totals)
 
     results = []
-    for row, test, train in zip(totals[1:], yearly[1:], accumulate(yearly, Moments.pooled)):
+    for year, test, train in zip(years[1:], yearly[1:], accumulate(yearly, Moments.pooled)):
         if train.n >= min_train_rows:
             rmse, r2 = test.errors(*train.least_squares())
             baseline, _ = test.errors(train.mean[-1], np.zeros(len(features)))
-            results.append((row["_year"], int(train.n), row.n, *map(float, (rmse, r2, baseline))))
+            results.append((year, train.n, test.n, rmse, r2, baseline))
     schema = "year int, n_train bigint, n_test bigint, rmse double, r2 double, baseline_rmse double"
     return small_frame(df.sparkSession, results, schema).withColumn("r2", finite("r2"))
 
 
 def _moments(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
+    """A row of :class:`Moments` per group, gathered from one narrow row per variable."""
     cols = [*features, label]
-    return complete_rows(df, cols).groupBy(*by).agg(*moment_aggregates(cols))
+    figures = F.struct(
+        F.avg("value").alias("mean"),
+        F.array(*(F.covar_pop("value", other) for other in cols)).alias("covariance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    variables = (
+        stack_cells(complete_rows(df, cols), cols, keep=[*by, *cols])
+        .groupBy(*by, "_position")
+        .agg(F.count("*").alias("n"), figures.alias("figures"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_position", "figures")))["figures"]
+    return variables.groupBy(*by, "n").agg(
+        *(in_order[name].alias(name) for name in ("mean", "low", "high")),
+        F.flatten(in_order["covariance"]).alias("covariance"),
+    )
+
+
+def _gather(groups: pa.Table) -> list[Moments]:
+    batches = filter(len, groups.to_batches())
+    return [group for batch in batches for group in Moments.from_arrow(batch).each()]

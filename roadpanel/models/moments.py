@@ -5,31 +5,16 @@ groups, so a whole batch of groups is solved at once.
 """
 
 import sys
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Directions in which the scaled features vary less than this count as collinear.
 _RANK_TOLERANCE = 1e-12
 
 
-def moment_aggregates(cols: Sequence[str]) -> list[Column]:
-    """The aggregates that :meth:`Moments.from_aggregates` reads."""
-    pairs = combinations_with_replacement(cols, 2)
-    return [
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, cols)).alias("mean"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariance"),
-        F.array(*map(F.min, cols)).alias("low"),
-        F.array(*map(F.max, cols)).alias("high"),
-    ]
-
-
 class Moments(NamedTuple):
     """Count, means, population covariances and ranges of a set of rows."""
 
@@ -40,13 +25,16 @@ class Moments(NamedTuple):
     high: np.ndarray
 
     @classmethod
-    def from_aggregates(cls, fields: Mapping[str, object]) -> "Moments":
-        """Unpack the aggregates, of which the covariances are the upper triangle only."""
-        n, mean, triangle, low, high = (np.asarray(fields[name], float) for name in cls._fields)
-        row, col = np.triu_indices(mean.shape[-1])
-        covariance = np.empty((*mean.shape, mean.shape[-1]))
-        covariance[..., row, col] = covariance[..., col, row] = triangle
-        return cls(n, mean, covariance, low, high)
+    def from_arrow(cls, groups: pa.RecordBatch) -> "Moments":
+        """Read a row per group, with each field in the column of its name and matrices flattened."""
+        mean, covariance, low, high = (
+            groups[name].flatten().to_numpy().reshape(len(groups), -1) for name in cls._fields[1:]
+        )
+        return cls(groups["n"].to_numpy(), mean, covariance.reshape(*mean.shape, -1), low, high)
+
+    def each(self) -> list["Moments"]:
+        """The groups of a batch one by one."""
+        return [Moments(*fields) for fields in zip(*self, strict=True)]
 
     def pooled(self, other: "Moments") -> "Moments":
         """The moments of one group's rows and another's together."""

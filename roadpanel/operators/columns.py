@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from roadpanel.functions.names import quoted
+from roadpanel.functions.names import plain_names, quoted
 from roadpanel.functions.numeric import is_finite
 
 
@@ -54,6 +54,11 @@ def drop_marker_columns(df: DataFrame, suffix: str = "_indi") -> DataFrame:
     return df.drop(*(name for name in df.columns if name.lower().endswith(suffix)))
 
 
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """Rename the columns, as read from a header, to lower-case names that need no quoting."""
+    return df.toDF(*plain_names(df.columns).values())
+
+
 def require_columns(df: DataFrame, required: Sequence[str], filled: bool = False) -> DataFrame:
     """Return ``df`` if it has the required columns and, with ``filled``, a value in each.
 
@@ -72,7 +77,7 @@ def require_columns(df: DataFrame, required: Sequence[str], filled: bool = False
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row.
 
-    The optimiser may copy a plain projection into a lambda that uses it, where it would be computed
-    again for every array element. It does not look through a generator.
+    The optimiser copies a plain projection into each filter and lambda that uses it, where a costly
+    parse would run again and again. It does not look through a generator.
     """
     return df.select("*", F.inline(F.array(F.struct(*(c.alias(n) for n, c in columns.items())))))

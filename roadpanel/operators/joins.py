@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from roadpanel.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
+
+# A key with this many rows is too much for one task. Only the largest HEAVY_KEYS need special
+# care: any other holds under a ten-thousandth of the table.
 HEAVY_KEY_ROWS = 50_000
 HEAVY_KEYS = 10_000
 
@@ -27,7 +30,7 @@ def null_safe_join(
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], skew_like: DataFrame | None = None
 ) -> DataFrame:
-    """Inner-join rows to a lookup of scalar columns that has at most one row per key.
+    """Inner-join rows to a lookup that has at most one row per key.
 
     The lookup is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the rows
     stay where they are. Beyond that only the entries of the heaviest keys are broadcast, at most
@@ -42,14 +45,24 @@ def join_lookup(
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return null_safe_join(rows, F.broadcast(lookup), on)
 
-    heavy = F.broadcast(_heavy_keys(rows if skew_like is None else skew_like, on))
-    heavy_entries = F.broadcast(null_safe_join(lookup, heavy, on, "left_semi"))
-    light_rows = null_safe_join(rows, heavy, on, "left_anti")
-    return null_safe_join(rows, heavy_entries, on).unionByName(
+    heavy = heavy_keys(rows if skew_like is None else skew_like, on)
+    if heavy is None:
+        return null_safe_join(rows, lookup.hint("merge"), on)
+    heavy_entries = null_safe_join(lookup, F.broadcast(heavy), on, "left_semi")
+    light_rows = null_safe_join(rows, F.broadcast(heavy), on, "left_anti")
+    return null_safe_join(rows, F.broadcast(heavy_entries), on).unionByName(
         null_safe_join(light_rows, lookup.hint("merge"), on)
     )
 
 
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The at most ``HEAVY_KEYS`` keys that have too many rows for one task, or None if none has."""
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    keys = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS).orderBy(F.desc("_rows")).drop("_rows")
+    heaviest = keys.limit(HEAVY_KEYS).toArrow()
+    return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
+
+
 def _with_constants(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     entry = lookup.first()
     constants = {
@@ -64,10 +77,8 @@ def _size_in_bytes(df: DataFrame) -> int:
     for name, data_type in df.dtypes:
         if data_type in ("string", "binary"):
             row_size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif data_type == "array<double>":
+            row_size += _BYTES_PER_FIELD * F.coalesce(F.array_size(name), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            raise TypeError(f"Cannot measure the lookup column {name} of type {data_type}")
     return df.agg(F.sum(row_size)).first()[0] or 0
-
-
-def _heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    heaviest = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS).orderBy(F.desc("_rows"))
-    return checkpoint(heaviest.limit(HEAVY_KEYS).drop("_rows"))

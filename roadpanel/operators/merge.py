@@ -75,7 +75,7 @@ def _all_equal(name: str, n_rows: Column) -> Column:
     return (filled == 0) | ((filled == n_rows) & (F.min(name) == F.max(name)))
 
 
-def _suffix_clashes(sources: Sources, on: Sequence[str]) -> Sources:
+def _suffix_clashes(sources: Sources, on: Sequence[str]) -> dict[str, DataFrame]:
     uses = Counter(c for frame in sources.values() for c in frame.columns if c not in on)
     return {
         name: frame.withColumnsRenamed({c: f"{c}_{name}" for c in frame.columns if uses[c] > 1})
@@ -86,17 +86,25 @@ def _suffix_clashes(sources: Sources, on: Sequence[str]) -> Sources:
 def _merge(sources: Sources, on: list[str], distinct: bool, outer: bool) -> DataFrame:
     sources = _suffix_clashes(sources, on)
     crowded = _crowded_keys(sources, on)
-    if distinct and crowded:
-        # The crowd may be mere copies, which collapse before they are shuffled.
-        sources = {name: stage(frame.distinct()) for name, frame in sources.items()}
-        crowded = _crowded_keys(sources, on)
-    elif distinct:
-        # No key is large, so one shuffle by key serves both to drop copies and to join.
-        sources = {name: frame.repartition(*on).distinct() for name, frame in sources.items()}
-
-    frames = list(sources.values())
+    frames = key_holders = list(sources.values())
+    if distinct:
+        # A source that crowds a key by itself may be a flood of copies, which collapse before they
+        # are shuffled. In any other source one shuffle by key serves to drop copies and to join.
+        collapsed = {
+            name: stage(frame.distinct())
+            for name, frame in sources.items()
+            if any(key[f"n_{name}"] > CROWDED_KEY_ROWS for key in crowded)
+        }
+        if collapsed:
+            sources |= collapsed
+            crowded, key_holders = _crowded_keys(sources, on), list(sources.values())
+        frames = [
+            frame if name in collapsed else frame.repartition(*on).distinct()
+            for name, frame in sources.items()
+        ]
     if not crowded:
-        return _join_all(frames, on, key_holders=frames if outer else None)
+        return _join_all(frames, on, key_holders if outer else None)
+
     shares = _split_crowded_keys(frames, on, crowded)
     originals = [share.where(~F.col("_replica")) for share in shares]
     frames = [share.drop("_replica") for share in shares]
@@ -106,6 +114,7 @@ def _merge(sources: Sources, on: list[str], distinct: bool, outer: bool) -> Data
 def _join_all(
     frames: list[DataFrame], on: list[str], key_holders: list[DataFrame] | None
 ) -> DataFrame:
+    """Join on the keys that all frames have or, if given, on those that any key holder has."""
     if key_holders is None:
         return reduce(lambda merged, frame: merged.join(frame, on), frames)
     # Left joins onto the list of keys keep one partitioning. A chain of full outer joins would

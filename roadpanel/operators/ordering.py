@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import ColumnOrName
+from roadpanel.operators.joins import heavy_keys, null_safe_join
 from roadpanel.runtime import checkpoint, shuffle_partitions, small_frame
 
 SLICE = "_slice"
@@ -59,15 +60,23 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
     )
 
 
-def with_slices(df: DataFrame, order: str) -> DataFrame:
-    """Add ``SLICE``, which cuts a numeric column into consecutive ranges with equally many rows.
+def slice_heavy_groups(df: DataFrame, by: Sequence[str], order: str) -> DataFrame | None:
+    """Cut the groups that are too large for one task into consecutive ranges of a numeric column.
 
-    A running total over a large group can then be taken within each slice, in parallel, and
-    shifted by the totals of the slices before it. There are a few slices per shuffle task. The
-    cuts are constants of the plan, so a retried task puts every row in the same slice.
+    Adds ``SLICE``, which numbers the ranges from 1 and is 0 in all other groups; returns None if no
+    group is that large. A running total can then be taken within each slice, in parallel, and
+    shifted by the totals of the slices before it. There are a few slices per shuffle task, with
+    equally many rows. The cuts are constants of the plan, so a retried task slices its rows alike.
     """
+    heavy = heavy_keys(df, by)
+    if heavy is None:
+        return None
+    marked = null_safe_join(df, F.broadcast(heavy.withColumn("_heavy", F.lit(True))), by, "left")
+
     slices = 4 * shuffle_partitions(df.sparkSession)
     shares = [i / slices for i in range(1, slices)]
-    cuts = df.approxQuantile(order, shares, relativeError=0.25 / slices)
+    cuts = marked.where("_heavy").approxQuantile(order, shares, relativeError=0.25 / slices)
     splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
-    return Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(df)
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(marked)
+    number = F.coalesce(F.col(SLICE).cast("int"), F.lit(0)) + 1
+    return ranged.withColumn(SLICE, F.when(F.col("_heavy"), number).otherwise(0)).drop("_heavy")

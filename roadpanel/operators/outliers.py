@@ -7,27 +7,29 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.operators.joins import join_lookup
+from roadpanel.operators.joins import join_lookup, null_safe_join
 from roadpanel.operators.quantiles import QUARTILES, ValueCounts, approx_quantiles
-from roadpanel.operators.reshape import column_at, stack_cells
+from roadpanel.operators.reshape import stack_cells
+from roadpanel.runtime import checkpoint
 
 FENCE_MULTIPLIER = 1.5
 
 _HINGES = {"q1": 0.25, "q3": 0.75}
+_SIDES = ("lower_fence", "upper_fence")
 
 
 def iqr_fences(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """Per group and ``column_name``: ``n``, exact ``q1`` and ``q3``, and the two fences."""
-    return _with_fences(ValueCounts.of_columns(df, cols, by).quantiles(_HINGES), k)
+    return _with_fences(ValueCounts.of(df, cols, by).quantiles(_HINGES), k)
 
 
 def outlier_counts(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """The figures of :func:`iqr_fences` and ``n_outside``, from one scan of ``df``."""
-    values = ValueCounts.of_columns(df, cols, by)
+    values = ValueCounts.of(df, cols, by)
     return _count_outside(values.counts, _with_fences(values.quantiles(_HINGES), k), values.by)
 
 
@@ -42,18 +44,24 @@ def approx_outlier_counts(
 
     ``n_outside`` is still exact for the fences that are returned.
     """
-    fences = _with_fences(approx_quantiles(df, cols, _HINGES, by, accuracy), k)
-    cells = stack_cells(df, cols, by).withColumns({"column_name": column_at(cols), "times": F.lit(1)})
-    return _count_outside(cells, fences, [*by, "column_name"])
+    position = F.array_position(F.lit(list(cols)), F.col("column_name")).cast("int") - 1
+    quartiles = approx_quantiles(df, cols, _HINGES, by, accuracy).withColumn("_position", position)
+    fences, key = checkpoint(_with_fences(quartiles, k)), [*by, "_position"]
+
+    # Each row looks up all its columns' fences at once, which is far cheaper than a join per cell.
+    in_order = F.sort_array(F.collect_list(F.struct("_position", *_SIDES)))
+    limits = fences.groupBy(*by).agg(*(in_order[side].alias(side) for side in _SIDES))
+    cells = stack_cells(join_lookup(df, limits, by), cols, keep=[*by, *_SIDES])
+    cells = cells.withColumns({side: F.get(side, "_position") for side in _SIDES})
+    beyond = cells.where(is_outside()).groupBy(*key).agg(F.count("*").alias("n_outside"))
+    return null_safe_join(fences, beyond, key, "left").fillna(0, "n_outside").drop("_position")
 
 
 def flag_outliers(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """Add ``is_outlier``: whether any of ``cols`` is missing or beyond its group's fences."""
-    limits = {
-        (name, side): f"_{side}_{name}" for name in cols for side in ("lower_fence", "upper_fence")
-    }
+    limits = {(name, side): f"_{side}_{name}" for name in cols for side in _SIDES}
     side_by_side = (
         F.max(F.when(F.col("column_name") == name, F.col(side))).alias(alias)
         for (name, side), alias in limits.items()
@@ -84,12 +92,12 @@ def box_stats(
 
     The whiskers are the least and greatest values within the fences.
     """
-    values = ValueCounts.of_column(df, value, by)
+    values = ValueCounts.of(df, [value], by)
     boxes = _with_fences(values.quantiles(QUARTILES), k)
     number = F.col("value").cast("double")
     inlier = F.when(~is_outside(), number)
     return (
-        join_lookup(values.counts, boxes, by)
+        join_lookup(values.counts, boxes.drop("column_name"), by)
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             F.min(inlier).alias("whisker_low"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpanel.functions.dates import is_year_month, parse_year_month
 from roadpanel.functions.names import quoted
-from roadpanel.operators.columns import MissingColumnsError
+from roadpanel.operators.columns import MissingColumnsError, with_computed
 
 # What the name of a month column contains, as in ``YR_MTH`` or ``REF_YR_MTH``.
 PERIOD_TAG = "YR_MTH"
@@ -24,7 +24,7 @@ def resolve_period_column(df: DataFrame, contains: str = PERIOD_TAG) -> str:
 def with_month_start(df: DataFrame) -> DataFrame:
     """The rows with a valid ``yyyyMM`` month key, with its first day added as ``month_start``."""
     key = quoted(resolve_period_column(df))
-    return df.where(is_year_month(key)).withColumn("month_start", parse_year_month(key))
+    return with_computed(df, month_start=parse_year_month(key)).where(F.isnotnull("month_start"))
 
 
 def invalid_period_rows(df: DataFrame) -> DataFrame:

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from roadpanel.functions.numeric import finite
 from roadpanel.operators.columns import floating_columns
 from roadpanel.operators.joins import null_safe_join
-from roadpanel.operators.ordering import SLICE, with_slices
+from roadpanel.operators.ordering import SLICE, slice_heavy_groups
 from roadpanel.operators.reshape import aggregate_by_column
 from roadpanel.runtime import checkpoint, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most distinct values of one group that a single task is asked to rank.
-VALUES_PER_TASK = 100_000
-
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -38,14 +35,8 @@ class ValueCounts:
     by: tuple[str, ...]
 
     @classmethod
-    def of_column(cls, df: DataFrame, value: str, by: Sequence[str] = ()) -> "ValueCounts":
-        """Count the finite values of one column."""
-        counts = df.groupBy(*by, finite(value).alias("value")).agg(F.count("*").alias("times"))
-        return cls(checkpoint(counts), tuple(by))
-
-    @classmethod
-    def of_columns(cls, df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> "ValueCounts":
-        """Count several columns in one scan; ``column_name`` becomes part of the group."""
+    def of(cls, df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> "ValueCounts":
+        """Count the columns in one scan; ``column_name`` becomes part of the group."""
         counts = aggregate_by_column(df, cols, F.count("*").alias("times"), by=[*by, "value"])
         return cls(checkpoint(counts), (*by, "column_name"))
 
@@ -77,18 +68,19 @@ class ValueCounts:
         """
         present = F.when(F.col("value").isNotNull(), F.col("times")).otherwise(0)
         counts = self.counts.withColumn("times", present)
-        largest = counts.groupBy(*self.by).count().agg(F.max("count")).first()[0] or 0
-        if largest <= VALUES_PER_TASK:
+        sliced = slice_heavy_groups(counts, self.by, "value")
+        if sliced is None:
             return _running_totals(counts, self.by, "value")
 
-        # Rank whole slices of the value range first, then only the slices that hold a wanted rank.
-        counts = with_slices(counts, "value")
+        # In a heavy group, rank whole slices first and then look only into those that hold a wanted
+        # rank. That is a few slices for each of a bounded number of groups, so they are broadcast.
+        light, heavy = sliced.where(F.col(SLICE) == 0), sliced.where(F.col(SLICE) > 0)
         piece = [*self.by, SLICE]
-        totals = counts.groupBy(*piece).agg(F.sum("times").alias("times"))
-        is_wanted = reduce(or_, map(_holds_rank, ranks), F.col("n") == 0)
-        wanted = _running_totals(totals, self.by, SLICE).where(is_wanted).drop("times")
-        inside = null_safe_join(counts, wanted, piece)
-        return inside.withColumn("_below", F.col("_below") + _total_before(piece, "value"))
+        totals = heavy.groupBy(*piece).agg(F.sum("times").alias("times"))
+        wanted = _running_totals(totals, self.by, SLICE).where(reduce(or_, map(_holds_rank, ranks)))
+        inside = null_safe_join(heavy, F.broadcast(wanted.drop("times")), piece)
+        inside = inside.withColumn("_below", F.col("_below") + _total_before(piece, "value"))
+        return _running_totals(light, self.by, "value").unionByName(inside)
 
 
 def approx_quantiles(

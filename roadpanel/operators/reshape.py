@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.functions.names import quoted
+from roadpanel.functions.names import ColumnOrName, column, quoted
 from roadpanel.functions.numeric import finite
 from roadpanel.operators.columns import floating_columns
 from roadpanel.runtime import small_frame
@@ -87,9 +87,9 @@ def stack_cells(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) ->
     return cells
 
 
-def column_at(cols: Sequence[str], position: str = "_position") -> Column:
+def column_at(cols: Sequence[str], position: ColumnOrName = "_position") -> Column:
     """The name that stands at a position of ``cols``."""
-    return F.get(F.lit(list(cols)), position)
+    return F.get(F.lit(list(cols)), column(position).cast("int"))
 
 
 def list_every_column(figures: DataFrame, cols: Sequence[str], defaults: dict) -> DataFrame:

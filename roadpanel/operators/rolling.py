@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpanel.functions.numeric import finite
 from roadpanel.operators.joins import join_lookup
-from roadpanel.operators.ordering import SLICE, with_slices
+from roadpanel.operators.ordering import SLICE, slice_heavy_groups
 
 WINDOW_DAYS = 30
 
@@ -50,10 +50,10 @@ def rolling_mean(
     if tie_key is None:
         return join_lookup(rows, daily_rolling_mean(rows, date, cols, days, by), [*by, date])
 
-    # A piece is one slice of one group's day. As a struct it equals itself even if a key is null,
-    # and the join and the running sum below share one shuffle of the rows.
+    # A piece is one group's day, or a slice of it if it is crowded. As a struct it equals itself
+    # even if a key is null, and the join and the running sum below share one shuffle of the rows.
     piece = F.struct(*by, date, SLICE).alias("_piece")
-    rows = with_slices(rows, tie_key)
+    rows = slice_heavy_groups(rows, [*by, date], tie_key) or rows.withColumn(SLICE, F.lit(0))
     terms = _terms(cols)
     carried = _totals_before(_sum_terms(rows, [*by, date, SLICE], terms), date, days, by, terms)
     joined = rows.select(*df.columns, piece).join(carried.select(piece, *terms), "_piece")

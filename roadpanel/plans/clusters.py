@@ -7,22 +7,22 @@ from roadpanel.models.clustering import cluster_rows, sweep_cluster_counts
 from roadpanel.models.features import fit_scaler
 from roadpanel.operators.columns import complete_rows
 from roadpanel.operators.profile import typical_values
+from roadpanel.plans.observations import stored_observations
 from roadpanel.runtime import checkpoint
-from roadpanel.sources.inputs import read_table
 
 _ALL_ACCIDENTS = "t_tfc_acc"
 
 
 def cluster_accident_profiles(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Cluster all complete rows by their unscaled counts. Cluster 0 has the fewest accidents."""
-    observations = read_table(spark, data_dir, "observations")
+    observations = stored_observations(spark, data_dir)
     clustered = cluster_rows(observations, PROFILE_COUNTS, _ALL_ACCIDENTS, k)
     return clustered.select("row_id", "cluster", "distance")
 
 
 def cluster_districts(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Cluster districts by their standardised mean counts. Cluster 0 has the fewest accidents."""
-    rows = complete_rows(read_table(spark, data_dir, "observations"), PROFILE_COUNTS)
+    rows = complete_rows(stored_observations(spark, data_dir), PROFILE_COUNTS)
     districts = checkpoint(typical_values(rows, ["district_id"], PROFILE_COUNTS))
     standardised = fit_scaler(districts, PROFILE_COUNTS).transform(districts)
     clustered = cluster_rows(standardised, PROFILE_COUNTS, _ALL_ACCIDENTS, k)
@@ -31,4 +31,4 @@ def cluster_districts(spark: SparkSession, data_dir: str, *, k: int = 3) -> Data
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 6) -> DataFrame:
     """Show how much spread each number of clusters leaves unexplained, to choose one."""
-    return sweep_cluster_counts(read_table(spark, data_dir, "observations"), PROFILE_COUNTS, max_k)
+    return sweep_cluster_counts(stored_observations(spark, data_dir), PROFILE_COUNTS, max_k)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpanel.layout import CLASS_CODES, FORECAST_YEAR, OBSERVATION_IDS, RATE, RATE_INPUTS
+from roadpanel.layout import FORECAST_YEAR, MODEL_COLUMNS, OBSERVATION_IDS, RATE, RATE_INPUTS
 from roadpanel.operators import sampling
 from roadpanel.operators.ordering import first_rows, number_rows
 from roadpanel.plans.observations import (
     DATE,
     ROW_KEY,
-    count_names,
     dated,
     history,
     read_observations,
+    stored_observations,
 )
 from roadpanel.runtime import fresh_dir
 from roadpanel.sources.csv_files import read_csv, write_csv
@@ -44,7 +44,7 @@ def first_rows_by_district(spark: SparkSession, data_dir: str, *, n: int = 3) ->
 
 def capped_sample(spark: SparkSession, data_dir: str, *, size: int = 5_000, seed: int = 42) -> DataFrame:
     """Draw a repeatable uniform sample of about ``size`` rows, for charts that show single rows."""
-    rows = read_observations(spark, data_dir).select(*OBSERVATION_IDS, "date_str")
+    rows = stored_observations(spark, data_dir).select(*OBSERVATION_IDS, "date_str")
     return sampling.capped_sample(rows, ROW_KEY, size, seed)
 
 
@@ -67,7 +67,7 @@ def export_csv_round_trip(
     """Export the model input as CSV for spreadsheets to ``export``, and return it as read back."""
     path = f"{output_dir or fresh_dir(spark, 'csv-export')}/export"
     observations = read_observations(spark, data_dir)
-    rows = observations.select("row_id", DATE, *count_names(observations), *CLASS_CODES, RATE)
+    rows = observations.select("row_id", DATE, *(c for c in MODEL_COLUMNS if c != "date_str"))
     write_csv(rows, path, bom=True)
     # Inference picks the narrowest type that fits, and text for a column without values.
     casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in rows.dtypes)

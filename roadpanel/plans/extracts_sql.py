@@ -1,6 +1,7 @@
 """What the jobs of :mod:`roadpanel.plans.extracts` return, in DuckDB SQL."""
 
-from roadpanel.plans.sql_fragments import COUNTS, HISTORY, OBSERVED
+from roadpanel.layout import MODEL_COLUMNS
+from roadpanel.plans.sql_fragments import HISTORY, OBSERVED
 
 HISTORY_ROWS = f"""
 SELECT row_id, district_id, obs_date, year, month, make_date(year, month, 1) AS month_start,
@@ -21,5 +22,5 @@ WHERE obs_date IS NOT NULL
 QUALIFY place <= 3"""
 
 EXPORT_CSV_ROUND_TRIP = f"""
-SELECT row_id, obs_date, {", ".join(COUNTS)}, vehicle_class_code, code, accident_rate
+SELECT row_id, obs_date, {", ".join(name for name in MODEL_COLUMNS if name != "date_str")}
 FROM {OBSERVED}"""

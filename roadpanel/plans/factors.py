@@ -7,9 +7,14 @@ from roadpanel.layout import OBSERVATION_IDS, RATE, RATE_INPUTS
 from roadpanel.models.trees import constant_features, prepare_training_set, rank_features
 from roadpanel.operators.columns import numeric_columns
 from roadpanel.operators.profile import describe_columns
-from roadpanel.plans.observations import ROW_KEY, model_features, read_observations, tidy_observations
+from roadpanel.plans.observations import (
+    ROW_KEY,
+    model_features,
+    read_observations,
+    stored_observations,
+    tidy_observations,
+)
 from roadpanel.runtime import concurrently, fresh_dir
-from roadpanel.sources.inputs import read_table
 from roadpanel.sources.versions import publish, publish_rows
 
 TOP_FACTORS = 10
@@ -24,7 +29,7 @@ def rank_rate_factors(
     forest saw and flags, without dropping them, the features that never vary.
     """
     output_dir = output_dir or fresh_dir(spark, "rate-factors")
-    stored = read_table(spark, data_dir, "observations")
+    stored = stored_observations(spark, data_dir)
     rows = tidy_observations(stored)
     training = prepare_training_set(rows, model_features(rows), RATE, ROW_KEY)
 

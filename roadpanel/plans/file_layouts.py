@@ -18,8 +18,9 @@ from roadpanel.layout import (
     HOLDER_TYPES,
     OFFENCE_COUNTS,
     PANEL_KEY,
+    RATE_INPUTS,
 )
-from roadpanel.operators.columns import with_computed
+from roadpanel.operators.columns import MissingColumnsError, with_computed
 from roadpanel.operators.periods import PERIOD_TAG
 from roadpanel.operators.reshape import pivot_measures
 from roadpanel.plans.deliveries import HOLDERS, MARKER_TAG, cell_at, column_number, file_cells
@@ -106,21 +107,39 @@ def discover_layouts(parsed: DataFrame) -> dict[str, SourceLayout]:
         .orderBy("source_name", "code", "usual_place", "column_name")
         .take(MAX_DISCOVERED_COLUMNS + 1)
     )
+    _check_width(len(found))
     by_source = defaultdict(list)
     for column in found:
         by_source[column.source_name].append(column)
-    layouts = {source: _layout(columns) for source, columns in by_source.items()}
+    owners = _rate_input_owners(found)
+    layouts = {
+        source: _layout(columns, reserved=[name for name in owners if owners[name] != source])
+        for source, columns in by_source.items()
+    }
+    _check_width(sum(len(each.measures) * max(len(each.codes), 1) for each in layouts.values()))
+    return {source: layout for source, layout in layouts.items() if layout.measures}
+
 
-    width = sum(len(layout.measures) * max(len(layout.codes), 1) for layout in layouts.values())
-    if max(width, len(found)) > MAX_DISCOVERED_COLUMNS:
+def _check_width(n_columns: int) -> None:
+    if n_columns > MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"The files have more than {MAX_DISCOVERED_COLUMNS} different columns")
-    return {source: layout for source, layout in layouts.items() if layout.measures}
 
 
-def _layout(columns: list[Row]) -> SourceLayout:
+def _rate_input_owners(columns: list[Row]) -> dict[str, str]:
+    """For each rate input the source that fills it most, should it also stray into another."""
+    by_use = sorted(columns, key=lambda column: column.n_values)
+    owners = {column.column_name.strip().lower(): column.source_name for column in by_use}
+    if missing := [name for name in RATE_INPUTS if name not in owners]:
+        raise MissingColumnsError(missing, sorted(owners))
+    return {name: owners[name] for name in RATE_INPUTS}
+
+
+def _layout(columns: list[Row], reserved: list[str]) -> SourceLayout:
     codes = [column.code for column in columns if column.code is not None]
     values = [column for column in columns if column.code is None]
-    names = plain_names((column.column_name for column in values), taken=PANEL_KEY)
+    # Of headers that differ only in spelling, the commonest gets the plain name.
+    by_use = sorted(values, key=lambda column: -column.n_values)
+    names = plain_names((column.column_name for column in by_use), taken=[*PANEL_KEY, *reserved])
     measures = [Measure(c.column_name, names[c.column_name], _usual_type(c)) for c in values]
     return SourceLayout(measures, HOLDER_TYPE.upper() if codes else None, plain_names(codes))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpanel.functions.names import plain_names
 from roadpanel.functions.numeric import UNIT_INTERVAL
 from roadpanel.layout import PANEL_COUNTS, PANEL_KEY, RATE, RATE_INPUTS
-from roadpanel.operators.columns import drop_empty_columns, require_columns
+from roadpanel.operators.columns import drop_empty_columns, with_plain_names
 from roadpanel.operators.merge import outer_merge
 from roadpanel.operators.outliers import FENCE_MULTIPLIER
 from roadpanel.operators.reshape import union_all
@@ -17,7 +17,7 @@ from roadpanel.plans.file_layouts import AGREED_LAYOUTS, SourceLayout, discover_
 from roadpanel.plans.panels import merge_landed, write_panel
 from roadpanel.plans.rates import ordinary_rates
 from roadpanel.runtime import concurrently, fresh_dir, stage
-from roadpanel.sources.csv_files import read_sources
+from roadpanel.sources.csv_files import read_cells
 from roadpanel.sources.inputs import read_table
 from roadpanel.sources.versions import publish
 
@@ -57,31 +57,37 @@ def discovered_schema_panel(
     """
     output_dir = output_dir or fresh_dir(spark, "discovered-panel")
     accepted = _accepted_files(read_table(spark, data_dir, "source_files"), output_dir)
-    merged = require_columns(_merge_files(accepted, discover_layouts(accepted)), RATE_INPUTS)
-    rates = ordinary_rates(merged, by=["district_id"])
+    rates = ordinary_rates(_merge_files(accepted, discover_layouts(accepted)), by=["district_id"])
     return drop_empty_columns(rates, keep=[*PANEL_KEY, *RATE_INPUTS, RATE])
 
 
 def rate_panel_from_csv(
     spark: SparkSession,
     paths: Mapping[str, str],
-    output_dir: str,
+    *,
+    output_dir: str | None = None,
     fence_multiplier: float = FENCE_MULTIPLIER,
     rate_bounds: tuple[float, float] = UNIT_INTERVAL,
     strict: bool = True,
 ) -> DataFrame:
-    """Build and write the rate panel of a single region from CSV files on any file system.
+    """Build and write the rate panel from any number of named monthly CSV sources.
 
-    ``paths`` names any number of monthly sources, each a file or a folder of files.
+    Each source is a file or a folder of files with one header. Sources without a ``DISTRICT_ID``
+    column are taken to be about one region, district 0. Returns the panel as written to ``panel``.
     """
-    one_region = {"district_id": F.lit(0), "received_at": F.current_timestamp()}
-    landed = {
-        name: text.toDF(*plain_names(text.columns).values()).withColumns(one_region)
-        for name, text in read_sources(spark, paths).items()
-    }
-    merged = merge_landed(landed, output_dir, strict).drop("district_id")
+    output_dir = output_dir or fresh_dir(spark, "csv-panel")
+    landed = {name: _as_landed(read_cells(spark, path)) for name, path in paths.items()}
+    merged = merge_landed(landed, output_dir, strict)
     rates = ordinary_rates(merged, fence_multiplier=fence_multiplier, bounds=rate_bounds)
-    return write_panel(rates, output_dir, order=["month_start"])
+    return write_panel(rates, output_dir)
+
+
+def _as_landed(text: DataFrame) -> DataFrame:
+    cells = with_plain_names(text)
+    district = F.col("district_id") if "district_id" in cells.columns else F.lit(0)
+    return cells.withColumns(
+        {"district_id": district.cast("bigint"), "received_at": F.current_timestamp()}
+    )
 
 
 def _accepted_files(files: DataFrame, output_dir: str) -> DataFrame:

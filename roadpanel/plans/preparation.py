@@ -19,6 +19,7 @@ from roadpanel.plans.observations import (
     model_features,
     read_observations,
     recent,
+    stored_observations,
 )
 from roadpanel.runtime import fresh_dir
 from roadpanel.sources.versions import publish_rows
@@ -26,7 +27,7 @@ from roadpanel.sources.versions import publish_rows
 
 def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in every count with its lower median; ``n_filled`` counts a row's filled cells."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     counts = count_names(observations)
     n_gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in counts))
     rows = observations.select("row_id", *counts, n_gaps.alias("gaps_before"))
@@ -109,9 +110,8 @@ def prepare_model_features(
     preparation = features.fit_preparation(labelled(history(rows, year)), chosen, scale_indexes=True)
     path = f"{output_dir or fresh_dir(spark, 'model-features')}/preparation"
     save_pipeline(spark, preparation.stages, path)
-    prepared = preparation.transform(rows).withColumn(FEATURES, vector_to_array(FEATURES))
-    columns = (f"{FEATURES}[{i}] AS {name}" for i, name in enumerate(chosen.names))
-    return prepared.selectExpr("row_id", *columns)
+    columns = (f"{features.scaled_name(name)} AS {name}" for name in chosen.names)
+    return preparation.transform(rows).selectExpr("row_id", *columns)
 
 
 def future_frame(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:

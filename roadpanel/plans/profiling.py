@@ -10,14 +10,19 @@ from roadpanel.operators.ordering import first_rows
 from roadpanel.operators.outliers import FENCE_MULTIPLIER
 from roadpanel.operators.quantiles import approx_quantiles
 from roadpanel.operators.reshape import list_every_column
-from roadpanel.plans.observations import count_names, dated, measure_names, read_observations
+from roadpanel.plans.observations import (
+    count_names,
+    dated,
+    measure_names,
+    read_observations,
+    stored_observations,
+)
 from roadpanel.plans.warehouse import casualty_summary
-from roadpanel.sources.inputs import read_table
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column but the ids: type, count, mean, deviation and range."""
-    stored = read_table(spark, data_dir, "observations")
+    stored = stored_observations(spark, data_dir)
     return profile.describe_columns(stored, numeric_columns(stored, OBSERVATION_IDS))
 
 
@@ -29,7 +34,7 @@ def authority_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the counts that never change within a district, and so tell its model nothing."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     return profile.constant_columns(observations, count_names(observations), by=["district_id"])
 
 
@@ -37,7 +42,7 @@ def iqr_fences(
     spark: SparkSession, data_dir: str, *, fence_multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """Give every measure its exact quartiles and outlier fences, and count the values beyond."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     measures = measure_names(observations)
     fences = outliers.outlier_counts(observations, measures, k=fence_multiplier)
     return list_every_column(fences, measures, {"n": 0, "n_outside": 0})
@@ -54,7 +59,7 @@ def approx_iqr_fences(
 
 def approx_medians(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:
     """Estimate every measure's median by a value at most ``n / accuracy`` ranks away from it."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     measures = measure_names(observations)
     return approx_quantiles(observations, measures, {"median": 0.5}, accuracy=accuracy)
 
@@ -63,13 +68,13 @@ def iqr_filter(
     spark: SparkSession, data_dir: str, *, fence_multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """Keep the rows whose two rate inputs are both ordinary for their own authority."""
-    rows = read_table(spark, data_dir, "observations").select(*OBSERVATION_IDS, *RATE_INPUTS)
+    rows = stored_observations(spark, data_dir).select(*OBSERVATION_IDS, *RATE_INPUTS)
     return outliers.iqr_filter(rows, RATE_INPUTS, ["authority_id"], fence_multiplier)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of measures, each over the rows that have both."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     return correlation.correlation_matrix(observations, sorted(measure_names(observations)))
 
 
@@ -78,7 +83,7 @@ def top_correlates_by_authority(spark: SparkSession, data_dir: str, *, top: int
 
     Strengths are compared to six decimals and then by name, so rounding noise decides no place.
     """
-    rows = read_observations(spark, data_dir)
+    rows = stored_observations(spark, data_dir)
     correlations = correlation.correlate_with(rows, count_names(rows), RATE, by=["authority_id"])
     strongest_first = [F.round(F.abs("r"), 6).desc(), "column_name"]
     ranked = first_rows(correlations.dropna(subset="r"), ["authority_id"], strongest_first, top)
@@ -87,6 +92,6 @@ def top_correlates_by_authority(spark: SparkSession, data_dir: str, *, top: int
 
 def pair_density(spark: SparkSession, data_dir: str, *, n_features: int = 5) -> DataFrame:
     """Summarise the scatter matrix of the first features and the rate as a grid over all rows."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     cols = [*count_names(observations)[:n_features], RATE]
     return grids.pair_density(observations, cols, RATE).withColumnRenamed("mean_label", "mean_rate")

@@ -1,11 +1,10 @@
 """Linear models of the accident rate on casualty and severity counts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpanel.layout import FORECAST_YEAR, PROFILE_COUNTS, RATE, SEVERITY_COUNTS
 from roadpanel.models.evaluation import r_squared, residuals, rmse
-from roadpanel.models.features import fit_median_filler, fit_scaler
+from roadpanel.models.features import FeatureSet, fit_preparation, scaled_name
 from roadpanel.models.linear import backtest_by_year, fit_linear, fit_linear_by_group
 from roadpanel.models.training import load_pipeline, save_pipeline
 from roadpanel.operators.columns import complete_rows
@@ -19,6 +18,7 @@ from roadpanel.plans.observations import (
     labelled,
     read_observations,
     recent,
+    stored_observations,
 )
 from roadpanel.runtime import concurrently, fresh_dir, small_frame
 from roadpanel.sources.versions import publish
@@ -37,7 +37,7 @@ def linear_rate_holdout(
     The holdout's ``residuals`` and its ``actual_vs_predicted`` grid are written as tables.
     """
     output_dir = output_dir or fresh_dir(spark, "linear-holdout")
-    observations = read_observations(spark, data_dir).withColumnRenamed(RATE, "actual")
+    observations = stored_observations(spark, data_dir).withColumnRenamed(RATE, "actual")
     rows = split_rows(complete_rows(observations, [*PROFILE_COUNTS, "actual"]), ROW_KEY, 0.5, seed)
     model = fit_linear(segment_rows(rows, TRAIN), PROFILE_COUNTS, "actual")
     scored = model.as_stage().transform(rows).select("row_id", "segment", "actual", "prediction")
@@ -55,7 +55,7 @@ def linear_rate_holdout(
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by least squares how much each casualty and severity count moves the rate."""
-    model = fit_linear(read_observations(spark, data_dir), SEPARATE_COUNTS, RATE)
+    model = fit_linear(stored_observations(spark, data_dir), SEPARATE_COUNTS, RATE)
     terms = {"intercept": model.intercept, **model.coefficients}
     rows = [(term, model.n_rows, coefficient) for term, coefficient in terms.items()]
     return small_frame(spark, rows, "term string, n_rows bigint, coefficient double")
@@ -63,7 +63,7 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def authority_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each authority its own line of the rate on the people hurt."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     return fit_linear_by_group(observations, PEOPLE_HURT, RATE, by=["authority_id"])
 
 
@@ -81,15 +81,13 @@ def score_with_saved_model(
     The scores come from the pipeline as loaded again, not from the one in memory.
     """
     path = f"{output_dir or fresh_dir(spark, 'linear-model')}/model"
-    features = [*SEPARATE_COUNTS, "year", "month"]
-    rows = read_observations(spark, data_dir).select("row_id", DATE, RATE, *features)
+    features = FeatureSet([*SEPARATE_COUNTS, "year", "month"])
+    rows = read_observations(spark, data_dir)
     train = labelled(history(rows, year))
 
-    filler = fit_median_filler(train, features, empty=0)
-    filled = filler.transform(train)
-    scaler = fit_scaler(filled, features)
-    line = fit_linear(scaler.transform(filled), features, RATE)
-    save_pipeline(spark, [filler, scaler, line.as_stage()], path)
+    preparation = fit_preparation(train, features)
+    line = fit_linear(preparation.transform(train), list(map(scaled_name, features.names)), RATE)
+    save_pipeline(spark, [*preparation.stages, line.as_stage()], path)
 
     scored = load_pipeline(spark, path).transform(recent(rows, year))
     return scored.select("row_id", DATE, "prediction")

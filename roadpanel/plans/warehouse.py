@@ -11,6 +11,7 @@ from roadpanel.functions.dates import utc_year
 from roadpanel.functions.numeric import finite
 from roadpanel.layout import MODEL_COLUMNS, MODEL_TYPES, RATE
 from roadpanel.operators.columns import with_computed
+from roadpanel.operators.reshape import column_at
 from roadpanel.plans.quarantine import fail_on
 from roadpanel.runtime import concurrently, fresh_dir, stage
 from roadpanel.sources import catalog
@@ -132,30 +133,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Fields are cut at every comma, and an empty one is null. Only refused lines keep their text.
     """
-    fields, rate_at = F.col("_fields"), MODEL_COLUMNS.index(RATE)
-    rate_text = F.get(fields, rate_at)
+    date_at, rate_at = MODEL_COLUMNS.index("date_str"), MODEL_COLUMNS.index(RATE)
+    rate_text = F.get("_fields", rate_at)
 
     def as_int(field: Column) -> Column:
         return F.when(field.rlike(_INTEGER), F.substring_index(field, ".", 1).try_cast("int"))
 
-    typed = with_computed(
-        with_computed(lines, _fields=F.split("line", ",")),
-        _ints=F.transform(fields, as_int),
-        _rate=finite(F.when(rate_text.rlike(_DECIMAL), rate_text.cast("double"))),
-    )
-    sources = {"int": "get(_ints, {})", "string": "nullif(get(_fields, {}), '')", "double": "_rate"}
-    values = {name: sources[MODEL_TYPES[name]].format(i) for i, name in enumerate(MODEL_COLUMNS)}
-    misfits = " ".join(
-        f"WHEN _fields[{i}] <> '' AND {value} IS NULL THEN 'bad_{name}'"
-        for i, (name, value) in enumerate(values.items())
-    )
+    def fits(field: Column, i: Column) -> Column:
+        number = F.when(i == rate_at, F.col("_rate")).otherwise(F.get("_ints", i))
+        return number.isNotNull() | (field == "") | (i == date_at)
+
+    first_misfit = F.array_position(F.transform("_fields", fits), False) - 1
     reason = (
         F.when(F.isnull("line"), "null_line")
         .when(F.col("line").rlike(_HEADER), "header")
-        .when(F.size(fields) != len(MODEL_COLUMNS), "field_count")
-        .otherwise(F.expr(f"CASE {misfits} END"))
+        .when(F.size("_fields") != len(MODEL_COLUMNS), "field_count")
+        .otherwise(F.concat(F.lit("bad_"), column_at(MODEL_COLUMNS, first_misfit)))
+    )
+    typed = with_computed(
+        with_computed(lines, _fields=F.split("line", ",")),
+        _ints=F.transform("_fields", as_int),
+        _date=F.nullif(F.get("_fields", date_at), F.lit("")),
+        _rate=finite(F.when(rate_text.rlike(_DECIMAL), rate_text.cast("double"))),
     )
-    return typed.withColumn("reason", reason).selectExpr(
+    values = {name: f"get(_ints, {i})" for i, name in enumerate(MODEL_COLUMNS)}
+    values |= {"date_str": "_date", RATE: "_rate"}
+    return with_computed(typed, reason=reason).selectExpr(
         *lines.drop("line").columns,
         *(f"{value} AS {name}" for name, value in values.items()),
         "reason",

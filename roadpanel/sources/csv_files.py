@@ -1,7 +1,5 @@
 """Folders of headed CSV files."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,9 +8,11 @@ from roadpanel.functions.csv_text import BYTE_ORDER_MARK
 from roadpanel.functions.names import quoted
 from roadpanel.sources.versions import current_version, new_version
 
-# The dialect that spreadsheets use: quotes are doubled, and spaces are data.
+# The dialect that spreadsheets use: quotes are doubled, and spaces are data. A file whose header
+# differs from the others in its folder is an error, rather than being read by position.
 _DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -34,13 +34,10 @@ def read_csv(
     return reader.csv(current_version(spark, path) or path, schema=schema)
 
 
-def read_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read named CSV sources as text, with missing-value tokens turned to null."""
-    sources = {}
-    for name, path in paths.items():
-        text = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-        sources[name] = text.select(*(null_tokens(quoted(c)).alias(c) for c in text.columns))
-    return sources
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_csv`, but all as text, with missing-value tokens turned to null."""
+    text = spark.read.options(**_DIALECT, multiLine=True).csv(current_version(spark, path) or path)
+    return text.select(*(null_tokens(quoted(name)).alias(name) for name in text.columns))
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:

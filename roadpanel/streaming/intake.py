@@ -38,7 +38,7 @@ def stream_load_uploads(
     """Load uploaded lines into the warehouse table exactly once, and tally each upload."""
     job = StreamJob(spark, "upload-stream", data_dir, output_dir, pace)
     warehouse = Warehouse(spark, job.folder, table)
-    job.absorb(job.read("upload_lines"), warehouse.load)
+    job.absorb(job.read("upload_lines"), lambda batch, _: warehouse.load(batch))
     lines = union_all([warehouse.rows(), warehouse.refused()])
     return lines.groupBy("upload_id").agg(
         F.count_if(F.isnull("reason")).alias("n_loaded"),
@@ -52,35 +52,27 @@ def stream_source_files(
 ) -> DataFrame:
     """Check CSV files as they arrive and keep each district's newest usable one per source.
 
-    A file is usable if it has a month column with only real months; the others go to
-    ``quarantine``. Every file is noted in ``ledger``, from which ``current`` is brought up to date.
+    A file is usable if it has a month column with only real months. The table ``current`` names the
+    newest and counts the others; unusable files are listed in ``quarantine``.
     """
     job = StreamJob(spark, "file-stream", data_dir, output_dir, pace)
     usable = F.col("bad_months").eqNullSafe(0)
     judged = judge_files(job.read("source_files")).drop("records").withColumn("usable", usable)
-    entries = judged.select("file_id", *_FILE_SLOT, "received_at", "n_records", "usable")
-
-    by_district, by_year = hash_part("district_id"), utc_year("received_at")
-    ledger = AppendTable(spark, f"{job.folder}/ledger", entries.schema, by_year)
-    current = MergeTable(spark, f"{job.folder}/current", _file_slots(entries).schema, by_district)
+    schema = _tally_files(judged, batch_id=0).schema
+    current = MergeTable(spark, f"{job.folder}/current", schema, hash_part("district_id"))
     quarantine = refused_file_table(spark, job.folder)
 
-    def update_slots(files: DataFrame) -> None:
-        ledger.append_new(files, key=["file_id"])
-        touched = files.select(*_FILE_SLOT).distinct()
-        slots = _file_slots(ledger.read()).join(touched, list(_FILE_SLOT), "left_semi")
-        current.upsert(slots, _FILE_SLOT, order=["n_files"])
-
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         files = checkpoint(batch)
         concurrently(
             spark,
-            lambda: update_slots(files),
+            lambda: current.merge(files, lambda stored: _add_files(stored, files, batch_id)),
             lambda: quarantine.append_new(refused_files(files.where(~usable)), key=["file_id"]),
         )
 
     job.absorb(judged, take_in)
-    return current.read()
+    newest = "newest.file_id", "newest.n_records"
+    return current.read().select(*_FILE_SLOT, "n_files", "n_refused", *newest)
 
 
 def refused_file_table(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -102,7 +94,7 @@ def stream_distinct_reports(
     schema = parse_reports(landed).schema
     reports = AppendTable(spark, f"{job.folder}/reports", schema, F.year("month_start"))
 
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, _: int) -> None:
         concurrently(
             spark,
             lambda: reports.append_new(parse_reports(batch).distinct()),
@@ -123,7 +115,7 @@ def stream_latest_licences(
     schema = _licence_reports(landed).schema
     licences = MergeTable(spark, f"{job.folder}/licences", schema, F.year("month_start"))
 
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, _: int) -> None:
         key = [*PANEL_KEY, "holder_type"]
         typeless = with_month_start(batch).where(~has_code(HOLDER_TYPE))
         refused = [bad_month_rejects(batch, source), rejects(typeless, source, "no_holder_type")]
@@ -151,10 +143,11 @@ def stream_rate_join(
     inputs = AppendTable(spark, f"{job.folder}/inputs", values.schema, by_year)
     rates = AppendTable(spark, f"{job.folder}/rates", StructType.fromDDL(RATE_COLUMNS), by_year)
 
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(batch.distinct())
         inputs.append_new(arrived)
-        known = join_lookup(inputs.read(near=arrived), arrived.select(*PANEL_KEY).distinct(), PANEL_KEY)
+        touched = arrived.select(*PANEL_KEY).distinct()
+        known = checkpoint(join_lookup(inputs.read(near=arrived), touched, PANEL_KEY))
         sides = {
             name: known.where(F.col("input") == name).select(*PANEL_KEY, F.col("value").alias(name))
             for name in RATE_INPUTS
@@ -165,13 +158,24 @@ def stream_rate_join(
     return rates.read()
 
 
-def _file_slots(entries: DataFrame) -> DataFrame:
-    newest = F.max(F.when(F.col("usable"), F.struct("received_at", "file_id", "n_records")))
-    return entries.groupBy(*_FILE_SLOT).agg(
+def _tally_files(files: DataFrame, batch_id: int) -> DataFrame:
+    candidate = F.when(F.col("usable"), F.struct("received_at", "file_id", "n_records"))
+    return files.groupBy(*_FILE_SLOT).agg(
         F.count("*").alias("n_files"),
         F.count_if(~F.col("usable")).alias("n_refused"),
-        newest["file_id"].alias("file_id"),
-        newest["n_records"].alias("n_records"),
+        F.max(candidate).alias("newest"),
+        F.lit(batch_id).cast("bigint").alias("last_batch"),
+    )
+
+
+def _add_files(stored: DataFrame, files: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to the stored tallies, unless they show that it was added before a stop."""
+    counted = stored.where(F.col("last_batch") == batch_id)
+    fresh = _tally_files(files, batch_id).join(counted, list(_FILE_SLOT), "left_anti")
+    slots = stored.unionByName(fresh).groupBy(*_FILE_SLOT)
+    return slots.agg(
+        *(F.sum(name).alias(name) for name in ("n_files", "n_refused")),
+        *(F.max(name).alias(name) for name in ("newest", "last_batch")),
     )
 
 

@@ -46,9 +46,9 @@ class StreamJob:
         reader = self._spark.readStream.schema(read_table(self._spark, self._data_dir, table).schema)
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(path)
 
-    def absorb(self, stream: DataFrame, take_in: Callable[[DataFrame], object]) -> None:
-        """Hand each batch to ``take_in``, which must not mind getting one again after a stop."""
-        self._run(stream.writeStream.foreachBatch(lambda batch, _: take_in(batch)))
+    def absorb(self, stream: DataFrame, take_in: Callable[[DataFrame, int], None]) -> None:
+        """Hand ``take_in`` each batch and its number. After a stop it may get the last again."""
+        self._run(stream.writeStream.foreachBatch(take_in))
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append each row to a Parquet folder exactly once, and return that folder's rows."""

@@ -127,7 +127,7 @@ def test_discovery_finds_new_sources_columns_and_types(spark, tmp_path):
         delivery(1, "offences", OFFENCES),
         delivery(1, "holders", holders),
         delivery(1, "Met Office", "YR_MTH,Rain (mm),NOTE,UNUSED\n202001,1.5,wet,NA\n"),
-        delivery(1, "works", "YR_MTH,NOTE\n202002,bridge shut\n"),
+        delivery(1, "works", "YR_MTH,NOTE,VCT_VEHICLE\n202002,bridge shut,2\n"),
     ]
     panel = file_panels.discovered_schema_panel(spark, write_tables(tmp_path, source_files=files))
     january, february = (row.asDict() for row in panel.orderBy("month_start").collect())
@@ -142,6 +142,7 @@ def test_discovery_finds_new_sources_columns_and_types(spark, tmp_path):
         "rain_mm": 1.5,
         "note_met_office": "wet",
         "note_works": None,
+        "vct_vehicle_2": None,
         "accident_rate": 0.25,
     }
     assert february["note_works"] == "bridge shut"
@@ -167,9 +168,9 @@ def csv_paths(tmp_path):
 
 
 def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
-    panel = file_panels.rate_panel_from_csv(spark, csv_paths, str(tmp_path / "out"))
-    assert panel.columns == ["month_start", *layout.RATE_INPUTS, "no_valid_lic_type4", layout.RATE]
-    assert panel.collect() == [(JANUARY, 10, 1000, 8, 0.01), (FEBRUARY, 30, 60, None, 0.5)]
+    panel = file_panels.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
+    assert panel.columns == [*layout.PANEL_KEY, *layout.RATE_INPUTS, "no_valid_lic_type4", layout.RATE]
+    assert panel.collect() == [(0, JANUARY, 10, 1000, 8, 0.01), (0, FEBRUARY, 30, 60, None, 0.5)]
     assert_same_rows(read_csv(spark, str(tmp_path / "out/panel")), panel)
 
 
@@ -184,4 +185,4 @@ def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
 def test_panel_from_csv_fails_on_a_broken_source(spark, csv_paths, tmp_path, text, error, message):
     (tmp_path / "accidents.csv").write_text(text)
     with pytest.raises(error, match=message):
-        file_panels.rate_panel_from_csv(spark, csv_paths, str(tmp_path / "out"))
+        file_panels.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))

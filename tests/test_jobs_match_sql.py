@@ -7,6 +7,7 @@ import pytest
 
 from roadpanel.jobs import all_jobs
 from tests.compare import assert_matches_sql
+from tests.physical_plans import assert_scalable_plan
 
 JOBS = all_jobs()
 
@@ -21,4 +22,6 @@ def stated_sql(name: str) -> str | None:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, stated_sql(name))
+    result = JOBS[name](spark, data_dir)
+    assert_scalable_plan(result)
+    assert_matches_sql(result, data_dir, stated_sql(name))
