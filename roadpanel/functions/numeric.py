@@ -53,7 +53,9 @@ def bounded_rate(
     return clip(fill_non_finite(safe_ratio(numerator, denominator)), *bounds)
 
 
-def equal_width_bin(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName, bins: int) -> Column:
+def equal_width_bin(
+    value: ColumnOrName, low: ColumnOrName, high: ColumnOrName, bins: int
+) -> Column:
     """Which of ``bins`` equal steps from ``low`` to ``high`` holds the value, from 0.
 
     ``high`` itself belongs to the last bin, and an empty range has only bin 0.

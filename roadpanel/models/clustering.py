@@ -77,7 +77,7 @@ def cluster_rows(
 def sweep_cluster_counts(
     df: DataFrame, features: Sequence[str], max_k: int = 6, seed: int = 1
 ) -> DataFrame:
-    """For each ``k`` up to ``max_k``, the squared distances left within k clusters and within one."""
+    """For each ``k`` up to ``max_k``, the squared distances within k clusters and within one."""
     spark = df.sparkSession
     points = Points.of(complete_rows(df, features), features)
     counts = range(1, max_k + 1)

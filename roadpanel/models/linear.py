@@ -94,7 +94,9 @@ def backtest_by_year(
     return small_frame(df.sparkSession, results, schema).withColumn("r2", finite("r2"))
 
 
-def _moments(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
+def _moments(
+    df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()
+) -> DataFrame:
     """A row of :class:`Moments` per group, gathered from one narrow row per variable."""
     cols = [*features, label]
     figures = F.struct(

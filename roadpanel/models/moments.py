@@ -26,7 +26,7 @@ class Moments(NamedTuple):
 
     @classmethod
     def from_arrow(cls, groups: pa.RecordBatch) -> "Moments":
-        """Read a row per group, with each field in the column of its name and matrices flattened."""
+        """Read a row per group: each field in the column of its name, matrices flattened."""
         mean, covariance, low, high = (
             groups[name].flatten().to_numpy().reshape(len(groups), -1) for name in cls._fields[1:]
         )
@@ -59,7 +59,9 @@ class Moments(NamedTuple):
         coefficients = scale * np.einsum("...ij,...j->...i", inverse, with_label)
         return self.mean[..., -1] - (coefficients * self.mean[..., :-1]).sum(-1), coefficients
 
-    def errors(self, intercept: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def errors(
+        self, intercept: np.ndarray, coefficients: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """RMSE and R-squared of a linear model on these rows; R-squared is NaN for equal labels."""
         weights = np.concatenate([-coefficients, np.ones_like(self.mean[..., -1:])], axis=-1)
         bias = (weights * self.mean).sum(-1) - intercept

@@ -59,7 +59,8 @@ def correlate_with(
     y = F.when(x.isNotNull(), F.col(target))
     r = _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), _varies(x) & _varies(y))
     rows = df.where(is_finite(target))
-    return aggregate_by_column(rows, cols, F.count(x).alias("n"), r.alias("r"), by=by, keep=[target])
+    figures = F.count(x).alias("n"), r.alias("r")
+    return aggregate_by_column(rows, cols, *figures, by=by, keep=[target])
 
 
 def _varies(value: Column) -> Column:
@@ -100,7 +101,7 @@ def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, base, offset, square, cross = np.zeros((5, width, width))
         for batch in batches:
-            values = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], dtype=float)
+            values = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], float)
             added, added_base, added_offset, added_square, added_cross = batch_moments(values)
             share = added / np.maximum(n + added, 1)
             base = np.where(n > 0, base, added_base)
@@ -110,7 +111,8 @@ def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             offset += share * gap
             n += added
         a, b = np.triu_indices(width, k=1)
-        moments = {"n": n, "base_a": base, "base_b": base.T, "offset_a": offset, "offset_b": offset.T}
+        moments = {"n": n, "base_a": base, "base_b": base.T}
+        moments |= {"offset_a": offset, "offset_b": offset.T}
         moments |= {"aa": square, "bb": square.T, "ab": cross}
         yield pa.record_batch({"a": a, "b": b, **{name: m[a, b] for name, m in moments.items()}})
 

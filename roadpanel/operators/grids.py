@@ -14,7 +14,9 @@ from roadpanel.operators.reshape import column_at
 GRID_BINS = 20
 
 
-def pair_density(df: DataFrame, cols: Sequence[str], label: str, bins: int = GRID_BINS) -> DataFrame:
+def pair_density(
+    df: DataFrame, cols: Sequence[str], label: str, bins: int = GRID_BINS
+) -> DataFrame:
     """A scatter matrix: ``n`` and ``mean_label`` per pair of columns and occupied cell.
 
     Rows in which all of ``cols`` are finite count. Each column has equal bins over its own range.
@@ -59,4 +61,5 @@ def actual_vs_predicted(
         equal_width_bin(prediction, "lo", "hi", bins).alias("prediction_bin"),
     )
     counted = join_lookup(rows, ranges, by).groupBy(*by, *cell, "lo", "hi").count()
-    return counted.select(*by, "actual_bin", "prediction_bin", F.col("count").alias("n"), "lo", "hi")
+    n = F.col("count").alias("n")
+    return counted.select(*by, "actual_bin", "prediction_bin", n, "lo", "hi")

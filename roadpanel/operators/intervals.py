@@ -78,7 +78,9 @@ def bootstrap_interval(
     return means.groupBy(*figures).agg(*bounds).drop("least", "greatest")
 
 
-def _resampled_means(groups: DataFrame, keep: Sequence[str], resamples: int, seed: int) -> DataFrame:
+def _resampled_means(
+    groups: DataFrame, keep: Sequence[str], resamples: int, seed: int
+) -> DataFrame:
     """One row per group and resample: the ``_mean`` of as many buckets drawn with replacement."""
     lanes = min(shuffle_partitions(groups.sparkSession), resamples)
     n_buckets = F.size("_sizes")

@@ -134,7 +134,9 @@ def _crowded_keys(sources: Sources, on: list[str]) -> list[Row]:
     return largest
 
 
-def _split_crowded_keys(frames: list[DataFrame], on: list[str], crowded: list[Row]) -> list[DataFrame]:
+def _split_crowded_keys(
+    frames: list[DataFrame], on: list[str], crowded: list[Row]
+) -> list[DataFrame]:
     """Deal a crowded key's rows in its largest source into shares; repeat its others in each."""
     spark = frames[0].sparkSession
     most_shares = 4 * shuffle_partitions(spark)
@@ -144,7 +146,8 @@ def _split_crowded_keys(frames: list[DataFrame], on: list[str], crowded: list[Ro
         needed = ceil(prod(n or 1 for n in counts) / CROWDED_KEY_ROWS)
         decisions.append((*key, counts.index(max(counts)), min(needed, max(counts), most_shares)))
     schema = StructType([frames[0].schema[key] for key in on])
-    plan = small_frame(spark, decisions, schema.add("_largest", "integer").add("_shares", "integer"))
+    schema.add("_largest", "integer").add("_shares", "integer")
+    plan = small_frame(spark, decisions, schema)
 
     def split(number: int, frame: DataFrame) -> DataFrame:
         shares = F.coalesce("_shares", F.lit(1))

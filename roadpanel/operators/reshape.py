@@ -53,7 +53,8 @@ def unpivot_labelled(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and column in ``labels``, under the column's label. Nulls stay."""
-    return df.unpivot(list(ids), [F.col(c).alias(label) for c, label in labels.items()], name, value)
+    labelled = [F.col(source).alias(label) for source, label in labels.items()]
+    return df.unpivot(list(ids), labelled, name, value)
 
 
 def aggregate_by_column(
@@ -78,9 +79,10 @@ def aggregate_by_column(
 
 
 def stack_cells(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per numeric cell: ``keep``, the column's ``_position`` in ``cols`` and its ``value``."""
+    """One row per cell: ``keep``, the column's ``_position`` in ``cols`` and its ``value``."""
     cells = df.selectExpr(
-        *map(quoted, keep), f"posexplode(array({', '.join(map(quoted, cols))})) AS (_position, value)"
+        *map(quoted, keep),
+        f"posexplode(array({', '.join(map(quoted, cols))})) AS (_position, value)",
     )
     if "value" in floating_columns(cells):
         cells = cells.withColumn("value", finite("value"))

@@ -11,7 +11,9 @@ TRAIN = "train"
 HOLDOUT = "holdout"
 
 
-def capped_sample(df: DataFrame, key: Sequence[str], size: int = 5_000, seed: int = 42) -> DataFrame:
+def capped_sample(
+    df: DataFrame, key: Sequence[str], size: int = 5_000, seed: int = 42
+) -> DataFrame:
     """All rows if there are at most ``size``; otherwise each with probability ``size / n``."""
     n_rows = df.count()
     return df if n_rows <= size else df.where(uniform_draw(key, seed) < size / n_rows)

@@ -61,7 +61,8 @@ def build_scores(spark: SparkSession, panel_dir: str, year: int, folder: str) ->
     holdout = score(segment_rows(known, HOLDOUT), training.preparation, models)
     holdout = holdout.select(*PANEL_KEY, F.col(RATE).alias("actual"), *models)
     forecast = score(future_frame(past, year, [*PANEL_COUNTS, RATE]), training.preparation, models)
-    forecast = forecast.select("month_start", *HISTORY_NAMES, *models).withColumnsRenamed(HISTORY_NAMES)
+    forecast = forecast.withColumnsRenamed(HISTORY_NAMES)
+    forecast = forecast.select("month_start", *HISTORY_NAMES.values(), *models)
     concurrently(
         spark,
         lambda: holdout.write.parquet(f"{folder}/holdout"),

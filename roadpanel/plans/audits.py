@@ -66,7 +66,7 @@ def merge_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_accident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find district-months whose accident total differs from its sum by severity or by collision."""
+    """Find district-months whose accident total differs from either of its two breakdowns."""
     landed = read_tables(spark, data_dir, ["casualty_counts", "accident_counts"])
     sources = {
         "totals": parse_reports(landed["casualty_counts"], ["t_tfc_acc"]),

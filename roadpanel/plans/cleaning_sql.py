@@ -1,7 +1,14 @@
 """What the jobs of :mod:`roadpanel.plans.cleaning` return, in DuckDB SQL."""
 
 from roadpanel.layout import CLASS_CODES, CLASS_SOURCES
-from roadpanel.plans.sql_fragments import LANDED_COUNTS, SPREAD_HOLDERS, cells, each, reports, union_all
+from roadpanel.plans.sql_fragments import (
+    LANDED_COUNTS,
+    SPREAD_HOLDERS,
+    cells,
+    each,
+    reports,
+    union_all,
+)
 
 CLEAN_ACCIDENT_COUNTS = f"SELECT DISTINCT * FROM {reports('accident_counts')}"
 
@@ -26,7 +33,8 @@ def _undisputed(table: str) -> str:
         QUALIFY count(*) OVER (PARTITION BY district_id, month_start, vehicle_class_code) = 1)"""
 
 
-MERGE_SOURCES_BY_CLASS = "SELECT * FROM " + " NATURAL FULL JOIN ".join(map(_undisputed, CLASS_SOURCES))
+_CLASS_TABLES = " NATURAL FULL JOIN ".join(map(_undisputed, CLASS_SOURCES))
+MERGE_SOURCES_BY_CLASS = f"SELECT * FROM {_CLASS_TABLES}"
 
 _CATEGORY = {"licence_holders": "dri_license_holder_type_code"}
 _CATEGORY |= dict.fromkeys(CLASS_SOURCES, "vehicle_class_code")
@@ -35,7 +43,8 @@ _CATEGORY |= dict.fromkeys(CLASS_SOURCES, "vehicle_class_code")
 def _indicator_values(table: str) -> str:
     rows = reports(table, also=f"trim({_CATEGORY.get(table, 'NULL::VARCHAR')}, ' ') AS category,")
     return f"""
-        SELECT '{table}' AS source, district_id, month_start, category, column_name AS measure, value
+        SELECT '{table}' AS source, district_id, month_start, category, column_name AS measure,
+               value
         FROM {cells(rows, LANDED_COUNTS[table], "district_id, month_start, category,")}
         WHERE value IS NOT NULL"""
 

@@ -81,7 +81,8 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
         filled = F.exists("records", lambda cells: null_tokens(F.get(cells, index)).isNotNull())
         return ~name.contains(PERIOD_TAG) & ~name.contains(MARKER_TAG) & filled
 
-    names = files.select("district_id", F.explode_outer(F.filter("header", is_available)).alias("name"))
+    each_name = F.explode_outer(F.filter("header", is_available))
+    names = files.select("district_id", each_name.alias("name"))
     available = F.array_sort(F.collect_set("name"))
     missing = F.array_except(F.lit(sorted(name.upper() for name in RATE_INPUTS)), available)
     return names.groupBy("district_id").agg(
@@ -120,7 +121,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
     def month_and_type(cells: Column) -> Column:
         month, holder_type = cell_at(cells, "period_no"), cell_at(cells, "_type_no")
-        # A valid month has six digits, so no separator is needed, and an absent type reads as empty.
+        # A valid month has six digits, so it needs no separator. An absent type reads as empty.
         return F.when(is_year_month(month), F.concat_ws("", F.trim(month), F.trim(holder_type)))
 
     months = F.transform("records", lambda cells: cell_at(cells, "period_no"))

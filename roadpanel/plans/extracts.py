@@ -26,8 +26,10 @@ def history_rows(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEA
     return rows.select("row_id", "district_id", DATE, "year", "month", month_start, RATE)
 
 
-def sort_by_period(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Number all rows in date order, undated ones last, and write them in that order to ``sorted``."""
+def sort_by_period(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Number all rows in date order, undated ones last, and write them so to ``sorted``."""
     rows = read_observations(spark, data_dir).select("row_id", DATE, "district_id")
     numbered = number_rows(rows, [F.asc_nulls_last(DATE), "row_id"])
     in_order = numbered.select("row_id", "row_no", DATE, "district_id")
@@ -42,7 +44,9 @@ def first_rows_by_district(spark: SparkSession, data_dir: str, *, n: int = 3) ->
     return earliest.select("district_id", "place", "row_id", DATE, *RATE_INPUTS, RATE)
 
 
-def capped_sample(spark: SparkSession, data_dir: str, *, size: int = 5_000, seed: int = 42) -> DataFrame:
+def capped_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 5_000, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable uniform sample of about ``size`` rows, for charts that show single rows."""
     rows = stored_observations(spark, data_dir).select(*OBSERVATION_IDS, "date_str")
     return sampling.capped_sample(rows, ROW_KEY, size, seed)

@@ -1,4 +1,4 @@
-"""What to read from the files of each source: as agreed with the senders, or found from the files."""
+"""What to read from each source's files: as agreed with the senders, or as found in the files."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping

@@ -108,7 +108,8 @@ def _merge_files(accepted: DataFrame, layouts: Mapping[str, SourceLayout]) -> Da
 
 
 def _missing_inputs(accepted: DataFrame, merged: DataFrame) -> DataFrame:
-    districts = union_all([merged.select("district_id", *RATE_INPUTS), accepted.select("district_id")])
+    inputs = merged.select("district_id", *RATE_INPUTS)
+    districts = union_all([inputs, accepted.select("district_id")])
     missing = F.array_compact(F.array(*(F.when(F.count(name) == 0, name) for name in RATE_INPUTS)))
     lacking = districts.groupBy("district_id").agg(missing.alias("names"))
     return lacking.select("district_id", F.explode("names").alias("missing_input"))

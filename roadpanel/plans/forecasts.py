@@ -34,7 +34,7 @@ HISTORY_NAMES = {"n_rows": "history_rows", RATE: "history_rate"}
 def forecast_accident_rate(
     spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR
 ) -> DataFrame:
-    """Train both tree models on 70% of history, score all of it, and forecast each month of ``year``.
+    """Train both tree models on 70% of history, score all of it, and forecast ``year`` by month.
 
     ``segment`` tells training, holdout and future rows apart. A future month is scored on that
     calendar month's typical inputs.
@@ -51,7 +51,9 @@ def forecast_accident_rate(
     return scored.select("row_id", DATE, "segment", F.col(RATE).alias("actual"), *models)
 
 
-def district_forecasts(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:
+def district_forecasts(
+    spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR
+) -> DataFrame:
     """Forecast each district's months of ``year`` from its own seasonal profile, with both models.
 
     The models are shared: they are trained on the labelled history of all districts.
@@ -97,7 +99,8 @@ def compare_models_on_last_year(
         )
         for model in ("mean", "linear", "rf", "gbt")
     )
-    judged = scored.withColumn("mean_prediction", F.lit(mean_rate)).agg(F.array(*verdicts).alias("all"))
+    scored = scored.withColumn("mean_prediction", F.lit(mean_rate))
+    judged = scored.agg(F.array(*verdicts).alias("all"))
     return judged.select(F.inline("all"))
 
 

@@ -61,4 +61,5 @@ def without_repeats(spread: DataFrame) -> DataFrame:
 def repeated_type_rejects(landed: DataFrame, spread: DataFrame, source: str) -> DataFrame:
     """The landed rows of the district-months that :func:`without_repeats` leaves out."""
     refused = spread.where("repeated").select(*PANEL_KEY)
-    return rejects(join_lookup(with_month_start(landed), refused, PANEL_KEY), source, "repeated_type")
+    rows = join_lookup(with_month_start(landed), refused, PANEL_KEY)
+    return rejects(rows, source, "repeated_type")

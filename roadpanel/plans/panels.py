@@ -75,7 +75,9 @@ def model_input_panel(
     return rates.select(*PANEL_KEY, *PANEL_COUNTS, *CLASS_CODES, *CLASS_COUNTS, RATE)
 
 
-def merge_landed(sources: Mapping[str, DataFrame], output_dir: str, strict: bool = False) -> DataFrame:
+def merge_landed(
+    sources: Mapping[str, DataFrame], output_dir: str, strict: bool = False
+) -> DataFrame:
     """Parse landed tables and merge them on district and month, setting unusable rows aside.
 
     A table of licence holders is spread by type; in any other, equal reports count once. Fails if

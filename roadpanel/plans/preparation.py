@@ -26,7 +26,7 @@ from roadpanel.sources.versions import publish_rows
 
 
 def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps in every count with its lower median; ``n_filled`` counts a row's filled cells."""
+    """Fill every count's gaps with its lower median; ``n_filled`` counts a row's filled cells."""
     observations = stored_observations(spark, data_dir)
     counts = count_names(observations)
     n_gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in counts))
@@ -107,7 +107,8 @@ def prepare_model_features(
     """
     rows = dated(read_observations(spark, data_dir))
     chosen = model_features(rows)
-    preparation = features.fit_preparation(labelled(history(rows, year)), chosen, scale_indexes=True)
+    train = labelled(history(rows, year))
+    preparation = features.fit_preparation(train, chosen, scale_indexes=True)
     path = f"{output_dir or fresh_dir(spark, 'model-features')}/preparation"
     save_pipeline(spark, preparation.stages, path)
     columns = (f"{features.scaled_name(name)} AS {name}" for name in chosen.names)

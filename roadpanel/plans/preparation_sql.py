@@ -23,7 +23,8 @@ def _indexed(rows: str) -> str:
         rows = f"""(
             WITH plain AS MATERIALIZED {rows},
             numbers AS (
-                SELECT {code}, row_number() OVER (ORDER BY count(*) DESC, {code}::VARCHAR) - 1 AS number
+                SELECT {code},
+                       row_number() OVER (ORDER BY count(*) DESC, {code}::VARCHAR) - 1 AS number
                 FROM plain WHERE trains AND {code} IS NOT NULL GROUP BY {code})
             SELECT plain.*, coalesce(number, (SELECT count(*) FROM numbers))::INT AS {index}
             FROM plain LEFT JOIN numbers USING ({code}))"""

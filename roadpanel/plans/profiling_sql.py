@@ -53,7 +53,8 @@ pair AS (
     SELECT a.column_name AS column_a, b.column_name AS column_b,
            if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
     FROM cell a JOIN cell b ON a.row_id = b.row_id AND a.column_name < b.column_name)
-SELECT column_a, column_b, count(x) AS n, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
+SELECT column_a, column_b, count(x) AS n,
+       if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
 FROM pair
 GROUP BY column_a, column_b"""
 

@@ -38,7 +38,7 @@ def bad_month_rejects(landed: DataFrame, source: str) -> DataFrame:
 def fail_on(refused: DataFrame) -> None:
     """Raise, quoting a few of them, if there are any refused rows."""
     if examples := refused.take(_EXAMPLES_IN_MESSAGE):
-        raise RefusedRowsError(f"Rows were refused, among them {[row.asDict() for row in examples]}")
+        raise RefusedRowsError(f"Rows were refused, such as {[row.asDict() for row in examples]}")
 
 
 def write_quarantine(refused: Iterable[DataFrame], output_dir: str, strict: bool = False) -> None:

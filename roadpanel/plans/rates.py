@@ -84,5 +84,8 @@ def current_rate_inputs(reports: DataFrame) -> DataFrame:
     """Each district-month's latest value of either input; ties go to the greater, null lowest."""
     report = F.struct("received_at", "value")
     return reports.groupBy(*PANEL_KEY).agg(
-        *(F.max(F.when(F.col("input") == name, report))["value"].alias(name) for name in RATE_INPUTS)
+        *(
+            F.max(F.when(F.col("input") == name, report))["value"].alias(name)
+            for name in RATE_INPUTS
+        )
     )

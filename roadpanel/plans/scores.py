@@ -117,7 +117,7 @@ def _case_series(cases: DataFrame) -> DataFrame:
 
 
 def _logged_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged value of the three series, retries included. The forest's rows give the actuals."""
+    """Every logged value of the three series, retries included. The forest's rows give actuals."""
     log = dated(read_table(spark, data_dir, "score_log"))
     model, segment = F.col("model"), F.col("segment")
     wide = log.where(segment.isin(HOLDOUT, FUTURE) & model.isin("rf", "gbt")).select(

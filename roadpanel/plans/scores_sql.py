@@ -15,7 +15,8 @@ WITH latest AS (
     SELECT * REPLACE (if(isfinite(actual), actual, NULL) AS actual,
                       if(isfinite(prediction), prediction, NULL) AS prediction)
     FROM score_log WHERE segment = 'holdout'
-    QUALIFY row_number() OVER (PARTITION BY case_id, model ORDER BY scored_at DESC, score_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY case_id, model ORDER BY scored_at DESC, score_id DESC) = 1)
 SELECT case_id, rf.obs_date, rf.actual, rf.prediction AS rf_prediction,
        gbt.prediction AS gbt_prediction
 FROM latest rf JOIN latest gbt USING (case_id)
@@ -44,7 +45,9 @@ PREDICTION_SERIES = mean_intervals(_HOLDOUT_SERIES, "authority_id, series, obs_d
 _CURVE = "series, authority_id, segment"
 ROLLING_COMPARISON = rolling_up_to_row(_SERIES, f"score_id, {_CURVE}, obs_date", _CURVE, "score_id")
 
-FORECAST_COMPARISON_REPORT = figure("date", "obs_date", _HOLDOUT_SERIES, _SERIES, "segment, series, ")
+FORECAST_COMPARISON_REPORT = figure(
+    "date", "obs_date", _HOLDOUT_SERIES, rolling_rows=_SERIES, by="segment, series, "
+)
 
 MODEL_ERROR_METRICS = f"""
 SELECT model, authority_id, {ERROR_FIGURES} FROM {JUDGED_SCORES} GROUP BY model, authority_id

@@ -55,12 +55,13 @@ def reports(table: str, counts: Iterable[str] = (), also: str = "") -> str:
         FROM {table} WHERE {VALID_MONTH})"""
 
 
+_HOLDER_TYPE = "trim(dri_license_holder_type_code, ' ') AS holder_type,"
 SPREAD_HOLDERS = f"""(
     SELECT district_id, month_start, {", ".join(
         each(f"max({measure}) FILTER (holder_type = '@') AS {measure}_type@", HOLDER_TYPES)
         for measure in HOLDER_MEASURES
     )}
-    FROM {reports("licence_holders", also="trim(dri_license_holder_type_code, ' ') AS holder_type,")}
+    FROM {reports("licence_holders", also=_HOLDER_TYPE)}
     GROUP BY district_id, month_start
     HAVING count(*) = count(DISTINCT [holder_type]))"""
 
@@ -130,7 +131,8 @@ def boxes(rows: str, by: str) -> str:
     return f"""
         SELECT {by}, count(*) AS n, quantile_cont(value, 0.25) AS q1,
                quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
-               min(value) FILTER (inside) AS whisker_low, max(value) FILTER (inside) AS whisker_high,
+               min(value) FILTER (inside) AS whisker_low,
+               max(value) FILTER (inside) AS whisker_high,
                count(*) FILTER (NOT inside) AS n_outliers, avg(value) AS mean
         FROM (SELECT *, {within_fences("value", f"PARTITION BY {by}")} AS inside FROM {rows})
         GROUP BY {by}"""
@@ -144,17 +146,19 @@ def figure(trend: str, trend_key: str, rows: str, rolling_rows: str, by: str = "
                ci_high AS high
         FROM ({mean_intervals(rows, by + trend_key)})
         UNION ALL
-        SELECT 'month', {by} printf('%02d', month), n, mean, whisker_low, q1, median, q3, whisker_high
+        SELECT 'month', {by} printf('%02d', month), n, mean, whisker_low, q1, median, q3,
+               whisker_high
         FROM ({boxes(rows, by + "month")})
         UNION ALL
         SELECT 'rolling', {by} obs_date::VARCHAR, max(n), max(mean), NULL, NULL, NULL, NULL, NULL
         FROM (SELECT *, count(*) OVER days AS n, avg(value) OVER days AS mean FROM {rolling_rows}
-              WINDOW days AS (PARTITION BY {by} true ORDER BY obs_date RANGE INTERVAL 29 DAY PRECEDING))
+              WINDOW days AS (PARTITION BY {by} true
+                              ORDER BY obs_date RANGE INTERVAL 29 DAY PRECEDING))
         GROUP BY {by} obs_date"""
 
 
 def rolling_up_to_row(rows: str, keep: str, by: str, tie_key: str) -> str:
-    """Each row's ``n`` and ``rolling_rate`` over the 29 days before and its own day up to itself."""
+    """Each row's ``n`` and ``rolling_rate`` over the 29 days before and its day up to itself."""
     return f"""
         SELECT {keep}, count(value) OVER earlier + count(value) OVER today AS n,
                (coalesce(sum(value) OVER earlier, 0) + coalesce(sum(value) OVER today, 0))

@@ -4,21 +4,24 @@ from roadpanel.layout import MODEL_COLUMNS, MODEL_TYPES
 from roadpanel.plans.sql_fragments import CASUALTY_SUMMARY
 
 _FIELD_VALUE = {
-    "int": r"if(regexp_full_match(@, '-?[0-9]+(\.0)?'), try_cast(replace(@, '.0', '') AS INT), NULL)",
+    "int": r"""if(regexp_full_match(@, '-?[0-9]+(\.0)?'),
+                  try_cast(replace(@, '.0', '') AS INT), NULL)""",
     "double": r"""if(regexp_full_match(@, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
                      AND isfinite(try_cast(@ AS DOUBLE)), try_cast(@ AS DOUBLE), NULL)""",
     "string": "nullif(@, '')",
 }
 _NUMBERED = list(enumerate(MODEL_COLUMNS, start=1))
 _VALUES = ", ".join(
-    _FIELD_VALUE[MODEL_TYPES[name]].replace("@", f"fields[{i}]") + f" AS {name}" for i, name in _NUMBERED
+    _FIELD_VALUE[MODEL_TYPES[name]].replace("@", f"fields[{i}]") + f" AS {name}"
+    for i, name in _NUMBERED
 )
 _ALL_FIT = " AND ".join(f"(fields[{i}] = '' OR {name} IS NOT NULL)" for i, name in _NUMBERED)
 
 PARSED_LINES = f"""
 SELECT *, coalesce(len(fields) = 35 AND {_ALL_FIT}, false) AS loads
 FROM (SELECT *, {_VALUES}
-      FROM (SELECT DISTINCT line_id, upload_id, string_split(line, ',') AS fields FROM upload_lines))"""
+      FROM (SELECT DISTINCT line_id, upload_id, string_split(line, ',') AS fields
+            FROM upload_lines))"""
 
 LOAD_TEXT_TABLE = f"SELECT line_id, {', '.join(MODEL_COLUMNS)} FROM ({PARSED_LINES}) WHERE loads"
 

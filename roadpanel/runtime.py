@@ -67,7 +67,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as model coefficients, as a local relation that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -35,9 +35,10 @@ class _StoredTable:
     part: Column
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows: all of them, or those of the parts that the rows of ``near`` fall in."""
+        """All of the table's rows, or those of the parts that the rows of ``near`` fall in."""
         wanted = None if near is None else self._parts_of(near)
-        return self._scan([path for part, path in self.folders() if wanted is None or part in wanted])
+        folders = [path for part, path in self.folders() if wanted is None or part in wanted]
+        return self._scan(folders)
 
     def folders(self) -> list[tuple[int, str]]:
         """The part and the path of each folder that holds rows of the table, oldest first."""
@@ -86,7 +87,7 @@ class MergeTable(_StoredTable):
         return list(dict(super().folders()).items())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the parts that ``changes`` fall in; ``combine`` maps their old rows to the new."""
+        """Rewrite the parts that ``changes`` fall in; ``combine`` turns their old rows into new."""
         folders = dict(self.folders())
         touched = self._parts_of(changes) & folders.keys() if folders else set()
         self._commit(combine(self._scan([folders[part] for part in touched])), touched)

@@ -125,4 +125,5 @@ def stream_score_observations(
 
     model = PipelineModel.load(build_once(spark, f"{job.folder}/model", train))
     scored = model.transform(recent(tidy_observations(job.read("observations")), year))
-    return job.append(scored.select("row_id", DATE, F.col(RATE).alias("actual"), "prediction"), "scores")
+    actual = F.col(RATE).alias("actual")
+    return job.append(scored.select("row_id", DATE, actual, "prediction"), "scores")

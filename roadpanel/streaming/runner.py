@@ -43,7 +43,8 @@ class StreamJob:
         if not files.is_folder(self._spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = table_path(self._data_dir, f"{{{table}}}")
-        reader = self._spark.readStream.schema(read_table(self._spark, self._data_dir, table).schema)
+        schema = read_table(self._spark, self._data_dir, table).schema
+        reader = self._spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(path)
 
     def absorb(self, stream: DataFrame, take_in: Callable[[DataFrame, int], None]) -> None:

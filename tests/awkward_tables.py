@@ -14,13 +14,14 @@ from tests.tables import SCHEMAS, write_tables
 
 MONTHS = [f"{year}{month:02}" for year in (2019, 2024, 2025) for month in (1, 2, 3, 6, 12)]
 BAD_MONTHS = [None, "", "201913", "201900", "20194", "2019-06", "２０１９０６", "201906\n", "\t201906"]
-ODD_CELLS = [None, *MISSING_TOKENS, "12.5", "12.00", "+7", "<5", "４２", "9" * 22, "1e3", "7\n", "\t7"]
+ODD_CELLS = [None, *MISSING_TOKENS]
+ODD_CELLS += ["12.5", "12.00", "+7", "<5", "４２", "9" * 22, "1e3", "7\n", "\t7"]
 ODD_CELLS += ["-", ".0", "1 2", "0", "-0", "-15", "007", ", 8", "1,2,3", 'say "no",\r\ntwice', "na"]
 CODES = ["1", "2", "3", "4", " 2 ", "01", "1.0", "99", "X", "", " ", None]
 BAD_DATES = [None, "", "2019/2/30", "14/3/2018", "202207", "2019-3-1", " 2019/3/1", "2019/3/1\n"]
 ARRIVALS = [
     dt.datetime(*moment, tzinfo=dt.UTC)
-    for moment in [(2019, 7, 1), (2019, 12, 31, 23, 59), (2020, 1, 1), (2024, 12, 31, 23), (2025, 1, 1)]
+    for moment in [(2019, 7, 1), (2019, 12, 31, 23), (2020, 1, 1), (2024, 12, 31, 23), (2025, 1, 1)]
 ]
 FILE_SOURCES = dict(zip(("casualties", "accidents", "offences", "holders"), layout.MONTHLY_SOURCES))
 

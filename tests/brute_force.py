@@ -44,7 +44,9 @@ class CsvFile:
         return [cells[index] if index < len(cells) else "" for cells in self.records]
 
     def named(self, name: str) -> list[str]:
-        return self.column(self.header.index(name)) if name in self.header else [""] * len(self.records)
+        if name not in self.header:
+            return [""] * len(self.records)
+        return self.column(self.header.index(name))
 
     def months(self) -> list[dt.date | None]:
         return [month_in(cell) for cell in self.named(self.period)]

@@ -39,7 +39,9 @@ SCHEMAS = {
         "offence_points": _landed(*layout.OFFENCE_COUNTS),
         "licence_holders": _landed(layout.HOLDER_TYPE, *layout.HOLDER_MEASURES, "exp_lic"),
         "class_licences": _landed(*layout.CLASS_CODES, *layout.CLASS_COUNTS),
-        "probation_licences": _landed(*layout.CLASS_CODES, "no_probat_new_issue", "no_probat_endorse"),
+        "probation_licences": _landed(
+            *layout.CLASS_CODES, "no_probat_new_issue", "no_probat_endorse"
+        ),
         "vehicle_involvements": _landed("vehicle_class_code", "no_vehicle"),
         "source_files": [
             *_ids("file_id", "district_id"),

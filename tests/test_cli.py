@@ -36,16 +36,18 @@ def test_panel_from_csv_files(spark, tmp_path):
     (tmp_path / "o.csv").write_text("YR_MTH,NO_ISSUE_WARN_8_14PT\n202001,40\n")
     sources = f"accidents={tmp_path}/a.csv", f"offences={tmp_path}/o.csv"
     cli.main(["rate_panel_from_csv", *sources, "--output-dir", f"{tmp_path}/out"])
-    assert_same_rows(read_csv(spark, f"{tmp_path}/out/panel"), [(0, dt.date(2020, 1, 1), 10, 40, 0.25)])
+    written = read_csv(spark, f"{tmp_path}/out/panel")
+    assert_same_rows(written, [(0, dt.date(2020, 1, 1), 10, 40, 0.25)])
 
 
 def test_imported_model_input_serves_the_other_jobs(spark, tmp_path):
     header = ",".join(layout.MODEL_COLUMNS).upper().replace("DATE_STR", "DATE")
     line = ",".join(["1471.0", "NA", "3", "4", "2013/1/1", *["5"] * 29, "1e-1"])
     (tmp_path / "input.csv").write_text(f"{header}\n{line}\n{line}\n", encoding="utf-8-sig")
-    cli.main(["observations_from_csv", f"{tmp_path}/input.csv", "--save", f"{tmp_path}/observations.parquet"])
+    table = f"{tmp_path}/observations.parquet"
+    cli.main(["observations_from_csv", f"{tmp_path}/input.csv", "--save", table])
 
-    stored = spark.read.parquet(f"{tmp_path}/observations.parquet")
+    stored = spark.read.parquet(table)
     assert_same_rows(stored.select("pds", "psg", "authority_id"), [(1471, None, 0)] * 2)
     history = all_jobs()["history_rows"](spark, str(tmp_path)).select("row_id", "year", layout.RATE)
     assert_same_rows(history, [(0, 2013, 0.1), (1, 2013, 0.1)])

@@ -42,14 +42,16 @@ def test_rows_settle_into_three_ordered_clusters(spark, data_dir, tmp_path):
     both = rows.merge(clustered.toPandas(), on="row_id", validate="one_to_one")
     assert len(both) == len(rows) == clustered.count()
     assert_settled(both[COUNTS].to_numpy(float), both.cluster.to_numpy(), both.distance)
-    again = clusters.cluster_accident_profiles(spark, reshuffled(data_dir, "observations", tmp_path))
+    shuffled = reshuffled(data_dir, "observations", tmp_path)
+    again = clusters.cluster_accident_profiles(spark, shuffled)
     assert_same_rows(again, clustered)
 
 
 def test_districts_are_clustered_on_standardised_means(spark, data_dir):
     districts = observed(data_dir, complete=COUNTS).groupby("district_id")[COUNTS]
     means = districts.mean()
-    found = clusters.cluster_districts(spark, data_dir).toPandas().set_index("district_id").sort_index()
+    found = clusters.cluster_districts(spark, data_dir).toPandas()
+    found = found.set_index("district_id").sort_index()
     assert found.n_rows.to_dict() == districts.size().to_dict()
     points = ((means - means.mean()) / means.std()).to_numpy()
     assert_settled(points, found.cluster.to_numpy(), found.distance)
@@ -67,7 +69,8 @@ def test_sweep_comes_close_to_the_best_clustering(spark, data_dir):
     points = observed(data_dir, complete=COUNTS)[COUNTS].to_numpy(float)
     total = ((points - points.mean(axis=0)) ** 2).sum()
     sweep = sorted(clusters.cluster_count_sweep(spark, data_dir).collect())
-    assert [row[:3] for row in sweep] == [(k, len(points), pytest.approx(total)) for k in range(1, 7)]
+    assert [row.k for row in sweep] == [1, 2, 3, 4, 5, 6]
+    assert all((row.n_rows, row.total_sse) == (len(points), pytest.approx(total)) for row in sweep)
     assert sweep[0].within_sse == sweep[0].total_sse
     for row in sweep[1:]:
         assert row.within_sse < total

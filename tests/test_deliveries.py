@@ -34,11 +34,14 @@ def narrowest_type(cells):
         return "empty"
     if all(re.fullmatch("-?[0-9]+", text) and -(2**63) <= int(text) < 2**63 for text in bare):
         return "bigint"
-    return "double" if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) for text in bare) else "string"
+    if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) for text in bare):
+        return "double"
+    return "string"
 
 
 def test_cells(spark, data_dir):
-    expected = [(file.row["file_id"], *cell) for file in files_in(data_dir) for cell in file.cells()]
+    files = files_in(data_dir)
+    expected = [(file.row["file_id"], *cell) for file in files for cell in file.cells()]
     assert_same_rows(deliveries.read_source_cells(spark, data_dir), expected)
 
 
@@ -49,7 +52,8 @@ def test_inferred_schemas(spark, data_dir):
             is_period = name == file.period and index == file.header.index(name)
             role = "period" if is_period else "marker" if "_INDI" in name else "value"
             cells = [cell for cell in file.column(index) if cell not in MISSING]
-            expected.append((file.row["file_id"], index + 1, name, role, narrowest_type(cells), len(cells)))
+            inferred = name, role, narrowest_type(cells), len(cells)
+            expected.append((file.row["file_id"], index + 1, *inferred))
     assert_same_rows(deliveries.infer_source_schemas(spark, data_dir), expected)
 
 
@@ -76,7 +80,8 @@ def test_required_columns(spark, data_dir):
         filled = {name for file in files for *_, name, value in file.cells() if value is not None}
         available = {name for name in filled if "YR_MTH" not in name and "_INDI" not in name}
         missing = {"NO_ISSUE_WARN_8_14PT", "VCT_VEHICLE"} - available
-        expected.append((district, not missing, ",".join(sorted(missing)), ",".join(sorted(available))))
+        lists = (",".join(sorted(names)) for names in (missing, available))
+        expected.append((district, not missing, *lists))
     assert_same_rows(deliveries.required_columns_check(spark, data_dir), expected)
 
 
@@ -158,7 +163,8 @@ def test_discovery_refuses_an_unbounded_number_of_columns(spark, awkward_dir, mo
 def csv_paths(tmp_path):
     texts = {
         "accidents": ACCIDENTS + "202001,10,\n",
-        "offences": '" YR_MTH ","NO_ISSUE_WARN_8_14PT","UNUSED"\r\n"202001","1,000",#\r\n202002,60.0,NA',
+        "offences": '" YR_MTH ","NO_ISSUE_WARN_8_14PT","UNUSED"\r\n'
+        '"202001","1,000",#\r\n202002,60.0,NA',
         "holders": "YR_MTH,DRI_LICENSE_HOLDER_TYPE_CODE,NO_VALID_LIC,NO_NOVER_3YR_EXP_LIC,"
         "NO_OVER_3YR_EXP_LIC\n202001,4,8,,\n",
     }
@@ -169,7 +175,8 @@ def csv_paths(tmp_path):
 
 def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
     panel = file_panels.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
-    assert panel.columns == [*layout.PANEL_KEY, *layout.RATE_INPUTS, "no_valid_lic_type4", layout.RATE]
+    counts = [*layout.RATE_INPUTS, "no_valid_lic_type4"]
+    assert panel.columns == [*layout.PANEL_KEY, *counts, layout.RATE]
     assert panel.collect() == [(0, JANUARY, 10, 1000, 8, 0.01), (0, FEBRUARY, 30, 60, None, 0.5)]
     assert_same_rows(read_csv(spark, str(tmp_path / "out/panel")), panel)
 

@@ -74,12 +74,15 @@ def test_a_merge_shuffles_each_source_and_the_keys_once(at_scale, tiny_dir):
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, tiny_dir):
-    (columns,) = re.findall("ReadSchema: (.*)", plan_of(trends.yearly_trend(spark, tiny_dir), "formatted"))
+    plan = plan_of(trends.yearly_trend(spark, tiny_dir), "formatted")
+    (columns,) = re.findall("ReadSchema: (.*)", plan)
     assert columns == "struct<authority_id:bigint,date_str:string,accident_rate:double>"
     assert "EqualTo(segment,holdout)" in plan_of(scores.residuals(spark, tiny_dir), "formatted")
 
 
-@pytest.mark.parametrize("job", [extracts.first_rows_by_district, profiling.top_correlates_by_authority])
+@pytest.mark.parametrize(
+    "job", [extracts.first_rows_by_district, profiling.top_correlates_by_authority]
+)
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, tiny_dir, job):
     assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, tiny_dir)))
 
@@ -87,7 +90,8 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, tiny_dir, jo
 def test_python_tasks_do_not_need_the_package_on_executors(tmp_path):
     shipped = cloudpickle.dumps((Moments, correlation._pair_moments(3)))
     load = "import pickle, sys; sys.modules['roadpanel'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=60)
+    command = [sys.executable, "-c", load]
+    subprocess.run(command, input=shipped, cwd=tmp_path, check=True, timeout=60)
 
 
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir):

@@ -56,7 +56,9 @@ def test_forecast_beats_the_mean_on_the_holdout(forecast, model):
     assert rmse(holdout.actual, holdout[model]) < rmse(holdout.actual, train.actual.mean())
 
 
-def test_forecast_ignores_holdout_labels_later_rows_and_storage_order(spark, forecast, tiny_dir, tmp_path):
+def test_forecast_ignores_holdout_labels_later_rows_and_storage_order(
+    spark, forecast, tiny_dir, tmp_path
+):
     holdout = {row["row_id"] for row in forecast.to_pylist() if row["segment"] == "holdout"}
     rows = stored_rows(tiny_dir, "observations")
     for row in rows:
@@ -88,7 +90,8 @@ def test_district_forecasts_follow_each_districts_history(spark, data_dir):
     seasons = history.groupby(["district_id", "month"])[RATE].agg(["size", "mean"])
     found = forecasts.district_forecasts(spark, data_dir).toPandas()
     found = found.sort_values(["district_id", "month_start"])
-    assert [(d, m.month) for d, m in zip(found.district_id, found.month_start)] == list(seasons.index)
+    months = [day.month for day in found.month_start]
+    assert list(zip(found.district_id, months)) == list(seasons.index)
     assert np.allclose(found[["history_rows", "history_rate"]], seasons, equal_nan=True)
     assert found.rf_prediction.between(history[RATE].min(), history[RATE].max()).all()
     assert np.isfinite(found.gbt_prediction).all()
@@ -121,7 +124,8 @@ def test_boosting_error_falls_tree_by_tree(spark, tiny_dir):
 
 
 def test_ranking_puts_a_planted_signal_first_and_reports_its_input(spark, planted_dir, tmp_path):
-    ranked = sorted(factors.rank_rate_factors(spark, planted_dir, output_dir=str(tmp_path)).collect())
+    top = factors.rank_rate_factors(spark, planted_dir, output_dir=str(tmp_path))
+    ranked = sorted(top.collect())
     assert [row.place for row in ranked] == list(range(1, 11))
     assert ranked[0].feature == "psg" and ranked[0].importance > 0.5
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
@@ -130,13 +134,14 @@ def test_ranking_puts_a_planted_signal_first_and_reports_its_input(spark, plante
     assert set(used) == {*COUNTS, "year", "month", *layout.CODE_INDEXES.values()}
     assert {name for name in used if used[name]} == {"dri", "year", "vehicle_class_index"}
     columns = pq.read_schema(f"{planted_dir}/observations.parquet").names
-    assert_same_rows(read_published(spark, f"{tmp_path}/schema").select("column_name"), zip(columns))
+    schema = read_published(spark, f"{tmp_path}/schema")
+    assert_same_rows(schema.select("column_name"), zip(columns))
     assert read_published(spark, f"{tmp_path}/statistics").count() == 34
 
 
 def test_importances_sum_to_one_without_the_rates_own_inputs(spark, planted_dir, awkward_dir):
     for data, constant in ((awkward_dir, "no_valid_lic_type4"), (planted_dir, "dri")):
-        weights = {row.feature: row.importance for row in factors.feature_importance(spark, data).collect()}
+        weights = dict(factors.feature_importance(spark, data).drop("n_rows").collect())
         assert len(weights) == 33 and not set(weights) & set(layout.RATE_INPUTS)
         assert sum(weights.values()) == pytest.approx(1)
         assert min(weights.values()) == weights[constant] == 0
@@ -170,7 +175,8 @@ def test_a_stopped_analysis_resumes_to_the_same_result(spark, sample_dir, tmp_pa
     assert_same_rows(resumed.drop(*MODELS), run_sql(sample_dir, seasons))
     (scores,) = committed_versions(spark, f"{tmp_path}/scores")
     holdout = spark.read.parquet(f"{scores}/holdout").toPandas()
-    assert all(rmse(holdout.actual, holdout[model]) < holdout.actual.std(ddof=0) for model in MODELS)
+    for model in MODELS:
+        assert rmse(holdout.actual, holdout[model]) < holdout.actual.std(ddof=0)
     assert read_published(spark, f"{tmp_path}/factors").count() == 10
     curves = read_published(spark, f"{tmp_path}/report").select("chart", "segment", "series")
     assert curves.distinct().count() == 3 + 3 + 5

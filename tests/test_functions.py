@@ -77,7 +77,8 @@ def test_utc_year_ignores_the_session_time_zone(spark):
 
 def test_rate_is_clamped_and_zero_where_undefined(spark):
     pairs = small_frame(spark, [(1, 4), (5, 2), (-1, 2), (3, 0), (None, 2)], "a int, b int")
-    assert [rate for (rate,) in pairs.select(bounded_rate("a", "b")).collect()] == [0.25, 1, 0, 0, 0]
+    rates = [rate for (rate,) in pairs.select(bounded_rate("a", "b")).collect()]
+    assert rates == [0.25, 1, 0, 0, 0]
 
 
 def test_clip_lets_null_and_nan_through(spark):

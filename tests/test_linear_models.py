@@ -35,7 +35,7 @@ def error_figures(actual, predicted):
 
 
 def test_gaps_take_the_lower_median(spark):
-    rows = [(1, 1.0, None), (2, 2.0, None), (3, 3.0, None), (10, 10.0, None), (None, math.nan, None)]
+    rows = [*((n, float(n), None) for n in (1, 2, 3, 10)), (None, math.nan, None)]
     df = small_frame(spark, rows, "a int, b double, blank int")
     filled = features.fit_median_filler(df, df.columns).transform(df)
     assert filled.dtypes == df.dtypes
@@ -62,13 +62,15 @@ def test_scaling_keeps_nulls_and_zeroes_constants(spark):
 
 
 def test_features_exclude_label_and_ids_and_treat_codes_as_categories(spark):
-    df = small_frame(spark, [], "id bigint, x int, y decimal(5, 2), code int, note string, label double")
+    columns = "id bigint, x int, y decimal(5, 2), code int, note string, label double"
+    df = small_frame(spark, [], columns)
     chosen = features.select_features(df, "label", {"code": "index", "absent": "other"}, ["id"])
     assert chosen.names == ["x", "y", "index"]
 
 
 def test_assembly_reports_its_features_and_can_be_strict(spark, awkward_dir, tmp_path):
-    strict = preparation.assemble_features(spark, awkward_dir, output_dir=str(tmp_path), strict=True)
+    options = {"output_dir": str(tmp_path), "strict": True}
+    strict = preparation.assemble_features(spark, awkward_dir, **options)
     names = [*layout.PANEL_COUNTS, *layout.CLASS_COUNTS, "year", "month"]
     assert_same_rows(read_published(spark, f"{tmp_path}/feature_names"), enumerate(names))
     with pytest.raises(Py4JJavaError, match="Encountered null"):
@@ -162,7 +164,8 @@ def test_holdout_is_scored_by_a_fit_on_the_other_half(spark, data_dir, tmp_path)
     residuals = read_published(spark, f"{tmp_path}/residuals").toPandas()
     assert sorted(residuals.row_id) == sorted(holdout.row_id)
     assert residuals.line_residual.sum() == pytest.approx(0, abs=1e-9)
-    assert read_published(spark, f"{tmp_path}/actual_vs_predicted").toPandas().n.sum() == len(holdout)
+    grid = read_published(spark, f"{tmp_path}/actual_vs_predicted").toPandas()
+    assert grid.n.sum() == len(holdout)
 
 
 def test_saved_model_scores_like_a_fit_on_filled_history(spark, data_dir):

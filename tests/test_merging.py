@@ -23,7 +23,9 @@ def any_merge_path(request, monkeypatch):
 def random_sources():
     rng = Random(1)
     return {
-        name: [(rng.choice([hot, rng.randrange(25)]), rng.choice([None, *range(9)])) for _ in range(40)]
+        name: [
+            (rng.choice([hot, rng.randrange(25)]), rng.choice([None, *range(9)])) for _ in range(40)
+        ]
         for name, hot in (("a", 0), ("b", 0), ("c", 99))
     }
 
@@ -37,7 +39,9 @@ def combinations_by_key(sources, absent):
     return [
         (key, *values)
         for key in keys
-        for values in product(*([x for k, x in rows if k == key] or absent for rows in sources.values()))
+        for values in product(
+            *([x for k, x in rows if k == key] or absent for rows in sources.values())
+        )
     ]
 
 
@@ -93,7 +97,8 @@ def test_lookup_join_matches_nulls_and_keeps_every_row(spark, monkeypatch, broad
 
 def test_lookup_without_keys_adds_constants(spark):
     figure = small_frame(spark, [(0.5, None)], "a double, b int")
-    assert_same_rows(joins.join_lookup(spark.range(2), figure, ()), [(0, 0.5, None), (1, 0.5, None)])
+    joined = joins.join_lookup(spark.range(2), figure, ())
+    assert_same_rows(joined, [(0, 0.5, None), (1, 0.5, None)])
     assert joins.join_lookup(spark.range(2), figure.limit(0), ()).isEmpty()
 
 

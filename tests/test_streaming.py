@@ -69,7 +69,9 @@ def stream_the_forecast_year(spark, job, data_dir, folder):
     return result
 
 
-@pytest.mark.parametrize("job, tables, sql", STATED_STREAMS, ids=[s[0].__name__ for s in STATED_STREAMS])
+@pytest.mark.parametrize(
+    "job, tables, sql", STATED_STREAMS, ids=[job.__name__ for job, *_ in STATED_STREAMS]
+)
 def test_stream_survives_stops(spark, awkward_dir, tmp_path, monkeypatch, job, tables, sql):
     result = run_with_stops(spark, job, awkward_dir, tables, tmp_path, monkeypatch)
     assert_matches_sql(result, awkward_dir, sql)
@@ -77,9 +79,11 @@ def test_stream_survives_stops(spark, awkward_dir, tmp_path, monkeypatch, job, t
 
 def test_newest_usable_files_are_kept(spark, data_dir, tmp_path, monkeypatch):
     slots, unusable = {}, []
-    rows = sorted(stored_rows(data_dir, "source_files"), key=lambda r: (r["received_at"], r["file_id"]))
+    rows = stored_rows(data_dir, "source_files")
+    rows.sort(key=lambda row: (row["received_at"], row["file_id"]))
     for file in map(CsvFile, rows):
-        slot = slots.setdefault((file.row["district_id"], file.row["source_name"]), [0, 0, None, None])
+        key = file.row["district_id"], file.row["source_name"]
+        slot = slots.setdefault(key, [0, 0, None, None])
         slot[0] += 1
         if file.findings()[0] == 0:
             slot[2:] = file.row["file_id"], len(file.records)
@@ -101,11 +105,14 @@ def test_rows_without_a_usable_key_are_quarantined_once(spark, awkward_dir, tmp_
         SELECT DISTINCT * FROM licence_holders
         WHERE NOT coalesce(regexp_full_match(yr_mth, ' *[0-9]{4}(0[1-9]|1[0-2]) *')
                            AND trim(dri_license_holder_type_code) <> '', false)"""
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(run_sql(awkward_dir, unusable))
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert quarantine.count() == len(run_sql(awkward_dir, unusable))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_alerts_keep_the_fences_they_started_with(spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes):
+def test_alerts_keep_the_fences_they_started_with(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 20)
     alerts = stream_the_forecast_year(spark, monitors.stream_outlier_alerts, awkward_dir, tmp_path)
