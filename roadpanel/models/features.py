@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from roadpanel.functions.names import quoted
 from roadpanel.operators.columns import numeric_columns
+from roadpanel.operators.joins import join_lookup
+from roadpanel.operators.ordering import number_rows
 from roadpanel.operators.profile import describe_columns
 from roadpanel.operators.quantiles import ValueCounts
 from roadpanel.runtime import concurrently
@@ -30,6 +32,10 @@ MAX_CATEGORIES = 100_000
 CodeCounts = dict[str | None, int]
 
 
+class TooManyCategoriesError(ValueError):
+    """A code column has more values than a model can treat as categories."""
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """A model's inputs: numeric columns, and code columns mapped to the names of their indexes."""
@@ -78,12 +84,23 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> SQLTransformer:
     return _replacing({name: scaled[name] for name in cols})
 
 
-def fit_indexer(train: DataFrame, indexes: Mapping[str, str]) -> PipelineModel:
-    """A stage that numbers each column's codes from 0, the most frequent in ``train`` first.
+def index_categories(train: DataFrame, df: DataFrame, indexes: Mapping[str, str]) -> DataFrame:
+    """Add each code's number: from 0, the most frequent in ``train`` first, ties by their text.
 
-    Ties go by the code's text. Null and unseen codes share the next free number.
+    Null and unseen codes share the next free number. Codes that are too many for a model to carry
+    are numbered by a sort and a join instead.
     """
-    return PipelineModel(_indexers(indexes, _count_categories(train, list(indexes))))
+    try:
+        categories = _count_categories(train, list(indexes))
+    except TooManyCategoriesError:
+        for name, index in indexes.items():
+            counts = _code_counts(train, name).dropna()
+            numbers = number_rows(counts, [F.desc("count"), "_code"], index).drop("count")
+            coded = df.withColumn("_code", F.col(name).cast("string"))
+            df = join_lookup(coded, numbers, ["_code"], "left").fillna(numbers.count(), index)
+    else:
+        df = PipelineModel(_indexers(indexes, categories)).transform(df)
+    return df.drop("_code").withColumns({c: F.col(c).cast("int") for c in indexes.values()})
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], on_invalid: str = "skip") -> DataFrame:
@@ -152,14 +169,18 @@ def scaled_name(feature: str) -> str:
     return f"{feature}_scaled"
 
 
+def _code_counts(train: DataFrame, name: str) -> DataFrame:
+    return train.groupBy(F.col(name).cast("string").alias("_code")).count()
+
+
 def _count_categories(train: DataFrame, cols: Sequence[str]) -> list[CodeCounts]:
     """For each column, the row count of each code in the order of their numbers: null is last."""
 
     def count(name: str) -> CodeCounts:
-        counts = train.groupBy(F.col(name).cast("string").alias("code")).count()
-        ranked = counts.orderBy(F.isnull("code"), F.desc("count"), "code").take(MAX_CATEGORIES + 1)
+        in_order = _code_counts(train, name).orderBy(F.isnull("_code"), F.desc("count"), "_code")
+        ranked = in_order.take(MAX_CATEGORIES + 1)
         if len(ranked) > MAX_CATEGORIES:
-            raise ValueError(f"{name} is not a category: it has over {MAX_CATEGORIES} values")
+            raise TooManyCategoriesError(f"{name} has over {MAX_CATEGORIES} different values")
         return dict(ranked)
 
     return concurrently(train.sparkSession, *(partial(count, name) for name in cols))

@@ -1,6 +1,7 @@
 """Joining per-group figures back to rows when one group may hold much of the table."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,13 @@ def null_safe_join(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], skew_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    skew_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner-join rows to a lookup that has at most one row per key.
+    """Join rows to a lookup that has at most one row per key.
 
     The lookup is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the rows
     stay where they are. Beyond that only the entries of the heaviest keys are broadcast, at most
@@ -40,18 +45,19 @@ def join_lookup(
     key at all the lookup's single row is added to every row as constants.
     """
     if not on:
-        return _with_constants(rows, lookup)
+        return _with_constants(rows, lookup, how)
     lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return null_safe_join(rows, F.broadcast(lookup), on)
+        return null_safe_join(rows, F.broadcast(lookup), on, how)
 
     heavy = heavy_keys(rows if skew_like is None else skew_like, on)
     if heavy is None:
-        return null_safe_join(rows, lookup.hint("merge"), on)
+        return null_safe_join(rows, lookup.hint("merge"), on, how)
     heavy_entries = null_safe_join(lookup, F.broadcast(heavy), on, "left_semi")
+    heavy_rows = null_safe_join(rows, F.broadcast(heavy), on, "left_semi")
     light_rows = null_safe_join(rows, F.broadcast(heavy), on, "left_anti")
-    return null_safe_join(rows, F.broadcast(heavy_entries), on).unionByName(
-        null_safe_join(light_rows, lookup.hint("merge"), on)
+    return null_safe_join(heavy_rows, F.broadcast(heavy_entries), on, how).unionByName(
+        null_safe_join(light_rows, lookup.hint("merge"), on, how)
     )
 
 
@@ -63,13 +69,13 @@ def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
 
 
-def _with_constants(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def _with_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     entry = lookup.first()
     constants = {
         field.name: F.lit(entry and entry[field.name]).cast(field.dataType)
         for field in lookup.schema
     }
-    return rows.withColumns(constants).where(F.lit(entry is not None))
+    return rows.withColumns(constants).where(F.lit(entry is not None or how == "left"))
 
 
 def _size_in_bytes(df: DataFrame) -> int:

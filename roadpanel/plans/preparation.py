@@ -20,6 +20,7 @@ from roadpanel.plans.observations import (
     read_observations,
     recent,
     stored_observations,
+    tidy_observations,
 )
 from roadpanel.runtime import fresh_dir
 from roadpanel.sources.versions import publish_rows
@@ -65,10 +66,10 @@ def feature_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:
     """Number both vehicle codes by their frequency in history; null and unseen codes come last."""
-    observations = read_observations(spark, data_dir)
-    indexer = features.fit_indexer(history(observations, year), CODE_INDEXES)
-    indexes = (F.col(name).cast("int") for name in CODE_INDEXES.values())
-    return indexer.transform(observations).select("row_id", *CLASS_CODES, *indexes)
+    observations = stored_observations(spark, data_dir)
+    train = history(tidy_observations(observations), year)
+    indexed = features.index_categories(train, observations, CODE_INDEXES)
+    return indexed.select("row_id", *CLASS_CODES, *CODE_INDEXES.values())
 
 
 def assemble_features(
@@ -92,9 +93,9 @@ def standardize_features(
     spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR
 ) -> DataFrame:
     """Scale every count to mean 0 and deviation 1, by figures learned from history."""
-    observations = read_observations(spark, data_dir)
+    observations = stored_observations(spark, data_dir)
     counts = count_names(observations)
-    scaler = features.fit_scaler(history(observations, year), counts)
+    scaler = features.fit_scaler(history(tidy_observations(observations), year), counts)
     return scaler.transform(observations.select("row_id", *counts))
 
 

@@ -42,17 +42,20 @@ def test_gaps_take_the_lower_median(spark):
     assert_same_rows(filled, [*rows[:4], (2, 2.0, None)])
 
 
-def test_codes_are_numbered_by_frequency_and_then_as_text(spark):
+@pytest.mark.parametrize("limit", [features.MAX_CATEGORIES, 2], ids=["carried", "joined"])
+def test_codes_are_numbered_by_frequency_and_then_as_text(spark, monkeypatch, limit):
+    monkeypatch.setattr(features, "MAX_CATEGORIES", limit)
     train = small_frame(spark, zip([2, 10, 3, 3, None], [1] * 5), "a int, b int")
     new = small_frame(spark, zip([3, 10, 2, 7, None], [1, 1, 1, 7, None]), "a int, b int")
-    indexed = features.fit_indexer(train, {"a": "i", "b": "j"}).transform(new)
-    assert indexed.select("i", "j").collect() == [(0, 0), (1, 0), (2, 0), (3, 1), (3, 1)]
+    indexed = features.index_categories(train, new, {"a": "i", "b": "j"})
+    expected = [(3, 1, 0, 0), (10, 1, 1, 0), (2, 1, 2, 0), (7, 7, 3, 1), (None, None, 3, 1)]
+    assert_same_rows(indexed, expected)
 
 
 def test_a_column_with_too_many_values_is_no_category(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_CATEGORIES", 5)
-    with pytest.raises(ValueError, match="id is not a category"):
-        features.fit_indexer(spark.range(10), {"id": "index"})
+    with pytest.raises(features.TooManyCategoriesError, match="id has over 5"):
+        features.fit_preparation(spark.range(10), features.FeatureSet(["id"], {"id": "index"}))
 
 
 def test_scaling_keeps_nulls_and_zeroes_constants(spark):

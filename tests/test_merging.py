@@ -81,18 +81,21 @@ def test_one_to_one_merge_tells_copies_from_conflicts(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_lookup_join_matches_nulls_and_keeps_every_row(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_join_matches_nulls_and_keeps_every_row(spark, monkeypatch, broadcast_bytes, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "HEAVY_KEYS", 2)
-    keys = ["hot"] * 9 + [None] * 5 + ["warm"] * 3 + ["cold", "unknown"]
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 3)
+    keys = ["hot"] * 9 + [None] * 5 + ["warm"] * 3 + ["cold", "unknown"] + ["stray"] * 4
     lookup = {"hot": 1, None: 2, "warm": 3, "cold": 4, "unused": 5}
     joined = joins.join_lookup(
         small_frame(spark, zip(keys), "key string"),
         small_frame(spark, lookup.items(), "key string, figure int"),
         ["key"],
+        how,
     )
-    assert_same_rows(joined, [(key, lookup[key]) for key in keys if key in lookup])
+    kept = [key for key in keys if how == "left" or key in lookup]
+    assert_same_rows(joined, [(key, lookup.get(key)) for key in kept])
 
 
 def test_lookup_without_keys_adds_constants(spark):
