@@ -8,8 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from roadpanel.jobs import all_jobs
-from roadpanel.plans.file_panels import rate_panel_from_csv
-from roadpanel.plans.observations import observations_from_csv
+from roadpanel.plans.csv_import import observations_from_csv, rate_panel_from_csv
 from roadpanel.runtime import session_builder
 from roadpanel.streaming.runner import Pace
 

@@ -11,7 +11,7 @@ from roadpanel.functions.names import ColumnOrName, column
 MISSING_TOKENS = ("", " ", "NA", "N/A", "#N/A", "NaN", "NULL", "null", "#")
 
 _INTEGER = r"\A-?[0-9]+\z"
-_COUNT = r"\A-?[0-9]+(?=(?:\.0)?\z)"
+_COUNT = r"\A-?[0-9]+(?:\.0)?\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
@@ -26,19 +26,21 @@ def parse_count(cell: ColumnOrName) -> Column:
 
     A real fraction such as ``12.5`` is no count, so it is refused rather than cut short.
     """
-    return _parse_number(cell, _COUNT, "bigint")
+    bare = _bare(cell)
+    return F.when(bare.rlike(_COUNT), F.substring_index(bare, ".", 1).try_cast("bigint"))
 
 
 def parse_integer(cell: ColumnOrName) -> Column:
     """Like :func:`parse_count`, but null for any cell with a decimal point."""
-    return _parse_number(cell, _INTEGER, "bigint")
+    bare = _bare(cell)
+    return F.when(bare.rlike(_INTEGER), bare.try_cast("bigint"))
 
 
 def parse_decimal(cell: ColumnOrName) -> Column:
     """The double in ``12`` or ``-1,234.5``, outer spaces allowed; otherwise null."""
-    return _parse_number(cell, _DECIMAL, "double")
+    bare = _bare(cell)
+    return F.when(bare.rlike(_DECIMAL), bare.try_cast("double"))
 
 
-def _parse_number(cell: ColumnOrName, pattern: str, data_type: str) -> Column:
-    bare = F.trim(F.replace(cell, F.lit(",")))
-    return F.regexp_substr(bare, F.lit(pattern)).try_cast(data_type)
+def _bare(cell: ColumnOrName) -> Column:
+    return F.trim(F.replace(cell, F.lit(",")))

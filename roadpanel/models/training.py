@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from roadpanel.runtime import checkpoint
 from roadpanel.sources.versions import current_version, new_version
 
-# Small inputs are cut finely to keep a few cores busy; large ones into partitions of a fixed size.
+# Small inputs are cut finely to keep a few cores busy, and large ones into partitions of a fixed
+# size. Those grow in the end, as each pass of a learner shuffles between all of its partitions.
 _FINE_ROWS, _FINE_PARTITIONS = 20_000, 8
-_ROWS_PER_PARTITION = 500_000
+_COARSE_ROWS, _MOST_PARTITIONS = 500_000, 32_768
 
 
 def repeatable_layout(
@@ -26,7 +27,7 @@ def repeatable_layout(
     """
     partitions = max(
         min(math.ceil(n_rows / _FINE_ROWS), _FINE_PARTITIONS),
-        math.ceil(n_rows / _ROWS_PER_PARTITION),
+        min(math.ceil(n_rows / _COARSE_ROWS), _MOST_PARTITIONS),
         1,
     )
     placed = df.select(F.xxhash64(*key).alias("_place"), *cols).repartition(partitions, "_place")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpanel.operators.reshape import union_all
-from roadpanel.runtime import shuffle_partitions, small_frame, stage
+from roadpanel.runtime import shuffle_partitions, small_frame, stage_all
 
 # A key that merges into more rows than this is spread over several tasks. Only the largest
 # CROWDED_KEYS need it: any other holds too small a share of the merge to hold it up.
@@ -91,12 +91,12 @@ def _merge(sources: Sources, on: list[str], distinct: bool, outer: bool) -> Data
         # A source that crowds a key by itself may be a flood of copies, which collapse before they
         # are shuffled. In any other source one shuffle by key serves to drop copies and to join.
         collapsed = {
-            name: stage(frame.distinct())
+            name: frame.distinct()
             for name, frame in sources.items()
             if any(key[f"n_{name}"] > CROWDED_KEY_ROWS for key in crowded)
         }
         if collapsed:
-            sources |= collapsed
+            sources |= stage_all(collapsed)
             crowded, key_holders = _crowded_keys(sources, on), list(sources.values())
         frames = [
             frame if name in collapsed else frame.repartition(*on).distinct()

@@ -18,7 +18,7 @@ from roadpanel.operators.columns import floating_columns
 from roadpanel.operators.joins import null_safe_join
 from roadpanel.operators.ordering import SLICE, slice_heavy_groups
 from roadpanel.operators.reshape import aggregate_by_column
-from roadpanel.runtime import checkpoint, shuffle_partitions
+from roadpanel.runtime import shuffle_partitions, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -38,7 +38,7 @@ class ValueCounts:
     def of(cls, df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> "ValueCounts":
         """Count the columns in one scan; ``column_name`` becomes part of the group."""
         counts = aggregate_by_column(df, cols, F.count("*").alias("times"), by=[*by, "value"])
-        return cls(checkpoint(counts), (*by, "column_name"))
+        return cls(stage(counts), (*by, "column_name"))
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Each group's ``n`` and its named quantiles, null if it has no value.

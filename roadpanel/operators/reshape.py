@@ -5,11 +5,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.functions.names import ColumnOrName, column, quoted
+from roadpanel.functions.names import ColumnOrName, column, plain_names, quoted
 from roadpanel.functions.numeric import finite
 from roadpanel.operators.columns import floating_columns
 from roadpanel.runtime import small_frame
 
+MAX_PIVOT_CODES = 500
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -24,15 +26,15 @@ def pivot_measures(
     keys: Sequence[str],
     code: str,
     measures: Sequence[str],
-    codes: Sequence[str] | Mapping[str, str],
+    codes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per key, with a column ``<measure>_type<code>`` for each measure and listed code.
+    """One row per key, with a column ``<measure>_type<code>`` for each measure and code.
 
-    ``codes`` may map each code to the text that stands for it in column names. Nothing is summed:
-    ``repeated`` flags the keys in which any code, listed or not, null included, comes twice, and
-    the caller decides what becomes of them.
+    Without ``codes`` they are looked up first, which costs a pass. Nothing is summed: ``repeated``
+    flags the keys in which any code, listed or not, null included, comes twice, and the caller
+    decides what becomes of them.
     """
-    labels = codes if isinstance(codes, Mapping) else {value: value for value in codes}
+    labels = plain_names(_codes_in_use(df, code) if codes is None else codes)
     cells = df.groupBy(*keys, code).agg(
         F.count("*").alias("_reports"), *(F.max(measure).alias(measure) for measure in measures)
     )
@@ -45,6 +47,13 @@ def pivot_measures(
     return cells.groupBy(*keys).agg(*spread, (F.max("_reports") > 1).alias("repeated"))
 
 
+def _codes_in_use(df: DataFrame, code: str) -> list[str]:
+    found = df.select(code).where(F.col(code) != "").distinct().take(MAX_PIVOT_CODES + 1)
+    if len(found) > MAX_PIVOT_CODES:
+        raise ValueError(f"{code} has over {MAX_PIVOT_CODES} values, too many to become columns")
+    return sorted(value for (value,) in found)
+
+
 def unpivot_labelled(
     df: DataFrame,
     ids: Sequence[str],

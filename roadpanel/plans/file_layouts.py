@@ -1,8 +1,8 @@
 """What to read from each source's files: as agreed with the senders, or as found in the files."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ class SourceLayout:
 
     measures: list[Measure]
     code_header: str | None = None
-    codes: Mapping[str, str] = field(default_factory=dict)
+    codes: Sequence[str] = ()
 
     def read(self, parsed: DataFrame) -> DataFrame:
         """The typed monthly rows of parsed files that have passed validation."""
@@ -81,9 +81,7 @@ AGREED_LAYOUTS = {
     "casualties": SourceLayout(_counts(CASUALTY_COUNTS)),
     "accidents": SourceLayout(_counts(ACCIDENT_COUNTS)),
     "offences": SourceLayout(_counts(OFFENCE_COUNTS)),
-    HOLDERS: SourceLayout(
-        _counts(HOLDER_MEASURES), HOLDER_TYPE.upper(), {code: code for code in HOLDER_TYPES}
-    ),
+    HOLDERS: SourceLayout(_counts(HOLDER_MEASURES), HOLDER_TYPE.upper(), HOLDER_TYPES),
 }
 
 
@@ -141,7 +139,7 @@ def _layout(columns: list[Row], reserved: list[str]) -> SourceLayout:
     by_use = sorted(values, key=lambda column: -column.n_values)
     names = plain_names((column.column_name for column in by_use), taken=[*PANEL_KEY, *reserved])
     measures = [Measure(c.column_name, names[c.column_name], _usual_type(c)) for c in values]
-    return SourceLayout(measures, HOLDER_TYPE.upper() if codes else None, plain_names(codes))
+    return SourceLayout(measures, HOLDER_TYPE.upper() if codes else None, codes)
 
 
 def _usual_type(column: Row) -> str:

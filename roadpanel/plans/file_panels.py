@@ -1,4 +1,4 @@
-"""Rate panels built straight from CSV files."""
+"""Rate panels built from the CSV files that districts delivered."""
 
 from collections.abc import Mapping
 
@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import plain_names
-from roadpanel.functions.numeric import UNIT_INTERVAL
 from roadpanel.layout import PANEL_COUNTS, PANEL_KEY, RATE, RATE_INPUTS
-from roadpanel.operators.columns import drop_empty_columns, with_plain_names
+from roadpanel.operators.columns import drop_empty_columns
 from roadpanel.operators.merge import outer_merge
-from roadpanel.operators.outliers import FENCE_MULTIPLIER
 from roadpanel.operators.reshape import union_all
 from roadpanel.plans.deliveries import judge_files, latest_files, refused_files
 from roadpanel.plans.file_layouts import AGREED_LAYOUTS, SourceLayout, discover_layouts
-from roadpanel.plans.panels import merge_landed, write_panel
+from roadpanel.plans.panels import write_panel
 from roadpanel.plans.rates import ordinary_rates
-from roadpanel.runtime import concurrently, fresh_dir, stage
-from roadpanel.sources.csv_files import read_cells
+from roadpanel.runtime import concurrently, fresh_dir, stage, stage_all
 from roadpanel.sources.inputs import read_table
 from roadpanel.sources.versions import publish
 
@@ -61,35 +58,6 @@ def discovered_schema_panel(
     return drop_empty_columns(rates, keep=[*PANEL_KEY, *RATE_INPUTS, RATE])
 
 
-def rate_panel_from_csv(
-    spark: SparkSession,
-    paths: Mapping[str, str],
-    *,
-    output_dir: str | None = None,
-    fence_multiplier: float = FENCE_MULTIPLIER,
-    rate_bounds: tuple[float, float] = UNIT_INTERVAL,
-    strict: bool = True,
-) -> DataFrame:
-    """Build and write the rate panel from any number of named monthly CSV sources.
-
-    Each source is a file or a folder of files with one header. Sources without a ``DISTRICT_ID``
-    column are taken to be about one region, district 0. Returns the panel as written to ``panel``.
-    """
-    output_dir = output_dir or fresh_dir(spark, "csv-panel")
-    landed = {name: _as_landed(read_cells(spark, path)) for name, path in paths.items()}
-    merged = merge_landed(landed, output_dir, strict)
-    rates = ordinary_rates(merged, fence_multiplier=fence_multiplier, bounds=rate_bounds)
-    return write_panel(rates, output_dir)
-
-
-def _as_landed(text: DataFrame) -> DataFrame:
-    cells = with_plain_names(text)
-    district = F.col("district_id") if "district_id" in cells.columns else F.lit(0)
-    return cells.withColumns(
-        {"district_id": district.cast("bigint"), "received_at": F.current_timestamp()}
-    )
-
-
 def _accepted_files(files: DataFrame, output_dir: str) -> DataFrame:
     """The parsed latest files of the districts in which all of them pass; reports the others."""
     judged = stage(judge_files(latest_files(files)))
@@ -104,7 +72,7 @@ def _merge_files(accepted: DataFrame, layouts: Mapping[str, SourceLayout]) -> Da
         names[source]: layout.read(accepted.where(F.col("source_name") == source))
         for source, layout in layouts.items()
     }
-    return stage(outer_merge(sources, PANEL_KEY, distinct=True))
+    return stage(outer_merge(stage_all(sources), PANEL_KEY, distinct=True))
 
 
 def _missing_inputs(accepted: DataFrame, merged: DataFrame) -> DataFrame:

@@ -47,10 +47,13 @@ def parse_reports(
     )
 
 
-def spread_holders(landed: DataFrame) -> DataFrame:
-    """Licence counts by district and month, a column per type; ``repeated`` marks unusable rows."""
+def spread_holders(landed: DataFrame, types: Sequence[str] | None = HOLDER_TYPES) -> DataFrame:
+    """Licence counts by district and month, with a column for each of ``types``, or for all found.
+
+    ``repeated`` marks the rows that cannot be used.
+    """
     reports = parse_reports(landed, HOLDER_MEASURES, codes=[HOLDER_TYPE])
-    return stage(pivot_measures(reports, PANEL_KEY, HOLDER_TYPE, HOLDER_MEASURES, HOLDER_TYPES))
+    return stage(pivot_measures(reports, PANEL_KEY, HOLDER_TYPE, HOLDER_MEASURES, types))
 
 
 def without_repeats(spread: DataFrame) -> DataFrame:

@@ -2,30 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from roadpanel.functions.cells import parse_count
 from roadpanel.functions.dates import parse_date
 from roadpanel.functions.numeric import finite
-from roadpanel.layout import (
-    CLASS_CODES,
-    CODE_INDEXES,
-    FORECAST_YEAR,
-    MODEL_COLUMNS,
-    MODEL_TYPES,
-    OBSERVATION_IDS,
-    RATE,
-)
+from roadpanel.layout import CLASS_CODES, CODE_INDEXES, FORECAST_YEAR, OBSERVATION_IDS, RATE
 from roadpanel.models.features import FeatureSet, select_features
-from roadpanel.operators.columns import (
-    numeric_columns,
-    require_columns,
-    with_computed,
-    with_plain_names,
-)
+from roadpanel.operators.columns import numeric_columns, with_computed
 from roadpanel.operators.periods import calendar_parts, filter_periods
-from roadpanel.sources.csv_files import read_cells
 from roadpanel.sources.inputs import read_table
 
 DATE = "obs_date"
@@ -42,32 +26,6 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy_observations(stored_observations(spark, data_dir))
 
 
-def observations_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read model input from headed CSV into the layout of the ``observations`` table.
-
-    The files need the 35 model columns, in any order and case; the date may be headed ``DATE``.
-    Rows are given ids. Without a column for it, the district is 0 and is its own authority.
-    """
-    cells = with_plain_names(read_cells(spark, path)).withColumnRenamed("date", "date_str")
-    require_columns(cells, MODEL_COLUMNS)
-
-    def id_or(name: str, default: Column) -> Column:
-        return (F.col(name) if name in cells.columns else default).cast("bigint").alias(name)
-
-    def typed(name: str) -> Column:
-        cell = parse_count(name) if MODEL_TYPES[name] == "int" else F.col(name)
-        return cell.try_cast(MODEL_TYPES[name]).alias(name)
-
-    district = id_or("district_id", F.lit(0))
-    return cells.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        id_or("authority_id", district),
-        district,
-        *map(typed, MODEL_COLUMNS),
-        F.current_timestamp().alias("received_at"),
-    )
-
-
 def tidy_observations(stored: DataFrame) -> DataFrame:
     """Add ``obs_date``, ``year`` and ``month``, and turn a rate that is not finite into null."""
     rows = with_computed(stored, **{DATE: parse_date("date_str")})

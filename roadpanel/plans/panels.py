@@ -11,6 +11,7 @@ from roadpanel.layout import (
     CLASS_COUNTS,
     HOLDER_MEASURES,
     HOLDER_TYPE,
+    HOLDER_TYPES,
     MODEL_COLUMNS,
     MONTHLY_SOURCES,
     PANEL_COUNTS,
@@ -76,7 +77,10 @@ def model_input_panel(
 
 
 def merge_landed(
-    sources: Mapping[str, DataFrame], output_dir: str, strict: bool = False
+    sources: Mapping[str, DataFrame],
+    output_dir: str,
+    strict: bool = False,
+    holder_types: Sequence[str] | None = HOLDER_TYPES,
 ) -> DataFrame:
     """Parse landed tables and merge them on district and month, setting unusable rows aside.
 
@@ -87,7 +91,7 @@ def merge_landed(
     spread, reports = {}, {}
     for name, landed in sources.items():
         if holder_columns.issubset(landed.columns):
-            spread[name] = spread_holders(landed)
+            spread[name] = spread_holders(landed, holder_types)
             reports[name] = without_repeats(spread[name])
         else:
             reports[name] = parse_reports(landed, [*code_columns(landed), *count_columns(landed)])
@@ -97,10 +101,14 @@ def merge_landed(
         refused += [repeated_type_rejects(sources[name], spread[name], name) for name in spread]
         write_quarantine(refused, output_dir, strict)
 
-    spark = next(iter(sources.values())).sparkSession
-    _, merged = concurrently(
-        spark, set_aside, lambda: stage(outer_merge(reports, PANEL_KEY, distinct=True))
-    )
+    def merge() -> DataFrame:
+        return stage(outer_merge(reports, PANEL_KEY, distinct=True))
+
+    if strict:
+        set_aside()
+        merged = merge()
+    else:
+        _, merged = concurrently(next(iter(sources.values())).sparkSession, set_aside, merge)
     return require_columns(merged, RATE_INPUTS, filled=True)
 
 

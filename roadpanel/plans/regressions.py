@@ -20,7 +20,7 @@ from roadpanel.plans.observations import (
     recent,
     stored_observations,
 )
-from roadpanel.runtime import concurrently, fresh_dir, small_frame
+from roadpanel.runtime import concurrently, fresh_dir, small_frame, stage
 from roadpanel.sources.versions import publish
 
 PEOPLE_HURT = ("pds", "psg", "dri")
@@ -40,9 +40,10 @@ def linear_rate_holdout(
     observations = stored_observations(spark, data_dir).withColumnRenamed(RATE, "actual")
     rows = split_rows(complete_rows(observations, [*PROFILE_COUNTS, "actual"]), ROW_KEY, 0.5, seed)
     model = fit_linear(segment_rows(rows, TRAIN), PROFILE_COUNTS, "actual")
-    scored = model.as_stage().transform(rows).select("row_id", "segment", "actual", "prediction")
+    pair = "actual", "prediction"
+    scored = stage(model.as_stage().transform(rows).select("row_id", "segment", *pair))
 
-    holdout, pair = segment_rows(scored, HOLDOUT), ("actual", "prediction")
+    holdout = segment_rows(scored, HOLDOUT)
     errors = holdout.agg(rmse(*pair).alias("holdout_rmse"), r_squared(*pair).alias("holdout_r2"))
     judged, *_ = concurrently(
         spark,

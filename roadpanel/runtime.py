@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -53,13 +54,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide rows whose readers need few columns."""
+    """Like :func:`checkpoint`, but as Parquet: for many rows that are read several times."""
     spark = df.sparkSession
     folder = fresh_dir(spark, "stage")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stage_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stage named frames side by side."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    staged = concurrently(spark, *(partial(stage, frame) for frame in frames.values()))
+    return dict(zip(frames, staged, strict=True))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

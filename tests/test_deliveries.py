@@ -7,7 +7,7 @@ import pytest
 
 from roadpanel import layout
 from roadpanel.operators.columns import MissingColumnsError
-from roadpanel.plans import deliveries, file_layouts, file_panels
+from roadpanel.plans import csv_import, deliveries, file_layouts, file_panels
 from roadpanel.plans.quarantine import RefusedRowsError
 from roadpanel.sources.csv_files import read_csv
 from roadpanel.sources.versions import read_published
@@ -174,7 +174,7 @@ def csv_paths(tmp_path):
 
 
 def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
-    panel = file_panels.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
+    panel = csv_import.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
     counts = [*layout.RATE_INPUTS, "no_valid_lic_type4"]
     assert panel.columns == [*layout.PANEL_KEY, *counts, layout.RATE]
     assert panel.collect() == [(0, JANUARY, 10, 1000, 8, 0.01), (0, FEBRUARY, 30, 60, None, 0.5)]
@@ -192,4 +192,4 @@ def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
 def test_panel_from_csv_fails_on_a_broken_source(spark, csv_paths, tmp_path, text, error, message):
     (tmp_path / "accidents.csv").write_text(text)
     with pytest.raises(error, match=message):
-        file_panels.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
+        csv_import.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))

@@ -111,6 +111,8 @@ def test_pivot_flags_any_repeated_code(spark):
     spread = pivot_measures(long, ["key"], "code", ["n"], ["1", "2"])
     assert spread.columns == ["key", "n_type1", "n_type2", "repeated"]
     assert_same_rows(spread, [(1, 5, None, False), (2, None, 8, True)])
+    discovered = pivot_measures(long, ["key"], "code", ["n"])
+    assert discovered.columns == ["key", "n_type1", "n_type2", "n_typex", "repeated"]
 
 
 def test_unpivot_relabels_and_keeps_nulls(spark):
