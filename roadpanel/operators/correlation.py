@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from roadpanel.functions.numeric import clip, finite, is_finite
 from roadpanel.operators.reshape import aggregate_by_column, column_at
 
-# A mean is kept as a base plus a small offset, so that values far from zero lose no precision.
-# ``aa``, ``bb`` and ``ab`` are sums of products of deviations from the two means.
+# What a task knows of columns a and b on the rows that have both. A mean is kept as a base plus a
+# small offset, so that values far from zero lose no precision. ``square`` sums a column's squared
+# deviations from its mean, and ``cross`` the products of the two columns' deviations.
 _PAIR_MOMENTS = (
-    "a bigint, b bigint, n double, base_a double, base_b double, offset_a double, offset_b double, "
-    "aa double, bb double, ab double"
+    "a bigint, b bigint, n double, cross double, base_a double, base_b double, "
+    "offset_a double, offset_b double, square_a double, square_b double"
 )
 
 
@@ -32,21 +33,23 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     values = df.select(*cols).unionByName(blank, allowMissingColumns=True)
     parts = values.mapInArrow(_pair_moments(len(cols)), _PAIR_MOMENTS)
 
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    for side in "ab":
-        base, mean = F.when(n > 0, F.col(f"base_{side}")), F.col("mean")
-        parts = parts.withColumn("mean", base - F.min(base).over(pair) + F.col(f"offset_{side}"))
-        pooled = F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
-        parts = parts.withColumn(f"shift_{side}", mean - pooled)
+    n = F.col("n")
 
-    def moment(sides: str) -> Column:
-        return F.sum(F.col(sides) + n * F.col(f"shift_{sides[0]}") * F.col(f"shift_{sides[1]}"))
+    def pooled(within_parts: str, first: str, second: str) -> Column:
+        between_parts = n * F.col(f"shift_{first}") * F.col(f"shift_{second}")
+        return F.sum(F.col(within_parts) + between_parts)
 
     def varies(side: str) -> Column:
-        return (F.max(side * 2) > 0) | _varies(F.col(f"shift_{side}"))
-
-    r = _pearson(moment("ab"), moment("aa"), moment("bb"), varies("a") & varies("b"))
-    pairs = parts.groupBy("a", "b").agg(F.sum(n).cast("bigint").alias("n"), r.alias("r"))
+        return (F.max(f"square_{side}") > 0) | _varies(F.col(f"shift_{side}"))
+
+    r = _pearson(
+        pooled("cross", "a", "b"),
+        pooled("square_a", "a", "a"),
+        pooled("square_b", "b", "b"),
+        defined=varies("a") & varies("b"),
+    )
+    shifted = _with_shift(_with_shift(parts, "a"), "b")
+    pairs = shifted.groupBy("a", "b").agg(F.sum(n).cast("bigint").alias("n"), r.alias("r"))
     names = (column_at(cols, side).alias(f"column_{side}") for side in "ab")
     return pairs.select(*names, "n", "r")
 
@@ -63,6 +66,15 @@ def correlate_with(
     return aggregate_by_column(rows, cols, *figures, by=by, keep=[target])
 
 
+def _with_shift(parts: DataFrame, side: str) -> DataFrame:
+    """Add how far each task's mean of one side lies from the mean over all tasks."""
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
+    base = F.when(n > 0, F.col(f"base_{side}"))
+    means = parts.withColumn("mean", base - F.min(base).over(pair) + F.col(f"offset_{side}"))
+    overall = F.try_divide(F.sum(n * F.col("mean")).over(pair), F.sum(n).over(pair))
+    return means.withColumn(f"shift_{side}", F.col("mean") - overall)
+
+
 def _varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
@@ -111,9 +123,9 @@ def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             offset += share * gap
             n += added
         a, b = np.triu_indices(width, k=1)
-        moments = {"n": n, "base_a": base, "base_b": base.T}
-        moments |= {"offset_a": offset, "offset_b": offset.T}
-        moments |= {"aa": square, "bb": square.T, "ab": cross}
-        yield pa.record_batch({"a": a, "b": b, **{name: m[a, b] for name, m in moments.items()}})
+        pairs = {"a": a, "b": b, "n": n[a, b], "cross": cross[a, b]}
+        for name, matrix in (("base", base), ("offset", offset), ("square", square)):
+            pairs |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+        yield pa.record_batch(pairs)
 
     return reduce_partition

@@ -62,10 +62,13 @@ def join_lookup(
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The at most ``HEAVY_KEYS`` keys that have too many rows for one task, or None if none has."""
+    """The keys that have too many rows for one task, with that number as ``_rows``.
+
+    There are at most ``HEAVY_KEYS``, so they may be broadcast. None if no key is that large.
+    """
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    keys = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS).orderBy(F.desc("_rows")).drop("_rows")
-    heaviest = keys.limit(HEAVY_KEYS).toArrow()
+    large = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS)
+    heaviest = large.orderBy(F.desc("_rows")).limit(HEAVY_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
 
 
@@ -83,8 +86,6 @@ def _size_in_bytes(df: DataFrame) -> int:
     for name, data_type in df.dtypes:
         if data_type in ("string", "binary"):
             row_size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif data_type == "array<double>":
-            row_size += _BYTES_PER_FIELD * F.coalesce(F.array_size(name), F.lit(0))
         elif data_type.startswith(("array", "map", "struct")):
             raise TypeError(f"Cannot measure the lookup column {name} of type {data_type}")
     return df.agg(F.sum(row_size)).first()[0] or 0

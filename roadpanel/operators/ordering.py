@@ -14,6 +14,8 @@ from roadpanel.runtime import checkpoint, shuffle_partitions, small_frame
 
 SLICE = "_slice"
 
+_MOST_SLICES = 10_000
+_PROBES_PER_SLICE = 100
 # Output files are numbered with five digits; with more, name order would not be row order.
 _MOST_ORDERED_FILES = 100_000
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -65,18 +67,28 @@ def slice_heavy_groups(df: DataFrame, by: Sequence[str], order: str) -> DataFram
 
     Adds ``SLICE``, which numbers the ranges from 1 and is 0 in all other groups; returns None if no
     group is that large. A running total can then be taken within each slice, in parallel, and
-    shifted by the totals of the slices before it. There are a few slices per shuffle task, with
-    equally many rows. The cuts are constants of the plan, so a retried task slices its rows alike.
+    shifted by the totals of the slices before it. The cuts are constants of the plan, so a retried
+    task slices its rows alike.
     """
     heavy = heavy_keys(df, by)
     if heavy is None:
         return None
-    marked = null_safe_join(df, F.broadcast(heavy.withColumn("_heavy", F.lit(True))), by, "left")
-
-    slices = 4 * shuffle_partitions(df.sparkSession)
-    shares = [i / slices for i in range(1, slices)]
-    cuts = marked.where("_heavy").approxQuantile(order, shares, relativeError=0.25 / slices)
-    splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
+    marked, is_heavy = null_safe_join(df, F.broadcast(heavy), by, "left"), F.isnotnull("_rows")
+    (n_rows,) = heavy.agg(F.sum("_rows")).first()
+    splits = _even_splits(marked.where(is_heavy).select(order), n_rows)
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(marked)
     number = F.coalesce(F.col(SLICE).cast("int"), F.lit(0)) + 1
-    return ranged.withColumn(SLICE, F.when(F.col("_heavy"), number).otherwise(0)).drop("_heavy")
+    return ranged.withColumn(SLICE, F.when(is_heavy, number).otherwise(0)).drop("_rows")
+
+
+def _even_splits(values: DataFrame, n_rows: int) -> list[float]:
+    """Bounds that divide a column into a few even slices per shuffle task.
+
+    As in Spark's own sort they are placed by a sample of fixed size. They only spread the work; no
+    result depends on where they fall.
+    """
+    slices = min(4 * shuffle_partitions(values.sparkSession), _MOST_SLICES)
+    share = min(_PROBES_PER_SLICE * slices / n_rows, 1.0)
+    (probes,) = values.sample(share, seed=0).dropna().toArrow().columns
+    cuts = sorted(probes.to_pylist())[:: math.ceil(len(probes) / slices) or 1]
+    return sorted({-math.inf, *map(float, cuts or [0]), math.inf})

@@ -7,10 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.operators.joins import join_lookup, null_safe_join
+from roadpanel.operators.joins import join_lookup
 from roadpanel.operators.quantiles import QUARTILES, ValueCounts, approx_quantiles
-from roadpanel.operators.reshape import stack_cells
-from roadpanel.runtime import checkpoint
 
 FENCE_MULTIPLIER = 1.5
 
@@ -30,7 +28,7 @@ def outlier_counts(
 ) -> DataFrame:
     """The figures of :func:`iqr_fences` and ``n_outside``, from one scan of ``df``."""
     values = ValueCounts.of(df, cols, by)
-    return _count_outside(values.counts, _with_fences(values.quantiles(_HINGES), k), values.by)
+    return _count_outside(values, _with_fences(values.quantiles(_HINGES), k))
 
 
 def approx_outlier_counts(
@@ -40,21 +38,12 @@ def approx_outlier_counts(
     k: float = FENCE_MULTIPLIER,
     accuracy: int = 1_000,
 ) -> DataFrame:
-    """Like :func:`outlier_counts` with sketched quartiles, so that no value is shuffled.
+    """Like :func:`outlier_counts`, from quartiles that may be ``n / accuracy`` ranks off.
 
     ``n_outside`` is still exact for the fences that are returned.
     """
-    position = F.array_position(F.lit(list(cols)), F.col("column_name")).cast("int") - 1
-    quartiles = approx_quantiles(df, cols, _HINGES, by, accuracy).withColumn("_position", position)
-    fences, key = checkpoint(_with_fences(quartiles, k)), [*by, "_position"]
-
-    # Each row looks up all its columns' fences at once, which is far cheaper than a join per cell.
-    in_order = F.sort_array(F.collect_list(F.struct("_position", *_SIDES)))
-    limits = fences.groupBy(*by).agg(*(in_order[side].alias(side) for side in _SIDES))
-    cells = stack_cells(join_lookup(df, limits, by), cols, keep=[*by, *_SIDES])
-    cells = cells.withColumns({side: F.get(side, "_position") for side in _SIDES})
-    beyond = cells.where(is_outside()).groupBy(*key).agg(F.count("*").alias("n_outside"))
-    return null_safe_join(fences, beyond, key, "left").fillna(0, "n_outside").drop("_position")
+    quartiles, values = approx_quantiles(df, cols, _HINGES, by, accuracy)
+    return _count_outside(values, _with_fences(quartiles, k))
 
 
 def flag_outliers(
@@ -119,8 +108,8 @@ def _with_fences(quartiles: DataFrame, k: float) -> DataFrame:
     return quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach})
 
 
-def _count_outside(counts: DataFrame, fences: DataFrame, on: Sequence[str]) -> DataFrame:
-    judged = join_lookup(counts, fences, on)
+def _count_outside(values: ValueCounts, fences: DataFrame) -> DataFrame:
+    judged = join_lookup(values.counts, fences, values.by)
     return judged.groupBy(*fences.columns).agg(_times_outside().alias("n_outside"))
 
 

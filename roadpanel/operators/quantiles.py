@@ -13,11 +13,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpanel.functions.numeric import finite
 from roadpanel.operators.columns import floating_columns
 from roadpanel.operators.joins import null_safe_join
 from roadpanel.operators.ordering import SLICE, slice_heavy_groups
-from roadpanel.operators.reshape import aggregate_by_column
+from roadpanel.operators.reshape import aggregate_by_column, column_at, stack_cells, union_all
 from roadpanel.runtime import shuffle_partitions, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -56,10 +55,15 @@ class ValueCounts:
         groups = self._ranked(ranks).groupBy(*self.by, "n")
         return groups.agg(*(interpolated(p).alias(name) for name, p in positions.items()))
 
+    def observed_quantiles(self, shares: Mapping[str, float]) -> DataFrame:
+        """Like :meth:`quantiles`, but of two neighbouring values the lower is taken as it is."""
+        ranks = {name: F.floor((F.col("n") - 1) * share) for name, share in shares.items()}
+        groups = self._ranked(list(ranks.values())).groupBy(*self.by, "n")
+        return groups.agg(*(_value_at(rank).alias(name) for name, rank in ranks.items()))
+
     def lower_medians(self) -> DataFrame:
         """Each group's ``n`` and ``median``, taking the lower of two middle values."""
-        middle = F.floor((F.col("n") - 1) / 2)
-        return self._ranked([middle]).groupBy(*self.by, "n").agg(_value_at(middle).alias("median"))
+        return self.observed_quantiles({"median": 0.5})
 
     def _ranked(self, ranks: Sequence[Column]) -> DataFrame:
         """Counts with their group's ``n`` and the number of values ``_below``.
@@ -89,29 +93,40 @@ def approx_quantiles(
     shares: Mapping[str, float],
     by: Sequence[str] = (),
     accuracy: int = 10_000,
-) -> DataFrame:
-    """Per group and ``column_name``, the exact ``n`` and quantiles from one sketching pass.
+) -> tuple[DataFrame, ValueCounts]:
+    """Per group and ``column_name``: the exact ``n``, and values within ``n / accuracy`` ranks.
 
-    Each quantile is a value of the column whose rank is off by at most ``n / accuracy``. Meant for
-    a few large groups: every task keeps a sketch per group and column.
+    Fractions rarely repeat, so counting them would shuffle nearly every one; they are sketched.
+    Whole numbers repeat, and counting them costs less than a sketch. The values come back too, for
+    a caller that goes on to judge them. Meant for a few large groups.
     """
-    spark = df.sparkSession
-    wanted, floating = F.lit(list(shares.values())), floating_columns(df)
-
-    def summary(name: str) -> Column:
-        value = (finite(name) if name in floating else F.col(name)).cast("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n"),
-            F.percentile_approx(value, wanted, accuracy).alias("_found"),
-        )
-
-    # The sketches of a group are merged by one task, so their number must follow the size of the
+    floating = floating_columns(df)
+    found, counts = [], []
+    if whole := [name for name in cols if name not in floating]:
+        counted = ValueCounts.of(df, whole, by)
+        found.append(counted.observed_quantiles(shares))
+        counts.append(counted.counts)
+    if fractions := [name for name in cols if name in floating]:
+        found.append(_sketched_quantiles(df, fractions, shares, by, accuracy))
+        singly = {"column_name": column_at(fractions), "times": F.lit(1)}
+        counts.append(stack_cells(df, fractions, by).withColumns(singly).drop("_position"))
+    return union_all(found), ValueCounts(union_all(counts), (*by, "column_name"))
+
+
+def _sketched_quantiles(
+    df: DataFrame,
+    cols: Sequence[str],
+    shares: Mapping[str, float],
+    by: Sequence[str],
+    accuracy: int,
+) -> DataFrame:
+    # One task merges all sketches of a group's column, so their number must follow the size of the
     # cluster and not that of the input.
-    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-    sketched = df.coalesce(tasks).groupBy(*by).agg(F.array(*map(summary, cols)).alias("_columns"))
-    found = {name: F.get("_found", i) for i, name in enumerate(shares)}
-    return sketched.select(*by, F.inline("_columns")).withColumns(found).drop("_found")
+    spark = df.sparkSession
+    rows = df.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    sketch = F.percentile_approx("value", list(shares.values()), accuracy)
+    found = (F.get(sketch, i).alias(name) for i, name in enumerate(shares))
+    return aggregate_by_column(rows, cols, F.count("value").alias("n"), *found, by=by)
 
 
 def _running_totals(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:

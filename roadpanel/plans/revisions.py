@@ -17,7 +17,7 @@ from roadpanel.plans.rates import (
     ordinary_rates,
     rate_input_reports,
 )
-from roadpanel.runtime import checkpoint, concurrently, fresh_dir
+from roadpanel.runtime import checkpoint, concurrently, fresh_dir, stage
 from roadpanel.sources.inputs import read_table, read_tables, split_by_arrival
 from roadpanel.sources.stored import MergeTable, hash_part
 
@@ -61,14 +61,15 @@ def refresh_district_rates(
 ) -> DataFrame:
     """Keep the table ``rates`` of each district's ordinary months up to date with late reports.
 
-    It is built from the reports received before ``cutoff`` and then refreshed with the rest.
+    ``cutoff`` is the day up to which the table is known to be current. A table that does not exist
+    yet is first built from the reports received before then; it is then refreshed with the rest.
     """
     path = f"{output_dir or fresh_dir(spark, 'district-rates')}/rates"
     reports = rate_input_reports(read_tables(spark, data_dir, list(RATE_SOURCES)))
     earlier, later = split_by_arrival(reports, cutoff)
     table = district_rate_table(spark, path)
     if not table.folders():
-        table.merge(earlier, lambda _: _district_rates(earlier))
+        table.replace(_district_rates(earlier))
     refresh_rates(table, reports, later)
     return table.read()
 
@@ -91,4 +92,4 @@ def refresh_rates(table: MergeTable, all_reports: DataFrame, new_reports: DataFr
 
 
 def _district_rates(reports: DataFrame) -> DataFrame:
-    return ordinary_rates(checkpoint(current_rate_inputs(reports)), by=["district_id"])
+    return ordinary_rates(stage(current_rate_inputs(reports)), by=["district_id"])

@@ -86,6 +86,10 @@ class MergeTable(_StoredTable):
     def folders(self) -> list[tuple[int, str]]:
         return list(dict(super().folders()).items())
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, replaced_parts=dict(self.folders()))
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the parts that ``changes`` fall in; ``combine`` turns their old rows into new."""
         folders = dict(self.folders())
