@@ -42,8 +42,8 @@ def approx_outlier_counts(
 
     ``n_outside`` is still exact for the fences that are returned.
     """
-    quartiles, values = approx_quantiles(df, cols, _HINGES, by, accuracy)
-    return _count_outside(values, _with_fences(quartiles, k))
+    estimate = approx_quantiles(df, cols, _HINGES, by, accuracy)
+    return _count_outside(estimate.values, _with_fences(estimate.quantiles, k))
 
 
 def flag_outliers(

@@ -87,18 +87,25 @@ class ValueCounts:
         return _running_totals(light, self.by, "value").unionByName(inside)
 
 
+@dataclass(frozen=True)
+class Estimate:
+    """Approximate quantiles, and the values they describe for a caller that goes on to use them."""
+
+    quantiles: DataFrame
+    values: ValueCounts
+
+
 def approx_quantiles(
     df: DataFrame,
     cols: Sequence[str],
     shares: Mapping[str, float],
     by: Sequence[str] = (),
     accuracy: int = 10_000,
-) -> tuple[DataFrame, ValueCounts]:
+) -> Estimate:
     """Per group and ``column_name``: the exact ``n``, and values within ``n / accuracy`` ranks.
 
     Fractions rarely repeat, so counting them would shuffle nearly every one; they are sketched.
-    Whole numbers repeat, and counting them costs less than a sketch. The values come back too, for
-    a caller that goes on to judge them. Meant for a few large groups.
+    Whole numbers repeat, and counting them costs less than a sketch. Meant for a few large groups.
     """
     floating = floating_columns(df)
     found, counts = [], []
@@ -110,7 +117,7 @@ def approx_quantiles(
         found.append(_sketched_quantiles(df, fractions, shares, by, accuracy))
         singly = {"column_name": column_at(fractions), "times": F.lit(1)}
         counts.append(stack_cells(df, fractions, by).withColumns(singly).drop("_position"))
-    return union_all(found), ValueCounts(union_all(counts), (*by, "column_name"))
+    return Estimate(union_all(found), ValueCounts(union_all(counts), (*by, "column_name")))
 
 
 def _sketched_quantiles(

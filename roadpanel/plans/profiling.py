@@ -61,8 +61,8 @@ def approx_medians(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000
     """Estimate every measure's median by a value at most ``n / accuracy`` ranks away from it."""
     observations = stored_observations(spark, data_dir)
     measures = measure_names(observations)
-    medians, _ = approx_quantiles(observations, measures, {"median": 0.5}, accuracy=accuracy)
-    return medians
+    estimate = approx_quantiles(observations, measures, {"median": 0.5}, accuracy=accuracy)
+    return list_every_column(estimate.quantiles, measures, {"n": 0})
 
 
 def iqr_filter(
