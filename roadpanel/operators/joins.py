@@ -47,7 +47,7 @@ def join_lookup(
     if not on:
         return _with_constants(rows, lookup, how)
     lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
 
     heavy = heavy_keys(rows if skew_like is None else skew_like, on)
@@ -61,6 +61,17 @@ def join_lookup(
     )
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether rows of scalar columns take at most ``BROADCAST_BYTES``, by measuring them."""
+    row_size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("bigint")
+    for name, data_type in df.dtypes:
+        if data_type in ("string", "binary"):
+            row_size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            raise TypeError(f"Cannot measure the column {name} of type {data_type}")
+    return (df.agg(F.sum(row_size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys that have too many rows for one task, with that number as ``_rows``.
 
@@ -79,13 +90,3 @@ def _with_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         for field in lookup.schema
     }
     return rows.withColumns(constants).where(F.lit(entry is not None or how == "left"))
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    row_size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("bigint")
-    for name, data_type in df.dtypes:
-        if data_type in ("string", "binary"):
-            row_size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif data_type.startswith(("array", "map", "struct")):
-            raise TypeError(f"Cannot measure the lookup column {name} of type {data_type}")
-    return df.agg(F.sum(row_size)).first()[0] or 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpanel.operators.reshape import union_all
-from roadpanel.runtime import shuffle_partitions, small_frame, stage_all
+from roadpanel.runtime import shuffle_partitions, small_frame, stage, stage_all
 
 # A key that merges into more rows than this is spread over several tasks. Only the largest
 # CROWDED_KEYS need it: any other holds too small a share of the merge to hold it up.
@@ -85,51 +85,57 @@ def _suffix_clashes(sources: Sources, on: Sequence[str]) -> dict[str, DataFrame]
 
 def _merge(sources: Sources, on: list[str], distinct: bool, outer: bool) -> DataFrame:
     sources = _suffix_clashes(sources, on)
-    crowded = _crowded_keys(sources, on)
-    frames = key_holders = list(sources.values())
+    keys = stage(key_counts(sources, on)) if outer else key_counts(sources, on)
+    crowded = _crowded_keys(keys, on)
     if distinct:
-        # A source that crowds a key by itself may be a flood of copies, which collapse before they
-        # are shuffled. In any other source one shuffle by key serves to drop copies and to join.
-        collapsed = {
-            name: frame.distinct()
-            for name, frame in sources.items()
-            if any(key[f"n_{name}"] > CROWDED_KEY_ROWS for key in crowded)
-        }
-        if collapsed:
-            sources |= stage_all(collapsed)
-            crowded, key_holders = _crowded_keys(sources, on), list(sources.values())
-        frames = [
-            frame if name in collapsed else frame.repartition(*on).distinct()
-            for name, frame in sources.items()
-        ]
+        sources, crowded = _drop_copies(sources, on, crowded)
+    frames = list(sources.values())
     if not crowded:
-        return _join_all(frames, on, key_holders if outer else None)
+        return _join_all(frames, on, keys.select(*on) if outer else None)
 
+    # Few bytes may merge into very many rows, so Spark must not fold these tasks together.
+    on_share, tasks = [*on, "_share"], shuffle_partitions(keys.sparkSession)
     shares = _split_crowded_keys(frames, on, crowded)
-    originals = [share.where(~F.col("_replica")) for share in shares]
-    frames = [share.drop("_replica") for share in shares]
-    return _join_all(frames, [*on, "_share"], originals if outer else None).drop("_share")
+    keys = union_all(share.where(~F.col("_replica")).select(*on_share) for share in shares)
+    keys = keys.distinct().repartition(tasks, *on_share)
+    frames = [share.drop("_replica").repartition(tasks, *on_share) for share in shares]
+    return _join_all(frames, on_share, keys if outer else None).drop("_share")
 
 
-def _join_all(
-    frames: list[DataFrame], on: list[str], key_holders: list[DataFrame] | None
-) -> DataFrame:
-    """Join on the keys that all frames have or, if given, on those that any key holder has."""
-    if key_holders is None:
+def _join_all(frames: list[DataFrame], on: list[str], keys: DataFrame | None) -> DataFrame:
+    """Join on the given keys or, without any, on those that all frames have.
+
+    Left joins onto a list of keys keep one partitioning. A chain of full outer joins would shuffle
+    its ever wider result again for each source.
+    """
+    if keys is None:
         return reduce(lambda merged, frame: merged.join(frame, on), frames)
-    # Left joins onto the list of keys keep one partitioning. A chain of full outer joins would
-    # shuffle its ever wider result again for each source.
-    keys = union_all(frame.select(*on) for frame in key_holders).distinct()
     return reduce(lambda merged, frame: merged.join(frame, on, "left"), frames, keys)
 
 
-def _crowded_keys(sources: Sources, on: list[str]) -> list[Row]:
-    """The keys that merge into too many rows for one task, each followed by its source counts."""
-    merged_rows = reduce(mul, (F.greatest(f"n_{name}", F.lit(1.0)) for name in sources))
+def _drop_copies(
+    sources: dict[str, DataFrame], on: list[str], crowded: list[Row]
+) -> tuple[dict[str, DataFrame], list[Row]]:
+    """Each source's distinct rows, and the keys that are still crowded then.
+
+    A source that crowds a key by itself may be a flood of copies, which must collapse before they
+    are shuffled. In any other source one shuffle by key serves both to drop copies and to join.
+    """
+    flooded = [name for name in sources if any(k[f"n_{name}"] > CROWDED_KEY_ROWS for k in crowded)]
+    collapsed = stage_all({name: sources[name].distinct() for name in flooded})
+    if collapsed:
+        crowded = _crowded_keys(key_counts(sources | collapsed, on), on)
+    by_key = {name: frame.repartition(*on).distinct() for name, frame in sources.items()}
+    return by_key | collapsed, crowded
+
+
+def _crowded_keys(counts: DataFrame, on: list[str]) -> list[Row]:
+    """The rows of :func:`key_counts` whose key merges into too many rows for one task."""
+    merged_rows = reduce(mul, (F.greatest(n, F.lit(1.0)) for n in counts.drop(*on).columns))
     null_key = reduce(or_, (F.isnull(key) for key in on))
-    suspects = key_counts(sources, on).where(null_key | (merged_rows > CROWDED_KEY_ROWS))
+    suspects = counts.where(null_key | (merged_rows > CROWDED_KEY_ROWS))
     largest = suspects.orderBy(null_key.desc(), merged_rows.desc()).take(CROWDED_KEYS)
-    if largest and None in largest[0][: len(on)]:
+    if largest and any(largest[0][key] is None for key in on):
         raise ValueError(f"Cannot merge on a null key: {largest[0]}")
     return largest
 

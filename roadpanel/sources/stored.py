@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpanel.operators.joins import null_safe_join
+from roadpanel.operators.joins import fits_broadcast, null_safe_join
 from roadpanel.operators.ordering import latest_rows
-from roadpanel.runtime import small_frame
+from roadpanel.runtime import checkpoint, small_frame
 from roadpanel.sources import files
 from roadpanel.sources.versions import committed_versions, new_version
 
@@ -76,7 +76,10 @@ class AppendTable(_StoredTable):
         """
         if self.folders():
             key = key or self.schema.names
-            rows = null_safe_join(rows, self.read(near=rows).select(*key), key, "left_anti")
+            stored = self.read(near=rows).select(*key)
+            if few_keys := _keys_if_few(rows, key):
+                stored = null_safe_join(stored, few_keys, key, "left_semi")
+            rows = null_safe_join(rows, stored, key, "left_anti")
         self._commit(rows)
 
 
@@ -101,4 +104,19 @@ class MergeTable(_StoredTable):
 
         The table is thus the same however loads are cut, ordered or repeated.
         """
-        self.merge(rows, lambda stored: latest_rows(stored.unionByName(rows), keys, order))
+
+        def combine(stored: DataFrame) -> DataFrame:
+            few_keys = _keys_if_few(rows, keys) if self.folders() else None
+            if few_keys is None:
+                return latest_rows(stored.unionByName(rows), keys, order)
+            affected = null_safe_join(stored, few_keys, keys, "left_semi")
+            others = null_safe_join(stored, few_keys, keys, "left_anti")
+            return latest_rows(affected.unionByName(rows), keys, order).unionByName(others)
+
+        self.merge(rows, combine)
+
+
+def _keys_if_few(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """A load's keys if they are few enough to broadcast, which spares stored rows a shuffle."""
+    keys = checkpoint(rows.select(*key).distinct())
+    return F.broadcast(keys) if fits_broadcast(keys) else None

@@ -57,10 +57,7 @@ def test_merges_give_every_combination(spark, any_merge_path, join, absent, dist
 
 def test_a_crowded_key_is_merged_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(merge, "CROWDED_KEY_ROWS", 100)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    many = session.range(3_000).select(F.lit(1).alias("key"), "id")
+    many = spark.range(3_000, numPartitions=1).select(F.lit(1).alias("key"), "id")
     merged = merge.outer_merge({"few": many.limit(2), "many": many}, ["key"])
     sizes = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6_000
