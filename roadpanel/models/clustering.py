@@ -49,11 +49,11 @@ class Points:
 
         vectors = assemble_features(self.rows, self.features, on_invalid="error")
         kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight")
-        centres = kmeans.fit(vectors).clusterCenters()
-        if len(centres) < k:
-            # The random start found too few different points. A longer search finds more.
-            centres = kmeans.setInitSteps(4 * k).fit(vectors).clusterCenters()
-        return [centre.tolist() for centre in centres]
+        model = kmeans.fit(vectors)
+        if 0 in model.summary.clusterSizes:
+            # The random start left a cluster empty. A longer search finds better starting points.
+            model = kmeans.setInitSteps(4 * k).fit(vectors)
+        return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def cluster_rows(

@@ -52,6 +52,8 @@ def _text_format(sep: str) -> dict[str, str]:
         "sep": sep,
         "escape": '"',
         "multiLine": "true",
+        # Left open, this is guessed from a file's first line break, which may be inside a field.
+        "lineSep": "\n",
         "mode": "FAILFAST",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -89,7 +89,10 @@ def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> str:
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else make_table(name, rows)
-    pq.write_table(table, table_dir / f"{len(list(table_dir.iterdir())):03}.parquet")
+    # A running stream passes over hidden files, so it never sees this one half written.
+    hidden = table_dir / ".incoming"
+    pq.write_table(table, hidden)
+    hidden.rename(table_dir / f"{len(list(table_dir.iterdir())):03}.parquet")
     return str(folder)
 
 

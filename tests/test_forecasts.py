@@ -114,6 +114,11 @@ def test_models_are_compared_on_an_unseen_year(spark, sample_dir):
     assert found.rmse["linear"] == pytest.approx(rmse(test[RATE], x_test @ line))
 
 
+def test_a_year_without_rows_gives_no_errors_to_compare(spark, planted_dir):
+    expected = [(model, 2_000, 0, None, None) for model in ("mean", "linear", "rf", "gbt")]
+    assert_same_rows(forecasts.compare_models_on_last_year(spark, planted_dir), expected)
+
+
 def test_boosting_error_falls_tree_by_tree(spark, tiny_dir):
     rates = observed(tiny_dir, complete=[RATE]).query("year < 2025")[RATE]
     curve = forecasts.boosting_error_curve(spark, tiny_dir).toPandas().sort_values("round_no")

@@ -1,14 +1,19 @@
 """Streams give the same result however their rows arrive, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from roadpanel.layout import RATE
 from roadpanel.models.training import load_pipeline
 from roadpanel.operators import joins
 from roadpanel.plans.observations import read_observations, recent
 from roadpanel.sources import files
+from roadpanel.sources.versions import read_published
 from roadpanel.streaming import intake, intake_sql, monitors, monitors_sql
 from roadpanel.streaming.runner import Pace
 from tests.brute_force import CsvFile
@@ -77,6 +82,28 @@ def test_stream_survives_stops(spark, awkward_dir, tmp_path, monkeypatch, job, t
     assert_matches_sql(result, awkward_dir, sql)
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    def wait_for_rows(n_rows):
+        schema, deadline = StructType.fromDDL("n_rows bigint"), time.monotonic() + 120
+        while read_published(spark, f"{tmp_path}/summary", schema).collect() != [(n_rows,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    one_row = tmp_path / "in", "observations", [{"date_str": "2020/1/1"}]
+    options = {"output_dir": str(tmp_path), "pace": Pace(interval="200 milliseconds")}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(monitors.stream_monthly_summary, spark, deliver(*one_row), **options)
+        try:
+            wait_for_rows(1)
+            deliver(*one_row)
+            wait_for_rows(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().first().n_rows == 2
+
+
 def test_newest_usable_files_are_kept(spark, data_dir, tmp_path, monkeypatch):
     slots, unusable = {}, []
     rows = stored_rows(data_dir, "source_files")
