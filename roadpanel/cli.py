@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     job, source, save = (options.pop(name) for name in ("job", "source", "save"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("roadpanel").setLevel(logging.INFO)
     spark = session_builder(f"roadpanel {job.__name__}").getOrCreate()
     result = job(spark, dict(source) if isinstance(source, list) else source, **options)
     if save:

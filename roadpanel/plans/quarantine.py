@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpanel.functions.dates import utc_year
 from roadpanel.operators.periods import invalid_period_rows
@@ -52,5 +53,12 @@ def write_quarantine(refused: Iterable[DataFrame], output_dir: str, strict: bool
 def extend_quarantine(refused: Iterable[DataFrame], output_dir: str) -> None:
     """Add to the quarantine of a job that takes successive loads. A row is kept once."""
     rows = union_all(refused).distinct()
-    path = f"{output_dir}/quarantine"
-    AppendTable(rows.sparkSession, path, rows.schema, utc_year("received_at")).append_new(rows)
+    quarantine_table(rows.sparkSession, output_dir).append_new(rows)
+
+
+def quarantine_table(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The quarantine that :func:`extend_quarantine` keeps."""
+    schema = StructType.fromDDL(
+        "source string, reason string, district_id bigint, received_at timestamp, record string"
+    )
+    return AppendTable(spark, f"{output_dir}/quarantine", schema, utc_year("received_at"))

@@ -6,6 +6,7 @@ stays readable. Nothing is renamed or deleted, which also suits object stores. O
 may write to a path.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ from roadpanel.sources import files
 
 COMMIT_MARK = "_COMMITTED"
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
@@ -25,6 +28,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/version={max(taken, default=0) + 1}"
     yield folder
     files.touch(spark, f"{folder}/{COMMIT_MARK}")
+    _log.info("Committed %s", folder)
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
@@ -42,6 +46,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 def build_once(spark: SparkSession, path: str, build: Callable[[str], object]) -> str:
     """The folder of the current version; ``build`` is asked to fill one only if there is none."""
     if existing := current_version(spark, path):
+        _log.info("Keeping %s from an earlier run", existing)
         return existing
     with new_version(spark, path) as folder:
         build(folder)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -48,3 +49,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Threads to start a module's jobs ahead: on small tables one job leaves cores idle."""
+    threads = ThreadPoolExecutor(max_workers=4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def selected_cases(request) -> list[dict]:
+    """The parameters of this module's tests that are going to run."""
+    return [test.callspec.params for test in request.session.items if test.module is request.module]

@@ -1,16 +1,12 @@
 """Looking at how Spark means to run a DataFrame."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def count_shuffles(df: DataFrame) -> int:

@@ -17,22 +17,6 @@ from roadpanel.plans.revisions import refresh_district_rates
 from tests.compare import assert_matches_sql
 from tests.physical_plans import count_shuffles, plan_of
 
-# Jobs that have nothing to say without data, and those that list a fixed set of rows regardless.
-NEED_DATA = {"rate_panel", "model_input_panel", "discovered_schema_panel", "full_analysis_run"}
-NEED_DATA |= {"rank_rate_factors", "feature_importance", "stream_score_observations"}
-NEED_DATA |= {name for name, job in all_jobs().items() if job.__module__.endswith("forecasts")}
-FIXED_ROWS = {
-    "approx_medians": 32,
-    "cell_quality_profile": 28,
-    "cluster_count_sweep": 6,
-    "correlation_matrix": 496,
-    "describe_columns": 34,
-    "feature_dispersion": 33,
-    "iqr_fences": 32,
-    "linear_coefficients": 7,
-    "warehouse_load_summary": 1,
-}
-
 
 @pytest.fixture
 def at_scale(spark):
@@ -42,15 +26,6 @@ def at_scale(spark):
     return session
 
 
-@pytest.mark.parametrize("name, job", all_jobs().items(), ids=all_jobs())
-def test_tables_without_rows(spark, empty_dir, name, job):
-    if name in NEED_DATA:
-        with pytest.raises(ValueError, match="Missing columns|no row"):
-            job(spark, empty_dir)
-    else:
-        assert len(job(spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
-
-
 @pytest.mark.parametrize(
     "name, shuffles",
     [

@@ -23,8 +23,24 @@ def rmse(actual, predicted):
 
 
 @pytest.fixture(scope="module")
-def forecast(spark, tiny_dir):
-    return forecasts.forecast_accident_rate(spark, tiny_dir).toArrow()
+def result_of(spark, pool, tiny_dir, sample_dir, awkward_dir, planted_dir):
+    """Boosting is slow, so these runs all start at once; a test waits for the one it needs."""
+    runs = [
+        (forecasts.forecast_accident_rate, tiny_dir),
+        (analysis.full_analysis_run, sample_dir),
+        (forecasts.district_forecasts, sample_dir),
+        (forecasts.district_forecasts, awkward_dir),
+        (forecasts.compare_models_on_last_year, sample_dir),
+        (forecasts.compare_models_on_last_year, planted_dir),
+        (forecasts.boosting_error_curve, tiny_dir),
+    ]
+    started = {(job, data): pool.submit(job, spark, data) for job, data in runs}
+    return lambda job, data: started[job, data].result()
+
+
+@pytest.fixture(scope="module")
+def forecast(result_of, tiny_dir):
+    return result_of(forecasts.forecast_accident_rate, tiny_dir).toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -85,10 +101,10 @@ def test_training_without_labels_is_an_error(spark, tmp_path):
         forecasts.forecast_accident_rate(spark, data)
 
 
-def test_district_forecasts_follow_each_districts_history(spark, data_dir):
+def test_district_forecasts_follow_each_districts_history(result_of, data_dir):
     history = observed(data_dir).query("year < 2025")
     seasons = history.groupby(["district_id", "month"])[RATE].agg(["size", "mean"])
-    found = forecasts.district_forecasts(spark, data_dir).toPandas()
+    found = result_of(forecasts.district_forecasts, data_dir).toPandas()
     found = found.sort_values(["district_id", "month_start"])
     months = [day.month for day in found.month_start]
     assert list(zip(found.district_id, months)) == list(seasons.index)
@@ -98,10 +114,11 @@ def test_district_forecasts_follow_each_districts_history(spark, data_dir):
     assert all(found[model].corr(found.history_rate) > 0.2 for model in MODELS)
 
 
-def test_models_are_compared_on_an_unseen_year(spark, sample_dir):
+def test_models_are_compared_on_an_unseen_year(result_of, sample_dir):
     rows = observed(sample_dir, complete=[RATE])
     train, test = rows.query("year < 2024"), rows.query("year == 2024")
-    found = forecasts.compare_models_on_last_year(spark, sample_dir).toPandas().set_index("model")
+    found = result_of(forecasts.compare_models_on_last_year, sample_dir).toPandas()
+    found = found.set_index("model")
     assert (found[["n_train", "n_test"]] == [len(train), len(test)]).all(axis=None)
     assert np.allclose(found.r2, 1 - found.rmse**2 / test[RATE].var(ddof=0))
     assert found.rmse["mean"] == pytest.approx(rmse(test[RATE], train[RATE].mean()))
@@ -114,14 +131,14 @@ def test_models_are_compared_on_an_unseen_year(spark, sample_dir):
     assert found.rmse["linear"] == pytest.approx(rmse(test[RATE], x_test @ line))
 
 
-def test_a_year_without_rows_gives_no_errors_to_compare(spark, planted_dir):
+def test_a_year_without_rows_gives_no_errors_to_compare(result_of, planted_dir):
     expected = [(model, 2_000, 0, None, None) for model in ("mean", "linear", "rf", "gbt")]
-    assert_same_rows(forecasts.compare_models_on_last_year(spark, planted_dir), expected)
+    assert_same_rows(result_of(forecasts.compare_models_on_last_year, planted_dir), expected)
 
 
-def test_boosting_error_falls_tree_by_tree(spark, tiny_dir):
+def test_boosting_error_falls_tree_by_tree(result_of, tiny_dir):
     rates = observed(tiny_dir, complete=[RATE]).query("year < 2025")[RATE]
-    curve = forecasts.boosting_error_curve(spark, tiny_dir).toPandas().sort_values("round_no")
+    curve = result_of(forecasts.boosting_error_curve, tiny_dir).toPandas().sort_values("round_no")
     assert list(curve.round_no) == list(range(1, 51))
     assert set(curve.n_rows) == {len(rates)}
     assert (np.diff(curve.train_rmse) < 0).all()
@@ -158,8 +175,10 @@ def test_nothing_matters_to_a_constant_rate(spark, tmp_path):
     assert {row.importance for row in factors.feature_importance(spark, data).collect()} == {0}
 
 
-def test_a_stopped_analysis_resumes_to_the_same_result(spark, sample_dir, tmp_path, monkeypatch):
-    unbroken = analysis.full_analysis_run(spark, sample_dir)
+def test_a_stopped_analysis_resumes_to_the_same_result(
+    spark, result_of, sample_dir, tmp_path, monkeypatch
+):
+    unbroken = result_of(analysis.full_analysis_run, sample_dir)
 
     def stop_halfway(spark, *arguments):
         spark.range(3).write.parquet(f"{arguments[-1]}/forecast")

@@ -20,8 +20,19 @@ def stated_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, sample_dir, awkward_dir, pool, selected_cases):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(name, data):
+        result = JOBS[name](spark, folders[data])
+        assert_scalable_plan(result)
+        assert_matches_sql(result, folders[data], stated_sql(name))
+
+    return {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected_cases}
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, data_dir, stated_sql(name))
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

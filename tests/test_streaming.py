@@ -12,6 +12,7 @@ from roadpanel.layout import RATE
 from roadpanel.models.training import load_pipeline
 from roadpanel.operators import joins
 from roadpanel.plans.observations import read_observations, recent
+from roadpanel.plans.quarantine import quarantine_table
 from roadpanel.sources import files
 from roadpanel.sources.versions import read_published
 from roadpanel.streaming import intake, intake_sql, monitors, monitors_sql
@@ -132,7 +133,7 @@ def test_rows_without_a_usable_key_are_quarantined_once(spark, awkward_dir, tmp_
         SELECT DISTINCT * FROM licence_holders
         WHERE NOT coalesce(regexp_full_match(yr_mth, ' *[0-9]{4}(0[1-9]|1[0-2]) *')
                            AND trim(dri_license_holder_type_code) <> '', false)"""
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    quarantine = quarantine_table(spark, str(tmp_path)).read()
     assert quarantine.count() == len(run_sql(awkward_dir, unusable))
 
 
