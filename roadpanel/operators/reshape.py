@@ -35,16 +35,18 @@ def pivot_measures(
     decides what becomes of them.
     """
     labels = plain_names(_codes_in_use(df, code) if codes is None else codes)
-    cells = df.groupBy(*keys, code).agg(
-        F.count("*").alias("_reports"), *(F.max(measure).alias(measure) for measure in measures)
-    )
     has_code = {label: F.col(code) == value for value, label in labels.items()}
     spread = (
         F.max(F.when(matches, F.col(measure))).alias(f"{measure}_type{label}")
         for measure in measures
         for label, matches in has_code.items()
     )
-    return cells.groupBy(*keys).agg(*spread, (F.max("_reports") > 1).alias("repeated"))
+    # Listed codes are counted in the one aggregation; only the few other rows need their own.
+    strays = df.where(F.isnull(code) | ~F.col(code).isin(*labels))
+    stray_counts = strays.groupBy(*keys, code).agg(F.count("*").alias("_strays")).drop(code)
+    most_reports = F.greatest(F.lit(1), F.max("_strays"), *map(F.count_if, has_code.values()))
+    rows = union_all([df.select(*keys, code, *measures), stray_counts])
+    return rows.groupBy(*keys).agg(*spread, (most_reports > 1).alias("repeated"))
 
 
 def _codes_in_use(df: DataFrame, code: str) -> list[str]:
