@@ -50,7 +50,8 @@ def discovered_schema_panel(
     """Build the districts' rate panel from whatever sources and columns their files have.
 
     Like :func:`rate_panel_from_files`, but a new source, column or holder type shows up without a
-    change of code. Columns that end up empty are dropped.
+    change of code. Records that differ only in such a column are different reports here, and both
+    stay. Columns that end up empty are dropped.
     """
     output_dir = output_dir or fresh_dir(spark, "discovered-panel")
     accepted = _accepted_files(read_table(spark, data_dir, "source_files"), output_dir)

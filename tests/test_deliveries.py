@@ -153,6 +153,15 @@ def test_discovery_finds_new_sources_columns_and_types(spark, tmp_path):
     assert february["note_works"] == "bridge shut"
 
 
+def test_a_discovered_column_tells_otherwise_equal_records_apart(spark, tmp_path):
+    accidents = "YR_MTH,VCT_VEHICLE,REMARK\n202001,10,draft\n202001,10,final\n"
+    files = [delivery(1, "accidents", accidents), delivery(1, "offences", OFFENCES)]
+    data = write_tables(tmp_path, source_files=files)
+    remarks = file_panels.discovered_schema_panel(spark, data).select("remark")
+    assert_same_rows(remarks, [("draft",), ("final",)])
+    assert file_panels.rate_panel_from_files(spark, data).count() == 1
+
+
 def test_discovery_refuses_an_unbounded_number_of_columns(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(file_layouts, "MAX_DISCOVERED_COLUMNS", 10)
     with pytest.raises(ValueError, match="more than 10"):
