@@ -62,13 +62,13 @@ def join_lookup(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether rows of scalar columns take at most ``BROADCAST_BYTES``, by measuring them."""
+    """Whether the rows take at most ``BROADCAST_BYTES``. Nested values are measured as JSON."""
     row_size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     for name, data_type in df.dtypes:
         if data_type in ("string", "binary"):
             row_size += F.coalesce(F.octet_length(name), F.lit(0))
         elif data_type.startswith(("array", "map", "struct")):
-            raise TypeError(f"Cannot measure the column {name} of type {data_type}")
+            row_size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return (df.agg(F.sum(row_size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
