@@ -45,11 +45,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     messages = _standardise(messages)
     is_result = F.col("role").eqNullSafe(TOOL_ROLE)
     calls, results = _calls(messages), messages.where(is_result).drop("tool_calls")
-    links = stage(_links(calls, results))
+    links = _links(calls, results)
+    linked_calls = _hash_join(calls, stage(_hash_join(links, _unmet_needs(calls, links))))
     return (
         _message_events(messages.where(~is_result))
-        .union(_call_events(join_lookup(calls, links, _LINK_KEY, "left"), tools))
-        .union(_result_events(join_lookup(results, links, _LINK_KEY, "left")))
+        .union(_call_events(linked_calls, tools))
+        .union(_result_events(_hash_join(results, links)))
     )
 
 
@@ -132,17 +133,23 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     first = F.min(F.struct(_place("call", _call_wave(), F.col("index")), "name")).alias("first")
     made = calls.where(has_id).groupBy(*_LINK_KEY).agg(first, F.count("*").alias("n_calls"))
     answered = results.where(has_id).groupBy(*_LINK_KEY).agg(F.count("*").alias("n_results"))
-    links = stage(null_safe_join(made, answered.hint("shuffle_hash"), _LINK_KEY, "left"))
+    return stage(_hash_join(made, answered))
 
+
+def _unmet_needs(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """The calls that need a result which no earlier message has obtained."""
     needs = calls.select("conv_id", F.col("call_id").alias("caller"), "turn", F.explode("earlier"))
-    needs = join_lookup(needs.withColumnRenamed("col", "call_id"), links, _LINK_KEY, "left")
+    needs = _hash_join(needs.withColumnRenamed("col", "call_id"), links)
     is_met = (F.col("first.place.turn") < F.col("turn")) & (F.col("n_results") > 0)
-    unmet = (
+    return (
         needs.where(~F.coalesce(is_met, F.lit(False)))
         .groupBy("conv_id", F.col("caller").alias("call_id"))
         .agg(F.count("*").alias("n_unmet"))
     )
-    return null_safe_join(links, unmet.hint("shuffle_hash"), _LINK_KEY, "left")
+
+
+def _hash_join(rows: DataFrame, per_call: DataFrame) -> DataFrame:
+    return null_safe_join(rows, per_call.hint("shuffle_hash"), _LINK_KEY, "left")
 
 
 def _call_wave() -> Column:

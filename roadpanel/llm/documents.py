@@ -1,17 +1,20 @@
 """Adding results to documents, whatever other columns they have, and sampling labelled ones."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import quoted
-from roadpanel.operators.joins import join_lookup
+from roadpanel.operators.joins import null_safe_join
+from roadpanel.runtime import stage
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_hash() -> Column:
     """The second half of ``DOCUMENT_KEY``."""
@@ -37,15 +40,36 @@ def add_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(documents: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the columns of a lookup with one row per ``DOCUMENT_KEY``; null where it has no row."""
+def join_back(
+    rows: DataFrame, findings: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to findings that have one row per key and grow with the corpus.
+
+    The plan is the same at every size: a shuffled hash join, which never sorts the rows and never
+    broadcasts. The findings are staged first, so that Spark can split the partition of a hot key.
+    """
+    return null_safe_join(rows, settle(findings).hint("shuffle_hash"), on, how)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Stage a result and let Spark free its shuffle files at once, as nothing will need them."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(df)
+    finally:
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the columns of findings with one row per ``DOCUMENT_KEY``; null where there is none."""
     own_columns = F.struct(*map(quoted, documents.columns)).alias("document")
     packed = documents.select("doc_id", text_hash(), own_columns)
-    columns: Mapping[str, Column] = {
-        **{name.lower(): F.col("document")[name].alias(name) for name in documents.columns},
-        **{name: F.col(name) for name in lookup.columns if name not in DOCUMENT_KEY},
-    }
-    return join_lookup(packed, lookup, DOCUMENT_KEY, "left").select(*columns.values())
+    columns = {name.lower(): F.col("document")[name].alias(name) for name in documents.columns}
+    columns |= {name: F.col(name) for name in findings.columns if name not in DOCUMENT_KEY}
+    return join_back(packed, findings, DOCUMENT_KEY).select(*columns.values())
 
 
 def labelled_sample(

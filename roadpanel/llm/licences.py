@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, annotate, nest, run_bounds
 from roadpanel.llm.containment_join import containment_join
-from roadpanel.llm.documents import DOCUMENT_KEY, keyed_texts
+from roadpanel.llm.documents import DOCUMENT_KEY, join_back, keyed_texts
 from roadpanel.llm.licence_templates import PHRASES, TEMPLATES, Template
 from roadpanel.llm.words import Words, plain_words, vocabulary_of
-from roadpanel.operators.joins import join_lookup
 from roadpanel.runtime import small_frame, stage
 
 _SCAN_SCHEMA = (
@@ -54,7 +53,7 @@ def scan_licences(
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )
-    found = join_lookup(scanned.drop("blocks"), matches, DOCUMENT_KEY, "left")
+    found = join_back(scanned.drop("blocks"), matches, DOCUMENT_KEY)
     labels = F.array_union(F.col("phrases.label"), F.filter("matches", _is_best_of_family)["label"])
     best = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
     return found.withColumn("matches", F.coalesce("matches", F.array())).select(

@@ -17,9 +17,8 @@ from xxhash import xxh3_128_digest
 
 from roadpanel.functions.names import ColumnOrName, column
 from roadpanel.llm.batches import Columns, annotate, text_bytes
-from roadpanel.llm.documents import DOCUMENT_KEY, attach, keyed_texts
+from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, keyed_texts
 from roadpanel.llm.spans import cut_spans, read_spans
-from roadpanel.operators.joins import join_lookup
 from roadpanel.runtime import stage
 
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
@@ -73,7 +72,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     is_earliest = F.struct(*place) == F.struct(*(F.col(f"first_{n}").alias(n) for n in place))
     spans = F.collect_set(F.struct("start", "stop", "first_doc_id", "first_start"))
     return (
-        join_lookup(units, earliest, ["digest"])
+        join_back(units, earliest, ["digest"], "inner")
         .where(~is_earliest)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(spans).alias("removed_spans"))
