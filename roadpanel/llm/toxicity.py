@@ -23,15 +23,19 @@ from roadpanel.llm.documents import labelled_sample
 from roadpanel.llm.words import NOT_ALPHANUMERIC, Words
 from roadpanel.runtime import stage
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 7)
 
 _SENTENCE_ENDS = bytes.maketrans(b".!?", b"\n\n\n")
 _SENTENCES_TYPE = "array<struct<start: int, stop: int, score: double>>"
 
 _STEPS = 300
 _STEP_SIZE = 0.2
-_TERM_COST = 2.0
-_FIRST_INTERCEPT = -6.0
+_TERM_COST = 0.5
+_FIRST_INTERCEPT = -8.0
+
+# Before any label is seen: the log-odds that a term is offensive, and the share of wrong labels.
+_OFFENSIVE_LOG_ODDS = -9.5
+_LABEL_NOISE = 0.02
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,13 +58,15 @@ def fit_toxicity_model(
 
     Spark picks the ``max_terms`` terms that lean most towards toxic documents, and only the places
     of those terms are gathered for the fit. Without a toxic example nothing is scored as toxic.
+    Near copies mostly count once, as all their words would otherwise look like evidence.
     """
     sample = labelled_sample(documents, labels, label, max_documents)
-    sample = stage(sample.select("draw", "label", text_bytes().alias("text")))
-    terms = _telling_terms(sample, max_terms)
+    sample = stage(_one_per_min_hash(sample))
+    beliefs = _telling_terms(sample, max_terms)
+    terms = tuple(beliefs)
     schema = "n_sentences int, places array<struct<sentence: int, term: int>>"
     bags = annotate(sample, partial(_term_places, terms), schema).drop("text").toArrow()
-    weights, intercept = _fit_noisy_or(bags.sort_by("draw"), len(terms))
+    weights, intercept = _fit_noisy_or(bags.sort_by("draw"), np.array([*beliefs.values()]))
     used = np.flatnonzero(weights)
     return SentenceModel(tuple(terms[term] for term in used), weights[used], intercept)
 
@@ -126,19 +132,37 @@ def _score(model: SentenceModel, min_score: float, texts: list[bytes]) -> Column
     return {"score": document_scores, "offending_sentences": spans}
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """The terms whose documents are toxic more often than others, by the z-score of that excess."""
+def _one_per_min_hash(sample: DataFrame) -> DataFrame:
+    """One of the documents that share a label and their smallest hash of a five-word shingle."""
+    words = F.explode(F.array(F.split(text_bytes().cast("string"), r"\s+")))
+    shingles = F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, 5)))
+    alike = sample.withColumn("words", words).groupBy("label", F.array_min(shingles))
+    return alike.agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text"))
+
+
+def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms whose documents are toxic more often than others, by the z-score of that excess.
+
+    Each comes with the probability, by its documents' labels alone, that it is offensive itself.
+    """
     base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
     excess = (F.sum("label") - base_rate * F.count("*")) / F.sqrt(F.count("*"))
     ranked = (
         annotate(sample, _distinct_terms, "terms array<struct<term: string>>")
         .select("label", F.inline("terms"))
         .groupBy("term")
-        .agg(F.sum("label").alias("n_toxic"), excess.alias("excess"))
+        .agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n"), excess.alias("excess"))
         .where((F.col("n_toxic") > 1) & (F.col("excess") > 0))
         .orderBy(F.desc("excess"), "term")
     )
-    return tuple(row.term for row in ranked.limit(max_terms).collect())
+
+    def belief(n_toxic: int, n_clean: int) -> float:
+        evidence = n_toxic * np.log((1 - _LABEL_NOISE) / base_rate)
+        evidence += n_clean * np.log(_LABEL_NOISE / (1 - base_rate))
+        return sigmoid(_OFFENSIVE_LOG_ODDS + evidence)
+
+    found = ranked.limit(max_terms).collect()
+    return {row.term: belief(row.n_toxic, row.n - row.n_toxic) for row in found}
 
 
 def _distinct_terms(texts: list[bytes]) -> Columns:
@@ -162,12 +186,14 @@ def _term_places(terms: tuple[str, ...], texts: list[bytes]) -> Columns:
     return {"n_sentences": np.diff(sentences.bounds), "places": places}
 
 
-def _fit_noisy_or(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, beliefs: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the documents' log loss by Adam; return the weights and the intercept.
 
-    Each weight costs in proportion to log(1 + weight). That drops terms which merely accompany the
-    offending ones, and hardly holds back those that stay.
+    Each weight costs in proportion to log(1 + weight), which drops terms that merely accompany the
+    offending ones. Insults come in company, though, and one would explain the others away. So each
+    term is also imagined alone in a toxic sentence, which counts as much as the belief in it.
     """
+    n_terms = len(beliefs)
     labels, places = bags["label"].to_numpy(), bags["places"].combine_chunks()
     sentence, term = (field.to_numpy() for field in places.flatten().flatten())
     keys = pc.list_parent_indices(places).to_numpy() << 32 | sentence
@@ -185,7 +211,8 @@ def _fit_noisy_or(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
         by_weight = np.bincount(term, by_logit[sentence], n_terms) + _TERM_COST / (1 + weights)
         # One harmless sentence is imagined, so that the intercept falls even without any example.
         by_intercept = by_logit.sum() + (by_hazard @ n_plain + 1) * sigmoid(intercept)
-        return np.append(by_weight, by_intercept)
+        by_imagined = -beliefs * sigmoid(-intercept - weights)
+        return np.append(by_weight + by_imagined, by_intercept + by_imagined.sum())
 
     values = np.append(np.zeros(n_terms), _FIRST_INTERCEPT)
     mean, square = np.zeros_like(values), np.zeros_like(values)

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 
@@ -25,12 +26,14 @@ def test_every_row_gets_a_score_and_empty_texts_get_zero(spark, corpus_dir):
     assert sum(row.score == 0 for row in rows) == sum(not text.strip() for _, text in texts)
 
 
-def test_held_out_documents_are_classified_well(spark, sample_dir):
-    labels = dict(rows_of(sample_dir, "labels", "doc_id", "toxic"))
-    rows = toxicity_scores(spark, sample_dir).where("held_out").collect()
+def test_held_out_documents_are_classified_well(spark):
+    # Smaller samples hold out only a handful of toxic documents.
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = dict(rows_of(data_dir, "labels", "doc_id", "toxic"))
+    rows = toxicity_scores(spark, data_dir).where("held_out").collect()
     outcomes = [(labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels]
-    assert np.mean([predicted for label, predicted in outcomes if label]) >= 0.8
-    assert np.mean([predicted for label, predicted in outcomes if not label]) <= 0.05
+    assert np.mean([predicted for label, predicted in outcomes if label]) >= 0.9
+    assert np.mean([predicted for label, predicted in outcomes if not label]) <= 0.02
 
 
 def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
