@@ -88,8 +88,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the lines that it or one with a smaller id already has."""
-    return drop_repeated_units(_texts(spark, data_dir)).select(
+    """Give every document without the lines and sentences that have come before, in id order."""
+    return drop_repeated_units(_texts(spark, data_dir), sentences=True).select(
         "doc_id",
         _count("removed_spans").alias("n_removed"),
         _covered(F.col("removed_spans")).alias("n_removed_bytes"),

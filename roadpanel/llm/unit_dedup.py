@@ -6,6 +6,7 @@ a line that stands in every document is reduced to one row in each task before i
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import Literal
@@ -18,10 +19,15 @@ from xxhash import xxh3_128_digest
 from roadpanel.functions.names import ColumnOrName, column
 from roadpanel.llm.batches import Columns, annotate, text_bytes
 from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, keyed_texts
-from roadpanel.llm.spans import cut_spans, read_spans
+from roadpanel.llm.spans import Span, cut_spans
 from roadpanel.runtime import stage
 
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
+_SENTENCE_END = re.compile(rb"[.!?]\s+")
+_RESULT = (
+    "removed_spans array<struct<start: int, stop: int, first_doc_id: bigint, first_start: int>>, "
+    "kept_text string"
+)
 
 
 def drop_repeated_units(
@@ -29,6 +35,7 @@ def drop_repeated_units(
     unit: Literal["line", "paragraph"] = "line",
     min_chars: int = 30,
     rank: ColumnOrName = "doc_id",
+    sentences: bool = False,
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph, and cut out all the others.
 
@@ -37,6 +44,9 @@ def drop_repeated_units(
     then by id, nulls last in both, then by a hash of the text, and then by offset. Rows with the
     same id and text are one document and get the same result.
 
+    With ``sentences``, each sentence inside a unit is a unit as well. That also catches a passage
+    which was pasted into the middle of a line.
+
     Adds ``kept_text``, which is empty for a null text, and ``removed_spans``. Each span has the
     byte offsets of a unit and its line break in the original text, and tells where the occurrence
     that stays is: ``first_doc_id`` and ``first_start``.
@@ -45,13 +55,12 @@ def drop_repeated_units(
         raise ValueError(f"The unit must be one of {sorted(_UNIT_ENDS)}, not {unit!r}")
     digested = annotate(
         keyed_texts(documents, column(rank).alias("rank")),
-        partial(_digest_units, _UNIT_ENDS[unit], min_chars),
+        partial(_digest_units, _UNIT_ENDS[unit], min_chars, sentences),
         "units array<struct<start: int, stop: int, digest: binary>>",
     )
     units = stage(digested.select(*DOCUMENT_KEY, "rank", F.inline("units")))
     marked = attach(documents, _later_occurrences(units))
-    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    return annotate(marked, _cut, "kept_text string", text_bytes(), F.col("removed_spans"))
+    return annotate(marked, _cut, _RESULT, text_bytes(), F.col("removed_spans"))
 
 
 def normalise(unit: str) -> str:
@@ -75,7 +84,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         join_back(units, earliest, ["digest"], "inner")
         .where(~is_earliest)
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(spans).alias("removed_spans"))
+        .agg(spans.alias("removed_spans"))
     )
 
 
@@ -83,17 +92,44 @@ def _nulls_last(name: str) -> tuple[Column, Column]:
     return F.isnull(name).alias(f"lacks_{name}"), F.col(name)
 
 
-def _digest_units(unit_end: re.Pattern[bytes], min_chars: int, texts: list[bytes]) -> Columns:
+def _digest_units(
+    unit_end: re.Pattern[bytes], min_chars: int, sentences: bool, texts: list[bytes]
+) -> Columns:
     def units_of(text: bytes) -> list[tuple[int, int, bytes]]:
-        edges = [0, *(match.end() for match in unit_end.finditer(text)), len(text)]
         return [
             (start, stop, xxh3_128_digest(plain.encode()))
-            for start, stop in pairwise(edges)
+            for start, stop in _unit_spans(text, unit_end, sentences)
             if (plain := normalise(text[start:stop].decode())) and len(plain) >= min_chars
         ]
 
     return {"units": [units_of(text) for text in texts]}
 
 
-def _cut(texts: list[bytes], spans: pa.Array) -> Columns:
-    return {"kept_text": list(map(cut_spans, texts, read_spans(spans)))}
+def _unit_spans(text: bytes, unit_end: re.Pattern[bytes], sentences: bool) -> Iterator[Span]:
+    for start, stop in _pieces(text, unit_end, 0, len(text)):
+        yield start, stop
+        if sentences:
+            # The last sentence leaves the line break to its unit.
+            inner = _pieces(text, _SENTENCE_END, start, start + len(text[start:stop].rstrip()))
+            if len(inner) > 1:
+                yield from inner
+
+
+def _pieces(text: bytes, end: re.Pattern[bytes], start: int, stop: int) -> list[Span]:
+    ends = (match.end() for match in end.finditer(text, start, stop))
+    return list(pairwise([start, *ends, stop]))
+
+
+def _cut(texts: list[bytes], found: pa.Array) -> Columns:
+    removed = [_outermost(spans or []) for spans in found.to_pylist()]
+    offsets = ([(span["start"], span["stop"]) for span in spans] for spans in removed)
+    return {"removed_spans": removed, "kept_text": list(map(cut_spans, texts, offsets))}
+
+
+def _outermost(spans: list[dict]) -> list[dict]:
+    """Leave out the sentences of a unit that goes as a whole."""
+    outermost = []
+    for span in sorted(spans, key=lambda span: (span["start"], -span["stop"])):
+        if not outermost or span["start"] >= outermost[-1]["stop"]:
+            outermost.append(span)
+    return outermost

@@ -1,4 +1,5 @@
 import re
+import string
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -9,16 +10,23 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents_of, frame_of, texts_of
 
 
-def test_kept_lines_match_one_pass_in_id_order(spark, corpus_dir):
+def test_kept_text_matches_one_pass_in_id_order(spark, corpus_dir):
     rows, seen, kept = texts_of(corpus_dir), set(), {}
+
+    def if_new(unit: str) -> str:
+        plain = " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+        is_new = len(plain) < 30 or plain not in seen
+        seen.add(plain)
+        return unit if is_new else ""
+
     for i, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         kept[i, text] = ""
-        for line in re.findall(r"[^\n]*\n?", text):
-            plain = " ".join(unicodedata.normalize("NFKC", line).casefold().split())
-            if len(plain) < 30 or plain not in seen:
-                kept[i, text] += line
-            seen.add(plain)
-    expected = [(i, kept[i, text], len(text.encode()) - len(kept[i, text].encode())) for i, text in rows]
+        for line in map(if_new, re.findall(r"[^\n]*\n?", text)):
+            body = line.rstrip(string.whitespace)
+            sentences = re.findall(r"(?a).*?[.!?]\s+|.+", body)
+            rest = "".join(map(if_new, sentences)) if len(sentences) > 1 else body
+            kept[i, text] += rest + line[len(body) :]
+    expected = [(row[0], kept[row], len(row[1].encode()) - len(kept[row].encode())) for row in rows]
     result = deduplicated_lines(spark, corpus_dir)
     assert_same_rows(result.select("doc_id", "text", "n_removed_bytes"), expected)
 
@@ -30,6 +38,13 @@ def test_spans_keep_original_offsets_and_point_to_the_line_that_stays(spark):
     assert (second.kept_text, second.removed_spans) == ("ok\nrest", [(3, 18, 0, 3)])
 
 
+def test_a_passage_inside_a_line_goes_only_if_sentences_are_units(spark):
+    documents = documents_of(spark, ["Me. One two. Three four.\n", "Own! One two. Three four.\nx"])
+    for sentences, kept in ((False, "Own! One two. Three four.\nx"), (True, "Own! \nx")):
+        cut = drop_repeated_units(documents, min_chars=6, sentences=sentences)
+        assert by_id(cut)[1].kept_text == kept
+
+
 def test_paragraphs_are_compared_across_line_breaks_and_by_rank(spark):
     texts = ["one two\nthree\n\nmine", "own\n \none\ntwo three", "one two three"]
     rank = F.when(F.col("doc_id") > 0, 5)
