@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import quoted
+from roadpanel.functions.numeric import uniform_draw
 from roadpanel.operators.joins import null_safe_join
 from roadpanel.runtime import stage
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_SAMPLE_MARGIN = 100
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,6 +74,16 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return join_back(packed, findings, DOCUMENT_KEY).select(*columns.values())
 
 
+def bounded_sample(df: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The at most ``size`` rows with the lowest ``draw``, which is a hash of their key.
+
+    Only about twice that many are ranked, however many partitions the table has.
+    """
+    drawn = df.withColumn("draw", uniform_draw(key, seed=0))
+    likely = drawn.where(F.col("draw") * df.count() < 2 * size + _SAMPLE_MARGIN)
+    return likely.orderBy("draw").limit(size)
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_documents: int
 ) -> DataFrame:
@@ -81,14 +93,12 @@ def labelled_sample(
     An id that is labelled several times takes the majority, 1 on a tie, and an id with several
     texts takes the one that sorts first.
     """
-    chosen = (
+    verdicts = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_documents)
     )
+    chosen = bounded_sample(verdicts, ["doc_id"], max_documents)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy("doc_id", "label", "draw").agg(F.min("text").alias("text"))
