@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpanel.functions.names import ColumnOrName, column
 
-_YEAR_MONTH = r"\A *[0-9]{4}(?:0[1-9]|1[0-2]) *\z"
+_YEAR_MONTH = r"\A *(?!0000)[0-9]{4}(?:0[1-9]|1[0-2]) *\z"
 _DATE = r"\A[0-9]{4}(?:/[0-9]{1,2}/[0-9]{1,2}|-[0-9]{2}-[0-9]{2})\z"
 _SECONDS_PER_DAY = 86_400
 

@@ -40,7 +40,8 @@ def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(selects)
 
 
-VALID_MONTH = "coalesce(regexp_full_match(trim(yr_mth, ' '), '[0-9]{4}(0[1-9]|1[0-2])'), false)"
+VALID_MONTH = """coalesce(regexp_full_match(trim(yr_mth, ' '), '[0-9]{4}(0[1-9]|1[0-2])')
+                          AND trim(yr_mth, ' ') NOT LIKE '0000%', false)"""
 COUNT_IN = r"""
     CASE WHEN regexp_full_match(replace(@, ',', ''), ' *-?[0-9]+(\.0)? *')
          THEN try_cast(replace(replace(@, ',', ''), '.0', '') AS BIGINT) END"""
