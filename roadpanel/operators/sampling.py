@@ -14,9 +14,12 @@ HOLDOUT = "holdout"
 def capped_sample(
     df: DataFrame, key: Sequence[str], size: int = 5_000, seed: int = 42
 ) -> DataFrame:
-    """All rows if there are at most ``size``; otherwise each with probability ``size / n``."""
-    n_rows = df.count()
-    return df if n_rows <= size else df.where(uniform_draw(key, seed) < size / n_rows)
+    """All rows if there are at most ``size``; otherwise each with probability ``size / n``.
+
+    The draw is independent of that of :func:`split_rows`, even with the same seed.
+    """
+    n_rows, draw = df.count(), uniform_draw([F.lit("sample"), *key], seed)
+    return df if n_rows <= size else df.where(draw < size / n_rows)
 
 
 def split_rows(
