@@ -64,14 +64,20 @@ def cluster_rows(
     Clusters are numbered from 0 by their centre's value of the feature ``order_by``.
     """
     rows = complete_rows(df, features)
-    axis = features.index(order_by)
-    centres = sorted(Points.of(rows, features).centres(k, seed), key=lambda c: (c[axis], c))
-    nearest = F.array_min("_distances")
-    return rows.withColumn("_distances", _squared_distances(features, centres)).select(
-        *df.columns,
-        (F.array_position("_distances", nearest) - 1).cast("int").alias("cluster"),
-        F.sqrt(nearest).alias("distance"),
-    )
+    centres = _in_order(Points.of(rows, features).centres(k, seed), features.index(order_by))
+    return _assign(rows, features, centres)
+
+
+def describe_clusters(
+    df: DataFrame, features: Sequence[str], order_by: str, k: int = 3, seed: int = 1
+) -> DataFrame:
+    """The ``n_rows`` and the centre of each ``cluster`` that :func:`cluster_rows` gives a row."""
+    points = Points.of(complete_rows(df, features), features)
+    centres = _in_order(points.centres(k, seed), features.index(order_by))
+    sizes = _assign(points.rows, features, centres).groupBy("cluster").agg(F.sum("weight"))
+    rows = [(cluster, n_rows, *centres[cluster]) for cluster, n_rows in sorted(sizes.collect())]
+    axes = ", ".join(f"{quoted(name)} double" for name in features)
+    return small_frame(df.sparkSession, rows, f"cluster int, n_rows bigint, {axes}")
 
 
 def sweep_cluster_counts(
@@ -88,6 +94,19 @@ def sweep_cluster_counts(
     return small_frame(spark, rows, "k int, n_rows bigint, total_sse double, within_sse double")
 
 
+def _in_order(centres: Centres, axis: int) -> Centres:
+    return sorted(centres, key=lambda centre: (centre[axis], centre))
+
+
+def _assign(rows: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    nearest = F.array_min("_distances")
+    return rows.withColumn("_distances", _squared_distances(features, centres)).select(
+        *rows.columns,
+        (F.array_position("_distances", nearest) - 1).cast("int").alias("cluster"),
+        F.sqrt(nearest).alias("distance"),
+    )
+
+
 def _squared_distances(features: Sequence[str], centres: Centres) -> Column:
     def to_centre(centre: list[float]) -> str:
         gaps = (f"({quoted(name)} - {at}D)" for name, at in zip(features, centre, strict=True))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpanel.layout import PROFILE_COUNTS
-from roadpanel.models.clustering import cluster_rows, sweep_cluster_counts
+from roadpanel.models.clustering import cluster_rows, describe_clusters, sweep_cluster_counts
 from roadpanel.models.features import fit_scaler
 from roadpanel.operators.columns import complete_rows
 from roadpanel.operators.profile import typical_values
@@ -20,6 +20,12 @@ def cluster_accident_profiles(spark: SparkSession, data_dir: str, *, k: int = 3)
     return clustered.select("row_id", "cluster", "distance")
 
 
+def cluster_centres(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Give each cluster of accident profiles its size and its centre, in the counts' own units."""
+    observations = stored_observations(spark, data_dir)
+    return describe_clusters(observations, PROFILE_COUNTS, _ALL_ACCIDENTS, k)
+
+
 def cluster_districts(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Cluster districts by their standardised mean counts. Cluster 0 has the fewest accidents."""
     rows = complete_rows(stored_observations(spark, data_dir), PROFILE_COUNTS)

@@ -75,3 +75,20 @@ def test_sweep_comes_close_to_the_best_clustering(spark, data_dir):
     for row in sweep[1:]:
         assert row.within_sse < total
         assert row.within_sse <= 2.5 * best_error(points, row.k)
+
+
+def test_centres_are_those_behind_the_clustered_rows(spark, data_dir):
+    centres = clusters.cluster_centres(spark, data_dir).toPandas().set_index("cluster")
+    clustered = clusters.cluster_accident_profiles(spark, data_dir).toPandas()
+    rows = observed(data_dir, complete=COUNTS).merge(clustered, on="row_id")
+    assert centres.n_rows.to_dict() == rows.cluster.value_counts().to_dict()
+    gaps = rows[COUNTS].to_numpy(float) - centres.loc[rows.cluster, COUNTS].to_numpy()
+    assert np.allclose(np.linalg.norm(gaps, axis=1), rows.distance)
+
+
+def test_three_planted_centres_are_recovered(spark, tmp_path):
+    planted = {1_000: 2, 10: 5, 300: 3}
+    points = [at + step for at, copies in planted.items() for step in (-2, 0, 2) * copies]
+    data = write_tables(tmp_path, observations=[{}, *(dict.fromkeys(COUNTS, p) for p in points)])
+    expected = [(0, 15, *[10.0] * 7), (1, 9, *[300.0] * 7), (2, 6, *[1_000.0] * 7)]
+    assert_same_rows(clusters.cluster_centres(spark, data), expected)
