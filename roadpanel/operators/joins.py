@@ -33,7 +33,7 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: Literal["inner", "left"] = "inner",
-    skew_like: DataFrame | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has at most one row per key.
 
@@ -41,8 +41,8 @@ def join_lookup(
     stay where they are. Beyond that only the entries of the heaviest keys are broadcast, at most
     ``HEAVY_KEYS`` of them; the other rows go through a shuffle that no key can then dominate.
 
-    Keys are counted in ``rows``, or in ``skew_like`` if given, as it must be for a stream. With no
-    key at all the lookup's single row is added to every row as constants.
+    Keys are counted in ``rows``. A stream cannot be counted, and needs ``key_sizes``: each key with
+    the ``_rows`` to expect. With no key at all the lookup's single row is added as constants.
     """
     if not on:
         return _with_constants(rows, lookup, how)
@@ -50,7 +50,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
 
-    heavy = heavy_keys(rows if skew_like is None else skew_like, on)
+    heavy = heavy_keys(rows, on) if key_sizes is None else _heaviest(key_sizes)
     if heavy is None:
         return null_safe_join(rows, lookup.hint("merge"), on, how)
     heavy_entries = null_safe_join(lookup, F.broadcast(heavy), on, "left_semi")
@@ -77,10 +77,13 @@ def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
 
     There are at most ``HEAVY_KEYS``, so they may be broadcast. None if no key is that large.
     """
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    return _heaviest(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+
+
+def _heaviest(sizes: DataFrame) -> DataFrame | None:
     large = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS)
     heaviest = large.orderBy(F.desc("_rows")).limit(HEAVY_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
+    return sizes.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
 
 
 def _with_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:

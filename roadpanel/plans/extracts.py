@@ -15,6 +15,7 @@ from roadpanel.plans.observations import (
     stored_observations,
 )
 from roadpanel.runtime import fresh_dir
+from roadpanel.sources.catalog import table_name_for
 from roadpanel.sources.csv_files import read_csv, write_csv
 from roadpanel.sources.versions import publish
 
@@ -66,13 +67,16 @@ def split_rows(
 
 
 def export_csv_round_trip(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Export the model input as CSV for spreadsheets to ``export``, and return it as read back."""
+    """Export the model input as CSV for spreadsheets to ``export``, and return it as read back.
+
+    The catalog's ``table`` always reads the latest export.
+    """
     path = f"{output_dir or fresh_dir(spark, 'csv-export')}/export"
     observations = read_observations(spark, data_dir)
     rows = observations.select("row_id", DATE, *(c for c in MODEL_COLUMNS if c != "date_str"))
-    write_csv(rows, path, bom=True)
+    write_csv(rows, path, bom=True, view=table or table_name_for("export", path))
     # Inference picks the narrowest type that fits, and text for a column without values.
     casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in rows.dtypes)
     return read_csv(spark, path).selectExpr(*casts)

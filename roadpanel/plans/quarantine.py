@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +21,20 @@ class RefusedRowsError(ValueError):
 
 def rejects(rows: DataFrame, source: str, reason: str) -> DataFrame:
     """Landed rows in the layout of the quarantine, with their cells as they came in ``record``."""
-    cells = rows.drop("district_id", "received_at", "month_start").columns
     return rows.select(
         F.lit(source).alias("source"),
         F.lit(reason).alias("reason"),
         "district_id",
         "received_at",
-        F.to_json(F.struct(*cells)).alias("record"),
+        F.to_json(cells_as_sent(rows)).alias("record"),
     )
 
 
+def cells_as_sent(rows: DataFrame) -> Column:
+    """A row's text columns as one struct."""
+    return F.struct(*(name for name, data_type in rows.dtypes if data_type == "string"))
+
+
 def bad_month_rejects(landed: DataFrame, source: str) -> DataFrame:
     """The rows of a landed table whose month does not parse."""
     return rejects(invalid_period_rows(landed), source, "bad_month")
@@ -61,4 +65,5 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> AppendTable:
     schema = StructType.fromDDL(
         "source string, reason string, district_id bigint, received_at timestamp, record string"
     )
-    return AppendTable(spark, f"{output_dir}/quarantine", schema, utc_year("received_at"))
+    path = f"{output_dir}/quarantine"
+    return AppendTable(spark, path, schema, schema.names, "received_at", utc_year)

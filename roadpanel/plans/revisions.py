@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpanel.layout import PANEL_KEY
@@ -27,6 +26,7 @@ def upsert_revised_counts(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    table: str | None = None,
     cutoff: dt.date = dt.date(2020, 1, 1),
 ) -> DataFrame:
     """Keep each district-month's current accident figures in the table ``current``.
@@ -35,18 +35,21 @@ def upsert_revised_counts(
     """
     output_dir = output_dir or fresh_dir(spark, "current-accidents")
     earlier, later = split_by_arrival(read_table(spark, data_dir, "accident_counts"), cutoff)
-    merge_accident_reports(earlier, output_dir)
-    return merge_accident_reports(later, output_dir)
+    merge_accident_reports(earlier, output_dir, table)
+    return merge_accident_reports(later, output_dir, table)
 
 
-def merge_accident_reports(landed: DataFrame, output_dir: str) -> DataFrame:
+def merge_accident_reports(
+    landed: DataFrame, output_dir: str, name: str | None = None
+) -> DataFrame:
     """Merge one load into the stored figures and return them. The latest report always wins."""
     spark = landed.sparkSession
     reports = parse_reports(landed, keep=["received_at"])
-    table = MergeTable(spark, f"{output_dir}/current", reports.schema, F.year("month_start"))
+    path = f"{output_dir}/current"
+    table = MergeTable(spark, path, reports.schema, PANEL_KEY, "month_start", name=name)
     concurrently(
         spark,
-        lambda: table.upsert(reports, PANEL_KEY, order=["received_at"]),
+        lambda: table.upsert(reports, order=["received_at"]),
         lambda: extend_quarantine([bad_month_rejects(landed, "accident_counts")], output_dir),
     )
     return table.read().drop("received_at")
@@ -57,6 +60,7 @@ def refresh_district_rates(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    table: str | None = None,
     cutoff: dt.date = dt.date(2025, 1, 1),
 ) -> DataFrame:
     """Keep the table ``rates`` of each district's ordinary months up to date with late reports.
@@ -67,28 +71,27 @@ def refresh_district_rates(
     path = f"{output_dir or fresh_dir(spark, 'district-rates')}/rates"
     reports = rate_input_reports(read_tables(spark, data_dir, list(RATE_SOURCES)))
     earlier, later = split_by_arrival(reports, cutoff)
-    table = district_rate_table(spark, path)
-    if not table.folders():
-        table.replace(_district_rates(earlier))
-    refresh_rates(table, reports, later)
-    return table.read()
+    rates = district_rate_table(spark, path, table)
+    if not rates.folders():
+        rates.put(_district_rates(earlier))
+    refresh_rates(rates, reports, later)
+    return rates.read()
 
 
-def district_rate_table(spark: SparkSession, path: str) -> MergeTable:
+def district_rate_table(spark: SparkSession, path: str, name: str | None = None) -> MergeTable:
     """The stored rates, divided by district."""
-    return MergeTable(spark, path, StructType.fromDDL(RATE_COLUMNS), hash_part("district_id"))
+    schema = StructType.fromDDL(RATE_COLUMNS)
+    return MergeTable(spark, path, schema, ["district_id"], "district_id", hash_part, name)
 
 
 def refresh_rates(table: MergeTable, all_reports: DataFrame, new_reports: DataFrame) -> None:
-    """Redo the districts that have new reports, and leave the others as they are stored.
+    """Redo the districts that have new reports, and write no row of any other.
 
     One report can move a district's fences, so all of that district's months are judged again.
     """
     touched = checkpoint(new_reports.select("district_id").distinct())
     redone = _district_rates(join_lookup(all_reports, touched, ["district_id"]))
-    table.merge(
-        touched, lambda stored: stored.join(touched, "district_id", "left_anti").unionByName(redone)
-    )
+    table.put(redone, superseded=touched)
 
 
 def _district_rates(reports: DataFrame) -> DataFrame:

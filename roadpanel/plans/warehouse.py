@@ -11,7 +11,7 @@ from roadpanel.functions.dates import utc_year
 from roadpanel.functions.numeric import finite
 from roadpanel.layout import MODEL_COLUMNS, MODEL_TYPES, RATE
 from roadpanel.operators.columns import with_computed
-from roadpanel.operators.reshape import column_at
+from roadpanel.operators.reshape import column_at, union_all
 from roadpanel.plans.quarantine import fail_on
 from roadpanel.runtime import concurrently, fresh_dir, stage
 from roadpanel.sources import catalog
@@ -91,18 +91,17 @@ class Warehouse:
     """A catalog table of loaded lines and its quarantine, each holding a line at most once.
 
     A redelivered line keeps the time of its first arrival, so a load is compared only with the
-    stored lines of the same years.
+    stored lines of the same times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
-        def stored(name: str, columns: str) -> AppendTable:
+        def stored(path: str, columns: str, name: str | None = None) -> AppendTable:
             schema = StructType.fromDDL(f"{_ORIGIN}, {columns}")
-            return AppendTable(spark, f"{folder}/{name}", schema, utc_year("received_at"))
+            return AppendTable(spark, path, schema, ["line_id"], "received_at", utc_year, name)
 
         self._spark = spark
-        self._loaded = stored("lines", _COLUMNS)
-        self._quarantine = stored("quarantine", "reason string, line string")
-        self.table = table or catalog.table_name_for("loaded_lines", self._loaded.path)
+        self._loaded = stored(f"{folder}/lines", _COLUMNS, table)
+        self._quarantine = stored(f"{folder}/quarantine", "reason string, line string")
 
     def load(self, lines: DataFrame, strict: bool = False) -> None:
         """Take in one load. In strict mode a refused line fails it before anything is written."""
@@ -112,21 +111,23 @@ class Warehouse:
             fail_on(refused.where(F.col("reason") != "header"))
         concurrently(
             self._spark,
-            lambda: self._loaded.append_new(_accepted(parsed), key=["line_id"]),
-            lambda: self._quarantine.append_new(refused, key=["line_id"]),
+            lambda: self._loaded.append_new(_accepted(parsed)),
+            lambda: self._quarantine.append_new(refused),
         )
-        catalog.register_loads(self._loaded, self.table)
 
     def rows(self) -> DataFrame:
         """The loaded lines, read through the catalog."""
-        if not self._spark.catalog.tableExists(self.table):
-            catalog.register_loads(self._loaded, self.table)
-        return self._spark.table(self.table).select(*self._loaded.schema.names)
+        self._loaded.register()
+        return self._spark.table(self._loaded.name).select(*self._loaded.schema.names)
 
     def refused(self) -> DataFrame:
         """The refused lines with their upload and ``reason``."""
         return self._quarantine.read()
 
+    def near(self, lines: DataFrame) -> DataFrame:
+        """The loaded and the refused lines from the times at which ``lines`` arrived."""
+        return union_all(table.near(lines) for table in (self._loaded, self._quarantine))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 35 typed columns of each ``line``, and a ``reason`` if it cannot be loaded.

@@ -1,14 +1,18 @@
 """Catalog tables over versioned outputs, so that SQL users can query them by name."""
 
 import hashlib
+import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpanel.sources import files
-from roadpanel.sources.stored import AppendTable
 from roadpanel.sources.versions import current_version, new_version
 
+_log = logging.getLogger(__name__)
+
 
 def table_name_for(prefix: str, path: str) -> str:
     """A table name that is the same for the same location and differs between locations."""
@@ -26,25 +30,58 @@ def create_text_table(
 
 
 def load_table(rows: DataFrame, name: str, path: str, sep: str = ",") -> None:
-    """Make ``rows`` the contents of a text table, switching it over once they are all written."""
+    """Make ``rows`` the contents of a text table, switching it over once they are all written.
+
+    Its files can be split between tasks unless a value holds a line break.
+    """
     spark = rows.sparkSession
+    rows = rows.select(*spark.table(name).columns)
     with new_version(spark, path) as folder:
-        rows.select(*spark.table(name).columns).write.options(**_text_format(sep)).csv(folder)
+        rows.write.options(**_text_format(sep)).csv(folder)
+    texts = F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
+    multiline = not rows.where(texts.rlike("[\r\n]")).isEmpty()
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('multiLine' = 'true')")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, folder)}")
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('multiLine' = '{multiline}')")
     spark.catalog.refreshTable(name)
 
 
-def register_loads(table: AppendTable, name: str) -> None:
-    """Declare a growing table unless it exists, and add each complete load as partitions."""
-    spark = table.spark
+def point_view_at(
+    spark: SparkSession, name: str, folder: str, source: str, schema: StructType, **options: str
+) -> None:
+    """Switch a view over to the files of one version, whose columns may be new."""
+    table = table_name_for("version", folder)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, files.qualified(spark, folder), source, schema, **options)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    _log.info("The view %s now reads %s", name, folder)
+
+
+def sync_partitions(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    path: str,
+    folders: Mapping[tuple[int, int], str],
+) -> None:
+    """Make ``folders``, by load and part, the partitions of an external table, declared if absent.
+
+    Only the difference is sent to the catalog. A partition that is dropped keeps its files.
+    """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toNullable().toDDL()}) USING parquet "
-        f"PARTITIONED BY (version INT, part INT) LOCATION {_location(spark, table.path)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+        f"PARTITIONED BY (load_no INT, part INT) LOCATION {_location(spark, path)}"
     )
-    partitions = [", ".join(folder.split("/")[-2:]) for _, folder in table.folders()]
-    if partitions:
-        clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+    wanted = {f"load_no={load},part={part}": folder for (load, part), folder in folders.items()}
+    known = {spec.replace("/", ",") for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if superseded := known - wanted.keys():
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table, which would lose files with a partition")
+        clauses = (f"PARTITION ({spec})" for spec in superseded)
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(clauses)}")
+    if new := wanted.keys() - known:
+        clauses = (f"PARTITION ({spec}) LOCATION {_location(spark, wanted[spec])}" for spec in new)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
 def _text_format(sep: str) -> dict[str, str]:

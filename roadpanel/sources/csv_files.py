@@ -1,11 +1,13 @@
 """Folders of headed CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpanel.functions.cells import null_tokens
 from roadpanel.functions.csv_text import BYTE_ORDER_MARK
 from roadpanel.functions.names import quoted
+from roadpanel.sources.catalog import point_view_at
 from roadpanel.sources.versions import current_version, new_version
 
 # The dialect that spreadsheets use: quotes are doubled, and spaces are data. A file whose header
@@ -34,20 +36,31 @@ def read_csv(
     return reader.csv(current_version(spark, path) or path, schema=schema)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_csv`, but all as text, with missing-value tokens turned to null."""
-    text = spark.read.options(**_DIALECT, multiLine=True).csv(current_version(spark, path) or path)
+def read_cells(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Like :func:`read_csv`, but all as text, with missing-value tokens turned to null.
+
+    Unless ``multiline`` says so, a pass over the lines finds out whether any ends inside quotes.
+    """
+    location = current_version(spark, path) or path
+    if multiline is None:
+        is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multiline = not spark.read.text(location).where(is_open).isEmpty()
+    text = spark.read.options(**_DIALECT, multiLine=multiline).csv(location)
     return text.select(*(null_tokens(quoted(name)).alias(name) for name in text.columns))
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, bom: bool = False, view: str | None = None) -> str:
     """Replace the output at ``path`` with UTF-8 CSV files; return the folder that holds them.
 
     Each partition becomes a file with its own header, so the files of a sorted frame are in order
     by name. With ``bom`` each starts with the byte-order mark by which spreadsheets know UTF-8.
+    The catalog's ``view``, if one is named, then reads these files and no earlier ones.
     """
-    if bom:
-        df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
+    marked = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]) if bom else df
     with new_version(df.sparkSession, path) as folder:
-        df.write.options(**_DIALECT).csv(folder)
+        marked.write.options(**_DIALECT).csv(folder)
+    if view:
+        has_text = "string" in dict(df.dtypes).values()
+        options = {name: str(value) for name, value in (_DIALECT | {"multiLine": has_text}).items()}
+        point_view_at(df.sparkSession, view, folder, "csv", df.schema, **options)
     return folder

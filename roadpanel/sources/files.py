@@ -1,12 +1,15 @@
 """The few file-system calls the library needs, for any URI that Hadoop can reach."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
@@ -15,6 +18,13 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def subfolder_sizes(spark: SparkSession, location: str) -> dict[str, int]:
+    """The bytes in each folder directly inside a folder, by name."""
+    file_system, path = _resolve(spark, location)
+    folders = (entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory())
+    return {one.getName(): file_system.getContentSummary(one).getLength() for one in folders}
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)
@@ -27,6 +37,20 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_json(spark: SparkSession, location: str, value: object) -> None:
+    """Create a small JSON file; fail if it exists."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str):
+    """The value in a small JSON file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpanel.runtime import concurrently
+from roadpanel.sources.versions import current_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,8 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One input table. It may also be the current version of what another job has published."""
+    path = table_path(data_dir, name)
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -1,122 +1,222 @@
-"""Parquet tables that take successive loads.
+"""Parquet tables that take successive loads, at a cost in proportion to what each one changes.
 
-Both kinds are divided into parts, such as years, by an integer expression with few values. A load
-reads only the parts it touches and is written as one version (see
-:mod:`roadpanel.sources.versions`), so it takes effect wholly or not at all.
+A table is divided into parts, such as years. A load writes only its own rows, as one folder per
+part in a new version (see :mod:`roadpanel.sources.versions`), so it takes effect wholly or not at
+all. Each version lists the folders that make up the table then. When a part has too many, its
+newest ones are folded into one. Every table can also be read from the catalog, by its ``name``.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpanel.functions.names import quoted
 from roadpanel.operators.joins import fits_broadcast, null_safe_join
 from roadpanel.operators.ordering import latest_rows
+from roadpanel.operators.reshape import union_all
 from roadpanel.runtime import checkpoint, small_frame
-from roadpanel.sources import files
-from roadpanel.sources.versions import committed_versions, new_version
+from roadpanel.sources import catalog, files
+from roadpanel.sources.versions import current_version, new_version
 
 # Part of the stored layout: tables written with another number cannot take further loads.
 HASH_PARTS = 16
 
+MOST_FOLDERS_PER_PART = 8
+
+_LISTING = "_FOLDERS"
+
 
 def hash_part(key: str) -> Column:
     """Parts for a table that has no date to be divided by."""
     return F.pmod(F.xxhash64(key), F.lit(HASH_PARTS))
 
 
-@dataclass(frozen=True, eq=False)
-class _StoredTable:
-    spark: SparkSession
-    path: str
-    schema: StructType
-    part: Column
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All of the table's rows, or those of the parts that the rows of ``near`` fall in."""
-        wanted = None if near is None else self._parts_of(near)
-        folders = [path for part, path in self.folders() if wanted is None or part in wanted]
-        return self._scan(folders)
-
-    def folders(self) -> list[tuple[int, str]]:
-        """The part and the path of each folder that holds rows of the table, oldest first."""
-        parts_of = {version: [] for version in committed_versions(self.spark, self.path)}
-        for folder in files.glob(self.spark, f"{self.path}/version=*/part=*"):
-            version, _, part = folder.rpartition("/part=")
-            if version in parts_of:
-                parts_of[version].append((int(part), folder))
-        return [entry for entries in parts_of.values() for entry in entries]
-
-    def _parts_of(self, rows: DataFrame) -> set[int]:
-        return {part for (part,) in rows.select(self.part).distinct().collect()}
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+class Folder(NamedTuple):
+    """What one load wrote of one part. ``location`` is relative to the table."""
 
-    def _commit(self, rows: DataFrame, replaced_parts: Collection[int] = ()) -> None:
-        divided = rows.select(*self.schema.names, self.part.alias("part"))
-        with new_version(self.spark, self.path) as folder:
-            divided.write.partitionBy("part").parquet(folder)
-            # A part left without rows still needs a folder, to supersede its older one.
-            for part in replaced_parts:
-                files.make_folder(self.spark, f"{folder}/part={part}")
+    load: int
+    part: int
+    location: str
+    n_bytes: int
 
 
-class AppendTable(_StoredTable):
-    """A table that only grows."""
+class _StoredTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        divide_by: str,
+        part_of: Callable[[str], Column] = F.year,
+        name: str | None = None,
+    ):
+        """``part_of`` maps ``divide_by``, which is never null and fixed for a key, to its part."""
+        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self.name = name or catalog.table_name_for("stored", path)
+        self._divide_by, self._part = divide_by, part_of(divide_by)
+
+    def folders(self) -> list[Folder]:
+        """The folders that a reader needs, oldest first."""
+        version = current_version(self.spark, self.path)
+        listed = files.read_json(self.spark, f"{version}/{_LISTING}") if version else ()
+        return [Folder(*entry) for entry in listed]
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._rows_of(self.folders())
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the ranges of ``divide_by`` that ``rows`` span in each part."""
+        folders, value = self.folders(), F.col(self._divide_by)
+        spans = rows.groupBy(self._part).agg(F.min(value), F.max(value)).toArrow().to_pylist()
+        ranges = {part: value.between(low, high) for part, low, high in map(dict.values, spans)}
+        wanted = self._rows_of([folder for folder in folders if folder.part in ranges])
+        return wanted.where(reduce(or_, ranges.values(), F.lit(False)))
+
+    def register(self) -> None:
+        """Bring the catalog's entry up to date. Every load does so."""
+        raise NotImplementedError
+
+    def _rows_of(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan(folders, self.schema)
+
+    def _folded(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._rows_of(folders)
+
+    def _rivals(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that may have the key of one of ``rows``. Few keys spare them a shuffle."""
+        if not self.folders():
+            return self._rows_of([])
+        keys = checkpoint(rows.select(*dict.fromkeys([*self.key, self._divide_by])).distinct())
+        if fits_broadcast(keys):
+            return null_safe_join(self.near(keys), F.broadcast(keys), self.key, "left_semi")
+        return self.near(keys)
+
+    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, folders))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Append the rows whose key, by default the whole row, is not stored yet.
+    def _path_of(self, folder: Folder) -> str:
+        return f"{self.path}/{folder.location}"
 
-        Repeating a load therefore adds nothing.
-        """
-        if self.folders():
-            key = key or self.schema.names
-            stored = self.read(near=rows).select(*key)
-            if few_keys := _keys_if_few(rows, key):
-                stored = null_safe_join(stored, few_keys, key, "left_semi")
-            rows = null_safe_join(rows, stored, key, "left_anti")
+    def _load(self, rows: DataFrame) -> None:
         self._commit(rows)
+        if crowded := _due_for_folding(self.folders()):
+            self._commit(self._folded(crowded), replacing=crowded)
+        self.register()
+
+    def _commit(self, rows: DataFrame, replacing: Sequence[Folder] = ()) -> None:
+        folders = self.folders()
+        load = max((folder.load for folder in folders), default=0) + 1
+        if "_load" in rows.columns:
+            rows = rows.withColumn("_load", F.lit(load))
+        # Sorted files let a later load skip most of a part by Parquet's statistics.
+        divided = rows.withColumn("part", self._part).hint("rebalance", "part")
+        in_order = divided.sortWithinPartitions("part", self._divide_by)
+        with new_version(self.spark, self.path) as version:
+            in_order.write.partitionBy("part").parquet(version)
+            folders = [folder for folder in folders if folder not in replacing]
+            for name, n_bytes in files.subfolder_sizes(self.spark, version).items():
+                location = f"{version.rpartition('/')[2]}/{name}"
+                folders.append(Folder(load, int(name.removeprefix("part=")), location, n_bytes))
+            files.write_json(self.spark, f"{version}/{_LISTING}", folders)
 
 
-class MergeTable(_StoredTable):
-    """A table whose rows change. Each part is read from the last load that rewrote it."""
+class AppendTable(_StoredTable):
+    """A table that only grows. In the catalog each of its folders is a partition."""
 
-    def folders(self) -> list[tuple[int, str]]:
-        return list(dict(super().folders()).items())
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet. Repeating a load therefore adds nothing."""
+        stored = self._rivals(rows).select(*self.key)
+        self._load(null_safe_join(rows, stored, self.key, "left_anti").select(*self.schema.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, replaced_parts=dict(self.folders()))
+    def register(self) -> None:
+        partitions = {folder[:2]: self._path_of(folder) for folder in self.folders()}
+        catalog.sync_partitions(self.spark, self.name, self.schema, self.path, partitions)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the parts that ``changes`` fall in; ``combine`` turns their old rows into new."""
-        folders = dict(self.folders())
-        touched = self._parts_of(changes) & folders.keys() if folders else set()
-        self._commit(combine(self._scan([folders[part] for part in touched])), touched)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+class MergeTable(_StoredTable):
+    """A table whose rows change: a key has the rows of the last load that wrote it.
+
+    Only the changes are shuffled to settle that, not a part's oldest folder. In the catalog the
+    table is a view that does the same.
+    """
+
+    _LATEST = """
+        SELECT * EXCEPT (_latest)
+        FROM (SELECT *, max(_load) OVER (PARTITION BY {key}) AS _latest FROM {changes})
+        WHERE _load = _latest"""
+    _CURRENT = f"""
+        SELECT {{columns}} FROM {{oldest}} ANTI JOIN {{changes}} USING ({{key}}) WHERE NOT _is_mark
+        UNION ALL
+        SELECT {{columns}} FROM ({_LATEST}) WHERE NOT _is_mark"""
+
+    def put(self, rows: DataFrame, superseded: DataFrame | None = None) -> None:
+        """Give the keys of ``rows`` these rows. Other keys among ``superseded`` are left empty."""
+        written = [rows.select(*self.schema.names).withColumn("_is_mark", F.lit(False))]
+        if superseded is not None:
+            written.append(superseded.select(*self.key).withColumn("_is_mark", F.lit(True)))
+        self._load(union_all(written).withColumn("_load", F.lit(0)))
+
+    def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep for each key whichever row, stored or new, is greatest in ``order``.
 
         The table is thus the same however loads are cut, ordered or repeated.
         """
-
-        def combine(stored: DataFrame) -> DataFrame:
-            few_keys = _keys_if_few(rows, keys) if self.folders() else None
-            if few_keys is None:
-                return latest_rows(stored.unionByName(rows), keys, order)
-            affected = null_safe_join(stored, few_keys, keys, "left_semi")
-            others = null_safe_join(stored, few_keys, keys, "left_anti")
-            return latest_rows(affected.unionByName(rows), keys, order).unionByName(others)
-
-        self.merge(rows, combine)
-
-
-def _keys_if_few(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """A load's keys if they are few enough to broadcast, which spares stored rows a shuffle."""
-    keys = checkpoint(rows.select(*key).distinct())
-    return F.broadcast(keys) if fits_broadcast(keys) else None
+        stored = self._rivals(rows).withColumn("_is_stored", F.lit(True))
+        winners = latest_rows(union_all([rows, stored]), self.key, order)
+        self.put(winners.where(F.isnull("_is_stored")))
+
+    def register(self) -> None:
+        def source(folders: Sequence[Folder]) -> str:
+            if not folders:
+                columns = self._file_schema().simpleString()
+                return f"(SELECT inline(CAST(array() AS array<{columns}>)))"
+            choices = ",".join(folder.location for folder in folders)
+            return "parquet." + quoted(f"{files.qualified(self.spark, self.path)}/{{{choices}}}")
+
+        query = self._sql(self._CURRENT, *map(source, _oldest_and_later(self.folders())))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def _rows_of(self, folders: Sequence[Folder]) -> DataFrame:
+        oldest, changes = (self._scan(s, self._file_schema()) for s in _oldest_and_later(folders))
+        return self.spark.sql(self._sql(self._CURRENT), oldest=oldest, changes=changes)
+
+    def _folded(self, folders: Sequence[Folder]) -> DataFrame:
+        changes = self._scan(folders, self._file_schema())
+        return self.spark.sql(self._sql(self._LATEST), changes=changes)
+
+    def _sql(self, template: str, oldest: str = "{oldest}", changes: str = "{changes}") -> str:
+        key, columns = (", ".join(map(quoted, names)) for names in (self.key, self.schema.names))
+        return template.format(key=key, columns=columns, oldest=oldest, changes=changes)
+
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema]).add("_is_mark", "boolean").add("_load", "integer")
+
+
+def _oldest_and_later(folders: Sequence[Folder]) -> tuple[list[Folder], list[Folder]]:
+    oldest = list({folder.part: folder for folder in reversed(folders)}.values())
+    return oldest, [folder for folder in folders if folder not in oldest]
+
+
+def _due_for_folding(folders: Sequence[Folder]) -> list[Folder]:
+    """The newest folders of each part that has too many.
+
+    An older folder joins in only once those after it add up to half its size, so a large one is not
+    rewritten for the sake of a few rows.
+    """
+    due = []
+    for part in {folder.part for folder in folders}:
+        own = [folder for folder in folders if folder.part == part]
+        if len(own) > MOST_FOLDERS_PER_PART:
+            sizes = [folder.n_bytes for folder in own]
+            outgrown = (i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :]))
+            due += own[next(outgrown, -2) :]
+    return due

@@ -1,12 +1,16 @@
 """Outputs that are replaced all at once, or not at all.
 
-Every write goes to a new folder ``<path>/version=<n>`` and is marked when it is complete. Readers
+Every write goes to a new folder ``<path>/v<number>`` and is marked when it is complete. Readers
 look only at marked folders, so a write that stops halfway is never seen and the earlier output
 stays readable. Nothing is renamed or deleted, which also suits object stores. One job at a time
 may write to a path.
+
+The folders are not named like partitions, so a plain read of ``<path>`` finds no files rather than
+all versions at once. Other programs read the current one through the catalog.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +21,7 @@ from roadpanel.runtime import small_frame
 from roadpanel.sources import files
 
 COMMIT_MARK = "_COMMITTED"
+_PARAMETERS = "_PARAMETERS"
 
 _log = logging.getLogger(__name__)
 
@@ -24,32 +29,34 @@ _log = logging.getLogger(__name__)
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an unused folder, which becomes the current version if the block ends normally."""
-    taken = map(_version_number, files.glob(spark, f"{path}/version=*"))
-    folder = f"{path}/version={max(taken, default=0) + 1}"
+    folder = _version_folder(path, _count_versions(spark, path) + 1)
     yield folder
     files.touch(spark, f"{folder}/{COMMIT_MARK}")
     _log.info("Committed %s", folder)
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of all complete versions, oldest first."""
-    marks = files.glob(spark, f"{path}/version=*/{COMMIT_MARK}")
-    return sorted((mark.removesuffix(f"/{COMMIT_MARK}") for mark in marks), key=_version_number)
-
-
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    folders = (_version_folder(path, n) for n in range(_count_versions(spark, path), 0, -1))
+    return next((one for one in folders if files.exists(spark, f"{one}/{COMMIT_MARK}")), None)
+
 
+def build_once(
+    spark: SparkSession, path: str, build: Callable[[str], object], **parameters: object
+) -> str:
+    """The folder of the current version; ``build`` is asked to fill one only if there is none.
 
-def build_once(spark: SparkSession, path: str, build: Callable[[str], object]) -> str:
-    """The folder of the current version; ``build`` is asked to fill one only if there is none."""
+    ``parameters`` are what the contents depend on. A version built with others is an error.
+    """
     if existing := current_version(spark, path):
+        earlier = files.read_json(spark, f"{existing}/{_PARAMETERS}")
+        if earlier != parameters:
+            raise ValueError(f"{path} was built with {earlier}, not {parameters}; use a new folder")
         _log.info("Keeping %s from an earlier run", existing)
         return existing
     with new_version(spark, path) as folder:
         build(folder)
+        files.write_json(spark, f"{folder}/{_PARAMETERS}", parameters)
     return folder
 
 
@@ -75,5 +82,17 @@ def read_published(spark: SparkSession, path: str, schema: StructType | None = N
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
 
 
-def _version_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _version_folder(path: str, number: int) -> str:
+    return f"{path}/v{number:06d}"
+
+
+def _count_versions(spark: SparkSession, path: str) -> int:
+    """Numbers have no gaps, so a bisection finds the last without listing an ever longer folder."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, _version_folder(path, number))
+
+    limit = 1
+    while not is_free(limit):
+        limit *= 2
+    return bisect_left(range(1, limit), True, key=is_free)

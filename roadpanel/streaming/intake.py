@@ -14,7 +14,6 @@ from roadpanel.layout import HOLDER_TYPE, PANEL_KEY, RATE_INPUTS
 from roadpanel.operators.joins import join_lookup
 from roadpanel.operators.merge import inner_merge
 from roadpanel.operators.periods import with_month_start
-from roadpanel.operators.reshape import union_all
 from roadpanel.plans.deliveries import judge_files, refused_files
 from roadpanel.plans.landed import has_code, parse_reports
 from roadpanel.plans.quarantine import bad_month_rejects, extend_quarantine, rejects
@@ -35,16 +34,38 @@ def stream_load_uploads(
     table: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Load uploaded lines into the warehouse table exactly once, and tally each upload."""
+    """Load uploaded lines into the warehouse table exactly once, and tally each upload.
+
+    After every batch the table ``tally`` has the figures of each upload and time of arrival.
+    """
     job = StreamJob(spark, "upload-stream", data_dir, output_dir, pace)
-    warehouse = Warehouse(spark, job.folder, table)
-    job.absorb(job.read("upload_lines"), lambda batch, _: warehouse.load(batch))
-    lines = union_all([warehouse.rows(), warehouse.refused()])
-    return lines.groupBy("upload_id").agg(
-        F.count_if(F.isnull("reason")).alias("n_loaded"),
-        F.count("reason").alias("n_refused"),
-        F.sum("psg").alias("total_psg"),
+    warehouse, tally = Warehouse(spark, job.folder, table), upload_tally_table(spark, job.folder)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        warehouse.load(batch)
+        # Counted from what is stored, so that a batch which comes twice changes nothing.
+        touched = checkpoint(batch.select(*tally.key).distinct())
+        lines = join_lookup(warehouse.near(touched), touched, tally.key)
+        figures = lines.groupBy(*tally.key).agg(
+            F.count_if(F.isnull("reason")).alias("n_loaded"),
+            F.count("reason").alias("n_refused"),
+            F.sum("psg").alias("total_psg"),
+        )
+        tally.put(figures)
+
+    job.absorb(job.read("upload_lines"), take_in)
+    totals = (F.sum(name).alias(name) for name in tally.schema.names if name not in tally.key)
+    return tally.read().groupBy("upload_id").agg(*totals)
+
+
+def upload_tally_table(spark: SparkSession, output_dir: str) -> MergeTable:
+    """The tally that :func:`stream_load_uploads` keeps."""
+    schema = StructType.fromDDL(
+        "upload_id bigint, received_at timestamp, "
+        "n_loaded bigint, n_refused bigint, total_psg bigint"
     )
+    key = ["upload_id", "received_at"]
+    return MergeTable(spark, f"{output_dir}/tally", schema, key, "received_at", utc_year)
 
 
 def stream_source_files(
@@ -59,15 +80,16 @@ def stream_source_files(
     usable = F.col("bad_months").eqNullSafe(0)
     judged = judge_files(job.read("source_files")).drop("records").withColumn("usable", usable)
     schema = _tally_files(judged, batch_id=0).schema
-    current = MergeTable(spark, f"{job.folder}/current", schema, hash_part("district_id"))
+    path = f"{job.folder}/current"
+    current = MergeTable(spark, path, schema, _FILE_SLOT, "district_id", hash_part)
     quarantine = refused_file_table(spark, job.folder)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         files = checkpoint(batch)
         concurrently(
             spark,
-            lambda: current.merge(files, lambda stored: _add_files(stored, files, batch_id)),
-            lambda: quarantine.append_new(refused_files(files.where(~usable)), key=["file_id"]),
+            lambda: current.put(_add_files(current.near(files), files, batch_id)),
+            lambda: quarantine.append_new(refused_files(files.where(~usable))),
         )
 
     job.absorb(judged, take_in)
@@ -81,7 +103,8 @@ def refused_file_table(spark: SparkSession, output_dir: str) -> AppendTable:
         "file_id bigint, district_id bigint, source_name string, received_at timestamp, "
         "reason string, header array<string>, bad_month_values array<string>"
     )
-    return AppendTable(spark, f"{output_dir}/quarantine", schema, utc_year("received_at"))
+    path = f"{output_dir}/quarantine"
+    return AppendTable(spark, path, schema, ["file_id"], "received_at", utc_year)
 
 
 def stream_distinct_reports(
@@ -92,7 +115,7 @@ def stream_distinct_reports(
     source = "casualty_counts"
     landed = job.read(source)
     schema = parse_reports(landed).schema
-    reports = AppendTable(spark, f"{job.folder}/reports", schema, F.year("month_start"))
+    reports = AppendTable(spark, f"{job.folder}/reports", schema, schema.names, "month_start")
 
     def take_in(batch: DataFrame, _: int) -> None:
         concurrently(
@@ -112,16 +135,15 @@ def stream_latest_licences(
     job = StreamJob(spark, "licence-stream", data_dir, output_dir, pace)
     source = "licence_holders"
     landed = job.read(source)
-    schema = _licence_reports(landed).schema
-    licences = MergeTable(spark, f"{job.folder}/licences", schema, F.year("month_start"))
+    schema, key = _licence_reports(landed).schema, [*PANEL_KEY, "holder_type"]
+    licences = MergeTable(spark, f"{job.folder}/licences", schema, key, "month_start")
 
     def take_in(batch: DataFrame, _: int) -> None:
-        key = [*PANEL_KEY, "holder_type"]
         typeless = with_month_start(batch).where(~has_code(HOLDER_TYPE))
         refused = [bad_month_rejects(batch, source), rejects(typeless, source, "no_holder_type")]
         concurrently(
             spark,
-            lambda: licences.upsert(_licence_reports(batch), key, order=["received_at"]),
+            lambda: licences.upsert(_licence_reports(batch), order=["received_at"]),
             lambda: extend_quarantine(refused, job.folder),
         )
 
@@ -139,15 +161,16 @@ def stream_rate_join(
     job = StreamJob(spark, "rate-stream", data_dir, output_dir, pace)
     reports = rate_input_reports({source: job.read(source) for source in RATE_SOURCES})
     values = reports.drop("received_at").dropna(subset="value")
-    by_year = F.year("month_start")
-    inputs = AppendTable(spark, f"{job.folder}/inputs", values.schema, by_year)
-    rates = AppendTable(spark, f"{job.folder}/rates", StructType.fromDDL(RATE_COLUMNS), by_year)
+    inputs, rates = (
+        AppendTable(spark, f"{job.folder}/{name}", schema, schema.names, "month_start")
+        for name, schema in (("inputs", values.schema), ("rates", StructType.fromDDL(RATE_COLUMNS)))
+    )
 
     def take_in(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(batch.distinct())
         inputs.append_new(arrived)
         touched = arrived.select(*PANEL_KEY).distinct()
-        known = checkpoint(join_lookup(inputs.read(near=arrived), touched, PANEL_KEY))
+        known = checkpoint(join_lookup(inputs.near(arrived), touched, PANEL_KEY))
         sides = {
             name: known.where(F.col("input") == name).select(*PANEL_KEY, F.col("value").alias(name))
             for name in RATE_INPUTS
@@ -169,10 +192,11 @@ def _tally_files(files: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _add_files(stored: DataFrame, files: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to the stored tallies, unless they show that it was added before a stop."""
+    """The tallies that a batch changes: none of those that show it was added before a stop."""
     counted = stored.where(F.col("last_batch") == batch_id)
     fresh = _tally_files(files, batch_id).join(counted, list(_FILE_SLOT), "left_anti")
-    slots = stored.unionByName(fresh).groupBy(*_FILE_SLOT)
+    earlier = stored.join(fresh, list(_FILE_SLOT), "left_semi")
+    slots = earlier.unionByName(fresh).groupBy(*_FILE_SLOT)
     return slots.agg(
         *(F.sum(name).alias(name) for name in ("n_files", "n_refused")),
         *(F.max(name).alias(name) for name in ("newest", "last_batch")),

@@ -26,7 +26,6 @@ from roadpanel.plans.observations import (
 )
 from roadpanel.plans.scores import JUDGED, judged_scores
 from roadpanel.plans.warehouse import casualty_summary
-from roadpanel.sources.versions import build_once
 from roadpanel.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -50,19 +49,20 @@ def stream_rolling_mean(
 ) -> DataFrame:
     """Keep the trailing mean rate current for every day whose window holds an observation.
 
-    The stream maintains the table ``daily_totals``. Those few rows, and not the observations, are
-    then counted into each of their windows.
+    The stream's state is a total per day. After every batch those few rows, and not the
+    observations, are counted into each of their windows and published as ``rolling_mean``.
     """
     job = StreamJob(spark, "rolling-stream", data_dir, output_dir, pace)
     rates = labelled(dated(tidy_observations(job.read("observations"))))
     daily = rates.groupBy(DATE).agg(F.count("*").alias("n"), F.sum(RATE).alias("total"))
-    window_ends = F.explode(F.sequence(DATE, F.date_add(DATE, days - 1)))
-    return (
-        job.keep_current(daily, "daily_totals")
-        .withColumn("window_end", window_ends)
-        .groupBy("window_end")
-        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("rolling_rate"))
-    )
+
+    def trailing_means(totals: DataFrame) -> DataFrame:
+        window_ends = F.explode(F.sequence(DATE, F.date_add(DATE, days - 1)))
+        windows = totals.withColumn("window_end", window_ends).groupBy("window_end")
+        n = F.sum("n")
+        return windows.agg(n.alias("n"), (F.sum("total") / n).alias("rolling_rate"))
+
+    return job.keep_current(daily, "rolling_mean", trailing_means)
 
 
 def stream_model_errors(
@@ -86,21 +86,20 @@ def stream_outlier_alerts(
     """Append to ``alerts`` each rate input from ``year`` on that is abnormal for its authority.
 
     The ``fences`` are learned from history on the first run and kept, so new rows never move them.
+    History also tells which authorities will send too many rows for one task.
     """
     job = StreamJob(spark, "alert-stream", data_dir, output_dir, pace)
-    stored = read_observations(spark, data_dir)
 
     def learn_fences(folder: str) -> None:
-        iqr_fences(history(stored, year), RATE_INPUTS, by=["authority_id"]).write.parquet(folder)
-
-    def new_values(observations: DataFrame) -> DataFrame:
-        ids = ["row_id", "authority_id", DATE]
-        return recent(observations, year).unpivot(ids, RATE_INPUTS, "column_name", "value")
+        past = history(read_observations(spark, data_dir), year)
+        iqr_fences(past, RATE_INPUTS, by=["authority_id"]).write.parquet(folder)
 
     key, limits = ["column_name", "authority_id"], ["lower_fence", "upper_fence"]
-    fences = spark.read.parquet(build_once(spark, f"{job.folder}/fences", learn_fences))
-    arriving = new_values(tidy_observations(job.read("observations")))
-    judged = join_lookup(arriving, fences.select(*key, *limits), key, skew_like=new_values(stored))
+    fences = spark.read.parquet(job.learn_once("fences", learn_fences, year=year))
+    arriving = recent(tidy_observations(job.read("observations")), year)
+    values = arriving.unpivot(["row_id", "authority_id", DATE], RATE_INPUTS, "column_name", "value")
+    key_sizes = fences.select(*key, F.col("n").alias("_rows"))
+    judged = join_lookup(values, fences.select(*key, *limits), key, key_sizes=key_sizes)
     alerts = judged.where(is_outside()).select("row_id", *key, DATE, "value", *limits)
     return job.append(alerts, "alerts")
 
@@ -123,7 +122,7 @@ def stream_score_observations(
         training = observation_training_set(history(read_observations(spark, data_dir), year))
         PipelineModel([*training.preparation.stages, fit_random_forest(training)]).save(folder)
 
-    model = PipelineModel.load(build_once(spark, f"{job.folder}/model", train))
+    model = PipelineModel.load(job.learn_once("model", train, year=year))
     scored = model.transform(recent(tidy_observations(job.read("observations")), year))
     actual = F.col(RATE).alias("actual")
     return job.append(scored.select("row_id", DATE, actual, "prediction"), "scores")

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpanel.runtime import fresh_dir
+from roadpanel.runtime import fresh_dir, small_frame
 from roadpanel.sources import files
 from roadpanel.sources.inputs import read_table, table_path
-from roadpanel.sources.versions import publish, read_published
+from roadpanel.sources.versions import build_once, publish, read_published
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,26 @@ class StreamJob:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self._spark.read.schema(stream.schema).parquet(path)
 
-    def keep_current(self, aggregated: DataFrame, name: str) -> DataFrame:
-        """Republish an aggregate with few groups after every batch, and return its last state."""
+    def keep_current(
+        self,
+        aggregated: DataFrame,
+        name: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+    ) -> DataFrame:
+        """Republish an aggregate with few groups after every batch, and return its last state.
+
+        ``finish`` turns the aggregate into the table to publish.
+        """
         path = f"{self.folder}/{name}"
         writer = aggregated.writeStream.outputMode("complete")
-        self._run(writer.foreachBatch(lambda state, _: publish(state, path)))
-        return read_published(self._spark, path, aggregated.schema)
+        self._run(writer.foreachBatch(lambda state, _: publish(finish(state), path)))
+        schema = finish(small_frame(self._spark, [], aggregated.schema)).schema
+        return read_published(self._spark, path, schema)
+
+    def learn_once(self, name: str, learn: Callable[[str], object], **parameters: object) -> str:
+        """The folder of something that is learned on the first run and kept for all later ones."""
+        source = files.qualified(self._spark, self._data_dir)
+        return build_once(self._spark, f"{self.folder}/{name}", learn, source=source, **parameters)
 
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval

@@ -16,9 +16,10 @@ from roadpanel.plans.quarantine import quarantine_table
 from roadpanel.sources import files
 from roadpanel.sources.versions import read_published
 from roadpanel.streaming import intake, intake_sql, monitors, monitors_sql
-from roadpanel.streaming.runner import Pace
+from roadpanel.streaming.runner import Pace, StreamJob
 from tests.brute_force import CsvFile
 from tests.compare import assert_matches_sql, assert_same_rows, observed, run_sql
+from tests.physical_plans import plan_of
 from tests.tables import deliver, random_pieces, stored_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -83,26 +84,46 @@ def test_stream_survives_stops(spark, awkward_dir, tmp_path, monkeypatch, job, t
     assert_matches_sql(result, awkward_dir, sql)
 
 
-def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+def published(name, column):
+    schema = StructType().add(column, "long")
+    return lambda spark, folder: read_published(spark, f"{folder}/{name}", schema).distinct()
+
+
+def refused_lines(spark, folder):
+    return intake.upload_tally_table(spark, folder).read().select("n_refused")
+
+
+@pytest.mark.parametrize(
+    "job, table, read_count",
+    [
+        (monitors.stream_monthly_summary, "observations", published("summary", "n_rows")),
+        (monitors.stream_rolling_mean, "observations", published("rolling_mean", "n")),
+        (intake.stream_load_uploads, "upload_lines", refused_lines),
+    ],
+)
+def test_a_result_can_be_read_while_its_stream_runs(spark, tmp_path, job, table, read_count):
+    def deliver_row(number):
+        row = {"date_str": "2020/1/1", RATE: 0.5, "line_id": number}
+        return deliver(tmp_path / "in", table, [row])
+
     def wait_for_rows(n_rows):
-        schema, deadline = StructType.fromDDL("n_rows bigint"), time.monotonic() + 120
-        while read_published(spark, f"{tmp_path}/summary", schema).collect() != [(n_rows,)]:
+        deadline = time.monotonic() + 120
+        while read_count(spark, str(tmp_path)).collect() != [(n_rows,)]:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
-    one_row = tmp_path / "in", "observations", [{"date_str": "2020/1/1"}]
     options = {"output_dir": str(tmp_path), "pace": Pace(interval="200 milliseconds")}
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(monitors.stream_monthly_summary, spark, deliver(*one_row), **options)
+        running = pool.submit(job, spark, deliver_row(1), **options)
         try:
             wait_for_rows(1)
-            deliver(*one_row)
+            deliver_row(2)
             wait_for_rows(2)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert running.result().first().n_rows == 2
+    assert 2 in list(running.result().first())
 
 
 def test_newest_usable_files_are_kept(spark, data_dir, tmp_path, monkeypatch):
@@ -148,6 +169,16 @@ def test_alerts_keep_the_fences_they_started_with(
     assert_matches_sql(alerts, awkward_dir, monitors_sql.STREAM_OUTLIER_ALERTS)
 
 
+def test_alerts_started_on_history_alone_split_a_heavy_authority(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 20)
+    monkeypatch.setattr(StreamJob, "append", lambda job, alerts, name: alerts)
+    report = {"date_str": "2020/1/1", "vct_vehicle": 1}
+    rows = [report | {"authority_id": min(n, 5)} for n in range(30)]
+    alerts = monitors.stream_outlier_alerts(spark, deliver(tmp_path, "observations", rows))
+    assert "BroadcastHashJoin" in plan_of(alerts) and "SortMergeJoin" in plan_of(alerts)
+
+
 def test_streamed_scores_are_those_of_the_saved_forest(spark, data_dir, tmp_path):
     scores = stream_the_forecast_year(spark, monitors.stream_score_observations, data_dir, tmp_path)
     model = load_pipeline(spark, f"{tmp_path}/out/model")
