@@ -13,8 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpanel.functions.names import quoted
 from roadpanel.operators.columns import floating_columns
-from roadpanel.operators.joins import null_safe_join
+from roadpanel.operators.joins import join_lookup, null_safe_join
 from roadpanel.operators.ordering import SLICE, slice_heavy_groups
 from roadpanel.operators.reshape import aggregate_by_column, column_at, stack_cells, union_all
 from roadpanel.runtime import shuffle_partitions, stage
@@ -65,10 +66,23 @@ class ValueCounts:
         """Each group's ``n`` and ``median``, taking the lower of two middle values."""
         return self.observed_quantiles({"median": 0.5})
 
-    def _ranked(self, ranks: Sequence[Column]) -> DataFrame:
+    def bin_edges(self, bins: int) -> DataFrame:
+        """Each group's ``edges`` between at most ``bins`` ranges with about equally many values.
+
+        A value falls into the bin of its middle rank, and an edge lies halfway between two values.
+        """
+        number = F.floor((F.col("_below") + F.col("times") / 2) * bins / F.col("n"))
+        ends = F.struct(F.min("value").alias("low"), F.max("value").alias("high"))
+        filled = self._ranked().dropna(subset="value").groupBy(*self.by, number)
+        ranges = filled.agg(ends.alias("ends")).groupBy(*self.by)
+        listed = F.sort_array(F.collect_list("ends"))
+        halfway = F.transform(listed, lambda own, i: F.get(listed, i - 1).high / 2 + own.low / 2)
+        return ranges.agg(F.array_compact(halfway).alias("edges"))
+
+    def _ranked(self, ranks: Sequence[Column] = ()) -> DataFrame:
         """Counts with their group's ``n`` and the number of values ``_below``.
 
-        Counts that cannot hold any of ``ranks`` may be left out.
+        If ``ranks`` are given, counts that cannot hold any of them may be left out.
         """
         present = F.when(F.col("value").isNotNull(), F.col("times")).otherwise(0)
         counts = self.counts.withColumn("times", present)
@@ -81,8 +95,12 @@ class ValueCounts:
         light, heavy = sliced.where(F.col(SLICE) == 0), sliced.where(F.col(SLICE) > 0)
         piece = [*self.by, SLICE]
         totals = heavy.groupBy(*piece).agg(F.sum("times").alias("times"))
-        wanted = _running_totals(totals, self.by, SLICE).where(reduce(or_, map(_holds_rank, ranks)))
-        inside = null_safe_join(heavy, F.broadcast(wanted.drop("times")), piece)
+        slices = _running_totals(totals, self.by, SLICE)
+        if ranks:
+            wanted = slices.where(reduce(or_, map(_holds_rank, ranks)))
+            inside = null_safe_join(heavy, F.broadcast(wanted.drop("times")), piece)
+        else:
+            inside = join_lookup(heavy, slices.drop("times"), piece)
         inside = inside.withColumn("_below", F.col("_below") + _total_before(piece, "value"))
         return _running_totals(light, self.by, "value").unionByName(inside)
 
@@ -104,22 +122,31 @@ def approx_quantiles(
 ) -> Estimate:
     """Per group and ``column_name``: the exact ``n``, and values within ``n / accuracy`` ranks.
 
-    Fractions rarely repeat, so counting them would shuffle nearly every one; they are sketched.
-    Whole numbers repeat, and counting them costs less than a sketch. Meant for a few large groups.
+    No task shuffles more than about ``accuracy`` entries per group and column, whatever the data.
+    A column of whole numbers in a range no wider than that is counted, which is faster and exact;
+    any other is sketched. Meant for a few large groups.
     """
-    floating = floating_columns(df)
+    narrow = _narrow_columns(df, cols, accuracy)
     found, counts = [], []
-    if whole := [name for name in cols if name not in floating]:
-        counted = ValueCounts.of(df, whole, by)
+    if narrow:
+        counted = ValueCounts.of(df, narrow, by)
         found.append(counted.observed_quantiles(shares))
         counts.append(counted.counts)
-    if fractions := [name for name in cols if name in floating]:
-        found.append(_sketched_quantiles(df, fractions, shares, by, accuracy))
-        singly = {"column_name": column_at(fractions), "times": F.lit(1)}
-        counts.append(stack_cells(df, fractions, by).withColumns(singly).drop("_position"))
+    if wide := [name for name in cols if name not in narrow]:
+        found.append(_sketched_quantiles(df, wide, shares, by, accuracy))
+        singly = {"column_name": column_at(wide), "times": F.lit(1)}
+        counts.append(stack_cells(df, wide, by).withColumns(singly).drop("_position"))
     return Estimate(union_all(found), ValueCounts(union_all(counts), (*by, "column_name")))
 
 
+def _narrow_columns(df: DataFrame, cols: Sequence[str], width: int) -> list[str]:
+    floating = floating_columns(df)
+    whole = [name for name in cols if name not in floating]
+    spans = (f"double(max({name})) - min({name})" for name in map(quoted, whole))
+    _, *spans = df.selectExpr("count(*)", *spans).first()
+    return [name for name, span in zip(whole, spans) if (span or 0) <= width]
+
+
 def _sketched_quantiles(
     df: DataFrame,
     cols: Sequence[str],
