@@ -1,40 +1,28 @@
 """Learning how to fill, index and scale features from training rows.
 
-What is learned comes back as stock MLlib stages, which can be saved, loaded without this package
-and applied to streams. MLlib's own estimators would not do here: ``Imputer`` only approximates the
-median and fails on an empty column, and ``StandardScaler`` cannot pass over a null.
+What is learned comes back as MLlib stages, which can be saved, loaded and applied to streams.
+MLlib's own estimators would not do here: ``Imputer`` only approximates the median and fails on an
+empty column, and ``StandardScaler`` cannot pass over a null.
 """
 
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import quoted
+from roadpanel.models.categories import fit_code_indexes
 from roadpanel.operators.columns import numeric_columns
-from roadpanel.operators.joins import join_lookup
-from roadpanel.operators.ordering import number_rows
 from roadpanel.operators.profile import describe_columns
 from roadpanel.operators.quantiles import ValueCounts
 from roadpanel.runtime import concurrently
 
 FEATURES = "features"
 
-# A model carries its categories with it, so their number has to be bounded.
-MAX_CATEGORIES = 100_000
-
-CodeCounts = dict[str | None, int]
-
-
-class TooManyCategoriesError(ValueError):
-    """A code column has more values than a model can treat as categories."""
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -87,20 +75,10 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> SQLTransformer:
 def index_categories(train: DataFrame, df: DataFrame, indexes: Mapping[str, str]) -> DataFrame:
     """Add each code's number: from 0, the most frequent in ``train`` first, ties by their text.
 
-    Null and unseen codes share the next free number. Codes that are too many for a model to carry
-    are numbered by a sort and a join instead.
+    Null and unseen codes share the next free number.
     """
-    try:
-        categories = _count_categories(train, list(indexes))
-    except TooManyCategoriesError:
-        for name, index in indexes.items():
-            counts = _code_counts(train, name).dropna()
-            numbers = number_rows(counts, [F.desc("count"), "_code"], index).drop("count")
-            coded = df.withColumn("_code", F.col(name).cast("string"))
-            df = join_lookup(coded, numbers, ["_code"], "left").fillna(numbers.count(), index)
-    else:
-        df = PipelineModel(_indexers(indexes, categories)).transform(df)
-    return df.drop("_code").withColumns({c: F.col(c).cast("int") for c in indexes.values()})
+    indexers = PipelineModel([index.stage for index in fit_code_indexes(train, indexes).values()])
+    return indexers.transform(df).withColumns({c: F.col(c).cast("int") for c in indexes.values()})
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], on_invalid: str = "skip") -> DataFrame:
@@ -109,13 +87,12 @@ def assemble_features(df: DataFrame, cols: Sequence[str], on_invalid: str = "ski
     return assembler.transform(df)
 
 
-def filled_dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def filled_dispersion(values: ValueCounts) -> DataFrame:
     """Each column's ``median``, and its ``mean`` and sample ``variance`` once gaps take the median.
 
-    All come from one scan. Sums are taken about the median, where a filled gap adds nothing and a
-    constant column has a variance of exactly 0.
+    Sums are taken about the median, where a filled gap adds nothing and a constant column has a
+    variance of exactly 0.
     """
-    values = ValueCounts.of(df, cols)
     medians = F.broadcast(values.lower_medians().select("column_name", "median"))
     median, times = F.col("median").cast("double"), F.col("times")
     gap = F.coalesce(F.col("value").cast("double"), median) - median
@@ -131,37 +108,43 @@ def filled_dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fit_preparation(
-    train: DataFrame, features: FeatureSet, scale_indexes: bool = False
+    train: DataFrame, features: FeatureSet, scale_indexes: bool = False, bins: int | None = None
 ) -> PipelineModel:
     """Learn the whole preparation: fill with medians, index codes, scale, and assemble.
 
     The result adds the scaled columns and the vector ``features``, and changes no other column.
     Indexes stay categories, as trees need them, unless ``scale_indexes`` makes them numbers too.
+    With ``bins``, each scaled number enters the vector as one of at most that many steps.
     """
-    spread, categories = concurrently(
+    (spread, edges), indexes = concurrently(
         train.sparkSession,
-        lambda: filled_dispersion(train, features.numeric).collect(),
-        lambda: _count_categories(train, list(features.categorical)),
+        lambda: _distributions(train, features.numeric, bins),
+        lambda: fit_code_indexes(train, features.categorical),
     )
     types = dict(train.dtypes)
-    scaled = dict.fromkeys(features.numeric, "0D")
+    scaled, splits = dict.fromkeys(features.numeric, "0D"), {}
     for name, median, mean, variance in spread:
         if variance:
-            filled = _filled_sql(name, types[name], median)
-            scaled[name] = _scaled_sql(filled, mean, math.sqrt(variance))
+            deviation = math.sqrt(variance)
+            scaled[name] = _scaled_sql(_filled_sql(name, types[name], median), mean, deviation)
+            if bins:
+                inner = {(edge - mean) / deviation for edge in edges[name]}
+                splits[name] = sorted({-math.inf, *inner, math.inf})
     if scale_indexes:
-        for index, counts in zip(features.categorical.values(), categories, strict=True):
-            scaled[index] = _scaled_sql(quoted(index), *_index_moments(list(counts.values())))
-
-    added = ", ".join(f"{sql} AS {quoted(scaled_name(name))}" for name, sql in scaled.items())
-    inputs = [scaled_name(name) if name in scaled else name for name in features.names]
-    return PipelineModel(
-        [
-            *_indexers(features.categorical, categories),
-            SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
-            VectorAssembler(inputCols=inputs, outputCol=FEATURES),
-        ]
-    )
+        scaled |= {n: _scaled_sql(quoted(n), one.mean, one.deviation) for n, one in indexes.items()}
+
+    stages = [index.stage for index in indexes.values()]
+    stages.append(_adding({scaled_name(name): sql for name, sql in scaled.items()}))
+    inputs = {name: scaled_name(name) if name in scaled else name for name in features.names}
+    if splits:
+        binned = {name: f"{name}_bin" for name in splits}
+        columns = {"inputCols": [*map(scaled_name, splits)], "outputCols": [*binned.values()]}
+        stages.append(Bucketizer(splitsArray=[*splits.values()], **columns))
+        # Bucketizer marks its numbers as categories. Arithmetic makes them plain numbers again.
+        stages.append(_replacing({name: f"{quoted(name)} + 0D" for name in binned.values()}))
+        inputs |= binned
+    assembler = VectorAssembler(inputCols=[*inputs.values()], outputCol=FEATURES)
+    return PipelineModel([*stages, assembler])
 
 
 def scaled_name(feature: str) -> str:
@@ -169,40 +152,17 @@ def scaled_name(feature: str) -> str:
     return f"{feature}_scaled"
 
 
-def _code_counts(train: DataFrame, name: str) -> DataFrame:
-    return train.groupBy(F.col(name).cast("string").alias("_code")).count()
-
-
-def _count_categories(train: DataFrame, cols: Sequence[str]) -> list[CodeCounts]:
-    """For each column, the row count of each code in the order of their numbers: null is last."""
-
-    def count(name: str) -> CodeCounts:
-        in_order = _code_counts(train, name).orderBy(F.isnull("_code"), F.desc("count"), "_code")
-        ranked = in_order.take(MAX_CATEGORIES + 1)
-        if len(ranked) > MAX_CATEGORIES:
-            raise TooManyCategoriesError(f"{name} has over {MAX_CATEGORIES} different values")
-        return dict(ranked)
-
-    return concurrently(train.sparkSession, *(partial(count, name) for name in cols))
-
-
-def _indexers(indexes: Mapping[str, str], categories: list[CodeCounts]) -> list[StringIndexerModel]:
-    # One stage per column: ``from_arrays_of_labels`` pads the shorter lists of codes, which would
-    # shift the number that unseen codes get.
-    return [
-        StringIndexerModel.from_labels(
-            [code for code in counts if code is not None], name, index, handleInvalid="keep"
-        )
-        for (name, index), counts in zip(indexes.items(), categories, strict=True)
-    ]
-
-
-def _index_moments(counts: list[int]) -> tuple[float | None, float | None]:
-    """The mean and sample deviation of an index whose numbers occur that often."""
-    if len(counts) < 2:
-        return None, None
-    numbers = np.arange(len(counts))
-    return np.average(numbers, weights=counts), math.sqrt(np.cov(numbers, fweights=counts))
+def _distributions(
+    train: DataFrame, cols: Sequence[str], bins: int | None
+) -> tuple[list[Row], dict[str, list[float]]]:
+    """The columns' :func:`filled_dispersion` and, if wanted, their bins' edges, from one scan."""
+    values = ValueCounts.of(train, cols)
+    spread, edges = concurrently(
+        train.sparkSession,
+        lambda: filled_dispersion(values).collect(),
+        lambda: values.bin_edges(bins).collect() if bins else [],
+    )
+    return spread, dict(edges)
 
 
 def _filled_sql(name: str, data_type: str, median: float | None) -> str:
@@ -218,6 +178,11 @@ def _scaled_sql(value: str, mean: float | None, deviation: float | None) -> str:
     return f"({value} - {mean}D) * {1 / deviation}D"
 
 
+def _adding(expressions: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
 def _replacing(expressions: Mapping[str, str]) -> SQLTransformer:
     replaced = ", ".join(map(quoted, expressions))
     added = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from roadpanel.runtime import checkpoint
 from roadpanel.sources.versions import current_version, new_version
 
-# Small inputs are cut finely to keep a few cores busy, and large ones into partitions of a fixed
-# size. Those grow in the end, as each pass of a learner shuffles between all of its partitions.
-_FINE_ROWS, _FINE_PARTITIONS = 20_000, 8
-_COARSE_ROWS, _MOST_PARTITIONS = 500_000, 32_768
+# The session setting for how many training rows make a partition, and its default. Every pass of a
+# learner runs a task per partition, so raise it until there are a few partitions per core.
+ROWS_PER_PARTITION_SETTING = "spark.roadpanel.training.rowsPerPartition"
+ROWS_PER_PARTITION = 25_000
 
 
 def repeatable_layout(
@@ -25,11 +25,8 @@ def repeatable_layout(
     on the same layout. The checkpoint also spares each of the learner's many passes, and any
     replacement of a lost executor, the work of preparing the rows again.
     """
-    partitions = max(
-        min(math.ceil(n_rows / _FINE_ROWS), _FINE_PARTITIONS),
-        min(math.ceil(n_rows / _COARSE_ROWS), _MOST_PARTITIONS),
-        1,
-    )
+    setting = df.sparkSession.conf.get(ROWS_PER_PARTITION_SETTING, str(ROWS_PER_PARTITION))
+    partitions = max(math.ceil(n_rows / int(setting)), 1)
     placed = df.select(F.xxhash64(*key).alias("_place"), *cols).repartition(partitions, "_place")
     return checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
 

@@ -19,6 +19,7 @@ from roadpanel.plans.observations import DATE
 from roadpanel.plans.panels import rate_panel
 from roadpanel.plans.scores import comparison_figure, series_values
 from roadpanel.runtime import concurrently, fresh_dir
+from roadpanel.sources import files
 from roadpanel.sources.versions import build_once
 
 # Revised reports repeat a district-month, so only the counts tell its panel rows apart.
@@ -32,16 +33,21 @@ def full_analysis_run(
 
     Each of the stages ``panel``, ``scores``, ``factors`` and ``report`` commits its tables together
     and reads only what earlier stages committed. Called again with the same ``output_dir``, the run
-    skips the stages that are done; a new analysis needs a new folder.
+    skips the stages that are done. It refuses to do so for another ``data_dir`` or ``year``.
     """
     output_dir = output_dir or fresh_dir(spark, "analysis")
+    parameters = {"source": files.qualified(spark, data_dir), "year": year}
 
     def run_stage(name: str, build, *inputs) -> str:
-        return build_once(spark, f"{output_dir}/{name}", partial(build, spark, *inputs))
+        path = f"{output_dir}/{name}"
+        return build_once(spark, path, partial(build, spark, *inputs), **parameters)
 
     panel_dir = run_stage("panel", build_panel, data_dir)
-    scores_dir = run_stage("scores", build_scores, panel_dir, year)
-    run_stage("factors", build_factors, panel_dir)
+    scores_dir, _ = concurrently(
+        spark,
+        lambda: run_stage("scores", build_scores, panel_dir, year),
+        lambda: run_stage("factors", build_factors, panel_dir),
+    )
     run_stage("report", build_report, scores_dir)
     return spark.read.parquet(f"{scores_dir}/forecast")
 
@@ -72,7 +78,7 @@ def build_scores(spark: SparkSession, panel_dir: str, year: int, folder: str) ->
 
 def build_factors(spark: SparkSession, panel_dir: str, folder: str) -> None:
     """Write the panel's most important factors."""
-    ranked = trees.rank_features(_training_set(_read_panel(spark, panel_dir)))
+    ranked = trees.rank_features(_training_set(_read_panel(spark, panel_dir), trees.RANKING_BINS))
     ranked.where(F.col("place") <= TOP_FACTORS).write.parquet(folder)
 
 
@@ -90,6 +96,6 @@ def _read_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
     return calendar_parts(spark.read.parquet(f"{panel_dir}/rows"), "month_start")
 
 
-def _training_set(panel: DataFrame) -> trees.TrainingSet:
+def _training_set(panel: DataFrame, bins: int = trees.TREE_BINS) -> trees.TrainingSet:
     features = select_features(panel, RATE, exclude=["district_id"])
-    return trees.prepare_training_set(panel, features, RATE, _ROW_KEY)
+    return trees.prepare_training_set(panel, features, RATE, _ROW_KEY, bins)

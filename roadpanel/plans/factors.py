@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpanel.layout import OBSERVATION_IDS, RATE, RATE_INPUTS
-from roadpanel.models.trees import constant_features, prepare_training_set, rank_features
+from roadpanel.models.trees import (
+    RANKING_BINS,
+    constant_features,
+    prepare_training_set,
+    rank_features,
+)
 from roadpanel.operators.columns import numeric_columns
 from roadpanel.operators.profile import describe_columns
 from roadpanel.plans.observations import (
@@ -31,7 +36,7 @@ def rank_rate_factors(
     output_dir = output_dir or fresh_dir(spark, "rate-factors")
     stored = stored_observations(spark, data_dir)
     rows = tidy_observations(stored)
-    training = prepare_training_set(rows, model_features(rows), RATE, ROW_KEY)
+    training = prepare_training_set(rows, model_features(rows), RATE, ROW_KEY, RANKING_BINS)
 
     def report_input() -> None:
         columns = "column_name string, data_type string"
@@ -51,6 +56,7 @@ def rank_rate_factors(
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every factor except the rate's own numerator and denominator, which only restate it."""
     rows = read_observations(spark, data_dir)
-    training = prepare_training_set(rows, model_features(rows, exclude=RATE_INPUTS), RATE, ROW_KEY)
+    features = model_features(rows, exclude=RATE_INPUTS)
+    training = prepare_training_set(rows, features, RATE, ROW_KEY, RANKING_BINS)
     n_rows = F.lit(training.n_rows).cast("bigint").alias("n_rows")
     return rank_features(training).select("feature", n_rows, "importance")

@@ -1,21 +1,25 @@
 """Forecasting the accident rate with a random forest and boosted trees."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpanel.layout import CLASS_CODES, FORECAST_YEAR, PROFILE_COUNTS, RATE
+from roadpanel.layout import FORECAST_YEAR, PROFILE_COUNTS, RATE
 from roadpanel.models import trees
 from roadpanel.models.evaluation import r_squared, rmse
 from roadpanel.models.features import fit_median_filler
 from roadpanel.models.linear import fit_linear
 from roadpanel.models.training import score
+from roadpanel.operators.ordering import number_rows
 from roadpanel.operators.periods import filter_periods
 from roadpanel.operators.profile import future_frame
-from roadpanel.operators.reshape import union_all
+from roadpanel.operators.reshape import union_all, unpivot_labelled
 from roadpanel.operators.sampling import HOLDOUT, TRAIN, segment_rows, split_rows
 from roadpanel.plans.observations import (
     DATE,
     ROW_KEY,
+    code_names,
     count_names,
     history,
     labelled,
@@ -23,7 +27,9 @@ from roadpanel.plans.observations import (
     model_features,
     read_observations,
 )
-from roadpanel.runtime import concurrently, small_frame
+from roadpanel.runtime import concurrently, fresh_dir, small_frame, stage
+from roadpanel.sources.inputs import read_table, table_path
+from roadpanel.sources.versions import publish
 
 FUTURE = "future"
 
@@ -39,12 +45,12 @@ def forecast_accident_rate(
     ``segment`` tells training, holdout and future rows apart. A future month is scored on that
     calendar month's typical inputs.
     """
-    past = history(read_observations(spark, data_dir), year)
+    past = staged_history(spark, data_dir, year)
     known = split_rows(labelled(past), ROW_KEY)
     training = observation_training_set(segment_rows(known, TRAIN))
     models = trees.fit_both(training)
 
-    future = future_frame(past, year, count_names(past), CLASS_CODES).withColumns(
+    future = future_frame(past, year, count_names(past), code_names(past)).withColumns(
         {DATE: F.col("month_start"), "segment": F.lit(FUTURE)}
     )
     scored = union_all(score(rows, training.preparation, models) for rows in (known, future))
@@ -58,14 +64,51 @@ def district_forecasts(
 
     The models are shared: they are trained on the labelled history of all districts.
     """
-    past = history(read_observations(spark, data_dir), year)
+    past = staged_history(spark, data_dir, year)
     training = observation_training_set(past)
     models = trees.fit_both(training)
-    future = future_frame(past, year, measure_names(past), CLASS_CODES, by=["district_id"])
+    future = future_frame(past, year, measure_names(past), code_names(past), by=["district_id"])
     scored = score(future, training.preparation, models).withColumnsRenamed(HISTORY_NAMES)
     return scored.select("district_id", "month_start", *HISTORY_NAMES.values(), *models)
 
 
+def forecast_to_score_log(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, year: int = FORECAST_YEAR
+) -> DataFrame:
+    """Log a fresh forecast as the table ``score_log``, and return it as read back.
+
+    ``output_dir`` can then be the data folder of any report on predictions. A rerun replaces the
+    log. A holdout case has its observation's id. A future case is one month of one authority,
+    scored on that authority's typical inputs, and has a negative id.
+    """
+    output_dir = output_dir or fresh_dir(spark, "score-log")
+    past = staged_history(spark, data_dir, year)
+    known = split_rows(labelled(past), ROW_KEY)
+    training = observation_training_set(segment_rows(known, TRAIN))
+    holdout = segment_rows(known, HOLDOUT).withColumnRenamed("row_id", "case_id")
+    models, future = concurrently(
+        spark, lambda: trees.fit_both(training), lambda: _future_cases(past, year, holdout)
+    )
+
+    cases = union_all(score(rows, training.preparation, models) for rows in (holdout, future))
+    names = {column: column.removesuffix("_prediction") for column in models}
+    about = ["case_id", "authority_id", "segment", DATE, RATE]
+    scores = stage(unpivot_labelled(cases, about, names, "model", "prediction"))
+    log = number_rows(scores, ["case_id", "model"], "score_id").select(
+        "score_id",
+        "case_id",
+        "authority_id",
+        "model",
+        "segment",
+        DATE,
+        F.col(RATE).alias("actual"),
+        "prediction",
+        F.lit(dt.datetime.now(dt.UTC)).alias("scored_at"),
+    )
+    publish(log, table_path(output_dir, "score_log"))
+    return read_table(spark, output_dir, "score_log")
+
+
 def compare_models_on_last_year(
     spark: SparkSession, data_dir: str, *, test_year: int = FORECAST_YEAR - 1
 ) -> DataFrame:
@@ -73,7 +116,7 @@ def compare_models_on_last_year(
 
     All are trained on the years before ``test_year``, as a real forecast would have been.
     """
-    rows = labelled(read_observations(spark, data_dir))
+    rows = labelled(staged_history(spark, data_dir, test_year + 1))
     train = history(rows, test_year)
     test = filter_periods(rows, DATE, since_year=test_year, before_year=test_year + 1)
 
@@ -108,15 +151,16 @@ def boosting_error_curve(
     spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR, n_trees: int = 50
 ) -> DataFrame:
     """Show training and holdout error after each boosted tree, to judge how many are needed."""
-    known = split_rows(labelled(history(read_observations(spark, data_dir), year)), ROW_KEY)
+    known = split_rows(labelled(staged_history(spark, data_dir, year)), ROW_KEY)
     training = observation_training_set(segment_rows(known, TRAIN))
     model = trees.fit_boosted_trees(training, n_trees)
     holdout = training.preparation.transform(segment_rows(known, HOLDOUT))
+    holdout = holdout.withColumns({"label": F.col(RATE), "weight": F.lit(1.0)})
     n_rows, *curves = concurrently(
         spark,
         known.count,
         lambda: trees.staged_rmse(model, training.rows),
-        lambda: trees.staged_rmse(model, holdout.withColumnRenamed(RATE, "label")),
+        lambda: trees.staged_rmse(model, holdout),
     )
     rows = [(step, n_rows, *errors) for step, errors in enumerate(zip(*curves), start=1)]
     schema = "round_no int, n_rows bigint, train_rmse double, holdout_rmse double"
@@ -126,3 +170,19 @@ def boosting_error_curve(
 def observation_training_set(rows: DataFrame) -> trees.TrainingSet:
     """Prepare observations for training on all their features."""
     return trees.prepare_training_set(rows, model_features(rows), RATE, ROW_KEY)
+
+
+def staged_history(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The observations before ``year``, read and parsed once for all the passes of a forecast."""
+    return stage(history(read_observations(spark, data_dir), year).drop("date_str", "received_at"))
+
+
+def _future_cases(past: DataFrame, year: int, holdout: DataFrame) -> DataFrame:
+    """Each authority's typical months, under the negative ids that no holdout case has."""
+    months = future_frame(past, year, count_names(past), code_names(past), by=["authority_id"])
+    months = number_rows(months, ["authority_id", "month"])
+    taken = holdout.select("case_id").where(F.col("case_id") < 0)
+    ids = past.sparkSession.range(-months.count() - taken.count(), 0).toDF("case_id")
+    free_ids = number_rows(ids.join(taken, "case_id", "left_anti"), [F.desc("case_id")])
+    cases = months.join(free_ids, "row_no")
+    return cases.withColumns({DATE: F.col("month_start"), "segment": F.lit(FUTURE)})

@@ -57,6 +57,11 @@ def count_names(observations: DataFrame) -> list[str]:
     return numeric_columns(observations, {*OBSERVATION_IDS, *CLASS_CODES, "year", "month", RATE})
 
 
+def code_names(observations: DataFrame) -> list[str]:
+    """Those of the two vehicle codes that the table has."""
+    return [name for name in CLASS_CODES if name in observations.columns]
+
+
 def measure_names(observations: DataFrame) -> list[str]:
     """The counts and the rate."""
     return [*count_names(observations), RATE]

@@ -9,9 +9,11 @@ from roadpanel.models import features
 from roadpanel.models.features import FEATURES
 from roadpanel.models.training import save_pipeline
 from roadpanel.operators import profile
+from roadpanel.operators.quantiles import ValueCounts
 from roadpanel.operators.reshape import list_every_column
 from roadpanel.plans.observations import (
     DATE,
+    code_names,
     count_names,
     dated,
     history,
@@ -54,7 +56,7 @@ def feature_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every numeric feature's spread after filling and before scaling; flag constant ones."""
     observations = read_observations(spark, data_dir)
     names = model_features(observations).numeric
-    spread = features.filled_dispersion(observations, names).select(
+    spread = features.filled_dispersion(ValueCounts.of(observations, names)).select(
         "column_name",
         "variance",
         F.sqrt("variance").alias("std_dev"),
@@ -119,6 +121,6 @@ def prepare_model_features(
 def future_frame(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:
     """Make the model inputs for each month of ``year`` from that calendar month's history."""
     rows = history(read_observations(spark, data_dir), year)
-    counts = count_names(rows)
-    months = profile.future_frame(rows, year, counts, CLASS_CODES)
-    return months.select("month_start", "year", "month", *counts, *CLASS_CODES)
+    counts, codes = count_names(rows), code_names(rows)
+    months = profile.future_frame(rows, year, counts, codes)
+    return months.select("month_start", "year", "month", *counts, *codes)

@@ -10,7 +10,7 @@ import pytest
 from roadpanel import layout
 from roadpanel.layout import RATE
 from roadpanel.plans import analysis, factors, forecasts, panels_sql
-from roadpanel.sources.versions import committed_versions, read_published
+from roadpanel.sources.versions import current_version, read_published
 from tests.compare import assert_same_rows, observed, run_sql
 from tests.tables import reshuffled, stored_rows, write_tables
 
@@ -192,12 +192,15 @@ def test_a_stopped_analysis_resumes_to_the_same_result(
         monkeypatch.setattr(analysis, finished, stop_halfway)
     resumed = analysis.full_analysis_run(spark, sample_dir, output_dir=str(tmp_path))
     assert_same_rows(resumed, unbroken)
+    for data, year in ((sample_dir, 2024), (f"{sample_dir}-other", 2025)):
+        with pytest.raises(ValueError, match="use a new folder"):
+            analysis.full_analysis_run(spark, data, output_dir=str(tmp_path), year=year)
 
     seasons = f"""
         SELECT make_date(2025, month(month_start), 1), count(*), avg(accident_rate)
         FROM ({panels_sql.RATE_PANEL}) WHERE year(month_start) < 2025 GROUP BY 1"""
     assert_same_rows(resumed.drop(*MODELS), run_sql(sample_dir, seasons))
-    (scores,) = committed_versions(spark, f"{tmp_path}/scores")
+    scores = current_version(spark, f"{tmp_path}/scores")
     holdout = spark.read.parquet(f"{scores}/holdout").toPandas()
     for model in MODELS:
         assert rmse(holdout.actual, holdout[model]) < holdout.actual.std(ddof=0)

@@ -9,15 +9,15 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 
 from roadpanel import layout
-from roadpanel.models import evaluation, features
+from roadpanel.models import categories, evaluation, features
 from roadpanel.models.linear import fit_linear
 from roadpanel.models.training import load_pipeline
-from roadpanel.plans import preparation, regressions
-from roadpanel.plans.observations import labelled, read_observations, recent
+from roadpanel.plans import preparation, preparation_sql, regressions
+from roadpanel.plans.observations import dated, labelled, read_observations, recent
 from roadpanel.plans.regressions import PEOPLE_HURT, SEPARATE_COUNTS
 from roadpanel.runtime import small_frame
 from roadpanel.sources.versions import read_published
-from tests.compare import assert_same_rows, observed
+from tests.compare import assert_matches_sql, assert_same_rows, observed
 
 
 def design(rows, cols):
@@ -42,9 +42,9 @@ def test_gaps_take_the_lower_median(spark):
     assert_same_rows(filled, [*rows[:4], (2, 2.0, None)])
 
 
-@pytest.mark.parametrize("limit", [features.MAX_CATEGORIES, 2], ids=["carried", "joined"])
+@pytest.mark.parametrize("limit", [categories.CARRIED_CODES, 2], ids=["carried", "joined"])
 def test_codes_are_numbered_by_frequency_and_then_as_text(spark, monkeypatch, limit):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", limit)
+    monkeypatch.setattr(categories, "CARRIED_CODES", limit)
     train = small_frame(spark, zip([2, 10, 3, 3, None], [1] * 5), "a int, b int")
     new = small_frame(spark, zip([3, 10, 2, 7, None], [1, 1, 1, 7, None]), "a int, b int")
     indexed = features.index_categories(train, new, {"a": "i", "b": "j"})
@@ -52,10 +52,15 @@ def test_codes_are_numbered_by_frequency_and_then_as_text(spark, monkeypatch, li
     assert_same_rows(indexed, expected)
 
 
-def test_a_column_with_too_many_values_is_no_category(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 5)
-    with pytest.raises(features.TooManyCategoriesError, match="id has over 5"):
-        features.fit_preparation(spark.range(10), features.FeatureSet(["id"], {"id": "index"}))
+def test_codes_in_a_table_prepare_alike_and_are_saved(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(categories, "CARRIED_CODES", 1)
+    prepared = preparation.prepare_model_features(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(prepared, awkward_dir, preparation_sql.PREPARE_MODEL_FEATURES)
+    saved = load_pipeline(spark, f"{tmp_path}/preparation")
+    assert isinstance(saved.stages[0], categories.TableIndexer)
+    again = saved.transform(dated(read_observations(spark, awkward_dir)))
+    expected = prepared.select("row_id", "code_index")
+    assert_same_rows(again.select("row_id", "code_index_scaled"), expected)
 
 
 def test_scaling_keeps_nulls_and_zeroes_constants(spark):
