@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import ColumnOrName, column
+from roadpanel.functions.numeric import finite
 
 # Whole cells that senders use to say "no figure". Case matters.
 MISSING_TOKENS = ("", " ", "NA", "N/A", "#N/A", "NaN", "NULL", "null", "#")
@@ -13,6 +14,7 @@ MISSING_TOKENS = ("", " ", "NA", "N/A", "#N/A", "NaN", "NULL", "null", "#")
 _INTEGER = r"\A-?[0-9]+\z"
 _COUNT = r"\A-?[0-9]+(?:\.0)?\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
 
 
 def null_tokens(cell: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -42,5 +44,11 @@ def parse_decimal(cell: ColumnOrName) -> Column:
     return F.when(bare.rlike(_DECIMAL), bare.try_cast("double"))
 
 
+def parse_number(cell: ColumnOrName) -> Column:
+    """Like :func:`parse_decimal`, but also for ``1.0E-4``, and null beyond a double's range."""
+    bare = _bare(cell)
+    return F.when(bare.rlike(_NUMBER), finite(bare.try_cast("double")))
+
+
 def _bare(cell: ColumnOrName) -> Column:
     return F.trim(F.replace(cell, F.lit(",")))

@@ -10,8 +10,6 @@ from roadpanel.functions.numeric import finite
 from roadpanel.operators.columns import floating_columns
 from roadpanel.runtime import small_frame
 
-MAX_PIVOT_CODES = 500
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -30,9 +28,9 @@ def pivot_measures(
 ) -> DataFrame:
     """One row per key, with a column ``<measure>_type<code>`` for each measure and code.
 
-    Without ``codes`` they are looked up first, which costs a pass. Nothing is summed: ``repeated``
-    flags the keys in which any code, listed or not, null included, comes twice, and the caller
-    decides what becomes of them.
+    Without ``codes`` every code in use gets its columns, which costs a pass; list them to bound
+    the result's width. Nothing is summed: ``repeated`` flags the keys in which any code, listed or
+    not, null included, comes twice, and the caller decides what becomes of them.
     """
     labels = plain_names(_codes_in_use(df, code) if codes is None else codes)
     has_code = {label: F.col(code) == value for value, label in labels.items()}
@@ -50,9 +48,7 @@ def pivot_measures(
 
 
 def _codes_in_use(df: DataFrame, code: str) -> list[str]:
-    found = df.select(code).where(F.col(code) != "").distinct().take(MAX_PIVOT_CODES + 1)
-    if len(found) > MAX_PIVOT_CODES:
-        raise ValueError(f"{code} has over {MAX_PIVOT_CODES} values, too many to become columns")
+    found = df.select(code).where(F.col(code) != "").distinct().collect()
     return sorted(value for (value,) in found)
 
 

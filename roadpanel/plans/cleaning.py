@@ -8,15 +8,7 @@ from roadpanel.operators.columns import empty_columns
 from roadpanel.operators.merge import merge_one_to_one, outer_merge
 from roadpanel.operators.periods import with_month_start
 from roadpanel.operators.reshape import column_at, stack_cells, union_all
-from roadpanel.plans.landed import (
-    code_columns,
-    count_columns,
-    has_code,
-    parse_reports,
-    repeated_type_rejects,
-    spread_holders,
-    without_repeats,
-)
+from roadpanel.plans.landed import code_columns, count_columns, has_code, land_source, parse_reports
 from roadpanel.plans.quarantine import bad_month_rejects, rejects, write_quarantine
 from roadpanel.runtime import concurrently, fresh_dir, stage
 from roadpanel.sources.inputs import read_table, read_tables
@@ -48,20 +40,16 @@ def pivot_licence_holders(
     """
     output_dir = output_dir or fresh_dir(spark, "licence-pivot")
     source = "licence_holders"
-    landed = read_table(spark, data_dir, source)
-    spread = spread_holders(landed)
-    usable = without_repeats(spread)
-
-    def set_aside() -> None:
-        refused = [bad_month_rejects(landed, source), repeated_type_rejects(landed, spread, source)]
-        write_quarantine(refused, output_dir, strict)
+    holders = land_source(source, read_table(spark, data_dir, source))
 
     def report_empty_columns() -> None:
-        names = zip(empty_columns(usable))
+        names = zip(empty_columns(holders.reports))
         publish_rows(spark, names, "column_name string", f"{output_dir}/empty_columns")
 
-    concurrently(spark, set_aside, report_empty_columns)
-    return usable
+    concurrently(
+        spark, lambda: write_quarantine([holders.refused], output_dir, strict), report_empty_columns
+    )
+    return holders.reports
 
 
 def outer_merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,40 @@
-"""Starting from CSV files on a file system rather than from the input tables."""
+"""Starting from CSV files on a file system rather than from the input tables.
+
+A source is a file, or a folder of files with one header, whose names may be in any case. A source
+without a ``DISTRICT_ID`` column is about one region, district 0.
+"""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpanel.functions.cells import parse_count
 from roadpanel.functions.numeric import UNIT_INTERVAL
-from roadpanel.layout import MODEL_COLUMNS, MODEL_TYPES, RATE
-from roadpanel.operators.columns import require_columns, with_computed, with_plain_names
+from roadpanel.layout import CLASS_CODES, MODEL_TYPES, RATE, RATE_INPUTS
+from roadpanel.operators.cell_types import MISFITS, infer_types, read_typed
+from roadpanel.operators.columns import require_columns, with_plain_names
+from roadpanel.operators.ordering import number_rows
 from roadpanel.operators.outliers import FENCE_MULTIPLIER
+from roadpanel.plans.landed import (
+    LandedSource,
+    code_columns,
+    count_columns,
+    land_source,
+    typed_source,
+)
 from roadpanel.plans.panels import merge_landed, write_panel
+from roadpanel.plans.quarantine import cells_as_sent, write_quarantine
 from roadpanel.plans.rates import ordinary_rates
-from roadpanel.runtime import fresh_dir, stage_all
+from roadpanel.runtime import concurrently, fresh_dir, stage, stage_all
 from roadpanel.sources.csv_files import read_cells
+from roadpanel.sources.versions import publish
+
+# What the date of a rate may be headed, in order of preference.
+DATE_HEADERS = ("date_str", "date", "obs_date", "month_start")
+
+# An import numbers its rows within a block of this many bits, which its contents choose.
+_ID_BLOCK_BITS = 40
 
 
 def rate_panel_from_csv(
@@ -21,51 +42,116 @@ def rate_panel_from_csv(
     paths: Mapping[str, str],
     *,
     output_dir: str | None = None,
+    table: str | None = None,
     fence_multiplier: float = FENCE_MULTIPLIER,
     rate_bounds: tuple[float, float] = UNIT_INTERVAL,
     strict: bool = True,
 ) -> DataFrame:
     """Build and write the rate panel from any number of named monthly CSV sources.
 
-    Each source is a file, or a folder of files with one header, whose value columns hold counts.
-    Every holder type that occurs gets its columns. Sources without a ``DISTRICT_ID`` column are
-    about one region, district 0. Returns the panel as written to ``panel``.
+    Codes and other text stay text, and a column with any fraction is ``double``. A source with a
+    holder type gets columns for every type in it. Rows with a bad district or month, and text in a
+    column of mostly numbers, go to ``quarantine``, or fail the job if ``strict``. Returns the panel
+    as written to ``panel``, which the catalog's ``table`` reads.
     """
     output_dir = output_dir or fresh_dir(spark, "csv-panel")
     landed = stage_all({name: _land(spark, path) for name, path in paths.items()})
-    merged = merge_landed(landed, output_dir, strict, holder_types=None)
+    merged = merge_landed(landed, output_dir, strict, _panel_source)
     rates = ordinary_rates(merged, fence_multiplier=fence_multiplier, bounds=rate_bounds)
-    return write_panel(rates, output_dir)
+    return write_panel(rates, output_dir, table)
+
+
+def typed_sources_from_csv(
+    spark: SparkSession, paths: Mapping[str, str], output_dir: str
+) -> dict[str, DataFrame]:
+    """Load named monthly CSV sources as one typed table each, without markers and repeated records.
 
+    Each column gets the narrowest type that fits all its cells, so none is lost. Rows with a bad
+    district or month go to ``quarantine``.
+    """
+
+    def load(name: str, path: str) -> LandedSource:
+        cells = stage(_land(spark, path))
+        values = cells.drop("district_id")
+        names = {*code_columns(values), *count_columns(values)}
+        in_order = [column for column in cells.columns if column in names]
+        return typed_source(name, cells, infer_types(cells, in_order, numeric_share=1))
+
+    sources = concurrently(spark, *(partial(load, *named) for named in paths.items()))
+    write_quarantine((source.refused for source in sources), output_dir)
+    return {name: source.reports.distinct() for name, source in zip(paths, sources, strict=True)}
 
-def observations_from_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def observations_from_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    output_dir: str | None = None,
+    first_row_id: int | None = None,
+) -> DataFrame:
     """Read model input from headed CSV into the layout of the ``observations`` table.
 
-    The files need the 35 model columns, in any order and case; the date may be headed ``DATE``.
-    Rows are given ids. Without a column for it, the district is 0 and is its own authority.
+    The files need a date and the rate. Other model columns that they lack are null, and a district
+    is its own authority unless they name one. What cannot be read is listed in ``refused_cells``.
+
+    Rows are numbered in the order of their values, so the same rows always get the same ids. These
+    start at ``first_row_id``, by default at a place that depends on the rows, so that the ids of
+    different imports are very unlikely to meet.
+    """
+    report = f"{output_dir or fresh_dir(spark, 'csv-observations')}/refused_cells"
+    rows = import_rate_table(spark, path, report, MODEL_TYPES)
+    absent = {name: kind for name, kind in MODEL_TYPES.items() if name not in rows.columns}
+    rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    columns = ["authority_id", "district_id", *MODEL_TYPES]
+    if first_row_id is None:
+        (checksum,) = rows.agg(F.sum(F.xxhash64(*columns).cast("decimal(38)"))).first()
+        first_row_id = int(checksum or 0) % 2 ** (63 - _ID_BLOCK_BITS) << _ID_BLOCK_BITS
+    # Equal rows can take each other's ids. Their partition lets the sort divide a flood of them.
+    numbered = number_rows(rows.withColumn("_copy", F.spark_partition_id()), [*columns, "_copy"])
+    row_id = (F.col("row_no") + first_row_id).alias("row_id")
+    return numbered.select(row_id, *columns, "received_at")
+
+
+def import_rate_table(
+    spark: SparkSession, path: str, report_path: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read CSV that has a date and the rate: ids, ``date_str``, typed values and ``received_at``.
+
+    The values are those of ``types`` that the files have, or else all their columns in the types
+    that fit. A cell that does not fit becomes null, and a row without its ids is left out. Both are
+    published at ``report_path``, with the ``column_name`` at fault and the ``record`` as sent.
     """
-    cells = require_columns(_land(spark, path).withColumnRenamed("date", "date_str"), MODEL_COLUMNS)
-
-    # Parsed as one array: 33 separate expressions make a method too long for the JVM to compile.
-    whole = [name for name, data_type in MODEL_TYPES.items() if data_type == "int"]
-    numbers = F.transform(F.array(*whole), lambda cell: parse_count(cell).try_cast("int"))
-    typed = {name: F.get("_numbers", i) for i, name in enumerate(whole)}
-    typed |= {"date_str": F.col("date_str"), RATE: F.col(RATE).try_cast("double")}
-    return with_computed(cells, _numbers=numbers).select(
-        F.monotonically_increasing_id().alias("row_id"),
-        _id_or(cells, "authority_id", F.col("district_id")),
-        "district_id",
-        *(typed[name].alias(name) for name in MODEL_COLUMNS),
-        "received_at",
-    )
+    cells = _land(spark, path)
+    date = next((name for name in DATE_HEADERS if name in cells.columns), DATE_HEADERS[0])
+    cells = require_columns(cells, [date, RATE]).withColumnRenamed(date, "date_str")
+    record = cells_as_sent(cells).alias("_record")
+    ids = [name for name in ("authority_id", "district_id") if name in cells.columns]
+    if types is None:
+        types = infer_types(cells, cells.drop(*ids, "received_at").columns)
+        types |= dict.fromkeys([*CLASS_CODES, "date_str"], "string") | {RATE: "double"}
+    types = dict.fromkeys(ids, "bigint") | {n: t for n, t in types.items() if n in cells.columns}
+
+    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in ids)))
+    typed = read_typed(cells, types, "received_at", record)
+    typed = typed.withColumn(MISFITS, F.array_union(lacking, MISFITS))
+    typed = stage(typed.withColumn("_record", F.when(F.size(MISFITS) > 0, F.to_json("_record"))))
+    refused = typed.select(F.explode(MISFITS), "_record").toDF("column_name", "record")
+    publish(refused, report_path)
+    usable = typed.dropna(subset=ids).drop(MISFITS, "_record")
+    return usable.withColumn("authority_id", F.col(ids[0]))
 
 
 def _land(spark: SparkSession, path: str) -> DataFrame:
     """A CSV source in the form of a landed table: text cells, a district and a time of arrival."""
     cells = with_plain_names(read_cells(spark, path))
-    district = _id_or(cells, "district_id", F.lit(0))
-    return cells.withColumns({"district_id": district, "received_at": F.current_timestamp()})
+    if "district_id" not in cells.columns:
+        cells = cells.withColumn("district_id", F.lit("0"))
+    return cells.withColumn("received_at", F.current_timestamp())
 
 
-def _id_or(cells: DataFrame, name: str, default: Column) -> Column:
-    return (F.col(name) if name in cells.columns else default).cast("bigint").alias(name)
+def _panel_source(name: str, cells: DataFrame) -> LandedSource:
+    codes = code_columns(cells)
+    types = infer_types(cells, count_columns(cells.drop("district_id")))
+    types |= {column: "double" for column in RATE_INPUTS if types.get(column) == "string"}
+    trimmed = cells.withColumns({code: F.trim(code) for code in codes})
+    return land_source(name, trimmed, None, dict.fromkeys(codes, "string") | types)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpanel.functions.cells import null_tokens, parse_decimal, parse_integer
 from roadpanel.functions.csv_text import csv_cells, csv_records
-from roadpanel.functions.dates import is_year_month
+from roadpanel.functions.dates import is_year_month, parse_year_month
 from roadpanel.layout import HOLDER_TYPE, RATE_INPUTS
 from roadpanel.operators.columns import with_computed
 from roadpanel.operators.ordering import first_rows
@@ -20,6 +20,8 @@ MARKER_TAG = "_INDI"
 HOLDERS = "holders"
 FILE_ID = ("file_id", "district_id", "source_name")
 
+_TYPED_READERS = {"bigint": parse_integer, "double": parse_decimal, "string": null_tokens}
+
 
 def read_source_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered file into a row per record and header column.
@@ -33,25 +35,57 @@ def read_source_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each column of each delivered file its role and the narrowest type its values fit."""
     files = parse_files(read_table(spark, data_dir, "source_files"))
-    name, values = F.col("column_name"), F.col("values")
-    role = (
-        F.when(F.col("column_no") == F.col("period_no"), "period")
-        .when(name.contains(MARKER_TAG), "marker")
-        .otherwise("value")
-    )
-    data_type = (
-        F.when(F.size(values) == 0, "empty")
-        .when(F.forall(values, lambda cell: parse_integer(cell).isNotNull()), "bigint")
-        .when(F.forall(values, lambda cell: parse_decimal(cell).isNotNull()), "double")
-        .otherwise("string")
-    )
     return file_columns(files, ["file_id", "period_no"]).select(
         "file_id",
         "column_no",
-        name,
-        role.alias("role"),
-        data_type.alias("data_type"),
-        F.size(values).cast("bigint").alias("n_values"),
+        "column_name",
+        _role(F.col("column_no"), F.col("column_name")).alias("role"),
+        _narrowest_type(F.col("values")).alias("data_type"),
+        F.size("values").cast("bigint").alias("n_values"),
+    )
+
+
+def load_typed_sources(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load every valid file as a row per filled cell, each column in the type that fits all of it.
+
+    One fraction makes a file's column ``double`` and one remark makes it ``string``, so no cell is
+    lost. Records of a file that agree in month and values count once. Refused files are listed in
+    ``quarantine``. Each file is handled by itself, without a shuffle.
+    """
+    output_dir = output_dir or fresh_dir(spark, "typed-sources")
+    judged = stage(judge_files(read_table(spark, data_dir, "source_files")))
+    publish(refused_files(judged), f"{output_dir}/quarantine")
+
+    def describe(name: Column, index: Column) -> Column:
+        data_type = _narrowest_type(_filled_cells(index)).alias("data_type")
+        return F.struct((index + 1).alias("column_no"), name.alias("column_name"), data_type)
+
+    def typed_record(cells: Column, index: Column) -> Column:
+        month = parse_year_month(cell_at(cells, "period_no")).alias("month_start")
+        values = F.transform("columns", lambda one: _typed(cell_at(cells, one.column_no), one))
+        return F.struct(F.struct(month, values.alias("cells")).alias("content"), index.alias("at"))
+
+    def is_new(record: Column, index: Column) -> Column:
+        return ~record.content.eqNullSafe(F.get("in_order", index - 1).content)
+
+    columns = F.transform("header", describe)
+    columns = F.filter(columns, lambda one: _role(one.column_no, one.column_name) == "value")
+    files = with_computed(judged.where(F.col("verdict") == "ok"), columns=columns)
+    files = with_computed(files, in_order=F.sort_array(F.transform("records", typed_record)))
+    records = files.select(*FILE_ID, F.inline(F.filter("in_order", is_new)))
+    cells = records.select(*FILE_ID, "at", "content.month_start", F.inline("content.cells"))
+    values = [f"{data_type}_value" for data_type in _TYPED_READERS]
+    return cells.dropna("all", subset=values).select(
+        "file_id",
+        (F.col("at") + 1).alias("record_no"),
+        "column_no",
+        "district_id",
+        "source_name",
+        "month_start",
+        "column_name",
+        *values,
     )
 
 
@@ -156,27 +190,30 @@ def refused_files(judged: DataFrame) -> DataFrame:
     )
 
 
-def file_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A row per record and header column: ``record_no``, ``column_no``, its name and ``value``."""
+def file_cells(parsed: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+    """A row per record and header column: ``record_no``, ``column_no``, its name and ``value``.
+
+    ``more`` expressions may use those, the ``header`` and the record's ``_cells``.
+    """
     records = parsed.select(*keep, "header", F.posexplode("records").alias("_record", "_cells"))
-    return records.select("*", F.posexplode("header").alias("_column", "column_name")).select(
-        *keep,
-        (F.col("_record") + 1).alias("record_no"),
-        (F.col("_column") + 1).alias("column_no"),
-        "column_name",
-        null_tokens(F.get("_cells", "_column")).alias("value"),
-    )
+    cells = records.select("*", F.posexplode("header").alias("_column", "column_name"))
+    described = {
+        "record_no": F.col("_record") + 1,
+        "column_no": F.col("_column") + 1,
+        "column_name": F.col("column_name"),
+        "value": null_tokens(F.get("_cells", "_column")),
+    }
+    return cells.withColumns(described).select(*keep, *described, *more)
 
 
 def file_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A row per header column: ``column_no``, its name and its ``values`` that are not missing."""
 
     def describe(name: Column, index: Column) -> Column:
-        cells = F.transform("records", lambda record: null_tokens(F.get(record, index)))
         return F.struct(
             (index + 1).alias("column_no"),
             name.alias("column_name"),
-            F.array_compact(cells).alias("values"),
+            _filled_cells(index).alias("values"),
         )
 
     return parsed.select(*keep, F.inline(F.transform("header", describe)))
@@ -190,3 +227,33 @@ def column_number(header: str) -> Column:
 def cell_at(cells: Column | str, number: Column | str) -> Column:
     """The cell at that place, from 1, or null if the record is too short."""
     return F.try_element_at(cells, number)
+
+
+def _filled_cells(index: Column) -> Column:
+    return F.array_compact(F.transform("records", lambda cells: null_tokens(F.get(cells, index))))
+
+
+def _role(column_no: Column, name: Column) -> Column:
+    return (
+        F.when(column_no == F.col("period_no"), "period")
+        .when(name.contains(MARKER_TAG), "marker")
+        .otherwise("value")
+    )
+
+
+def _narrowest_type(values: Column) -> Column:
+    return (
+        F.when(F.size(values) == 0, "empty")
+        .when(F.forall(values, lambda cell: parse_integer(cell).isNotNull()), "bigint")
+        .when(F.forall(values, lambda cell: parse_decimal(cell).isNotNull()), "double")
+        .otherwise("string")
+    )
+
+
+def _typed(cell: Column, column: Column) -> Column:
+    """A cell's column, and its value in the field for that column's type."""
+    values = (
+        F.when(column.data_type == data_type, read(cell)).alias(f"{data_type}_value")
+        for data_type, read in _TYPED_READERS.items()
+    )
+    return F.struct(column.column_no, column.column_name, *values)

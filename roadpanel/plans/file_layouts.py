@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadpanel.functions.cells import null_tokens, parse_count, parse_decimal
+from roadpanel.functions.cells import null_tokens, parse_number
 from roadpanel.functions.dates import parse_year_month
 from roadpanel.functions.names import plain_names
 from roadpanel.layout import (
@@ -20,19 +20,18 @@ from roadpanel.layout import (
     PANEL_KEY,
     RATE_INPUTS,
 )
+from roadpanel.operators.cell_types import CELL_READERS, fitting_type, type_evidence
 from roadpanel.operators.columns import MissingColumnsError, with_computed
 from roadpanel.operators.periods import PERIOD_TAG
 from roadpanel.operators.reshape import pivot_measures
-from roadpanel.plans.deliveries import HOLDERS, MARKER_TAG, cell_at, column_number, file_cells
-
-# The widest panel that discovery builds; it fails on sources that would make a wider one.
-MAX_DISCOVERED_COLUMNS = 2_000
-
-# A column is taken to have a type if at least this share of its values does; the rest is junk.
-_NUMERIC_SHARE = 0.5
-_WHOLE_SHARE = 0.95
-
-_CELL_READERS = {"bigint": parse_count, "double": parse_decimal, "string": null_tokens}
+from roadpanel.plans.deliveries import (
+    FILE_ID,
+    HOLDERS,
+    MARKER_TAG,
+    cell_at,
+    column_number,
+    file_cells,
+)
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class SourceLayout:
         )
         cells = [cell_at("cells", F.get("places", i)) for i in range(len(headers))]
         values = [
-            _CELL_READERS[measure.data_type](cell).alias(measure.name)
+            CELL_READERS[measure.data_type](cell).alias(measure.name)
             for measure, cell in zip(self.measures, cells)
         ]
         key = "district_id", parse_year_month(cell_at("cells", "period_no")).alias("month_start")
@@ -72,6 +71,20 @@ class SourceLayout:
         names = [measure.name for measure in self.measures]
         return pivot_measures(long, PANEL_KEY, "_code", names, self.codes).drop("repeated")
 
+    def refused_cells(self, parsed: DataFrame) -> DataFrame:
+        """Each cell of a measure that :meth:`read` does not keep, with its place and ``reason``."""
+        name = F.col("column_name")
+        numeric = [measure.header for measure in self.measures if measure.data_type != "string"]
+        code = F.trim(cell_at("_cells", column_number(self.code_header or "")))
+        reason = (
+            F.when(F.array_position("header", name) != F.col("column_no"), "repeated_column")
+            .when(F.lit(bool(self.code_header)) & null_tokens(code).isNull(), "no_holder_type")
+            .when(name.isin(numeric) & parse_number("value").isNull(), "not_a_number")
+        )
+        cells = file_cells(parsed, FILE_ID, reason.alias("reason"))
+        of_measures = cells.where(name.isin([measure.header for measure in self.measures]))
+        return of_measures.dropna(subset=["value", "reason"])
+
 
 def _counts(names: Iterable[str]) -> list[Measure]:
     return [Measure(name.upper(), name) for name in names]
@@ -85,10 +98,11 @@ AGREED_LAYOUTS = {
 }
 
 
-def discover_layouts(parsed: DataFrame) -> dict[str, SourceLayout]:
+def discover_layouts(parsed: DataFrame, max_columns: int | None = None) -> dict[str, SourceLayout]:
     """Find each source's measures, their types and the holder types in use from parsed files.
 
-    Every header with a value under it becomes a measure, except month and marker columns.
+    Every header with a value under it becomes a measure, except month and marker columns. Given
+    ``max_columns``, files that would make a wider panel are an error.
     """
     name, value = F.col("column_name"), F.col("value")
     is_code = (F.col("source_name") == HOLDERS) & (name == HOLDER_TYPE.upper())
@@ -96,16 +110,10 @@ def discover_layouts(parsed: DataFrame) -> dict[str, SourceLayout]:
         file_cells(parsed, ["source_name"])
         .where(value.isNotNull() & ~name.contains(PERIOD_TAG) & ~name.contains(MARKER_TAG))
         .groupBy("source_name", name, F.when(is_code, F.trim(value)).alias("code"))
-        .agg(
-            F.avg("column_no").alias("usual_place"),
-            F.count("*").alias("n_values"),
-            F.count(parse_decimal(value)).alias("n_numbers"),
-            F.count(parse_count(value)).alias("n_counts"),
-        )
+        .agg(F.avg("column_no").alias("usual_place"), *type_evidence(value))
         .orderBy("source_name", "code", "usual_place", "column_name")
-        .take(MAX_DISCOVERED_COLUMNS + 1)
+        .collect()
     )
-    _check_width(len(found))
     by_source = defaultdict(list)
     for column in found:
         by_source[column.source_name].append(column)
@@ -114,15 +122,12 @@ def discover_layouts(parsed: DataFrame) -> dict[str, SourceLayout]:
         source: _layout(columns, reserved=[name for name in owners if owners[name] != source])
         for source, columns in by_source.items()
     }
-    _check_width(sum(len(each.measures) * max(len(each.codes), 1) for each in layouts.values()))
+    width = sum(len(each.measures) * max(len(each.codes), 1) for each in layouts.values())
+    if max_columns is not None and width > max_columns:
+        raise ValueError(f"The files make {width} columns, which is more than {max_columns}")
     return {source: layout for source, layout in layouts.items() if layout.measures}
 
 
-def _check_width(n_columns: int) -> None:
-    if n_columns > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_DISCOVERED_COLUMNS} different columns")
-
-
 def _rate_input_owners(columns: list[Row]) -> dict[str, str]:
     """For each rate input the source that fills it most, should it also stray into another."""
     by_use = sorted(columns, key=lambda column: column.n_values)
@@ -143,6 +148,8 @@ def _layout(columns: list[Row], reserved: list[str]) -> SourceLayout:
 
 
 def _usual_type(column: Row) -> str:
-    if column.n_numbers < _NUMERIC_SHARE * column.n_values:
+    """Codes are text and the rate's inputs are numbers, whatever is found under them."""
+    name = column.column_name.strip().lower()
+    if name.endswith("code"):
         return "string"
-    return "bigint" if column.n_counts >= _WHOLE_SHARE * column.n_numbers else "double"
+    return fitting_type(column, numeric_share=0) if name in RATE_INPUTS else fitting_type(column)

@@ -45,17 +45,33 @@ def rate_panel_from_files(
 
 
 def discovered_schema_panel(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Build the districts' rate panel from whatever sources and columns their files have.
 
     Like :func:`rate_panel_from_files`, but a new source, column or holder type shows up without a
-    change of code. Records that differ only in such a column are different reports here, and both
-    stay. Columns that end up empty are dropped.
+    change of code, and no number is lost: a column with any fraction is ``double``. Text in a
+    column of mostly numbers is listed in ``refused_cells``, as is any other cell that is not kept.
+    Records that differ in any column are different reports, and both stay. Columns that end up
+    empty are dropped. There is no limit to their number unless ``max_columns`` sets one.
     """
     output_dir = output_dir or fresh_dir(spark, "discovered-panel")
     accepted = _accepted_files(read_table(spark, data_dir, "source_files"), output_dir)
-    rates = ordinary_rates(_merge_files(accepted, discover_layouts(accepted)), by=["district_id"])
+    layouts = discover_layouts(accepted, max_columns)
+    refused = union_all(
+        layout.refused_cells(accepted.where(F.col("source_name") == source))
+        for source, layout in layouts.items()
+    )
+    merged, _ = concurrently(
+        spark,
+        lambda: _merge_files(accepted, layouts),
+        lambda: publish(refused, f"{output_dir}/refused_cells"),
+    )
+    rates = ordinary_rates(merged, by=["district_id"])
     return drop_empty_columns(rates, keep=[*PANEL_KEY, *RATE_INPUTS, RATE])
 
 

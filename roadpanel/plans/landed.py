@@ -1,19 +1,25 @@
 """Reading the landed tables, whose cells are text, as typed reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.functions.cells import parse_count
+from roadpanel.functions.dates import parse_year_month
+from roadpanel.functions.names import quoted
 from roadpanel.layout import HOLDER_MEASURES, HOLDER_TYPE, HOLDER_TYPES, PANEL_KEY
-from roadpanel.operators.columns import drop_marker_columns
+from roadpanel.operators.cell_types import MISFITS, read_typed
+from roadpanel.operators.columns import drop_marker_columns, with_computed
 from roadpanel.operators.joins import join_lookup
 from roadpanel.operators.periods import resolve_period_column, with_month_start
 from roadpanel.operators.reshape import pivot_measures
-from roadpanel.plans.quarantine import rejects
+from roadpanel.plans.quarantine import cells_as_sent
 from roadpanel.runtime import stage
 
+_BOOKKEEPING = ("received_at", "_record", "_reasons")
+
 
 def code_columns(landed: DataFrame) -> list[str]:
     """The columns that say which class or type a row is about."""
@@ -47,22 +53,80 @@ def parse_reports(
     )
 
 
-def spread_holders(landed: DataFrame, types: Sequence[str] | None = HOLDER_TYPES) -> DataFrame:
-    """Licence counts by district and month, with a column for each of ``types``, or for all found.
+@dataclass(frozen=True)
+class LandedSource:
+    """A landed table's typed ``reports``, and what it ``refused`` in the quarantine's layout."""
+
+    reports: DataFrame
+    refused: DataFrame
 
-    ``repeated`` marks the rows that cannot be used.
+
+def land_source(
+    name: str,
+    landed: DataFrame,
+    holder_types: Sequence[str] | None = HOLDER_TYPES,
+    types: Mapping[str, str] | None = None,
+) -> LandedSource:
+    """Parse a table of text cells, once. A row without a district or a valid month is refused.
+
+    A table with a holder type is spread into columns for ``holder_types``, or for all found, and a
+    district-month that reports a type twice is refused. Codes and counts are read as whole numbers.
+    If ``types`` are given instead, each cell that does not fit its type is refused by itself.
     """
-    reports = parse_reports(landed, HOLDER_MEASURES, codes=[HOLDER_TYPE])
-    return stage(pivot_measures(reports, PANEL_KEY, HOLDER_TYPE, HOLDER_MEASURES, types))
+    if HOLDER_TYPE not in landed.columns:
+        return typed_source(name, landed, types)
+    parsed = _parse(landed, types, HOLDER_MEASURES, F.trim(HOLDER_TYPE).alias("_type"))
+    reports = _usable(parsed)
+    measures = reports.drop(*PANEL_KEY, *_BOOKKEEPING, "_type", HOLDER_TYPE).columns
+    spread = stage(pivot_measures(reports, PANEL_KEY, "_type", measures, holder_types))
+    repeats = join_lookup(reports, spread.where("repeated").select(*PANEL_KEY), PANEL_KEY)
+    repeats = repeats.withColumn("_reasons", F.array(F.lit("repeated_type")))
+    refused = _refused(parsed, name).union(_refused(repeats, name))
+    return LandedSource(spread.where(~F.col("repeated")).drop("repeated"), refused)
+
+
+def typed_source(name: str, landed: DataFrame, types: Mapping[str, str] | None) -> LandedSource:
+    """Like :func:`land_source`, but a table with a holder type stays long."""
+    parsed = _parse(landed, types, [*code_columns(landed), *count_columns(landed)])
+    return LandedSource(_usable(parsed).drop(*_BOOKKEEPING), _refused(parsed, name))
+
+
+def _parse(
+    landed: DataFrame, types: Mapping[str, str] | None, counts: Sequence[str], *others: Column
+) -> DataFrame:
+    """Stage each row's key, values and ``_reasons``, with its text if it may yet be refused."""
+    key = {
+        "_district": parse_count(F.col("district_id").cast("string")),
+        "_month": parse_year_month(quoted(resolve_period_column(landed))),
+    }
+    own = F.col("_district").alias("district_id"), F.col("_month").alias("month_start")
+    typed = read_typed(
+        with_computed(landed, **key),
+        dict.fromkeys(counts, "bigint") if types is None else types,
+        *own,
+        "received_at",
+        cells_as_sent(landed).alias("_record"),
+        *others,
+    )
+    bad_cells = F.transform(MISFITS, lambda column: F.concat(F.lit("bad_"), column))
+    reasons = (
+        F.when(F.isnull("district_id"), F.array(F.lit("bad_district_id")))
+        .when(F.isnull("month_start"), F.array(F.lit("bad_month")))
+        .otherwise(F.array() if types is None else bad_cells)
+    )
+    record = F.when(F.lit(bool(others)) | (F.size(reasons) > 0), F.col("_record"))
+    return stage(typed.withColumns({"_reasons": reasons, "_record": record}).drop(MISFITS))
 
 
-def without_repeats(spread: DataFrame) -> DataFrame:
-    """The district-months in which no type was reported twice."""
-    return spread.where(~F.col("repeated")).drop("repeated")
+def _usable(parsed: DataFrame) -> DataFrame:
+    return parsed.dropna(subset=PANEL_KEY)
 
 
-def repeated_type_rejects(landed: DataFrame, spread: DataFrame, source: str) -> DataFrame:
-    """The landed rows of the district-months that :func:`without_repeats` leaves out."""
-    refused = spread.where("repeated").select(*PANEL_KEY)
-    rows = join_lookup(with_month_start(landed), refused, PANEL_KEY)
-    return rejects(rows, source, "repeated_type")
+def _refused(parsed: DataFrame, source: str) -> DataFrame:
+    return parsed.select(
+        F.lit(source).alias("source"),
+        F.explode("_reasons").alias("reason"),
+        "district_id",
+        "received_at",
+        F.to_json("_record").alias("record"),
+    )

@@ -1,6 +1,7 @@
 """The monthly panel: all sources side by side, without abnormal months, with the accident rate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,6 @@ from roadpanel.functions.numeric import UNIT_INTERVAL
 from roadpanel.layout import (
     CLASS_CODES,
     CLASS_COUNTS,
-    HOLDER_MEASURES,
-    HOLDER_TYPE,
-    HOLDER_TYPES,
     MODEL_COLUMNS,
     MONTHLY_SOURCES,
     PANEL_COUNTS,
@@ -22,17 +20,11 @@ from roadpanel.layout import (
 from roadpanel.operators.columns import drop_empty_columns, require_columns
 from roadpanel.operators.merge import outer_merge
 from roadpanel.operators.outliers import FENCE_MULTIPLIER
-from roadpanel.plans.landed import (
-    code_columns,
-    count_columns,
-    parse_reports,
-    repeated_type_rejects,
-    spread_holders,
-    without_repeats,
-)
-from roadpanel.plans.quarantine import bad_month_rejects, write_quarantine
+from roadpanel.plans.landed import LandedSource, land_source
+from roadpanel.plans.quarantine import write_quarantine
 from roadpanel.plans.rates import ordinary_rates
 from roadpanel.runtime import concurrently, fresh_dir, stage
+from roadpanel.sources.catalog import table_name_for
 from roadpanel.sources.csv_files import write_csv
 from roadpanel.sources.inputs import read_tables
 
@@ -42,6 +34,7 @@ def rate_panel(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    table: str | None = None,
     fence_multiplier: float = FENCE_MULTIPLIER,
     rate_bounds: tuple[float, float] = UNIT_INTERVAL,
     strict: bool = False,
@@ -49,14 +42,14 @@ def rate_panel(
     """Clean and merge the four monthly sources, drop abnormal months and derive the rate.
 
     A month is abnormal if either rate input lies beyond the fences of all districts together. The
-    panel is also written as CSV to ``panel``. Rows with a bad month or a repeated holder type go to
-    ``quarantine``, or fail the job if ``strict``.
+    panel is also written as CSV to ``panel``, whose latest run the catalog's ``table`` reads. Rows
+    with a bad month or a repeated holder type go to ``quarantine``, or fail the job if ``strict``.
     """
     output_dir = output_dir or fresh_dir(spark, "rate-panel")
     merged = merge_landed(read_tables(spark, data_dir, MONTHLY_SOURCES), output_dir, strict)
     rates = ordinary_rates(merged, fence_multiplier=fence_multiplier, bounds=rate_bounds)
     panel = rates.select(*PANEL_KEY, *PANEL_COUNTS, RATE)
-    write_panel(panel, output_dir)
+    write_panel(panel, output_dir, table)
     return panel
 
 
@@ -77,47 +70,39 @@ def model_input_panel(
 
 
 def merge_landed(
-    sources: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame],
     output_dir: str,
     strict: bool = False,
-    holder_types: Sequence[str] | None = HOLDER_TYPES,
+    land: Callable[[str, DataFrame], LandedSource] = land_source,
 ) -> DataFrame:
     """Parse landed tables and merge them on district and month, setting unusable rows aside.
 
     A table of licence holders is spread by type; in any other, equal reports count once. Fails if
     the result lacks a rate input or has no value for it.
     """
-    holder_columns = {HOLDER_TYPE, *HOLDER_MEASURES}
-    spread, reports = {}, {}
-    for name, landed in sources.items():
-        if holder_columns.issubset(landed.columns):
-            spread[name] = spread_holders(landed, holder_types)
-            reports[name] = without_repeats(spread[name])
-        else:
-            reports[name] = parse_reports(landed, [*code_columns(landed), *count_columns(landed)])
+    spark = next(iter(tables.values())).sparkSession
+    sources = concurrently(spark, *(partial(land, *named) for named in tables.items()))
 
     def set_aside() -> None:
-        refused = [bad_month_rejects(landed, name) for name, landed in sources.items()]
-        refused += [repeated_type_rejects(sources[name], spread[name], name) for name in spread]
-        write_quarantine(refused, output_dir, strict)
+        write_quarantine((source.refused for source in sources), output_dir, strict)
 
     def merge() -> DataFrame:
+        reports = {name: source.reports for name, source in zip(tables, sources, strict=True)}
         return stage(outer_merge(reports, PANEL_KEY, distinct=True))
 
     if strict:
         set_aside()
         merged = merge()
     else:
-        _, merged = concurrently(next(iter(sources.values())).sparkSession, set_aside, merge)
+        _, merged = concurrently(spark, set_aside, merge)
     return require_columns(merged, RATE_INPUTS, filled=True)
 
 
-def write_panel(
-    panel: DataFrame, output_dir: str, order: Sequence[str] = ("month_start", "district_id")
-) -> DataFrame:
+def write_panel(panel: DataFrame, output_dir: str, table: str | None = None) -> DataFrame:
     """Write a panel for spreadsheets, sorted and without empty columns; return it as written."""
+    order, path = ["month_start", "district_id"], f"{output_dir}/panel"
     filled = drop_empty_columns(panel, keep=order)
     # The hash lets the sort divide a district-month that has very many rows.
     in_order = filled.orderBy(*order, F.xxhash64(*filled.columns))
-    write_csv(in_order, f"{output_dir}/panel", bom=True)
+    write_csv(in_order, path, bom=True, view=table or table_name_for("panel", path))
     return in_order

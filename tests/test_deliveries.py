@@ -7,9 +7,9 @@ import pytest
 
 from roadpanel import layout
 from roadpanel.operators.columns import MissingColumnsError
-from roadpanel.plans import csv_import, deliveries, file_layouts, file_panels
+from roadpanel.plans import csv_import, deliveries, file_panels
 from roadpanel.plans.quarantine import RefusedRowsError
-from roadpanel.sources.csv_files import read_csv
+from roadpanel.sources.csv_files import read_cells, read_csv
 from roadpanel.sources.versions import read_published
 from tests.brute_force import MISSING, CsvFile, latest_by_district, panel_from_files
 from tests.compare import assert_same_rows
@@ -18,6 +18,7 @@ from tests.tables import stored_rows, write_tables
 JANUARY, FEBRUARY = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
 ACCIDENTS = "YR_MTH,VCT_VEHICLE,VCT_VEHICLE_INDI\n202001,10,#\n202002,30,\n"
 OFFENCES = "YR_MTH,NO_ISSUE_WARN_8_14PT\n202001,40\n202002,60\n"
+NO_COUNT = re.compile(r"\.(?!0\b)[0-9]+|[0-9]{19,}|(?<=[0-9])[eE](?=[0-9])")
 
 
 def files_in(data_dir):
@@ -28,6 +29,10 @@ def delivery(district, source, content):
     return {"district_id": district, "source_name": source, "content": content}
 
 
+def csv_text(header, *columns):
+    return "\n".join([header, *map(",".join, zip(*columns))])
+
+
 def narrowest_type(cells):
     bare = [cell.replace(",", "").strip(" ") for cell in cells]
     if not bare:
@@ -57,6 +62,43 @@ def test_inferred_schemas(spark, data_dir):
     assert_same_rows(deliveries.infer_source_schemas(spark, data_dir), expected)
 
 
+def typed_cells(file):
+    """A valid file's distinct records, by number, as their month and typed value cells."""
+
+    def read(cell, kind):
+        number = {"bigint": int, "double": float}.get(kind)
+        return number(cell.replace(",", "")) if number else cell
+
+    columns = [
+        (index, name, narrowest_type([cell for cell in file.column(index) if cell not in MISSING]))
+        for index, name in enumerate(file.header)
+        if index != file.header.index(file.period) and "_INDI" not in name
+    ]
+    first_seen = {}
+    for record_no, (month, cells) in enumerate(zip(file.months(), file.records), start=1):
+        typed = tuple(
+            (index + 1, name, kind, read(cell, kind))
+            for index, name, kind in columns
+            if (cell := "".join(cells[index : index + 1])) not in MISSING
+        )
+        first_seen.setdefault((month, typed), record_no)
+    return {record_no: record for record, record_no in first_seen.items()}
+
+
+def test_typed_load_keeps_every_cell_of_every_distinct_record(spark, data_dir, tmp_path):
+    files, expected = files_in(data_dir), []
+    valid = [file for file in files if file.findings()[-1] == "ok"]
+    for file in valid:
+        file_id, *sender = map(file.row.get, deliveries.FILE_ID)
+        for record_no, (month, cells) in typed_cells(file).items():
+            for column_no, name, kind, value in cells:
+                values = (value if kind == one else None for one in ("bigint", "double", "string"))
+                expected.append((file_id, record_no, column_no, *sender, month, name, *values))
+    loaded = deliveries.load_typed_sources(spark, data_dir, output_dir=str(tmp_path))
+    assert_same_rows(loaded, expected)
+    assert read_published(spark, f"{tmp_path}/quarantine").count() == len(files) - len(valid)
+
+
 def test_verdicts_and_quarantine(spark, data_dir, tmp_path):
     files = files_in(data_dir)
     expected = [
@@ -115,16 +157,51 @@ def test_panel_from_files_reports_the_districts_it_cannot_serve(spark, tmp_path)
     )
 
 
-def test_discovered_panel_agrees_with_the_agreed_layout(spark, sample_dir):
-    discovered = file_panels.discovered_schema_panel(spark, sample_dir)
+def test_discovered_panel_agrees_with_the_agreed_layout(spark, sample_dir, tmp_path):
+    # The agreed layout takes only counts, so the other numbers are first made counts.
+    files = stored_rows(sample_dir, "source_files")
+    for file in files:
+        file["content"] = NO_COUNT.sub("0", file["content"] or "")
+    data = write_tables(tmp_path, source_files=files)
+    discovered = file_panels.discovered_schema_panel(spark, data)
     assert "exp_lic_type4" in discovered.columns
     assert "exp_lic_type1" not in discovered.columns
+    agreed = discovered.select(*layout.PANEL_KEY, *layout.PANEL_COUNTS, layout.RATE)
+    assert_same_rows(agreed, panel_from_files(files))
+
+
+def test_two_fractions_among_many_counts_survive_and_refused_cells_are_listed(spark, tmp_path):
+    months = [f"{year}{month:02}" for year in range(2020, 2025) for month in range(1, 13)]
+    cells = ["12.5", "12.5", "<5", *["7"] * 48]
+    files = [
+        delivery(1, "accidents", csv_text("YR_MTH,VCT_VEHICLE,VCT_PDS", months, ["1"] * 51, cells)),
+        delivery(1, "offences", csv_text("YR_MTH,NO_ISSUE_WARN_8_14PT", months, ["2"] * 51)),
+        delivery(1, "holders", "YR_MTH,DRI_LICENSE_HOLDER_TYPE_CODE,N,N\n202001,1,5,6\n202001,,8,"),
+    ]
+    data = write_tables(tmp_path / "in", source_files=files)
+    panel = file_panels.discovered_schema_panel(spark, data, output_dir=str(tmp_path))
+    assert_same_rows(panel.groupBy("vct_pds").count(), [(12.5, 2), (7.0, 48), (None, 1)])
+    refused = read_published(spark, f"{tmp_path}/refused_cells")
     assert_same_rows(
-        discovered.select(*layout.PANEL_KEY, *layout.PANEL_COUNTS, layout.RATE),
-        panel_from_files(stored_rows(sample_dir, "source_files")),
+        refused.select("record_no", "column_no", "value", "reason"),
+        [
+            (3, 3, "<5", "not_a_number"),
+            (1, 4, "6", "repeated_column"),
+            (2, 3, "8", "no_holder_type"),
+        ],
     )
 
 
+def test_hundreds_of_stray_codes_in_one_district_stop_nobody(spark, tmp_path):
+    codes = [str(code) for code in range(501)]
+    holders = csv_text("YR_MTH,DRI_LICENSE_HOLDER_TYPE_CODE,N", ["202001"] * 501, codes, codes)
+    files = [delivery(d, *one) for d in (1, 2) for one in (("a", ACCIDENTS), ("o", OFFENCES))]
+    data = write_tables(tmp_path, source_files=[*files, delivery(2, "holders", holders)])
+    panel = file_panels.discovered_schema_panel(spark, data)
+    expected = [(1, None), (1, None), (2, 500), (2, None)]
+    assert_same_rows(panel.select("district_id", "n_type500"), expected)
+
+
 def test_discovery_finds_new_sources_columns_and_types(spark, tmp_path):
     holders = "YR_MTH,DRI_LICENSE_HOLDER_TYPE_CODE,HELD,LAPSED\n202001,1,5,\n202001,9,6,7\n"
     files = [
@@ -162,10 +239,9 @@ def test_a_discovered_column_tells_otherwise_equal_records_apart(spark, tmp_path
     assert file_panels.rate_panel_from_files(spark, data).count() == 1
 
 
-def test_discovery_refuses_an_unbounded_number_of_columns(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(file_layouts, "MAX_DISCOVERED_COLUMNS", 10)
+def test_a_caller_can_limit_the_discovered_columns(spark, awkward_dir):
     with pytest.raises(ValueError, match="more than 10"):
-        file_panels.discovered_schema_panel(spark, awkward_dir)
+        file_panels.discovered_schema_panel(spark, awkward_dir, max_columns=10)
 
 
 @pytest.fixture
@@ -194,6 +270,7 @@ def test_panel_from_csv_files_on_disk(spark, csv_paths, tmp_path):
     "text, error, message",
     [
         (ACCIDENTS + "Total,40,\n", RefusedRowsError, "Total"),
+        (ACCIDENTS + "202003,many,\n", RefusedRowsError, "bad_vct_vehicle"),
         ("PERIOD,VCT_VEHICLE\n202001,1\n", MissingColumnsError, "YR_MTH"),
         ("YR_MTH,VCT_PDS\n202001,1\n", MissingColumnsError, "vct_vehicle"),
     ],
@@ -202,3 +279,52 @@ def test_panel_from_csv_fails_on_a_broken_source(spark, csv_paths, tmp_path, tex
     (tmp_path / "accidents.csv").write_text(text)
     with pytest.raises(error, match=message):
         csv_import.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path / "out"))
+
+
+def test_csv_panel_keeps_text_and_fractions_and_spreads_any_measures(spark, csv_paths, tmp_path):
+    (tmp_path / "classes.csv").write_text("YR_MTH,CLASS,KM\n202001,A,1.5\n202001,B,2\n202001,C,2")
+    holders = "YR_MTH,DRI_LICENSE_HOLDER_TYPE_CODE,NO_VALID_LIC\n202001,1,8\n202001,2,9\n"
+    (tmp_path / "holders.csv").write_text(holders)
+    panel = csv_import.rate_panel_from_csv(spark, csv_paths | {"c": str(tmp_path / "classes.csv")})
+    assert_same_rows(
+        panel.select("class", "km", "no_valid_lic_type1", "no_valid_lic_type2"),
+        [("A", 1.5, 8, 9), ("B", 2.0, 8, 9), ("C", 2.0, 8, 9)],
+    )
+
+
+def test_csv_panel_quarantines_bad_districts_and_cells(spark, csv_paths, tmp_path):
+    accidents = "DISTRICT_ID,YR_MTH,VCT_VEHICLE,VCT_PDS\n0,202001,10,1\n,202001,9,1\n0,202002,30,?"
+    (tmp_path / "accidents.csv").write_text(accidents)
+    panel = csv_import.rate_panel_from_csv(spark, csv_paths, output_dir=str(tmp_path), strict=False)
+    assert_same_rows(panel.select("vct_vehicle", "vct_pds"), [(10, 1), (30, None)])
+    refused = read_published(spark, f"{tmp_path}/quarantine").select("source", "reason")
+    assert_same_rows(refused, [("accidents", "bad_district_id"), ("accidents", "bad_vct_pds")])
+
+
+def test_sources_on_disk_load_as_typed_tables(spark, tmp_path):
+    records = ["202001,1,#,2,3", "202001,1,,2.0,3", '202002,"1,000",,12.5,"see\nnote"', "Total,,,,"]
+    (tmp_path / "s.csv").write_text("\n".join(["YR_MTH,A,A_INDI,B,C", *records]))
+    tables = csv_import.typed_sources_from_csv(spark, {"s": f"{tmp_path}/s.csv"}, str(tmp_path))
+    assert tables["s"].dtypes[2:] == [("a", "bigint"), ("b", "double"), ("c", "string")]
+    expected = [(0, JANUARY, 1, 2.0, "3"), (0, FEBRUARY, 1000, 12.5, "see\nnote")]
+    assert_same_rows(tables["s"], expected)
+    assert read_published(spark, f"{tmp_path}/quarantine").first().reason == "bad_month"
+
+
+def test_one_large_file_is_split_and_its_rows_keep_their_ids(spark, tmp_path):
+    lines = [f"{n % 7},2020/1/{n % 28 + 1},0.5,{n % 1_000}" for n in range(9_000)]
+    lines += [",2020/1/1,0.5,1", "1,2020/1/1,high,1.5"]
+    (tmp_path / "a.csv").write_text("\n".join(["DISTRICT_ID,DATE,ACCIDENT_RATE,PDS", *lines]))
+    (tmp_path / "b.csv").write_text("DATE,ACCIDENT_RATE\n2020/1/1,0.5")
+    split, path = spark.newSession(), f"{tmp_path}/a.csv"
+    split.conf.set("spark.sql.files.maxPartitionBytes", 16_000)
+    split.conf.set("spark.sql.shuffle.partitions", 3)
+    assert read_cells(split, path).selectExpr("spark_partition_id()").distinct().count() >= 10
+
+    rows = csv_import.observations_from_csv(spark, path, output_dir=str(tmp_path))
+    again = csv_import.observations_from_csv(split, path)
+    assert_same_rows(rows.drop("received_at"), again.drop("received_at"))
+    other = csv_import.observations_from_csv(spark, f"{tmp_path}/b.csv")
+    assert rows.union(other).select("row_id").distinct().count() == 9_001 + 1
+    refused = read_published(spark, f"{tmp_path}/refused_cells").select("column_name")
+    assert_same_rows(refused, [("district_id",), ("accident_rate",), ("pds",)])
