@@ -5,20 +5,22 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from roadpanel.jobs import all_jobs
+from roadpanel.plans.csv_forecasts import forecast_from_csv
 from roadpanel.plans.csv_import import observations_from_csv, rate_panel_from_csv
 from roadpanel.runtime import session_builder
 from roadpanel.streaming.runner import Pace
 
-# How to read an option, by the type of its parameter's default.
+# How to read an option, by the type of its parameter.
 _OPTION_FORMS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
-    type(None): {},
+    str: {},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     tuple: {"type": float, "nargs": 2, "metavar": ("LOW", "HIGH")},
     Pace: {"type": lambda interval: Pace(interval=interval), "metavar": "INTERVAL"},
@@ -53,11 +55,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", **source)
         command.add_argument("--save", metavar="PATH", help="write the result here, as Parquet")
         for name, default in (job.__kwdefaults__ or {}).items():
-            flag, form = f"--{name.replace('_', '-')}", _OPTION_FORMS[type(default)]
+            kind = get_args(job.__annotations__[name])[0] if default is None else type(default)
+            flag, form = f"--{name.replace('_', '-')}", _OPTION_FORMS[kind]
             command.add_argument(flag, default=default, help="default: %(default)s", **form)
 
     add_command(rate_panel_from_csv, metavar="NAME=PATH", nargs="+", type=_named_path)
-    add_command(observations_from_csv, metavar="PATH", help="a CSV file or a folder of them")
+    for job in (observations_from_csv, forecast_from_csv):
+        add_command(job, metavar="PATH", help="a CSV file or a folder of them")
     for job in all_jobs().values():
         add_command(job, metavar="DATA_DIR", help="the folder of input tables")
     return parser

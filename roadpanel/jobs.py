@@ -10,6 +10,7 @@ from roadpanel.plans import (
     audits,
     cleaning,
     clusters,
+    csv_forecasts,
     deliveries,
     extracts,
     factors,
@@ -23,6 +24,7 @@ from roadpanel.plans import (
     revisions,
     scores,
     trends,
+    tuning,
     warehouse,
 )
 from roadpanel.streaming import intake, monitors
@@ -45,6 +47,8 @@ JOB_MODULES = (
     clusters,
     factors,
     forecasts,
+    csv_forecasts,
+    tuning,
     scores,
     analysis,
     intake,

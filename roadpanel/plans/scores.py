@@ -1,20 +1,22 @@
 """Reports on ``score_log``, the predictions that earlier model runs logged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpanel.functions.numeric import finite, is_finite
+from roadpanel.layout import RATE
 from roadpanel.models import evaluation
 from roadpanel.operators import grids
 from roadpanel.operators.columns import complete_rows
 from roadpanel.operators.intervals import mean_interval
+from roadpanel.operators.ordering import latest_rows
 from roadpanel.operators.outliers import box_stats
-from roadpanel.operators.reshape import unpivot_labelled
+from roadpanel.operators.reshape import union_all, unpivot_labelled
 from roadpanel.operators.rolling import WINDOW_DAYS, rolling_mean
 from roadpanel.operators.sampling import HOLDOUT, segment_rows
 from roadpanel.plans import charts
 from roadpanel.plans.forecasts import FUTURE
-from roadpanel.plans.observations import DATE, dated
+from roadpanel.plans.observations import DATE, dated, labelled, read_observations
 from roadpanel.plans.trends import INTERVAL_NAMES
 from roadpanel.sources.inputs import read_table
 
@@ -92,6 +94,40 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residuals(scores.select("score_id", "model", *JUDGED), *JUDGED, by=["model"])
 
 
+def forecast_against_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each authority's logged monthly forecasts against the rates observed since.
+
+    Each case counts with its latest score. ``seasonal_rate`` is the yardstick: the authority's mean
+    rate in the same calendar month of all earlier years. Errors are observed minus expected.
+    """
+    log = segment_rows(read_table(spark, data_dir, "score_log"), FUTURE)
+    log = log.where(F.col("model").isin("rf", "gbt")).drop("segment", "actual")
+    latest = latest_rows(log, ["case_id", "model"], order=["scored_at", "score_id"])
+    month = F.trunc(DATE, "month").alias("month_start")
+    forecasts = complete_rows(latest, [DATE, "prediction"]).groupBy("authority_id", "model", month)
+    forecasts = forecasts.agg(F.count("*").alias("n_cases"), F.avg("prediction").alias("forecast"))
+
+    observed = labelled(dated(read_observations(spark, data_dir))).groupBy("authority_id", month)
+    observed = observed.agg(F.count("*").alias("n"), F.sum(RATE).alias("total"))
+    # Both sides are a row per month by now, so a window holds a few rows for each year.
+    season = Window.partitionBy("authority_id", F.month("month_start"))
+    same_year, earlier = (
+        season.orderBy(F.year("month_start")).rangeBetween(*years)
+        for years in ((0, 0), (Window.unboundedPreceding, -1))
+    )
+    rate, seasonal = (F.sum("total").over(w) / F.sum("n").over(w) for w in (same_year, earlier))
+    compared = union_all([forecasts, observed]).select(
+        *forecasts.drop("forecast").columns,
+        F.col("forecast").alias("forecast_rate"),
+        F.coalesce(F.sum("n").over(same_year), F.lit(0)).alias("n_observed"),
+        rate.alias("observed_rate"),
+        seasonal.alias("seasonal_rate"),
+        (rate - F.col("forecast")).alias("forecast_error"),
+        (rate - seasonal).alias("seasonal_error"),
+    )
+    return compared.where(F.isnotnull("model"))
+
+
 def judged_scores(log: DataFrame) -> DataFrame:
     """The holdout scores in which both the actual and the predicted rate are finite."""
     return complete_rows(segment_rows(log, HOLDOUT), JUDGED)

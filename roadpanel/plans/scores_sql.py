@@ -3,6 +3,7 @@
 from roadpanel.plans.sql_fragments import (
     ERROR_FIGURES,
     JUDGED_SCORES,
+    OBSERVED,
     boxes,
     figure,
     grid_bin,
@@ -69,3 +70,24 @@ SELECT score_id, model, actual, prediction, actual - prediction AS error,
                  - regr_slope(prediction, actual) OVER own * actual END AS line_residual
 FROM {JUDGED_SCORES}
 WINDOW own AS (PARTITION BY model)"""
+
+FORECAST_AGAINST_OBSERVED = f"""
+WITH latest AS (
+    FROM score_log WHERE segment = 'future' AND model IN ('rf', 'gbt')
+    QUALIFY row_number() OVER (PARTITION BY case_id, model
+                               ORDER BY scored_at DESC, score_id DESC) = 1),
+forecasts AS (
+    SELECT authority_id, model, date_trunc('month', obs_date)::DATE AS month_start,
+           count(*) AS n_cases, avg(prediction) AS forecast_rate
+    FROM latest WHERE obs_date IS NOT NULL AND isfinite(prediction) GROUP BY ALL),
+compared AS (
+    SELECT f.*,
+           count(o.accident_rate) FILTER (o.year = year(f.month_start)) AS n_observed,
+           avg(o.accident_rate) FILTER (o.year = year(f.month_start)) AS observed_rate,
+           avg(o.accident_rate) FILTER (o.year < year(f.month_start)) AS seasonal_rate
+    FROM forecasts f
+    LEFT JOIN {OBSERVED} o ON o.authority_id = f.authority_id AND o.month = month(f.month_start)
+    GROUP BY ALL)
+SELECT *, observed_rate - forecast_rate AS forecast_error,
+       observed_rate - seasonal_rate AS seasonal_error
+FROM compared"""

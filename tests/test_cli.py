@@ -45,7 +45,8 @@ def test_imported_model_input_serves_the_other_jobs(spark, tmp_path):
     line = ",".join(["1471.0", "NA", "3", "4", "2013/1/1", *["5"] * 29, "1e-1"])
     (tmp_path / "input.csv").write_text(f"{header}\n{line}\n{line}\n", encoding="utf-8-sig")
     table = f"{tmp_path}/observations.parquet"
-    cli.main(["observations_from_csv", f"{tmp_path}/input.csv", "--save", table])
+    options = "--save", table, "--first-row-id", "0"
+    cli.main(["observations_from_csv", f"{tmp_path}/input.csv", *options])
 
     stored = spark.read.parquet(table)
     assert_same_rows(stored.select("pds", "psg", "authority_id"), [(1471, None, 0)] * 2)
@@ -55,5 +56,5 @@ def test_imported_model_input_serves_the_other_jobs(spark, tmp_path):
 
 def test_an_import_names_the_columns_it_lacks(spark, tmp_path):
     (tmp_path / "input.csv").write_text("PDS\n1\n")
-    with pytest.raises(MissingColumnsError, match="psg"):
+    with pytest.raises(MissingColumnsError, match="date_str.*accident_rate"):
         cli.main(["observations_from_csv", f"{tmp_path}/input.csv"])
