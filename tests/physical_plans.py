@@ -1,8 +1,11 @@
-"""Looking at how Spark means to run a DataFrame."""
+"""Looking at how Spark means to run a DataFrame, and at all that it ran for a job."""
 
+import json
 import re
+from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
@@ -19,3 +22,33 @@ def assert_scalable_plan(df: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "partial_" in gathered, plan
+
+
+def executed_steps(spark: SparkSession, job: Callable[[], DataFrame], folder: Path) -> list[dict]:
+    """Every node of every plan that a job starts, eager steps included, from an event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job().write.format("noop").mode("append").save()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+    events = map(json.loads, (folder / "events").read_text().split("\n")[:-1])
+    nodes = [e["sparkPlanInfo"] for e in events if e["Event"].endswith("SQLExecutionStart")]
+    for node in nodes:
+        nodes += node["children"]
+    return nodes
+
+
+def count_scans(steps: list[dict], table: str) -> int:
+    return sum(f"/{table}.parquet" in step["metadata"].get("Location", "") for step in steps)

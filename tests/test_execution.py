@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark import cloudpickle
 
 from roadpanel import runtime
 from roadpanel.jobs import all_jobs
+from roadpanel.layout import MONTHLY_SOURCES
+from roadpanel.models import trees
 from roadpanel.models.moments import Moments
 from roadpanel.operators import correlation
 from roadpanel.plans import cleaning, extracts, profiling, rates, revisions_sql, scores, trends
 from roadpanel.plans.revisions import refresh_district_rates
 from tests.compare import assert_matches_sql
-from tests.physical_plans import count_shuffles, plan_of
+from tests.physical_plans import count_scans, count_shuffles, executed_steps, plan_of
 
 
 @pytest.fixture
@@ -32,15 +35,33 @@ def at_scale(spark):
         ("read_source_cells", 0),
         ("infer_source_schemas", 0),
         ("split_rows", 0),
-        ("iqr_filter", 0),
-        ("residuals", 0),
+        ("load_typed_sources", 0),
         ("align_predictions", 1),
         ("model_error_metrics", 1),
         ("seasonal_profile", 1),
     ],
 )
-def test_rows_are_shuffled_no_more_than_needed(at_scale, tiny_dir, name, shuffles):
-    assert count_shuffles(all_jobs()[name](at_scale, tiny_dir)) == shuffles
+def test_rows_are_shuffled_no_more_than_needed(at_scale, tiny_dir, tmp_path, name, shuffles):
+    steps = executed_steps(at_scale, lambda: all_jobs()[name](at_scale, tiny_dir), tmp_path)
+    assert sum(step["nodeName"] == "Exchange" for step in steps) == shuffles
+
+
+@pytest.mark.parametrize("name, row_key", [("iqr_filter", "row_id"), ("residuals", "score_id")])
+def test_only_figures_are_shuffled_and_never_the_rows(at_scale, tiny_dir, tmp_path, name, row_key):
+    steps = executed_steps(at_scale, lambda: all_jobs()[name](at_scale, tiny_dir), tmp_path)
+    shuffles = [step for step in steps if step["nodeName"] == "Exchange"]
+    assert shuffles and not any(row_key in str(shuffle) for shuffle in shuffles)
+
+
+def test_the_panel_parses_each_source_once(spark, tiny_dir, tmp_path):
+    steps = executed_steps(spark, lambda: all_jobs()["rate_panel"](spark, tiny_dir), tmp_path)
+    assert [count_scans(steps, table) for table in MONTHLY_SOURCES] == [1, 1, 1, 1]
+
+
+def test_a_forecast_reads_the_observations_once(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "fit_boosted_trees", partial(trees.fit_boosted_trees, trees=2))
+    forecast = partial(all_jobs()["forecast_accident_rate"], spark, tiny_dir)
+    assert count_scans(executed_steps(spark, forecast, tmp_path), "observations") == 1
 
 
 def test_a_merge_shuffles_each_source_and_the_keys_once(at_scale, tiny_dir):
