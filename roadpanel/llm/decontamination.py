@@ -6,7 +6,6 @@ where they lie. A benchmark too large for that is cut into blocks, with one pass
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,19 +13,16 @@ from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, annotate, text_bytes
 from roadpanel.llm.documents import DOCUMENT_KEY, attach, keyed_texts
-from roadpanel.llm.spans import SPANS_TYPE, Span, cut_spans, merge_spans, read_spans
+from roadpanel.llm.spans import SPANS_TYPE, cut_spans
 from roadpanel.llm.suffix_automaton import SuffixAutomaton
 from roadpanel.llm.words import Words, plain_words, vocabulary_of
+from roadpanel.operators.reshape import union_all
 from roadpanel.runtime import stage
 
 _FINDINGS = {"hit_words": SPANS_TYPE, "item_ids": "array<string>"}
-_RESULT = {
-    "n_words": "bigint",
-    "n_hit": "bigint",
-    **_FINDINGS,
-    "removed_spans": SPANS_TYPE,
-    "kept_text": "string",
-}
+_RESULT = {"n_words": "bigint", "n_hit": "bigint", **_FINDINGS, "removed_spans": SPANS_TYPE}
+
+Span = tuple[int, int]
 
 
 def decontaminate(
@@ -57,7 +53,8 @@ def decontaminate(
         if not is_last:
             scanned = _scan(_with_findings(keyed_texts(documents), []), matcher)
             found.append(stage(scanned.where("n_hit > 0").select(*DOCUMENT_KEY, *_FINDINGS)))
-    return _scan(_with_findings(documents, found), matcher)
+    kept = cut_spans(text_bytes(), F.col("removed_spans")).cast("string")
+    return _scan(_with_findings(documents, found), matcher).withColumn("kept_text", kept)
 
 
 class _Matcher:
@@ -77,14 +74,15 @@ class _Matcher:
         """The result for each text, including what earlier blocks have found in it."""
         words = Words.plain(texts)
         tokens, rows = memoryview(words.find(self._vocabulary)), []
-        for i, (hits, ids) in enumerate(zip(read_spans(known_hits), known_ids.to_pylist())):
+        for i, (known, ids) in enumerate(zip(known_hits.to_pylist(), known_ids.to_pylist())):
             own = slice(words.bounds[i], words.bounds[i + 1])
             new_hits, new_ids = self._quoted_in(tokens[own])
-            hits, ids = merge_spans(hits + new_hits), sorted(new_ids.union(ids or ()))
+            hits = _maximal_runs(new_hits + [(run["start"], run["stop"]) for run in known or ()])
+            ids = sorted(new_ids.union(ids or ()))
             starts, stops, origin = words.starts[own], words.stops[own], words.text_starts[i]
             spans = [(starts[start] - origin, stops[stop - 1] - origin) for start, stop in hits]
             n_hit = sum(stop - start for start, stop in hits)
-            rows.append((len(starts), n_hit, hits, ids, spans, cut_spans(texts[i], spans)))
+            rows.append((len(starts), n_hit, hits, ids, spans))
         return dict(zip(_RESULT, zip(*rows)))
 
     def _quoted_in(self, tokens: memoryview) -> tuple[list[Span], set[str]]:
@@ -95,6 +93,16 @@ class _Matcher:
         return hits, {self._item_ids[item] for items in groups for item in items} - {None}
 
 
+def _maximal_runs(spans: list[Span]) -> list[Span]:
+    runs: list[Span] = []
+    for start, stop in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(runs[-1][1], stop))
+        else:
+            runs.append((start, stop))
+    return runs
+
+
 def _scan(documents: DataFrame, matcher: _Matcher) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(matcher)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _RESULT.items())
@@ -107,8 +115,7 @@ def _with_findings(documents: DataFrame, found: list[DataFrame]) -> DataFrame:
     if not found:
         return documents.withColumns({n: F.lit(None).cast(t) for n, t in _FINDINGS.items()})
     merged = (F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS)
-    everything = reduce(lambda some, more: some.union(more), found)
-    return attach(documents, everything.groupBy(*DOCUMENT_KEY).agg(*merged))
+    return attach(documents, union_all(found).groupBy(*DOCUMENT_KEY).agg(*merged))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Table, bool]]:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpanel.llm.documents import let
+
 # A private key block, a value that is assigned with = or :, or a long run of token characters.
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{1,40}-----)?"
 _ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
@@ -54,15 +56,6 @@ def with_candidates(text: Column, use: Callable[[Column, Column], Column]) -> Co
     return let(match, F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")))
 
 
-def let(body: Callable[..., Column], *values: Column) -> Column:
-    """Evaluate values once for ``body``. Catalyst would redo them per element inside a lambda."""
-    bound = F.struct(*(value.alias(f"value{i}") for i, value in enumerate(values)))
-    results = F.transform(
-        F.array(bound), lambda row: body(*(row[f"value{i}"] for i in range(len(values))))
-    )
-    return results[0]
-
-
 def candidate_features(candidate: Column, path: Column, dictionary: Collection[str]) -> Column:
     """An array of numbers on a candidate's length, characters, words, path and neighbours."""
     value, before, after = candidate["value"], F.lower(candidate["before"]), candidate["after"]

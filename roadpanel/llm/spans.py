@@ -1,31 +1,53 @@
-"""Stretches of one text."""
+"""Stretches of one text, as arrays of structs with ``start`` and ``stop``, in Spark SQL."""
 
-from collections.abc import Iterable, Sequence
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-
-Span = tuple[int, int]
+from roadpanel.llm.documents import let
 
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
-def merge_spans(spans: Iterable[Span]) -> list[Span]:
-    """The maximal runs that the spans cover, in order. Spans that touch become one."""
-    merged: list[Span] = []
-    for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], stop))
-        else:
-            merged.append((start, stop))
-    return merged
+def merge_spans(spans: Column) -> Column:
+    """The maximal runs that the spans cover, in order. Spans that touch become one.
+
+    With starts and stops sorted apart, a run begins where all earlier spans have stopped.
+    """
+
+    def merge(starts: Column, stops: Column) -> Column:
+        def begins_run(i: Column) -> Column:
+            return F.coalesce(F.get(starts, i) > F.get(stops, i - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(starts, lambda _, i: begins_run(i)),
+            F.filter(stops, lambda _, i: begins_run(i + 1)),
+            lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
+        )
+
+    return let(merge, F.sort_array(spans["start"]), F.sort_array(spans["stop"]))
+
+
+def outermost_spans(spans: Column) -> Column:
+    """Of spans that are nested or apart, those inside no other, in order."""
+
+    def keep(in_order: Column, stops: Column) -> Column:
+        return F.filter(in_order, lambda span, i: (i == 0) | (span["start"] >= F.get(stops, i - 1)))
+
+    def keyed(span: Column) -> Column:
+        return F.struct(span["start"], (-span["stop"]).alias("longer_first"), span.alias("span"))
+
+    return let(keep, F.sort_array(F.transform(spans, keyed))["span"], F.sort_array(spans["stop"]))
 
 
-def cut_spans(text: bytes, spans: Sequence[Span]) -> bytes:
-    """The text without the spans, which must be in order and must not overlap."""
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(edges[0::2], edges[1::2]))
+def cut_spans(data: Column, spans: Column) -> Column:
+    """Binary data without the spans, which must be in order and must not overlap."""
 
+    def cut(whole: Column) -> Column:
+        pieces = F.zip_with(
+            F.array_prepend(spans["stop"], 0),
+            F.array_append(spans["start"], F.length(whole)),
+            lambda start, stop: F.substring(whole, start + 1, stop - start).cast("string"),
+        )
+        return F.array_join(pieces, "").cast("binary")
 
-def read_spans(lists: pa.Array) -> list[list[Span]]:
-    """Each row's spans, from lists of structs with ``start`` and ``stop``; none for a null."""
-    return [[(span["start"], span["stop"]) for span in row or ()] for row in lists.to_pylist()]
+    return let(cut, data)

@@ -13,18 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.llm.batches import (
-    Columns,
-    annotate,
-    binary_parts,
-    chunks,
-    map_groups,
-    nest,
-    text_bytes,
-)
+from roadpanel.llm.batches import Columns, binary_parts, chunks, map_groups, nest, text_bytes
 from roadpanel.llm.difference_cover import rank_suffixes, suffix_array
 from roadpanel.llm.documents import DOCUMENT_KEY, attach
-from roadpanel.llm.spans import SPANS_TYPE, cut_spans, merge_spans, read_spans
+from roadpanel.llm.spans import SPANS_TYPE, cut_spans, merge_spans
 from roadpanel.llm.window_routing import route_passages
 from roadpanel.operators.joins import join_lookup
 from roadpanel.operators.ordering import number_rows
@@ -59,10 +51,11 @@ def drop_repeated_substrings(
         return F.struct(*((F.col("start") + span[edge]).alias(edge) for edge in ("start", "stop")))
 
     found = join_lookup(passages.drop("passage"), repeats, ["digest"])
-    spans = F.flatten(F.collect_set(F.transform("spans", in_document))).alias("removed_spans")
-    marked = attach(documents, found.groupBy(*DOCUMENT_KEY).agg(spans))
-    schema = f"removed_spans {SPANS_TYPE}, kept_bytes binary"
-    return annotate(marked, _cut, schema, text_bytes(), F.col("removed_spans"))
+    spans = merge_spans(F.flatten(F.collect_set(F.transform("spans", in_document))))
+    marked = attach(documents, found.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans")))
+    removed = F.coalesce("removed_spans", F.array())
+    kept = cut_spans(text_bytes(), removed)
+    return marked.withColumns({"removed_spans": removed, "kept_bytes": kept})
 
 
 def _digest() -> Column:
@@ -157,8 +150,3 @@ def _lay_out(passages: DataFrame, window: int) -> DataFrame:
     pieces = passages.withColumn("origin", F.explode(origins))
     pieces = pieces.select("digest", "origin", "copies", piece.alias("piece"))
     return number_rows(pieces, ["digest", "origin"])
-
-
-def _cut(texts: list[bytes], spans: pa.Array) -> Columns:
-    merged = [merge_spans(own) for own in read_spans(spans)]
-    return {"removed_spans": merged, "kept_bytes": list(map(cut_spans, texts, merged))}

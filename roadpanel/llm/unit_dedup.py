@@ -11,7 +11,6 @@ from functools import partial
 from itertools import pairwise
 from typing import Literal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -19,15 +18,13 @@ from xxhash import xxh3_128_digest
 from roadpanel.functions.names import ColumnOrName, column
 from roadpanel.llm.batches import Columns, annotate, text_bytes
 from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, keyed_texts
-from roadpanel.llm.spans import Span, cut_spans
+from roadpanel.llm.spans import cut_spans, outermost_spans
 from roadpanel.runtime import stage
 
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
-_RESULT = (
-    "removed_spans array<struct<start: int, stop: int, first_doc_id: bigint, first_start: int>>, "
-    "kept_text string"
-)
+
+Span = tuple[int, int]
 
 
 def drop_repeated_units(
@@ -60,7 +57,9 @@ def drop_repeated_units(
     )
     units = stage(digested.select(*DOCUMENT_KEY, "rank", F.inline("units")))
     marked = attach(documents, _later_occurrences(units))
-    return annotate(marked, _cut, _RESULT, text_bytes(), F.col("removed_spans"))
+    spans = F.coalesce("removed_spans", F.array())
+    kept = cut_spans(text_bytes(), spans).cast("string")
+    return marked.withColumns({"removed_spans": spans, "kept_text": kept})
 
 
 def normalise(unit: str) -> str:
@@ -84,7 +83,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         join_back(units, earliest, ["digest"], "inner")
         .where(~is_earliest)
         .groupBy(*DOCUMENT_KEY)
-        .agg(spans.alias("removed_spans"))
+        .agg(outermost_spans(spans).alias("removed_spans"))
     )
 
 
@@ -118,18 +117,3 @@ def _unit_spans(text: bytes, unit_end: re.Pattern[bytes], sentences: bool) -> It
 def _pieces(text: bytes, end: re.Pattern[bytes], start: int, stop: int) -> list[Span]:
     ends = (match.end() for match in end.finditer(text, start, stop))
     return list(pairwise([start, *ends, stop]))
-
-
-def _cut(texts: list[bytes], found: pa.Array) -> Columns:
-    removed = [_outermost(spans or []) for spans in found.to_pylist()]
-    offsets = ([(span["start"], span["stop"]) for span in spans] for spans in removed)
-    return {"removed_spans": removed, "kept_text": list(map(cut_spans, texts, offsets))}
-
-
-def _outermost(spans: list[dict]) -> list[dict]:
-    """Leave out the sentences of a unit that goes as a whole."""
-    outermost = []
-    for span in sorted(spans, key=lambda span: (span["start"], -span["stop"])):
-        if not outermost or span["start"] >= outermost[-1]["stop"]:
-            outermost.append(span)
-    return outermost
