@@ -60,7 +60,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         "One",
         "ONE  two",
         "one two three",
-        "a\x00b \x1c \x85     İß 漢字 🙂🙂 é 'll 'S  \n\n  x ",
+        "a\x00b \x1c \x85 \xa0 \u2028 İß 漢字 🙂🙂 e\u0301 'll 'S  \n\n  x ",
         "a" * 20_000,
         "ab " * 4_000,
         prose(3, 120_000),
@@ -70,7 +70,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         original + " kalo",
         f"{prose(4, 40)} {shared} {prose(5, 30)}",
         f"{shared}\n{prose(6, 50)}\n{shared}\n\n\n{shared}\r\n",
-        f"{prose(7, 90)} WHICH of these rivers, is the longest one that flows into the {prose(8, 9)}",
+        f"{prose(7, 90)} WHICH of these rivers, is the longest one that flows into {prose(8, 9)}",
         "two short words",
         f"{BENCHMARK[2][1]} an item without any id {prose(9, 60)}",
         "Under the MIT license. cc by nc cc-by-NC; Apache License, Version 2.0 under the mit",
@@ -85,7 +85,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 def write_corpus(folder: Path, empty: bool = False) -> str:
     """Write the odd tables, or their columns alone."""
     tables = {
-        "documents": [(i, text, None, None, text and len(text) or None) for i, text in odd_documents()],
+        "documents": [(i, text, None, None, None) for i, text in odd_documents()],
         "labels": [(1, 0, 1), (2, 0, 0), (9, 0, None), (11, 1, 0), (11, 1, 1), (None, 1, 1)]
         + [(15, None, 1), (16, 1, 1), (50, 1, 0), (51, 1, 0), (999, 1, 0)],
         "benchmark": BENCHMARK,

@@ -17,10 +17,13 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents_of, texts_of
 
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
+BORDERLINE_BYTES = b"a\x80\x8f\x9f\xa0\xbf\xc0\xc3\xe0\xe6\xed\xf0\xf4\xff"
 
 
 def library_encoding(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def packed(ids) -> bytes:
@@ -77,7 +80,7 @@ def test_any_merges_work_even_while_the_table_is_dropped(seed, pieces):
     assert [transducer.encode(piece.encode()) for piece in pieces] == expected
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x9f\xa0\xbf\xc0\xc3\xe0\xe6\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(BORDERLINE_BYTES))))
 def test_streamed_bytes_decode_as_they_would_at_once(steps):
     stream = Utf8Stream()
     text = "".join(stream.feed(bytes(step)) for step in steps) + stream.close()
@@ -86,13 +89,14 @@ def test_streamed_bytes_decode_as_they_would_at_once(steps):
 
 def test_a_character_comes_out_with_its_last_token():
     steps = [np.array([byte]) for byte in "é🙂".encode() + b"\xe6"]
-    assert list(bpe.TokenDecoder(BYTE_RANKS).stream(steps)) == ["", "é", "", "", "", "🙂", "", "�"]
+    texts = list(bpe.TokenDecoder(BYTE_RANKS).stream(steps))
+    assert texts == ["", "é", "", "", "", "🙂", "", "\ufffd"]
 
 
 def test_null_unknown_and_cut_ids_decode_to_something_defined(spark):
     rows = [(0, None), (1, packed([97, 4_000_000_000, 0xC3])), (2, packed([98]) + b"\x01")]
     decoded = bpe.decode(small_frame(spark, rows, "doc_id int, token_ids binary"), BYTE_RANKS)
-    assert [row.decoded for row in by_id(decoded)] == ["", "a��", "b"]
+    assert [row.decoded for row in by_id(decoded)] == ["", "a\ufffd\ufffd", "b"]
 
 
 def test_ids_unpack_into_an_array(spark):

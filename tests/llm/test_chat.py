@@ -37,7 +37,8 @@ def answers(conv_id, turn, call_id, text=""):
 
 def test_plain_conversations_serialise_to_their_turns(spark, corpus_dir):
     expected = defaultdict(list)
-    for conv_id, turn, role, text in rows_of(corpus_dir, "conversations", "conv_id", "turn", "role", "text"):
+    rows = rows_of(corpus_dir, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, turn, role, text in rows:
         entry = {"content": text or ""} | ({"role": role} if role else {})
         text = json.dumps(entry, ensure_ascii=False, separators=(",", ":"))
         expected[conv_id].append((turn is None, turn, text))
@@ -105,7 +106,8 @@ def test_a_long_conversation_is_ordered_topologically_and_cut_into_parts(spark,
         rows.append(asks(1, turn, *draw.sample(calls, len(calls))))
     messages = messages_of(spark, [*rows, asks(2, 0)])
     chats = format_chats(messages, TOOLS, part_size=100).orderBy("conv_id", "part").collect()
-    assert [row[:3] for row in chats] == [(1, 0, 100), (1, 1, 100), (1, 2, 100), (1, 3, 40), (2, 0, 1)]
+    sizes = [row[:3] for row in chats]
+    assert sizes == [(1, 0, 100), (1, 1, 100), (1, 2, 100), (1, 3, 40), (2, 0, 1)]
     assert not any(row.problems for row in chats)
 
     called, answered = set(), set()
@@ -120,8 +122,9 @@ def test_a_long_conversation_is_ordered_topologically_and_cut_into_parts(spark,
 
 
 def test_a_call_cannot_depend_on_a_later_message(spark):
-    rows = [asks(1, 0, call("x", "y")), asks(1, 1, call("y")), answers(1, 2, "x"), answers(1, 2, "y")]
-    events = link_tool_calls(messages_of(spark, rows), TOOLS).where("kind = 'call'").orderBy("place")
+    rows = [asks(1, 0, call("x", "y")), asks(1, 1, call("y"))]
+    messages = messages_of(spark, [*rows, answers(1, 2, "x"), answers(1, 2, "y")])
+    events = link_tool_calls(messages, TOOLS).where("kind = 'call'").orderBy("place")
     assert [row.problems for row in events.collect()] == [["unmet_dependency"], []]
 
 

@@ -10,7 +10,15 @@ from roadpanel.llm.queries import benchmark_overlap
 from roadpanel.llm.suffix_automaton import SuffixAutomaton
 from roadpanel.runtime import small_frame
 from tests.compare import assert_same_rows
-from tests.llm.corpora import BENCHMARK, by_id, documents_of, frame_of, odd_documents, rows_of, texts_of
+from tests.llm.corpora import (
+    BENCHMARK,
+    by_id,
+    documents_of,
+    frame_of,
+    odd_documents,
+    rows_of,
+    texts_of,
+)
 from tests.physical_plans import count_shuffles
 
 TOKENS = st.lists(st.integers(0, 2), min_size=1, max_size=14)
@@ -65,7 +73,8 @@ def test_a_run_goes_for_its_length_or_for_its_share_of_an_item(spark):
     documents = documents_of(spark, ["é: B, c d E f!", "b c d e", "so V-W-X.", "v w"])
     rows = by_id(decontaminate(documents, benchmark, min_words=5, min_coverage=0.75))
     assert [row.kept_text for row in rows] == ["é: !", "b c d e", "so .", "v w"]
-    assert (rows[0].hit_words, rows[0].removed_spans, rows[0].item_ids) == ([(1, 6)], [(4, 14)], ["1"])
+    assert [row.item_ids for row in rows] == [["1"], [], ["2"], []]
+    assert (rows[0].hit_words, rows[0].removed_spans) == ([(1, 6)], [(4, 14)])
 
 
 def test_a_benchmark_cut_into_blocks_gives_the_same_result(spark):

@@ -33,7 +33,7 @@ def labels_of(documents: DataFrame) -> DataFrame:
 
 
 def as_messages(documents: DataFrame) -> DataFrame:
-    return documents.withColumns({"conv_id": F.lit(1), "turn": F.col("doc_id"), "role": F.lit("user")})
+    return documents.selectExpr("*", "1 AS conv_id", "doc_id AS turn", "'user' AS role")
 
 
 OPERATORS = {

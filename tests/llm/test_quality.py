@@ -53,9 +53,11 @@ def test_without_labels_only_the_rules_decide_and_at_their_exact_limits(spark):
         return " ".join(map(str, range(n)))
 
     twice = "a b c d e a b c d e "
-    documents = documents_of(spark, [distinct(9), distinct(10), twice + distinct(40), twice + distinct(39)])
+    texts = [distinct(9), distinct(10), twice + distinct(40), twice + distinct(39)]
+    documents = documents_of(spark, texts)
     model = fit_quality_model(documents, small_frame(spark, [], "doc_id bigint, quality int"))
-    assert [row.kept for row in by_id(judge_quality(documents, model))] == [False, True, True, False]
+    judged = by_id(judge_quality(documents, model))
+    assert [row.kept for row in judged] == [False, True, True, False]
 
 
 def test_constrained_features_move_the_score_one_way_whatever_the_labels_say():

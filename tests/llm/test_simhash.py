@@ -57,9 +57,10 @@ def test_components_match_a_comparison_of_all_pairs(spark, corpus_dir):
 def test_the_trie_join_finds_each_close_pair_once(seed, n, max_distance):
     values = drifting_fingerprints(seed, n)
     tries = HammingTries(np.array(values, np.uint64), np.array([0, len(values)]))
-    found = [tuple(sorted(pair)) for sides in tries.close_pairs(max_distance) for pair in zip(*sides)]
+    found = [sorted(pair) for sides in tries.close_pairs(max_distance) for pair in zip(*sides)]
     pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [p for p in pairs if (values[p[0]] ^ values[p[1]]).bit_count() <= max_distance]
+    close = [[i, j] for i, j in pairs if (values[i] ^ values[j]).bit_count() <= max_distance]
+    assert sorted(found) == close
 
 
 def test_cutting_crowded_buckets_loses_no_link(spark, uncoalesced):
@@ -81,7 +82,8 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark, uncoalesced):
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame_of(spark, odd_documents())).collect()
     groups = groups_of(fingerprint_of(text or "") for _, text in odd_documents())
-    assert Counter(groups[fingerprint_of(row.text or "")] for row in kept) == Counter(set(groups.values()))
+    represented = Counter(groups[fingerprint_of(row.text or "")] for row in kept)
+    assert represented == dict.fromkeys(groups.values(), 1)
     ids = Counter(row.doc_id for row in kept)
     assert (ids[1], ids[2], ids[11], ids[12], ids[50], ids[51], ids[None]) == (1, 0, 1, 0, 1, 2, 1)
 

@@ -35,7 +35,8 @@ def kept_of(text: bytes, gone: bytearray) -> bytes:
 def assert_cut_exactly(spark, texts: list[str], window: int, **options) -> None:
     encoded = [text.encode() for text in texts]
     cut = by_id(drop_repeated_substrings(documents_of(spark, texts), window, **options))
-    assert [row.kept_bytes for row in cut] == list(map(kept_of, encoded, removed_bytes(encoded, window)))
+    expected = list(map(kept_of, encoded, removed_bytes(encoded, window)))
+    assert [row.kept_bytes for row in cut] == expected
 
 
 def test_removed_bytes_match_a_count_of_all_windows(spark, corpus_dir):
@@ -53,8 +54,10 @@ def test_a_repeat_counts_from_exactly_the_least_length_and_never_across_texts(sp
     long_enough, too_short, split = letters[:200], letters[200:399], letters[400:700]
     filler = letters[1_000 : 900 + BLOCK]
     texts = [f"<{long_enough}>", f"{filler}[{long_enough}]", f"<{too_short}>", f"[{too_short}]"]
-    cut = by_id(drop_repeated_substrings(documents_of(spark, [*texts, split, split[:150], split[150:]])))
-    assert [row.removed_spans for row in cut] == [[(1, 201)], [(BLOCK - 99, BLOCK + 101)], *[[]] * 5]
+    texts += [split, split[:150], split[150:]]
+    cut = by_id(drop_repeated_substrings(documents_of(spark, texts)))
+    across_blocks = BLOCK - 99, BLOCK + 101
+    assert [row.removed_spans for row in cut] == [[(1, 201)], [across_blocks], *[[]] * 5]
 
 
 @pytest.mark.parametrize("window", [1, 17])

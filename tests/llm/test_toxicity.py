@@ -52,7 +52,7 @@ def test_document_labels_suffice_to_locate_the_offending_sentence(spark):
         texts.append(f"{prose(i, draw.randint(5, 200))} ! {insult}? {prose(1_000 + i, 40)}")
         insults.append([insult] if insult else [])
     documents = documents_of(spark, texts)
-    labels = small_frame(spark, [(i, len(insults[i])) for i in range(200)], "doc_id long, toxic int")
+    labels = small_frame(spark, enumerate(map(len, insults[:200])), "doc_id long, toxic int")
     scored = by_id(score_toxicity(documents, fit_toxicity_model(documents, labels)))
     for row, expected in list(zip(scored, insults))[200:]:
         spans = row.offending_sentences
