@@ -124,6 +124,7 @@ def import_rate_table(
     cells = _land(spark, path)
     date = next((name for name in DATE_HEADERS if name in cells.columns), DATE_HEADERS[0])
     cells = require_columns(cells, [date, RATE]).withColumnRenamed(date, "date_str")
+    cells = cells.drop(*DATE_HEADERS[1:])
     record = cells_as_sent(cells).alias("_record")
     ids = [name for name in ("authority_id", "district_id") if name in cells.columns]
     if types is None:

@@ -6,6 +6,7 @@ all. Each version lists the folders that make up the table then. When a part has
 newest ones are folded into one. Every table can also be read from the catalog, by its ``name``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -45,7 +46,7 @@ class Folder(NamedTuple):
     n_bytes: int
 
 
-class _StoredTable:
+class _StoredTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
@@ -73,15 +74,18 @@ class _StoredTable:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the ranges of ``divide_by`` that ``rows`` span in each part."""
-        folders, value = self.folders(), F.col(self._divide_by)
+        value, data_type = F.col(self._divide_by), self.schema[self._divide_by].dataType
         spans = rows.groupBy(self._part).agg(F.min(value), F.max(value)).toArrow().to_pylist()
-        ranges = {part: value.between(low, high) for part, low, high in map(dict.values, spans)}
-        wanted = self._rows_of([folder for folder in folders if folder.part in ranges])
+        ranges = {
+            part: value.between(*(F.lit(str(end)).cast(data_type) for end in ends))
+            for part, *ends in map(dict.values, spans)
+        }
+        wanted = self._rows_of([folder for folder in self.folders() if folder.part in ranges])
         return wanted.where(reduce(or_, ranges.values(), F.lit(False)))
 
+    @abstractmethod
     def register(self) -> None:
         """Bring the catalog's entry up to date. Every load does so."""
-        raise NotImplementedError
 
     def _rows_of(self, folders: Sequence[Folder]) -> DataFrame:
         return self._scan(folders, self.schema)
