@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, binary_parts, chunks, map_groups, nest, text_bytes
 from roadpanel.llm.difference_cover import rank_suffixes, suffix_array
-from roadpanel.llm.documents import DOCUMENT_KEY, attach
+from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, settle
 from roadpanel.llm.spans import SPANS_TYPE, cut_spans, merge_spans
 from roadpanel.llm.window_routing import route_passages
 from roadpanel.operators.joins import join_lookup
@@ -43,14 +43,14 @@ def drop_repeated_substrings(
     if not 1 <= min_bytes <= 2**20:
         raise ValueError(f"min_bytes must lie between 1 and 2 ** 20, not {min_bytes}")
     passages = route_passages(documents, min_bytes)
-    passages = stage(passages.withColumn("digest", _digest()))
+    passages = settle(passages.withColumn("digest", _digest()))
     distinct = passages.groupBy("shard", "passage").agg(F.count("*").alias("copies"))
-    repeats = _repeats(stage(distinct), min_bytes, task_bytes)
+    repeats = _repeats(settle(distinct), min_bytes, task_bytes)
 
     def in_document(span: Column) -> Column:
         return F.struct(*((F.col("start") + span[edge]).alias(edge) for edge in ("start", "stop")))
 
-    found = join_lookup(passages.drop("passage"), repeats, ["digest"])
+    found = join_back(passages.drop("passage"), repeats, ["digest"], "inner")
     spans = merge_spans(F.flatten(F.collect_set(F.transform("spans", in_document))))
     marked = attach(documents, found.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans")))
     removed = F.coalesce("removed_spans", F.array())

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, annotate, nest, run_bounds, text_bytes
-from roadpanel.llm.documents import DOCUMENT_KEY, keyed_texts
-from roadpanel.operators.joins import join_lookup
+from roadpanel.llm.documents import DOCUMENT_KEY, join_back, keyed_texts, let
 from roadpanel.runtime import stage
 
 # Texts are routed in blocks of this many windows, so no passage is much longer.
@@ -43,27 +42,20 @@ def route_passages(documents: DataFrame, window: int) -> DataFrame:
     Every window that occurs twice is in exactly one passage, as are its copies, in the same shard.
     """
     texts = keyed_texts(documents)
-    routed = join_lookup(texts, _routes(_shared_runs(texts, window)), DOCUMENT_KEY)
+    routed = join_back(texts, _routes(_shared_runs(texts, window)), DOCUMENT_KEY, "inner")
 
-    def cut(route: Column) -> Column:
-        length = route["stop"] - route["start"] + window - 1
-        passage = F.substring("text", route["start"] + 1, length)
+    def cut(text: Column, route: Column) -> Column:
+        passage = F.substring(text, route["start"] + 1, route["stop"] - route["start"] + window - 1)
         return F.struct(route["start"], route["shard"], passage.alias("passage"))
 
-    # Exploding a single value computes it once, where a projection would be redone for each route.
-    decoded = routed.select(*DOCUMENT_KEY, "routes", F.explode(F.array(text_bytes())).alias("text"))
-    passages = F.inline(F.transform("routes", cut)).alias("start", "shard", "passage")
-    return decoded.select(*DOCUMENT_KEY, passages)
+    passages = let(lambda text: F.transform("routes", lambda route: cut(text, route)), text_bytes())
+    return routed.select(*DOCUMENT_KEY, F.inline(passages).alias("start", "shard", "passage"))
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs whose anchor occurs more than once, each with its ``shard``."""
-    probes = _runs(texts.sample(_PROBE_SHARE, seed=0), window).groupBy("anchor").count()
-    common = probes.where(F.col("count") >= _PROBE_SIGHTINGS).orderBy(F.desc("count"), "anchor")
-    common = stage(common.limit(_MOST_COMMON_ANCHORS))
-
     is_common = F.isnotnull("count")
-    runs = _runs(texts, window).join(F.broadcast(common), "anchor", "left")
+    runs = _runs(texts, window).join(F.broadcast(_common_anchors(texts, window)), "anchor", "left")
     salt = F.hash(*DOCUMENT_KEY, "start", F.spark_partition_id())
     same_anchor = Window.partitionBy("anchor", "salt")
     return (
@@ -80,6 +72,14 @@ def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _common_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """Anchors with so large a share of the sample that there are at most a fixed number of them."""
+    counts = _runs(texts.sample(_PROBE_SHARE, seed=0), window).groupBy("anchor").count()
+    recurring = stage(counts.where(F.col("count") >= _PROBE_SIGHTINGS))
+    (total,) = recurring.agg(F.sum("count")).first()
+    return recurring.where(F.col("count") * _MOST_COMMON_ANCHORS >= (total or 0))
+
+
 def _follows_leader() -> Column:
     return F.isnull("salt") & (F.col("n_places") <= _MOST_FOLLOWERS)
 
