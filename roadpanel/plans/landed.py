@@ -75,7 +75,7 @@ def land_source(
     """
     if HOLDER_TYPE not in landed.columns:
         return typed_source(name, landed, types)
-    parsed = _parse(landed, types, HOLDER_MEASURES, F.trim(HOLDER_TYPE).alias("_type"))
+    parsed = stage(_parse(landed, types, HOLDER_MEASURES, F.trim(HOLDER_TYPE).alias("_type")))
     reports = _usable(parsed)
     measures = reports.drop(*PANEL_KEY, *_BOOKKEEPING, "_type", HOLDER_TYPE).columns
     spread = stage(pivot_measures(reports, PANEL_KEY, "_type", measures, holder_types))
@@ -88,13 +88,14 @@ def land_source(
 def typed_source(name: str, landed: DataFrame, types: Mapping[str, str] | None) -> LandedSource:
     """Like :func:`land_source`, but a table with a holder type stays long."""
     parsed = _parse(landed, types, [*code_columns(landed), *count_columns(landed)])
+    parsed = stage(parsed.withColumn("_record", F.when(F.size("_reasons") > 0, F.col("_record"))))
     return LandedSource(_usable(parsed).drop(*_BOOKKEEPING), _refused(parsed, name))
 
 
 def _parse(
     landed: DataFrame, types: Mapping[str, str] | None, counts: Sequence[str], *others: Column
 ) -> DataFrame:
-    """Stage each row's key, values and ``_reasons``, with its text if it may yet be refused."""
+    """Each row's key and values, its ``_record`` as sent, and the ``_reasons`` against it."""
     key = {
         "_district": parse_count(F.col("district_id").cast("string")),
         "_month": parse_year_month(quoted(resolve_period_column(landed))),
@@ -114,8 +115,7 @@ def _parse(
         .when(F.isnull("month_start"), F.array(F.lit("bad_month")))
         .otherwise(F.array() if types is None else bad_cells)
     )
-    record = F.when(F.lit(bool(others)) | (F.size(reasons) > 0), F.col("_record"))
-    return stage(typed.withColumns({"_reasons": reasons, "_record": record}).drop(MISFITS))
+    return typed.withColumn("_reasons", reasons).drop(MISFITS)
 
 
 def _usable(parsed: DataFrame) -> DataFrame:
