@@ -37,21 +37,31 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. There are no special tokens.
 
     A null or empty text has no tokens. Every row is encoded by itself, so ids and repeated rows do
     not matter, and time is linear in the length of a text even if it is a single piece.
+
+    With ``round_trip`` the same Python worker also adds what :func:`decode` would. A worker keeps
+    the states that its transducer has built for as long as it is given no other work.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(ranks, pattern))
+    coders = TextEncoder(ranks, pattern), TokenDecoder(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(coders)
 
     def encode_chunk(texts: list[bytes]) -> Columns:
-        packed = encoder.value.encode([text.decode() for text in texts])
+        encoder, decoder = shared.value
+        packed = encoder.encode([text.decode() for text in texts])
         counts = pc.binary_length(packed).to_numpy() // TOKEN_TYPE.itemsize
-        return {"token_ids": packed, "n_tokens": counts}
+        decoded = [*map(decoder.decode, packed.to_pylist())] if round_trip else None
+        return {"token_ids": packed, "n_tokens": counts, "decoded": decoded}
 
-    return annotate(documents, encode_chunk, "token_ids binary, n_tokens bigint")
+    schema = "token_ids binary, n_tokens bigint" + (", decoded string" if round_trip else "")
+    return annotate(documents, encode_chunk, schema)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -63,7 +73,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     decoder = encoded.sparkSession.sparkContext.broadcast(TokenDecoder(ranks))
 
     def decode_chunk(rows: list[bytes]) -> Columns:
-        return {"decoded": ["".join(decoder.value.stream(_in_steps(ids))) for ids in rows]}
+        return {"decoded": [*map(decoder.value.decode, rows)]}
 
     return annotate(encoded, decode_chunk, "decoded string", _packed_ids())
 
@@ -117,6 +127,12 @@ class TokenDecoder:
         spellings = [spelling_of.get(n, "\ufffd".encode()) for n in range(self._unknown + 1)]
         self._spellings = np.array(spellings, object)
 
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids, which are streamed a bounded number at a time."""
+        ids = _unpack(packed)
+        steps = np.split(ids, range(_TOKENS_PER_STEP, len(ids), _TOKENS_PER_STEP))
+        return "".join(self.stream(steps))
+
     def stream(self, steps: Iterable[np.ndarray]) -> Iterator[str]:
         """Yield the text that each step's ids complete, and lastly whatever is left unfinished."""
         characters = Utf8Stream()
@@ -144,8 +160,3 @@ def _packed_ids() -> Column:
 
 def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, TOKEN_TYPE, len(packed) // TOKEN_TYPE.itemsize)
-
-
-def _in_steps(packed: bytes) -> Iterator[np.ndarray]:
-    ids = _unpack(packed)
-    return (ids[start : start + _TOKENS_PER_STEP] for start in range(0, len(ids), _TOKENS_PER_STEP))

@@ -40,7 +40,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again; give digests of its ids and of that text."""
     ranks = bpe.read_ranks(vocabulary or default_vocabulary())
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(_texts(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -63,7 +63,7 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Give each document's packed ``token_ids``, with digests of them and of their decoded text."""
     ranks = bpe.read_ranks(default_vocabulary())
-    return bpe.decode(bpe.encode(documents.select("doc_id", "text"), ranks), ranks).select(
+    return bpe.encode(documents.select("doc_id", "text"), ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
