@@ -1,11 +1,18 @@
 """The few file-system calls the library needs, for any URI that Hadoop can reach."""
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, last first. Each is fetched only when it is needed."""
+    file_system, path = _resolve(spark, pattern)
+    return (match.getPath().getName() for match in reversed(file_system.globStatus(path) or ()))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)

@@ -10,7 +10,6 @@ all versions at once. Other programs read the current one through the catalog.
 """
 
 import logging
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +21,7 @@ from roadpanel.sources import files
 
 COMMIT_MARK = "_COMMITTED"
 _PARAMETERS = "_PARAMETERS"
+_DIGITS = 9
 
 _log = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ _log = logging.getLogger(__name__)
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an unused folder, which becomes the current version if the block ends normally."""
-    folder = _version_folder(path, _count_versions(spark, path) + 1)
+    last = int(next(_newest_first(spark, path), "v0").removeprefix("v"))
+    folder = f"{path}/v{last + 1:0{_DIGITS}d}"
     yield folder
     files.touch(spark, f"{folder}/{COMMIT_MARK}")
     _log.info("Committed %s", folder)
@@ -37,7 +38,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    folders = (_version_folder(path, n) for n in range(_count_versions(spark, path), 0, -1))
+    folders = (f"{path}/{name}" for name in _newest_first(spark, path))
     return next((one for one in folders if files.exists(spark, f"{one}/{COMMIT_MARK}")), None)
 
 
@@ -82,17 +83,5 @@ def read_published(spark: SparkSession, path: str, schema: StructType | None = N
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
 
 
-def _version_folder(path: str, number: int) -> str:
-    return f"{path}/v{number:06d}"
-
-
-def _count_versions(spark: SparkSession, path: str) -> int:
-    """Numbers have no gaps, so a bisection finds the last without listing an ever longer folder."""
-
-    def is_free(number: int) -> bool:
-        return not files.exists(spark, _version_folder(path, number))
-
-    limit = 1
-    while not is_free(limit):
-        limit *= 2
-    return bisect_left(range(1, limit), True, key=is_free)
+def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
+    return files.names_descending(spark, f"{path}/v{'[0-9]' * _DIGITS}")
