@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, map_groups
-from roadpanel.operators.joins import join_lookup
 from roadpanel.runtime import stage
 
 LINK_SCHEMA = "node bigint, parent bigint"
@@ -29,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = stage(_unsettled_nodes(links))
         if unsettled.isEmpty():
             return links
-        moved = join_lookup(links, unsettled, ["parent"], "left")
+        moved = links.join(unsettled.hint("shuffle_hash"), "parent", "left")
         links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

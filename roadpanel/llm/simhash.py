@@ -6,8 +6,9 @@ bits. The cluster therefore buckets them by each block in turn, and a task joins
 itself on a binary trie. It emits a spanning forest of what it finds, never the pairs.
 """
 
+import json
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,19 @@ from roadpanel.llm.components import (
     join_labels,
     links_to_smallest,
 )
-from roadpanel.llm.documents import DOCUMENT_KEY, attach, keyed_texts, text_hash, unused_name
+from roadpanel.llm.documents import (
+    DOCUMENT_KEY,
+    attach,
+    join_back,
+    keyed_texts,
+    text_hash,
+    unused_name,
+)
 from roadpanel.llm.hamming_trie import HammingTries
 from roadpanel.llm.words import WHITE_SPACE, Words
 from roadpanel.operators.joins import join_lookup
-from roadpanel.runtime import small_frame, stage
+from roadpanel.operators.reshape import union_all
+from roadpanel.runtime import stage
 
 SHINGLE_SEED = 42
 
@@ -56,12 +65,12 @@ def near_duplicate_groups(
     rows = stage(add_fingerprints(keyed_texts(documents), shingle_words).drop("text"))
     links = close_fingerprints(rows, max_distance, bucket_size)
     roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = join_lookup(rows, roots, ["fingerprint"], "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = rows.join(roots.hint("shuffle_hash"), "fingerprint", "left")
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY)
     groups = rooted.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-    grouped = join_lookup(rooted, groups.where(F.col("size") > 1), ["root"], "left")
+    grouped = join_back(rooted, groups.where(F.col("size") > 1), ["root"])
     first = F.coalesce("first", order)
     return grouped.select(
         *DOCUMENT_KEY,
@@ -110,7 +119,7 @@ def close_fingerprints(rows: DataFrame, max_distance: int, bucket_size: int) ->
             marked = stage(join_lookup(dealt, too_large, ["mask", "bucket"], "left"))
             dealt, crowded = marked.where(F.isnull("count")), marked.where(F.isnotnull("count"))
         fitting.append(dealt.select("bucket", "fingerprint"))
-    buckets = reduce(lambda some, more: some.union(more), fitting)
+    buckets = union_all(fitting)
     return map_groups(buckets, "bucket", partial(_link_buckets, max_distance), LINK_SCHEMA)
 
 
@@ -121,12 +130,10 @@ def fingerprint_hex(fingerprint: Column) -> Column:
 
 def _deal(rows: DataFrame, masks: list[int], n_blocks: int) -> DataFrame:
     """Copy each row into a bucket for every block of the bits that its ``mask`` leaves open."""
-    finer = [(mask, wider) for mask in masks for wider in _wider_masks(mask, n_blocks)]
-    finer = small_frame(rows.sparkSession, finer, "mask bigint, wider bigint")
-    bucket = F.xxhash64("wider", F.col("fingerprint").bitwiseAND(F.col("wider")))
-    return rows.join(F.broadcast(finer), "mask").select(
-        "fingerprint", F.col("wider").alias("mask"), bucket.alias("bucket")
-    )
+    table = json.dumps({mask: _wider_masks(mask, n_blocks) for mask in masks})
+    wider = F.from_json(F.lit(table), "map<string, array<bigint>>")[F.col("mask").cast("string")]
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return rows.select("fingerprint", F.explode(wider).alias("mask")).withColumn("bucket", bucket)
 
 
 def _wider_masks(mask: int, n_blocks: int) -> list[int]:
