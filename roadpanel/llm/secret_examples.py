@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpanel.llm.documents import bounded_sample
 from roadpanel.llm.secret_candidates import CONTEXT_CHARS
 from roadpanel.runtime import stage
 
@@ -70,15 +71,17 @@ _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/settings.py", "src/c
 _SAMPLE_PATHS = ("tests/fixtures.py", "docs/usage.md", "README.md", "src/client.js")
 
 _WORDS_PER_CONTEXT = 24
+_NEUTRAL_TEXT = "these ordinary words stand in for a document that has none of its own"
 
 
 def starter_findings(documents: DataFrame, n_contexts: int = 200) -> DataFrame:
     """A labelled finding of every kind in the opening words of each of ``n_contexts`` documents.
 
-    The documents are chosen by a hash of their text; null and empty ones are passed over.
+    The documents are chosen by a hash of their text; one without words gets neutral ones.
     """
-    chosen = documents.select("text", F.xxhash64("text").alias("seed"))
-    chosen = chosen.where(F.col("text").rlike(r"\p{L}")).orderBy("seed").limit(n_contexts)
+    chosen = bounded_sample(documents.select("text"), ["text"], n_contexts)
+    text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise(_NEUTRAL_TEXT)
+    chosen = chosen.select(F.monotonically_increasing_id().alias("seed"), text.alias("text"))
     # Short texts are repeated, so that every context has all its words.
     words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0), 1, _WORDS_PER_CONTEXT)
     words = F.slice(F.flatten(F.array_repeat(words, _WORDS_PER_CONTEXT)), 1, _WORDS_PER_CONTEXT)

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.functions.names import ColumnOrName, column
-from roadpanel.llm.documents import add_fields, unused_name
+from roadpanel.llm.documents import add_fields, bounded_sample, let, unused_name
 from roadpanel.llm.secret_candidates import (
     LONGEST_WORD,
     SHORTEST_WORD,
     candidate_features,
-    let,
     with_candidates,
 )
 from roadpanel.runtime import stage
@@ -62,8 +61,9 @@ def fit_secret_model(
     """
     context = [F.coalesce(name, F.lit("")).alias(name) for name in ("before", "after")]
     usable = findings.dropna(subset=["value", "is_secret"])
-    usable = usable.select("value", *context, "path", F.col("is_secret").cast("double")).distinct()
-    sample = stage(usable.withColumn("draw", F.xxhash64("*")).orderBy("draw").limit(max_findings))
+    usable = usable.select("value", *context, "path", F.col("is_secret").cast("double"))
+    usable = stage(usable.distinct())
+    sample = stage(bounded_sample(usable, usable.columns, max_findings))
     if sample.isEmpty():
         return SecretModel(frozenset(CODE_WORDS), ("1",))
 
