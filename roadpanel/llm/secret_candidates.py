@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from roadpanel.llm.documents import let
 
-# A private key block, a value that is assigned with = or :, or a long run of token characters.
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{1,40}-----)?"
+# A candidate is a private key block, a value assigned with = or :, or a long run of token
+# characters. A final = counts as Base64 padding unless it assigns the next value.
+_KEY_BODY = r"[^-]*+-----END [A-Z ]{1,40}-----|(?:\s*+[\w+/=]{16,}+)*+"
+_PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_KEY_BODY})"
 _ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
-_ASSIGNED_VALUE = r"""[^\s"'`,;:=/\\][^\s"'`,;:=\\]{7,}+={0,2}+(?<![^=]=(?=[\w"']))"""
-_TOKEN = r"[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}(?![\w\"']))?"
+_ASSIGNED_VALUE = r"""[^\s"'`,;:=/\\][^\s"'`,;:=\\]{7,}+(?!=["']?\w)={0,2}"""
+_TOKEN = r"""[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}(?!["']?\w))?"""
 CANDIDATE_PATTERN = f"{_PRIVATE_KEY}|{_ASSIGNMENT}{_ASSIGNED_VALUE}|{_TOKEN}"
 
 CONTEXT_CHARS = 40
