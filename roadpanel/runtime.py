@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from functools import partial
+from typing import Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadpanel.sources.files import resolve
+
+_staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
 
 def session_builder(app_name: str = "roadpanel") -> SparkSession.Builder:
     """Start configuring a session. The jobs do not depend on these settings."""
@@ -58,9 +64,35 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_dir(spark, "stage")
     df.write.parquet(folder)
+    if (noted := _staged_folders.get()) is not None:
+        noted.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class Scratch:
+    """Notes the folders that :func:`stage` makes inside a ``with`` block, to free them later.
+
+    A folder belongs to the innermost block. Nothing else can be noted, and so nothing else removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _staged_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        _staged_folders.reset(self._outer)
+
+    def free(self) -> None:
+        """Remove the folders. Frames that read them must not be used again."""
+        while self._folders:
+            file_system, path = resolve(self._spark, self._folders.pop())
+            file_system.delete(path, True)
+
+
 def stage_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Stage named frames side by side."""
     if not frames:
@@ -72,8 +104,9 @@ def stage_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 

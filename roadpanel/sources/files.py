@@ -9,61 +9,62 @@ from pyspark.sql import SparkSession
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, last first. Each is fetched only when it is needed."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return (match.getPath().getName() for match in reversed(file_system.globStatus(path) or ()))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether the location exists and is a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isDirectory(path)
 
 
 def subfolder_sizes(spark: SparkSession, location: str) -> dict[str, int]:
     """The bytes in each folder directly inside a folder, by name."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     folders = (entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory())
     return {one.getName(): file_system.getContentSummary(one).getLength() for one in folders}
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path, False).close()
 
 
 def write_json(spark: SparkSession, location: str, value: object) -> None:
     """Create a small JSON file; fail if it exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(json.dumps(value).encode())
 
 
 def read_json(spark: SparkSession, location: str):
     """The value in a small JSON file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
         return json.loads(stream.readAllBytes())
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
