@@ -17,7 +17,7 @@ from roadpanel.llm.queries import default_vocabulary
 from roadpanel.llm.secret_examples import starter_findings
 from roadpanel.llm.secret_scan import fit_secret_model, scan_secrets
 from roadpanel.llm.simhash import drop_near_duplicates
-from roadpanel.runtime import stage
+from roadpanel.runtime import Scratch, stage
 from roadpanel.sources.inputs import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -27,10 +27,16 @@ MAX_BENCHMARK_SHARE = 0.5
 
 
 def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> DataFrame:
-    """Apply stages to ``documents``. Each result is written as Parquet and read by the next."""
-    documents = read_table(spark, data_dir, "documents")
+    """Apply stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    What a stage has written is freed once the next is done, so at most two results are ever stored.
+    """
+    documents, earlier = read_table(spark, data_dir, "documents"), Scratch(spark)
     for step in stages:
-        documents = stage(step(spark, documents, data_dir))
+        with Scratch(spark) as written:
+            documents = stage(step(spark, documents, data_dir))
+        earlier.free()
+        earlier = written
     return documents
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadpanel.llm import bpe
 from roadpanel.llm.queries import default_vocabulary
+from roadpanel.llm.stages import run_stages
 from roadpanel.runtime import stage
+from roadpanel.sources.files import exists
 from roadpanel.sources.inputs import read_table
 from tests.llm.corpora import frame_of, prose, rows_of
 
@@ -56,3 +58,15 @@ def test_odd_rows_go_through_all_stages(spark, odd_corpus):
 
 def test_no_documents_give_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_only_the_input_and_the_last_result_stay_on_disk(spark, odd_corpus):
+    files = []
+
+    def note_input(spark, documents, data_dir):
+        files.append(documents.inputFiles()[0])
+        return documents
+
+    result = run_stages(spark, [note_input] * 3, odd_corpus)
+    assert [exists(spark, file) for file in files] == [True, False, False]
+    assert result.count() == len(rows_of(odd_corpus, "documents", "doc_id"))
