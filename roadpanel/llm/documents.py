@@ -86,7 +86,7 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
 def bounded_sample(df: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """The at most ``size`` rows with the lowest ``draw``, which is a hash of their key.
 
-    Only about twice that many are ranked, however many partitions the table has.
+    Keys must be distinct. Only about twice that many rows are ranked, however large the table is.
     """
     drawn = df.withColumn("draw", uniform_draw(key, seed=0))
     likely = drawn.where(F.col("draw") * df.count() < 2 * size + _SAMPLE_MARGIN)

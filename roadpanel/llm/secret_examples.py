@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpanel.llm.documents import bounded_sample
+from roadpanel.llm.documents import bounded_sample, text_hash
 from roadpanel.llm.secret_candidates import CONTEXT_CHARS
 from roadpanel.runtime import stage
 
@@ -75,13 +75,13 @@ _NEUTRAL_TEXT = "these ordinary words stand in for a document that has none of i
 
 
 def starter_findings(documents: DataFrame, n_contexts: int = 200) -> DataFrame:
-    """A labelled finding of every kind in the opening words of each of ``n_contexts`` documents.
+    """A labelled finding of every kind in the opening words of up to ``n_contexts`` distinct texts.
 
-    The documents are chosen by a hash of their text; one without words gets neutral ones.
+    The texts are chosen by hash, so copies and partitioning change nothing. One without words gets
+    neutral ones.
     """
-    chosen = bounded_sample(documents.select("text"), ["text"], n_contexts)
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise(_NEUTRAL_TEXT)
-    chosen = chosen.select(F.monotonically_increasing_id().alias("seed"), text.alias("text"))
+    chosen = _distinct_texts(documents, n_contexts).withColumn("text", text)
     # Short texts are repeated, so that every context has all its words.
     words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0), 1, _WORDS_PER_CONTEXT)
     words = F.slice(F.flatten(F.array_repeat(words, _WORDS_PER_CONTEXT)), 1, _WORDS_PER_CONTEXT)
@@ -111,6 +111,14 @@ def starter_findings(documents: DataFrame, n_contexts: int = 200) -> DataFrame:
     )
 
 
+def _distinct_texts(documents: DataFrame, n_texts: int) -> DataFrame:
+    """At most ``n_texts``, each with its hash as a ``seed``. Of all others only hashes move."""
+    hashes = stage(documents.select(text_hash()).distinct())
+    chosen = F.broadcast(bounded_sample(hashes, ["text_hash"], n_texts))
+    texts = documents.select(text_hash(), "text").join(chosen, "text_hash")
+    return texts.groupBy(F.col("text_hash").alias("seed")).agg(F.min("text").alias("text"))
+
+
 def _draw(purpose: str, n: int) -> Column:
     return F.pmod(F.xxhash64("seed", "kind", F.lit(purpose)), F.lit(n)).cast("int")
 
