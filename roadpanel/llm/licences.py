@@ -46,15 +46,17 @@ def scan_licences(
     blocks = scanned.select(*DOCUMENT_KEY, F.inline("blocks"))
     names = [(number, one.label, one.family) for number, one in enumerate(templates)]
     names = small_frame(documents.sparkSession, names, "template int, label string, family string")
-    match = F.struct("first_word", "label", "family", "containment")
+    finding = ["label", "family", "containment"]
+    in_order = F.sort_array(F.collect_set(F.struct("first_word", *finding)))
     matches = (
         containment_join(blocks, reader.template_tokens, threshold)
         .join(F.broadcast(names), "template")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .agg(in_order.alias("matches"), F.collect_set(F.struct(*finding)).alias("findings"))
+        .select(*DOCUMENT_KEY, "matches", _best_labels(F.col("findings")).alias("matched"))
     )
     found = join_back(scanned.drop("blocks"), matches, DOCUMENT_KEY)
-    labels = F.array_union(F.col("phrases.label"), F.filter("matches", _is_best_of_family)["label"])
+    labels = F.array_union(F.col("phrases.label"), F.coalesce("matched", F.array()))
     best = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
     return found.withColumn("matches", F.coalesce("matches", F.array())).select(
         "doc_id",
@@ -66,11 +68,14 @@ def scan_licences(
     )
 
 
-def _is_best_of_family(match: Column) -> Column:
-    def beats_it(other: Column) -> Column:
-        return (other["family"] == match["family"]) & (other["containment"] > match["containment"])
+def _best_labels(findings: Column) -> Column:
+    """Each family's best. The templates bound the distinct findings, however long a text is."""
 
-    return ~F.exists("matches", beats_it)
+    def beats(one: Column, other: Column) -> Column:
+        return (one["family"] == other["family"]) & (one["containment"] > other["containment"])
+
+    best = F.filter(findings, lambda own: ~F.exists(findings, lambda rival: beats(rival, own)))
+    return best["label"]
 
 
 class _BlockReader:

@@ -69,3 +69,10 @@ def test_a_reworded_notice_matches_but_scattered_words_do_not(spark):
     first, second = by_id(scan_licences(documents_of(spark, [reworded, scattered])))
     assert (first.labels, first.score) == (["bsd"], 17 / 20)
     assert (second.labels, second.score, second.matches) == ([], 0.0, [])
+
+
+def test_a_text_with_tens_of_thousands_of_notices_gets_each_label_once(spark):
+    lines = f"All rights reserved. {prose(0, 20)} under the GNU General Public License, version 3 "
+    (row,) = scan_licences(documents_of(spark, [lines * 20_000])).collect()
+    assert (row.labels, row.score) == (["all-rights-reserved", "gpl-3"], 1.0)
+    assert len(row.matches) > 20_000
