@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpanel.llm.documents import settle
 from roadpanel.llm.json_schema import Schema, violations
 from roadpanel.operators.joins import join_lookup, null_safe_join
 from roadpanel.operators.ordering import number_rows
@@ -42,16 +43,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Nothing is dropped, not even a repeated row; whatever is wrong is named in ``problems``. A null
     text is empty, and the messages with a null ``conv_id`` are one conversation.
     """
-    messages = _standardise(messages)
-    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
-    calls, results = _calls(messages), messages.where(is_result).drop("tool_calls")
-    links = _links(calls, results)
-    linked_calls = _hash_join(calls, stage(_hash_join(links, _unmet_needs(calls, links))))
-    return (
-        _message_events(messages.where(~is_result))
-        .union(_call_events(linked_calls, tools))
-        .union(_result_events(_hash_join(results, links)))
-    )
+    return _events(_standardise(messages), tools)
 
 
 def format_chats(
@@ -63,7 +55,7 @@ def format_chats(
     ``part`` from 0, so that no row grows without bound. A row also has ``n_entries``, ``n_calls``
     and its distinct ``problems``, which are none if it is fit for training.
     """
-    events = _number_parts(link_tool_calls(messages, tools), _standardise(messages), part_size)
+    events = _events_in_parts(_standardise(messages), tools, part_size)
     entries = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return events.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_entries"),
@@ -87,6 +79,18 @@ def _standardise(messages: DataFrame) -> DataFrame:
     )
 
 
+def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
+    calls, results = stage(_calls(messages)), messages.where(is_result).drop("tool_calls")
+    links = _links(calls, results)
+    linked_calls = _hash_join(calls, settle(_hash_join(links, _unmet_needs(calls, links))))
+    return (
+        _message_events(messages.where(~is_result))
+        .union(_call_events(linked_calls, tools))
+        .union(_result_events(_hash_join(results, links)))
+    )
+
+
 def _calls(messages: DataFrame) -> DataFrame:
     """A row per call, with its ``wave`` and the ids it needs from ``earlier`` messages."""
     calls = F.col("tool_calls")
@@ -133,7 +137,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     first = F.min(F.struct(_place("call", _call_wave(), F.col("index")), "name")).alias("first")
     made = calls.where(has_id).groupBy(*_LINK_KEY).agg(first, F.count("*").alias("n_calls"))
     answered = results.where(has_id).groupBy(*_LINK_KEY).agg(F.count("*").alias("n_results"))
-    return stage(_hash_join(made, answered))
+    return settle(_hash_join(made, answered))
 
 
 def _unmet_needs(calls: DataFrame, links: DataFrame) -> DataFrame:
@@ -233,17 +237,19 @@ def _result_events(results: DataFrame) -> DataFrame:
     return results.select(_event("result", place, fields, problems))
 
 
-def _number_parts(events: DataFrame, messages: DataFrame, part_size: int) -> DataFrame:
-    """Add ``part``. Only conversations that need several are numbered, by a distributed sort."""
+def _events_in_parts(messages: DataFrame, tools: Mapping[str, Schema], part_size: int) -> DataFrame:
+    """Events with their ``part``. Only long conversations are numbered, by a distributed sort."""
     sizes = messages.groupBy("conv_id").agg(F.sum(F.size("tool_calls") + 1).alias("size"))
     long = stage(sizes.where(F.col("size") > part_size))
     first_part = F.lit(0).cast("bigint")
     if long.isEmpty():
-        return events.withColumn("part", first_part)
-    marked = join_lookup(events, long, ["conv_id"], "left")
-    crowded = stage(marked.where(F.isnotnull("size")).withColumn("copy", F.spark_partition_id()))
+        return _events(messages, tools).withColumn("part", first_part)
+    marked = join_lookup(messages, long, ["conv_id"], "left")
+    short = _events(marked.where(F.isnull("size")), tools)
+    crowded = _events(marked.where(F.isnotnull("size")), tools)
+    crowded = settle(crowded.withColumn("copy", F.spark_partition_id()))
     numbered = number_rows(crowded, ["conv_id", "place", "json", "copy"])
     firsts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first_no"))
     part = F.expr(f"(row_no - first_no) div {part_size}").alias("part")
-    in_parts = join_lookup(numbered, firsts, ["conv_id"]).select(*events.columns, part)
-    return in_parts.union(marked.where(F.isnull("size")).select(*events.columns, first_part))
+    in_parts = join_lookup(numbered, firsts, ["conv_id"]).select(*short.columns, part)
+    return in_parts.union(short.withColumn("part", first_part))

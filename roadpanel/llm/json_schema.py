@@ -3,10 +3,13 @@
 import json
 import operator
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpanel.llm.documents import let
+
 Schema = Mapping[str, object]
 
 # How the canonical text of each JSON type looks.
@@ -35,6 +38,14 @@ _CHECKED |= {"properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
+class _Value(NamedTuple):
+    """A variant and the forms of it that many rules read, each computed once."""
+
+    variant: Column
+    json: Column
+    fields: Column
+
+
 def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     """The distinct rules that a variant breaks, each as ``path: keyword``; none if it is SQL null.
 
@@ -42,37 +53,44 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     """
     if unknown := schema.keys() - _CHECKED - _ANNOTATIONS:
         raise ValueError(f"The schema at {path} has unsupported keywords: {sorted(unknown)}")
-    broken = [F.when(is_broken, f"{path}: {rule}") for rule, is_broken in _rules(value, schema)]
-    found = F.concat(_strings(broken), *_nested_violations(value, schema, path))
-    return F.when(value.isNotNull(), F.array_distinct(found)).otherwise(_strings([]))
 
+    def check(*forms: Column) -> Column:
+        known = _Value(*forms)
+        broken = [F.when(holds, f"{path}: {rule}") for rule, holds in _rules(known, schema)]
+        return F.concat(_strings(broken), *_nested_violations(known, schema, path))
+
+    def check_unless_null(variant: Column) -> Column:
+        found = let(check, variant, F.to_json(variant), variant.try_cast("map<string, variant>"))
+        return F.when(variant.isNotNull(), F.array_distinct(found)).otherwise(_strings([]))
 
-def _rules(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+    return let(check_unless_null, value)
+
+
+def _rules(value: _Value, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each rule on the value itself, and whether it is broken. A rule for another type is null."""
-    text, fields = _as(value, "string", "string"), _fields(value)
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~F.array_contains(F.array(*(_is(value, one) for one in types)), True)
     if "enum" in schema:
         options = (F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"])
-        yield "enum", ~F.to_json(value).isin(*options)
+        yield "enum", ~value.json.isin(*options)
     if "pattern" in schema:
-        yield "pattern", ~text.rlike(schema["pattern"])
+        yield "pattern", ~_as(value, "string", "string").rlike(schema["pattern"])
     if "anyOf" in schema:
-        counts = F.array(*(F.size(violations(value, option)) for option in schema["anyOf"]))
-        yield "anyOf", F.array_min(counts) > 0
+        counts = (F.size(violations(value.variant, option)) for option in schema["anyOf"])
+        yield "anyOf", F.array_min(F.array(*counts)) > 0
     for keyword, (json_type, breaks) in _LIMITS.items():
         if keyword in schema:
             yield keyword, breaks(_measure(value, json_type), schema[keyword])
     for name in schema.get("required", ()):
-        yield f"required {name}", ~F.map_contains_key(fields, name)
+        yield f"required {name}", ~F.map_contains_key(value.fields, name)
     if schema.get("additionalProperties") is False:
         yield "additionalProperties", F.array_size(_other_values(value, schema)) > 0
 
 
-def _nested_violations(value: Column, schema: Schema, path: str) -> Iterator[Column]:
+def _nested_violations(value: _Value, schema: Schema, path: str) -> Iterator[Column]:
     for name, inner in schema.get("properties", {}).items():
-        yield violations(F.try_element_at(_fields(value), F.lit(name)), inner, f"{path}.{name}")
+        yield violations(F.try_element_at(value.fields, F.lit(name)), inner, f"{path}.{name}")
     if "items" in schema:
         yield _violations_of_each(_items(value), schema["items"], f"{path}[]")
     if isinstance(others := schema.get("additionalProperties"), Mapping):
@@ -84,17 +102,17 @@ def _violations_of_each(values: Column, schema: Schema, path: str) -> Column:
     return F.coalesce(F.flatten(each), _strings([]))
 
 
-def _is(value: Column, json_type: str) -> Column:
+def _is(value: _Value, json_type: str) -> Column:
     if json_type == "integer":
         return F.coalesce(_measure(value, "number") % 1 == 0, F.lit(False))
-    return F.to_json(value).rlike(f"^(?:{_TYPE_PATTERNS[json_type]})")
+    return value.json.rlike(f"^(?:{_TYPE_PATTERNS[json_type]})")
 
 
-def _as(value: Column, json_type: str, sql_type: str) -> Column:
-    return F.when(_is(value, json_type), value.try_cast(sql_type))
+def _as(value: _Value, json_type: str, sql_type: str) -> Column:
+    return F.when(_is(value, json_type), value.variant.try_cast(sql_type))
 
 
-def _measure(value: Column, json_type: str) -> Column:
+def _measure(value: _Value, json_type: str) -> Column:
     if json_type == "number":
         return _as(value, "number", "double")
     if json_type == "string":
@@ -102,17 +120,13 @@ def _measure(value: Column, json_type: str) -> Column:
     return F.array_size(_items(value))
 
 
-def _items(value: Column) -> Column:
-    return value.try_cast("array<variant>")
-
-
-def _fields(value: Column) -> Column:
-    return value.try_cast("map<string, variant>")
+def _items(value: _Value) -> Column:
+    return value.variant.try_cast("array<variant>")
 
 
-def _other_values(value: Column, schema: Schema) -> Column:
+def _other_values(value: _Value, schema: Schema) -> Column:
     declared = list(schema.get("properties", ()))
-    return F.map_values(F.map_filter(_fields(value), lambda name, _: ~name.isin(declared)))
+    return F.map_values(F.map_filter(value.fields, lambda name, _: ~name.isin(declared)))
 
 
 def _strings(values: Iterable[Column]) -> Column:
