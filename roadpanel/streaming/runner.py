@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpanel.runtime import fresh_dir, small_frame
+from roadpanel.runtime import Scratch, fresh_dir, small_frame
 from roadpanel.sources import files
 from roadpanel.sources.inputs import read_table, table_path
 from roadpanel.sources.versions import build_once, publish, read_published
@@ -49,7 +49,7 @@ class StreamJob:
 
     def absorb(self, stream: DataFrame, take_in: Callable[[DataFrame, int], None]) -> None:
         """Hand ``take_in`` each batch and its number. After a stop it may get the last again."""
-        self._run(stream.writeStream.foreachBatch(take_in))
+        self._run_batches(stream.writeStream, take_in)
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append each row to a Parquet folder exactly once, and return that folder's rows."""
@@ -69,7 +69,7 @@ class StreamJob:
         """
         path = f"{self.folder}/{name}"
         writer = aggregated.writeStream.outputMode("complete")
-        self._run(writer.foreachBatch(lambda state, _: publish(finish(state), path)))
+        self._run_batches(writer, lambda state, _: publish(finish(state), path))
         schema = finish(small_frame(self._spark, [], aggregated.schema)).schema
         return read_published(self._spark, path, schema)
 
@@ -78,6 +78,18 @@ class StreamJob:
         source = files.qualified(self._spark, self._data_dir)
         return build_once(self._spark, f"{self.folder}/{name}", learn, source=source, **parameters)
 
+    def _run_batches(
+        self, writer: DataStreamWriter, handle: Callable[[DataFrame, int], object]
+    ) -> None:
+        """A stream may run for months, so what a batch stages is freed as soon as it is done."""
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            with Scratch(self._spark) as staged:
+                handle(batch, number)
+            staged.free()
+
+        self._run(writer.foreachBatch(run_batch))
+
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

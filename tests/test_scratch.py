@@ -1,7 +1,8 @@
 """Freeing intermediate results."""
 
-from roadpanel.runtime import Scratch, stage, stage_all
-from roadpanel.sources.files import exists
+from roadpanel.runtime import Scratch, shared_dir, stage, stage_all
+from roadpanel.sources.files import exists, names_descending
+from roadpanel.streaming.intake import stream_load_uploads
 
 
 def test_a_block_frees_what_it_staged_in_any_thread_and_nothing_else(spark):
@@ -19,3 +20,10 @@ def test_a_block_frees_what_it_staged_in_any_thread_and_nothing_else(spark):
     left = {name for name, file in files.items() if exists(spark, file)}
     assert left == {"before", "nested", "after"}
     assert frames["after"].count() == 1
+
+
+def test_a_stream_leaves_no_staged_batch_behind(spark, tiny_dir):
+    staged = f"{shared_dir(spark)}/stage-*"
+    before = set(names_descending(spark, staged))
+    assert not stream_load_uploads(spark, tiny_dir).isEmpty()
+    assert set(names_descending(spark, staged)) == before
