@@ -6,9 +6,10 @@ a line that stands in every document is reduced to one row in each task before i
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,15 @@ from roadpanel.runtime import stage
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
+# Prose has about one bit of entropy in a character, or more. So chance is taken to put a given line
+# of n characters into at most this share of the texts, to the power of n.
+_CHANCE_PER_CHAR = 0.5
+
 Span = tuple[int, int]
+# A span with its normalised text.
+Unit = tuple[int, int, str]
+# A span, a digest to compare it by, and its length if the digest is that of a short unit alone.
+Digested = tuple[int, int, bytes, int | None]
 
 
 def drop_repeated_units(
@@ -33,30 +42,37 @@ def drop_repeated_units(
     min_chars: int = 30,
     rank: ColumnOrName = "doc_id",
     sentences: bool = False,
+    min_texts: int = 3,
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph, and cut out all the others.
 
-    Units are compared by :func:`normalise`. One that is then shorter than ``min_chars``, such as a
-    heading or a closing bracket, recurs by chance and always stays. Earliest means by ``rank``,
-    then by id, nulls last in both, then by a hash of the text, and then by offset. Rows with the
-    same id and text are one document and get the same result.
+    Units are compared by :func:`normalise`, and blank ones are passed over. One that is shorter
+    than ``min_chars``, such as a heading or a closing bracket, may recur by chance. It is cut if
+
+    * it lies in a run of units, of ``min_chars`` or more in all, that has occurred before,
+    * its whole text, however short, has occurred before, or
+    * it has occurred before and stands in ``min_texts`` more distinct texts than chance explains,
+      which for n characters is one text in 2 ** n.
+
+    Earliest means by ``rank``, then by id, nulls last in both, then by a hash of the text, and then
+    by offset. Rows with the same id and text are one document and get the same result.
 
-    With ``sentences``, each sentence inside a unit is a unit as well. That also catches a passage
-    which was pasted into the middle of a line.
+    With ``sentences``, each sentence inside a unit is a unit as well, though a short one is cut
+    only as part of a run. That also catches a passage which was pasted into the middle of a line.
 
     Adds ``kept_text``, which is empty for a null text, and ``removed_spans``. Each span has the
-    byte offsets of a unit and its line break in the original text, and tells where the occurrence
-    that stays is: ``first_doc_id`` and ``first_start``.
+    byte offsets of a unit and its line break in the original text, and tells where it first
+    occurred, alone or in its run: ``first_doc_id`` and ``first_start``.
     """
     if unit not in _UNIT_ENDS:
         raise ValueError(f"The unit must be one of {sorted(_UNIT_ENDS)}, not {unit!r}")
     digested = annotate(
         keyed_texts(documents, column(rank).alias("rank")),
         partial(_digest_units, _UNIT_ENDS[unit], min_chars, sentences),
-        "units array<struct<start: int, stop: int, digest: binary>>",
+        "units array<struct<start: int, stop: int, digest: binary, lone_chars: int>>",
     )
     units = stage(digested.select(*DOCUMENT_KEY, "rank", F.inline("units")))
-    marked = attach(documents, _later_occurrences(units))
+    marked = attach(documents, _later_occurrences(units, min_texts))
     spans = F.coalesce("removed_spans", F.array())
     kept = cut_spans(text_bytes(), spans).cast("string")
     return marked.withColumns({"removed_spans": spans, "kept_text": kept})
@@ -67,15 +83,11 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
+def _later_occurrences(units: DataFrame, min_texts: int) -> DataFrame:
     """``removed_spans`` for each document that has any."""
-    order = F.struct(*_nulls_last("rank"), *_nulls_last("doc_id"), "text_hash", "start")
     place = [*DOCUMENT_KEY, "start"]
-    earliest = (
-        units.groupBy("digest")
-        .agg(F.min(order).alias("first"), F.count("*").alias("n_occurrences"))
-        .where(F.col("n_occurrences") > 1)
-        .select("digest", *(F.col("first")[name].alias(f"first_{name}") for name in place))
+    earliest = _repeated_digests(units, min_texts).select(
+        "digest", *(F.col("first")[name].alias(f"first_{name}") for name in place)
     )
     is_earliest = F.struct(*place) == F.struct(*(F.col(f"first_{n}").alias(n) for n in place))
     spans = F.collect_set(F.struct("start", "stop", "first_doc_id", "first_start"))
@@ -87,6 +99,26 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_digests(units: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``digest`` that recurs by more than chance, and its ``first`` occurrence."""
+    order = F.struct(*_nulls_last("rank"), *_nulls_last("doc_id"), "text_hash", "start")
+    first = F.min(order).alias("first")
+    repeated = (
+        units.where(F.isnull("lone_chars"))
+        .groupBy("digest")
+        .agg(first, F.count("*").alias("n_occurrences"))
+        .where(F.col("n_occurrences") > 1)
+    )
+    by_chance = units.select("text_hash").distinct().count() * F.pow(_CHANCE_PER_CHAR, "lone_chars")
+    widespread = (
+        units.where(F.isnotnull("lone_chars"))
+        .groupBy("digest", "lone_chars")
+        .agg(first, F.count_distinct("text_hash").alias("n_texts"))
+        .where(F.col("n_texts") >= F.floor(by_chance) + min_texts)
+    )
+    return repeated.select("digest", "first").union(widespread.select("digest", "first"))
+
+
 def _nulls_last(name: str) -> tuple[Column, Column]:
     return F.isnull(name).alias(f"lacks_{name}"), F.col(name)
 
@@ -94,24 +126,73 @@ def _nulls_last(name: str) -> tuple[Column, Column]:
 def _digest_units(
     unit_end: re.Pattern[bytes], min_chars: int, sentences: bool, texts: list[bytes]
 ) -> Columns:
-    def units_of(text: bytes) -> list[tuple[int, int, bytes]]:
-        return [
-            (start, stop, xxh3_128_digest(plain.encode()))
-            for start, stop in _unit_spans(text, unit_end, sentences)
-            if (plain := normalise(text[start:stop].decode())) and len(plain) >= min_chars
+    def digests_of(text: bytes) -> list[Digested]:
+        units = _units_at(text, _pieces(text, unit_end, 0, len(text)))
+        found = [
+            (start, stop, _digest(plain), len(plain) if len(plain) < min_chars else None)
+            for start, stop, plain in units
         ]
+        found += _digest_runs(units, min_chars)
+        if sentences:
+            inner = [sentence for unit in units for sentence in _sentences_of(text, unit)]
+            found += [
+                (start, stop, _digest(plain), None)
+                for start, stop, plain in inner
+                if len(plain) >= min_chars
+            ]
+            found += _digest_runs(inner, min_chars)
+        return list(dict.fromkeys(found))
 
-    return {"units": [units_of(text) for text in texts]}
+    return {"units": [digests_of(text) for text in texts]}
 
 
-def _unit_spans(text: bytes, unit_end: re.Pattern[bytes], sentences: bool) -> Iterator[Span]:
-    for start, stop in _pieces(text, unit_end, 0, len(text)):
-        yield start, stop
-        if sentences:
-            # The last sentence leaves the line break to its unit.
-            inner = _pieces(text, _SENTENCE_END, start, start + len(text[start:stop].rstrip()))
-            if len(inner) > 1:
-                yield from inner
+def _digest_runs(units: list[Unit], min_chars: int) -> Iterator[Digested]:
+    """Each short unit, once for every run that it lies in, known by that run and its place there.
+
+    A long unit needs no run: wherever the run recurs, its own digest does too.
+    """
+    plains = [plain for _, _, plain in units]
+    for first, end in _shortest_runs(list(map(len, plains)), min_chars):
+        run = "\n".join(plains[first:end])
+        for place, (start, stop, plain) in enumerate(units[first:end]):
+            if len(plain) < min_chars:
+                yield start, stop, _digest(f"{place}\n{run}"), None
+
+
+def _shortest_runs(sizes: list[int], min_chars: int) -> list[Span]:
+    """The index ranges that just reach ``min_chars`` from each short unit, forwards and backwards.
+
+    Those that lie within a longer run cover all its short units, so no other run needs a digest.
+    One character counts between two units. A text that is too short as a whole is a single run.
+    """
+    offsets = [0, *accumulate(size + 1 for size in sizes)]
+    if offsets[-1] <= min_chars:
+        return [(0, len(sizes))]
+    runs = set()
+    for i, size in enumerate(sizes):
+        if size < min_chars:
+            runs.add((i, bisect_right(offsets, offsets[i] + min_chars)))
+            runs.add((bisect_left(offsets, offsets[i + 1] - min_chars) - 1, i + 1))
+    return sorted((first, end) for first, end in runs if first >= 0 and end <= len(sizes))
+
+
+def _digest(plain: str) -> bytes:
+    return xxh3_128_digest(plain.encode())
+
+
+def _sentences_of(text: bytes, unit: Unit) -> list[Unit]:
+    start, stop, _ = unit
+    # The last sentence leaves the line break to its unit.
+    inner = _pieces(text, _SENTENCE_END, start, start + len(text[start:stop].rstrip()))
+    return _units_at(text, inner) if len(inner) > 1 else [unit]
+
+
+def _units_at(text: bytes, spans: Iterable[Span]) -> list[Unit]:
+    return [
+        (start, stop, plain)
+        for start, stop in spans
+        if (plain := normalise(text[start:stop].decode()))
+    ]
 
 
 def _pieces(text: bytes, end: re.Pattern[bytes], start: int, stop: int) -> list[Span]:

@@ -1,6 +1,7 @@
 import re
 import string
 import unicodedata
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,22 +11,55 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents_of, frame_of, texts_of
 
 
-def test_kept_text_matches_one_pass_in_id_order(spark, corpus_dir):
-    rows, seen, kept = texts_of(corpus_dir), set(), {}
+def units_in(text: str, pattern: str, start: int, stop: int) -> list[tuple[str, range]]:
+    return [
+        (plain, range(*match.span()))
+        for match in re.compile(pattern).finditer(text, start, stop)
+        if (plain := " ".join(unicodedata.normalize("NFKC", match[0]).casefold().split()))
+    ]
+
+
+def lines_in(text: str) -> list[tuple[str, range]]:
+    return units_in(text, r"[^\n]*\n?", 0, len(text))
+
+
+def sentences_in(text: str) -> list[tuple[str, range]]:
+    found = []
+    for plain, at in lines_in(text):
+        body = text[at.start : at.stop].rstrip(string.whitespace)
+        inner = units_in(text, r"(?a).*?[.!?]\s+|.+", at.start, at.start + len(body))
+        found += inner if len(inner) > 1 else [(plain, at)]
+    return found
+
+
+def runs_in(units: list[tuple[str, range]]):
+    """The whole, and every run of 30 characters that has fewer between its first and last unit."""
+    if units:
+        yield tuple(zip(*units))
+    for first in range(len(units)):
+        for last in range(first, len(units)):
+            plains, places = zip(*units[first : last + 1])
+            if len(" ".join(plains[1:-1])) >= 30:
+                break
+            if len(" ".join(plains)) >= 30:
+                yield plains, places
+
 
-    def if_new(unit: str) -> str:
-        plain = " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-        is_new = len(plain) < 30 or plain not in seen
-        seen.add(plain)
-        return unit if is_new else ""
+def test_kept_text_matches_one_pass_in_id_order(spark, corpus_dir):
+    rows, firsts, kept = texts_of(corpus_dir), {}, {}
+    texts = {text for _, text in rows if lines_in(text)}
+    counts = Counter(plain for text in texts for plain in dict(lines_in(text)))
+    widespread = {plain for plain, n in counts.items() if n >= 3 + len(texts) // 2 ** len(plain)}
 
     for i, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        kept[i, text] = ""
-        for line in map(if_new, re.findall(r"[^\n]*\n?", text)):
-            body = line.rstrip(string.whitespace)
-            sentences = re.findall(r"(?a).*?[.!?]\s+|.+", body)
-            rest = "".join(map(if_new, sentences)) if len(sentences) > 1 else body
-            kept[i, text] += rest + line[len(body) :]
+        lines, cut = lines_in(text), set()
+        runs = [(plain, [at]) for plain, at in lines if plain in widespread]
+        runs += [*runs_in(lines), *runs_in(sentences_in(text))]
+        for run, places in sorted(runs, key=lambda one: one[1][0].start):
+            here = (i, text, places[0].start)
+            if firsts.setdefault(run, here) != here:
+                cut.update(*places)
+        kept[i, text] = "".join(char for at, char in enumerate(text) if at not in cut)
     expected = [(row[0], kept[row], len(row[1].encode()) - len(kept[row].encode())) for row in rows]
     result = deduplicated_lines(spark, corpus_dir)
     assert_same_rows(result.select("doc_id", "text", "n_removed_bytes"), expected)
@@ -35,7 +69,30 @@ def test_spans_keep_original_offsets_and_point_to_the_line_that_stays(spark):
     texts = ["ok\nÉté ﬁn\nété fin", "ok\n  ÉTÉ \t FIN\r\nrest"]
     first, second = by_id(drop_repeated_units(documents_of(spark, texts), min_chars=3))
     assert (first.kept_text, first.removed_spans) == ("ok\nÉté ﬁn\n", [(14, 23, 0, 3)])
-    assert (second.kept_text, second.removed_spans) == ("ok\nrest", [(3, 18, 0, 3)])
+    assert (second.kept_text, second.removed_spans) == ("rest", [(0, 3, 0, 0), (3, 18, 0, 3)])
+
+
+def test_a_copied_passage_of_short_lines_goes_whatever_stands_around_it(spark):
+    passage = "flour\nsugar\nthree eggs\nmilk\nsalt\n"
+    texts = [f"Cake\n{passage}Bake it", f"Buy\ntoday\n{passage}soap", "Buy\ntoday\ntea"]
+    rows = by_id(drop_repeated_units(documents_of(spark, texts)))
+    assert [row.kept_text for row in rows] == [texts[0], "Buy\ntoday\nsoap", texts[2]]
+    for span in rows[1].removed_spans:
+        assert texts[0].startswith(texts[1][span.start : span.stop], span.first_start)
+
+
+def test_a_copy_goes_however_short_it_is(spark):
+    cut = drop_repeated_units(documents_of(spark, ["Hi", "Hi", "Hi\nyou", "Hi\nyou"]))
+    assert [row.kept_text for row in by_id(cut)] == ["Hi", "", "Hi\nyou", ""]
+
+
+def test_a_lone_short_line_goes_once_chance_cannot_explain_it(spark):
+    def page(n: int, line: str) -> str:
+        return f"The opening line of page number {n}\n{line}The closing line of page number {n}"
+
+    texts = [page(n, line) for n, line in enumerate(["Share this page\n"] * 4 + ["}\n"] * 4)]
+    kept = [row.kept_text for row in by_id(drop_repeated_units(documents_of(spark, texts)))]
+    assert kept == [texts[0], page(1, ""), page(2, ""), page(3, ""), *texts[4:]]
 
 
 def test_a_passage_inside_a_line_goes_only_if_sentences_are_units(spark):
