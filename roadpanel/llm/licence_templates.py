@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A licence's wording. Of a ``family`` of similar wordings a document takes the closest."""
+    """A licence's wording. Of a ``family`` of similar wordings a notice takes the closest."""
 
     label: str
     family: str

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpanel.llm.batches import Columns, annotate, nest, run_bounds
@@ -38,7 +38,8 @@ def scan_licences(
     * ``phrases``: each ``word``, counted from 0, at which one of the phrases starts, and its label.
     * ``matches``: each block, by its ``first_word``, that holds at least ``threshold`` of a
       template's word pairs. A notice up to twice as long as any template is whole in some block.
-    * ``labels``: those of the phrases, and of each family's best matches, all of them on a tie.
+    * ``labels``: those of the phrases, and of each match that none of its family beats in the same
+      or an overlapping block. Notices further apart do not compete.
     * ``score``: the highest containment, 1 with a phrase, and 0 if nothing is found.
     """
     reader = _BlockReader(templates, phrases)
@@ -46,14 +47,16 @@ def scan_licences(
     blocks = scanned.select(*DOCUMENT_KEY, F.inline("blocks"))
     names = [(number, one.label, one.family) for number, one in enumerate(templates)]
     names = small_frame(documents.sparkSession, names, "template int, label string, family string")
-    finding = ["label", "family", "containment"]
-    in_order = F.sort_array(F.collect_set(F.struct("first_word", *finding)))
+    match = ["first_word", "label", "family", "containment"]
+    in_order = F.sort_array(F.collect_set(F.struct(*match)))
     matches = (
         containment_join(blocks, reader.template_tokens, threshold)
         .join(F.broadcast(names), "template")
+        .select(*DOCUMENT_KEY, *match)
+        .distinct()
+        .withColumn("best_label", _label_if_best(reader.stride))
         .groupBy(*DOCUMENT_KEY)
-        .agg(in_order.alias("matches"), F.collect_set(F.struct(*finding)).alias("findings"))
-        .select(*DOCUMENT_KEY, "matches", _best_labels(F.col("findings")).alias("matched"))
+        .agg(in_order.alias("matches"), F.collect_set("best_label").alias("matched"))
     )
     found = join_back(scanned.drop("blocks"), matches, DOCUMENT_KEY)
     labels = F.array_union(F.col("phrases.label"), F.coalesce("matched", F.array()))
@@ -68,14 +71,11 @@ def scan_licences(
     )
 
 
-def _best_labels(findings: Column) -> Column:
-    """Each family's best. The templates bound the distinct findings, however long a text is."""
-
-    def beats(one: Column, other: Column) -> Column:
-        return (one["family"] == other["family"]) & (one["containment"] > other["containment"])
-
-    best = F.filter(findings, lambda own: ~F.exists(findings, lambda rival: beats(rival, own)))
-    return best["label"]
+def _label_if_best(stride: int) -> Column:
+    """A match's label, or null if its family has a closer match at most one block away."""
+    family = Window.partitionBy(*DOCUMENT_KEY, "family").orderBy("first_word")
+    best = F.max("containment").over(family.rangeBetween(-stride, stride))
+    return F.when(F.col("containment") == best, F.col("label"))
 
 
 class _BlockReader:
@@ -93,7 +93,7 @@ class _BlockReader:
             raise ValueError("A template needs at least two words, and a phrase one")
         self._pairs = np.array(sorted(set().union(*pairs)), np.int64)
         self._vocabulary = vocabulary_of(numbers)
-        self._stride = 2 * max((len(number_words(one.text)) for one in templates), default=1)
+        self.stride = 2 * max((len(number_words(one.text)) for one in templates), default=1)
         self.template_tokens = [np.searchsorted(self._pairs, list(own)).tolist() for own in pairs]
 
     def read(self, texts: list[bytes]) -> Columns:
@@ -128,8 +128,8 @@ class _BlockReader:
         starts, tokens = starts[is_known], np.searchsorted(self._pairs, pairs[is_known])
 
         in_text = starts - words.bounds[words.owners[starts]]
-        later = (starts - in_text % self._stride) << 32 | tokens
-        entries = np.union1d(later, later[in_text >= self._stride] - (self._stride << 32))
+        later = (starts - in_text % self.stride) << 32 | tokens
+        entries = np.union1d(later, later[in_text >= self.stride] - (self.stride << 32))
         bounds = run_bounds(entries >> 32)
         firsts = entries[bounds[:-1]] >> 32
         owners = words.owners[firsts]

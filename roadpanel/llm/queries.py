@@ -140,6 +140,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_distinct("phrases.label")), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
+        "matches",
     )
 
 

@@ -71,6 +71,15 @@ def test_a_reworded_notice_matches_but_scattered_words_do_not(spark):
     assert (second.labels, second.score, second.matches) == ([], 0.0, [])
 
 
+def test_distant_notices_of_one_family_each_give_their_label(spark, tmp_path):
+    text = f"CC BY 4.0 {prose(0, 400)} Creative Commons Attribution-NonCommercial-ShareAlike 4.0"
+    documents_of(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = licence_labels(spark, str(tmp_path)).collect()
+    assert row.labels == "cc-by,cc-by-nc-sa"
+    found = {(match.label, match.containment) for match in row.matches}
+    assert found == {("cc-by", 1.0), ("cc-by-nc-sa", 6 / 7)}
+
+
 def test_a_text_with_tens_of_thousands_of_notices_gets_each_label_once(spark):
     lines = f"All rights reserved. {prose(0, 20)} under the GNU General Public License, version 3 "
     (row,) = scan_licences(documents_of(spark, [lines * 20_000])).collect()
