@@ -120,7 +120,8 @@ def secret_findings(
     """
     documents = read_table(spark, data_dir, "documents")
     known = spark.read.parquet(reviewed) if reviewed else starter_findings(documents)
-    return scan_secrets(documents, fit_secret_model(known), path="source").select(
+    model = fit_secret_model(known, corpus=documents)
+    return scan_secrets(documents, model, path="source").select(
         "doc_id",
         "n_candidates",
         _count("secrets").alias("n_secrets"),

@@ -52,12 +52,14 @@ def fit_secret_model(
     n_trees: int = 15,
     max_depth: int = 8,
     seed: int = 42,
+    corpus: DataFrame | None = None,
 ) -> SecretModel:
     """Fit a forest to at most ``max_findings`` distinct findings, chosen by hash.
 
     A finding has a ``value``, the text ``before`` and ``after`` it, a ``path`` and ``is_secret``.
     Those without a value or a verdict are passed over, and without any every candidate is a secret.
-    The dictionary is ``CODE_WORDS`` and the ``dictionary_words`` commonest words around findings.
+    The dictionary is ``CODE_WORDS`` and the ``dictionary_words`` commonest words in all texts of
+    ``corpus``, or without one around all findings. The sample serves only to fit the forest.
     """
     context = [F.coalesce(name, F.lit("")).alias(name) for name in ("before", "after")]
     usable = findings.dropna(subset=["value", "is_secret"])
@@ -67,7 +69,9 @@ def fit_secret_model(
     if sample.isEmpty():
         return SecretModel(frozenset(CODE_WORDS), ("1",))
 
-    dictionary = frozenset([*CODE_WORDS, *_commonest_words(sample, dictionary_words)])
+    if corpus is None:
+        corpus = usable.select(F.concat_ws(" ", "before", "after").alias("text"))
+    dictionary = frozenset([*CODE_WORDS, *_commonest_words(corpus, dictionary_words)])
     features = candidate_features(F.struct("value", "before", "after"), F.col("path"), dictionary)
     examples = sample.select(array_to_vector(features).alias("features"), "is_secret")
     forest = RandomForestClassifier(
@@ -128,10 +132,11 @@ def _verdicts(parts: Column, scores: Column, min_score: float) -> Column:
     )
 
 
-def _commonest_words(findings: DataFrame, n_words: int) -> list[str]:
+def _commonest_words(corpus: DataFrame, n_words: int) -> list[str]:
     pattern = F.lit(rf"(?U)\b[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}\b")
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), pattern, 0)
-    counts = findings.select(F.explode(words).alias("word")).groupBy("word").count()
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    words = F.regexp_extract_all(F.lower(text), pattern, 0)
+    counts = corpus.select(F.explode(words).alias("word")).groupBy("word").count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()]
 
 

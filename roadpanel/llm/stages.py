@@ -60,7 +60,7 @@ def remove_benchmark_text(spark: SparkSession, documents: DataFrame, data_dir: s
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a marker. Every document stays."""
-    model = fit_secret_model(starter_findings(documents))
+    model = fit_secret_model(starter_findings(documents), corpus=documents)
     path = "original.source" if "source" in documents.columns else None
     scanned = scan_secrets(_set_aside(documents), model, path)
     return _rewrite(scanned, F.size("secrets") > 0, F.col("redacted_text"))
