@@ -7,21 +7,34 @@ from pyspark.sql import functions as F
 
 from roadpanel.llm.documents import let
 
-# A candidate is a private key block, a value assigned with = or :, or a long run of token
-# characters. A final = counts as Base64 padding unless it assigns the next value.
-_KEY_BODY = r"[^-]*+-----END [A-Z ]{1,40}-----|(?:\s*+[\w+/=]{16,}+)*+"
-_PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_KEY_BODY})"
-_ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
-_ASSIGNED_VALUE = r"""[^\s"'`,;:=/\\][^\s"'`,;:=\\]{7,}+(?!=["']?\w)={0,2}"""
-_TOKEN = r"""[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}(?!["']?\w))?"""
-CANDIDATE_PATTERN = f"{_PRIVATE_KEY}|{_ASSIGNMENT}{_ASSIGNED_VALUE}|{_TOKEN}"
-
 CONTEXT_CHARS = 40
 
 # Words that announce a credential, and words that announce a harmless identifier.
 SECRET_WORDS = "passw|pwd|passphrase|secret|token|key|auth|bearer|credential"
 HARMLESS_WORDS = r"commit|sha|md5|hash|checksum|digest|uuid|(?<![a-z])id|etag|version|example"
 
+# A candidate is a private key block, any value assigned to a name with one of the secret words, a
+# long value assigned to another name, or a long run of token characters.
+_KEY_BODY = r"[^-]*+-----END [A-Z ]{1,40}-----|(?:\s*+[\w+/=]{16,}+)*+"
+_PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_KEY_BODY})"
+_SIGN = r"""["'\]]{0,2}+[ \t]*+(?>=>|:=|={1,3}|:)[ \t]*+"""
+_ASSIGNMENT = rf"""{_SIGN}["'`]?+"""
+# Looking back for the name is slow, so it is done only where a sign follows.
+_AFTER_SECRET_NAME = rf"(?<=\w)(?={_SIGN})(?<=(?i:{SECRET_WORDS})[\w-]{{0,{CONTEXT_CHARS}}})"
+_NOT_EMPTY = r"""(?!(?:""|'')(?!["']))"""
+_QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]++|\\.)++(?={q})" for q in "\"'`")
+# All up to the next blank, but for the quotes, commas and semicolons that close it.
+_UNQUOTED = r"""(?:[^\s"'`,;]++|["'`,;][)\]}"'`,;]*+(?=\S))++"""
+_NAMED_SECRET = (
+    f"{_AFTER_SECRET_NAME}(?={_SIGN}{_NOT_EMPTY}){_ASSIGNMENT}"
+    f"(?:{_PRIVATE_KEY}|{_QUOTED}|{_UNQUOTED})"
+)
+# A final = counts as Base64 padding unless it assigns the next value.
+_PADDING = rf"""(?:(?!{_AFTER_SECRET_NAME})={{1,2}}(?!["']?\w))?"""
+_LONG_VALUE = r"""[=:][ \t]{0,3}["']?[^\s"'`,;:=/\\][^\s"'`,;:=\\]{7,}+(?!=["']?\w)"""
+_TOKEN = r"[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+"
+CANDIDATE_PATTERN = f"{_PRIVATE_KEY}|{_NAMED_SECRET}|(?:{_LONG_VALUE}|{_TOKEN}){_PADDING}"
+
 # Parts of a path that suggest made-up values, and parts that suggest live settings.
 SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
 SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|prod"
@@ -29,6 +42,10 @@ SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|prod"
 # How the publicly documented formats of well-known credentials begin.
 VENDOR_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
 
+# Names whose value may well be plain words, and values that stand for no value.
+PASSWORD_WORDS = "passw|pwd|passphrase"
+LITERALS = ("true", "false", "null", "none", "nil", "yes", "no", "str", "string")
+
 SHORTEST_WORD, LONGEST_WORD = 3, 12
 
 _SUMS_PER_BLOCK = 128
@@ -75,11 +92,13 @@ def candidate_features(candidate: Column, path: Column, dictionary: Collection[s
         share("[A-Z]"),
         share("[^a-zA-Z0-9]"),
         _covered_characters(value, dictionary) / F.greatest(length, F.lit(1)),
-        value.rlike(f"^(?:{VENDOR_PREFIXES})"),
+        value.rlike(rf"(?<![\w-])(?:{VENDOR_PREFIXES})"),
+        F.lower(value).isin(*LITERALS),
         path.rlike(SAMPLE_PATHS),
         path.rlike(SETTINGS_PATHS),
         before.rlike(rf"(?:{SECRET_WORDS})\w*\W*$"),
         before.rlike(rf"(?:{HARMLESS_WORDS})\d*\W*$"),
+        before.rlike(rf"""(?:{PASSWORD_WORDS})\w*\W*[="'`]\s*$"""),
         before.rlike(r"[=:]\W*$"),
         F.lower(F.concat(before, after)).rlike(SECRET_WORDS),
     ]
@@ -89,7 +108,9 @@ def candidate_features(candidate: Column, path: Column, dictionary: Collection[s
 def _describe(values: Column, stretches: Column) -> Column:
     def text_before(i: Column) -> Column:
         # A long name, such as that of a setting, is itself the candidate before its value.
-        return F.concat_ws("", F.get(values, i - 1), stretches[i])
+        text = F.concat_ws("", F.get(values, i - 1), stretches[i])
+        # Blanks that align a value must not push its name out of the context.
+        return F.regexp_replace(text, r"[ \t]{2,}", " ")
 
     def describe(stops: Column) -> Column:
         return F.transform(

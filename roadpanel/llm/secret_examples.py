@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpanel.llm.documents import bounded_sample, text_hash
-from roadpanel.llm.secret_candidates import CONTEXT_CHARS
+from roadpanel.llm.secret_candidates import CONTEXT_CHARS, LITERALS
 from roadpanel.runtime import stage
 
 
@@ -35,6 +35,8 @@ _AS_SECRET = (
     '"client_secret": "',
     "Authorization: Bearer ",
 )
+_AS_PASSWORD = ("password=", "pwd = ", "DB_PASSWORD = '", 'passphrase: "')
+_AS_MENTION = ("key: ", "Author: ", 'keywords: "', "max_tokens=", "sort_key = ", "secret: ")
 _AS_IDENTIFIER = ("commit ", "sha256: ", 'checksum = "', "md5=", '"id": "', "uuid: ", "ETag: ")
 _AS_SETTING = ("name=", 'class = "', "Note: ", "file: ", "user = '")
 _ANYWHERE = _BARE * 3 + _AS_SECRET + _AS_SETTING
@@ -65,6 +67,18 @@ _KINDS = (
     _Kind(False, _AS_SECRET, "repeat(substr('xX*0', 1 + n % 4, 1), 8 + n % 29)"),
     _Kind(False, _AS_SECRET, "array('YOUR_API_KEY_HERE', '<insert-token>', 'placeholder')[n % 3]"),
     _Kind(False, _AS_SECRET, "array('${DB_PASSWORD}', 'config.secret', 'getAuthToken()')[n % 3]"),
+    _Kind(True, _AS_SECRET, "left(words[9] || words[10], 3 + n % 5) || left(digits, 1 + n % 2)"),
+    _Kind(True, _AS_SECRET, "left(mixed, 4 + n % 4)"),
+    _Kind(True, _AS_SECRET, "left(hex, n % 7) || substr(',;:=', 1 + n % 4, 1) || right(mixed, 6)"),
+    _Kind(True, _AS_PASSWORD, "array_join(slice(words, 9, 1 + n % 5), ' ')"),
+    _Kind(True, _AS_PASSWORD, "left(digits, 3 + n % 6)"),
+    _Kind(True, _AS_MENTION, "array_join(slice(words, 9, 3), ' ') || ' AKIA' || left(mixed, 16)"),
+    _Kind(False, _AS_SECRET + _AS_PASSWORD, f"array{LITERALS}[n % {len(LITERALS)}]"),
+    _Kind(False, _AS_SECRET + _AS_PASSWORD, f"initcap(array{LITERALS}[n % {len(LITERALS)}])"),
+    _Kind(False, _AS_SECRET, "repeat(substr('xX*.', 1 + n % 4, 1), 3 + n % 5)"),
+    _Kind(False, _AS_MENTION, "if(n % 2 = 0, words[9], initcap(words[9])) || left('.', n % 3 - 1)"),
+    _Kind(False, _AS_MENTION, "array_join(slice(words, 9, 1 + n % 5), substr(' _', 1 + n % 2, 1))"),
+    _Kind(False, _AS_MENTION, "left(digits, 1 + n % 5)"),
 )
 
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/settings.py", "src/client.js")
