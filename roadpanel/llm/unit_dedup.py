@@ -2,6 +2,9 @@
 
 Only 128-bit digests and offsets are shuffled. The earliest occurrence of a digest is a minimum, so
 a line that stands in every document is reduced to one row in each task before it moves.
+
+Digests can take more room than the texts, so they are compared one share at a time, and each
+share's shuffle files are freed before the next begins.
 """
 
 import re
@@ -18,9 +21,10 @@ from xxhash import xxh3_128_digest
 
 from roadpanel.functions.names import ColumnOrName, column
 from roadpanel.llm.batches import Columns, annotate, text_bytes
-from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, keyed_texts
+from roadpanel.llm.documents import DOCUMENT_KEY, attach, join_back, keyed_texts, settle
 from roadpanel.llm.spans import cut_spans, outermost_spans
-from roadpanel.runtime import stage
+from roadpanel.operators.reshape import union_all
+from roadpanel.runtime import Scratch, stage
 
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
@@ -29,6 +33,9 @@ _SENTENCE_END = re.compile(rb"[.!?]\s+")
 # of n characters into at most this share of the texts, to the power of n.
 _CHANCE_PER_CHAR = 0.5
 
+# Equal digests fall into the same share, so this number changes no result.
+_SHARES = 4
+
 Span = tuple[int, int]
 # A span with its normalised text.
 Unit = tuple[int, int, str]
@@ -71,8 +78,8 @@ def drop_repeated_units(
         partial(_digest_units, _UNIT_ENDS[unit], min_chars, sentences),
         "units array<struct<start: int, stop: int, digest: binary, lone_chars: int>>",
     )
-    units = stage(digested.select(*DOCUMENT_KEY, "rank", F.inline("units")))
-    marked = attach(documents, _later_occurrences(units, min_texts))
+    units = digested.select(*DOCUMENT_KEY, "rank", F.inline("units"))
+    marked = attach(documents, _removed_spans(units, min_texts))
     spans = F.coalesce("removed_spans", F.array())
     kept = cut_spans(text_bytes(), spans).cast("string")
     return marked.withColumns({"removed_spans": spans, "kept_text": kept})
@@ -83,23 +90,34 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _later_occurrences(units: DataFrame, min_texts: int) -> DataFrame:
+def _removed_spans(units: DataFrame, min_texts: int) -> DataFrame:
     """``removed_spans`` for each document that has any."""
+    with Scratch(units.sparkSession) as digests:
+        units = stage(units.withColumn("share", F.pmod(F.xxhash64("digest"), _SHARES)))
+    n_texts = units.select("text_hash").distinct().count()
+    shares = (units.where(F.col("share") == share) for share in range(_SHARES))
+    later = [settle(_later_occurrences(share, n_texts, min_texts)) for share in shares]
+    digests.free()
+
+    spans = outermost_spans(F.collect_set(F.struct("start", "stop", "first_doc_id", "first_start")))
+    return union_all(later).groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans"))
+
+
+def _later_occurrences(units: DataFrame, n_texts: int, min_texts: int) -> DataFrame:
+    """Each unit whose digest has occurred before, and where that was."""
     place = [*DOCUMENT_KEY, "start"]
-    earliest = _repeated_digests(units, min_texts).select(
+    earliest = _repeated_digests(units, n_texts, min_texts).select(
         "digest", *(F.col("first")[name].alias(f"first_{name}") for name in place)
     )
     is_earliest = F.struct(*place) == F.struct(*(F.col(f"first_{n}").alias(n) for n in place))
-    spans = F.collect_set(F.struct("start", "stop", "first_doc_id", "first_start"))
     return (
         join_back(units, earliest, ["digest"], "inner")
         .where(~is_earliest)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(outermost_spans(spans).alias("removed_spans"))
+        .select(*place, "stop", "first_doc_id", "first_start")
     )
 
 
-def _repeated_digests(units: DataFrame, min_texts: int) -> DataFrame:
+def _repeated_digests(units: DataFrame, n_texts: int, min_texts: int) -> DataFrame:
     """Each ``digest`` that recurs by more than chance, and its ``first`` occurrence."""
     order = F.struct(*_nulls_last("rank"), *_nulls_last("doc_id"), "text_hash", "start")
     first = F.min(order).alias("first")
@@ -109,7 +127,7 @@ def _repeated_digests(units: DataFrame, min_texts: int) -> DataFrame:
         .agg(first, F.count("*").alias("n_occurrences"))
         .where(F.col("n_occurrences") > 1)
     )
-    by_chance = units.select("text_hash").distinct().count() * F.pow(_CHANCE_PER_CHAR, "lone_chars")
+    by_chance = n_texts * F.pow(_CHANCE_PER_CHAR, "lone_chars")
     widespread = (
         units.where(F.isnotnull("lone_chars"))
         .groupBy("digest", "lone_chars")

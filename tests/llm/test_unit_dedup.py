@@ -5,8 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from roadpanel.llm import unit_dedup
+from roadpanel.llm.documents import join_back
 from roadpanel.llm.queries import deduplicated_lines
 from roadpanel.llm.unit_dedup import drop_repeated_units
+from roadpanel.sources.files import exists
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents_of, frame_of, texts_of
 
@@ -112,3 +115,19 @@ def test_paragraphs_are_compared_across_line_breaks_and_by_rank(spark):
 def test_texts_that_share_an_id_keep_a_common_line_once(spark):
     cut = drop_repeated_units(frame_of(spark, [(7, "shared\na"), (7, "shared\nb")]), min_chars=1)
     assert sorted(len(row.kept_text) for row in cut.collect()) == [1, 8]
+
+
+def test_digests_are_joined_a_share_at_a_time_and_then_freed(spark, monkeypatch):
+    sizes, files = [], set()
+
+    def watched_join(units, *others):
+        sizes.append(units.count())
+        files.update(units.inputFiles())
+        return join_back(units, *others)
+
+    monkeypatch.setattr(unit_dedup, "join_back", watched_join)
+    text = "".join(f"line {n}\n" for n in range(300))
+    cut = drop_repeated_units(documents_of(spark, [text, f"{text}end"]), min_chars=1)
+    assert sum(sizes) == 601 and max(sizes) < 601 / 3
+    assert files and not any(exists(spark, file) for file in files)
+    assert [row.kept_text for row in by_id(cut)] == [text, "end"]
