@@ -23,6 +23,10 @@ from roadpanel.runtime import concurrently
 
 FEATURES = "features"
 
+# Whole-stage code generation would bin all features in one method, too long for the JVM to compile.
+# A lambda anywhere in the projection makes Spark generate short methods for it instead.
+_UNFUSED_ZERO = "transform(array(0D), zero -> zero)[0]"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -141,7 +145,9 @@ def fit_preparation(
         columns = {"inputCols": [*map(scaled_name, splits)], "outputCols": [*binned.values()]}
         stages.append(Bucketizer(splitsArray=[*splits.values()], **columns))
         # Bucketizer marks its numbers as categories. Arithmetic makes them plain numbers again.
-        stages.append(_replacing({name: f"{quoted(name)} + 0D" for name in binned.values()}))
+        first, *others = binned.values()
+        zeros = {first: _UNFUSED_ZERO} | dict.fromkeys(others, "0D")
+        stages.append(_replacing({name: f"{quoted(name)} + {zeros[name]}" for name in zeros}))
         inputs |= binned
     assembler = VectorAssembler(inputCols=[*inputs.values()], outputCol=FEATURES)
     return PipelineModel([*stages, assembler])
