@@ -18,6 +18,10 @@ CELL_READERS = {
 
 MISFITS = "_misfits"
 
+# Up to this many cells of a row are parsed by generated code. Dozens would make a method too long
+# for the JVM to compile, so they go through a lambda, which Spark interprets.
+_MOST_FUSED_CELLS = 8
+
 
 def type_evidence(cell: Column) -> list[Column]:
     """The aggregates over a column's cells that :func:`fitting_type` goes by."""
@@ -51,13 +55,14 @@ def infer_types(
 
 def read_typed(cells: DataFrame, types: Mapping[str, str], *others: Column | str) -> DataFrame:
     """Select ``others``, the typed columns, and ``MISFITS``: those whose cell could not be read."""
-    # Cells are parsed as one array per type: dozens of separate expressions would make a method too
-    # long for the JVM to compile.
+
+    def parsed(kind: str, names: Sequence[str]) -> Column:
+        if len(types) <= _MOST_FUSED_CELLS:
+            return F.array(*(CELL_READERS[kind](F.col(name)) for name in names))
+        return F.transform(F.array(*names), lambda cell: CELL_READERS[kind](cell))
+
     names_of = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
-    arrays = {
-        f"_{kind}": F.transform(F.array(*names), lambda cell: CELL_READERS[kind](cell))
-        for kind, names in names_of.items()
-    }
+    arrays = {f"_{kind}": parsed(kind, names) for kind, names in names_of.items()}
     values = {name: f"get(_{kind}, {names_of[kind].index(name)})" for name, kind in types.items()}
     misfits = (f"IF(isnull({sql}) AND isnotnull(`{n}`), '{n}', NULL)" for n, sql in values.items())
     return (with_computed(cells, **arrays) if arrays else cells).select(

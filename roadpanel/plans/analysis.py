@@ -18,7 +18,7 @@ from roadpanel.plans.forecasts import FUTURE, HISTORY_NAMES
 from roadpanel.plans.observations import DATE
 from roadpanel.plans.panels import rate_panel
 from roadpanel.plans.scores import comparison_figure, series_values
-from roadpanel.runtime import concurrently, fresh_dir
+from roadpanel.runtime import Scratch, concurrently, fresh_dir
 from roadpanel.sources import files
 from roadpanel.sources.versions import build_once
 
@@ -54,7 +54,9 @@ def full_analysis_run(
 
 def build_panel(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write the ``quarantine``, and the panel as CSV to ``panel`` and as Parquet to ``rows``."""
-    rate_panel(spark, data_dir, output_dir=folder).write.parquet(f"{folder}/rows")
+    with Scratch(spark) as scratch:
+        rate_panel(spark, data_dir, output_dir=folder).write.parquet(f"{folder}/rows")
+    scratch.free()
 
 
 def build_scores(spark: SparkSession, panel_dir: str, year: int, folder: str) -> None:

@@ -75,7 +75,8 @@ def land_source(
     """
     if HOLDER_TYPE not in landed.columns:
         return typed_source(name, landed, types)
-    parsed = stage(_parse(landed, types, HOLDER_MEASURES, F.trim(HOLDER_TYPE).alias("_type")))
+    parsed = _parse(landed, types, HOLDER_MEASURES, F.trim(HOLDER_TYPE).alias("_type"))
+    parsed = stage(parsed, plain=True)
     reports = _usable(parsed)
     measures = reports.drop(*PANEL_KEY, *_BOOKKEEPING, "_type", HOLDER_TYPE).columns
     spread = stage(pivot_measures(reports, PANEL_KEY, "_type", measures, holder_types))
@@ -96,8 +97,9 @@ def _parse(
     landed: DataFrame, types: Mapping[str, str] | None, counts: Sequence[str], *others: Column
 ) -> DataFrame:
     """Each row's key and values, its ``_record`` as sent, and the ``_reasons`` against it."""
+    district, is_typed = F.col("district_id"), ("district_id", "bigint") in landed.dtypes
     key = {
-        "_district": parse_count(F.col("district_id").cast("string")),
+        "_district": district if is_typed else parse_count(district.cast("string")),
         "_month": parse_year_month(quoted(resolve_period_column(landed))),
     }
     own = F.col("_district").alias("district_id"), F.col("_month").alias("month_start")

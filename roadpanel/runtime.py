@@ -59,11 +59,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for many rows that are read several times."""
+def stage(df: DataFrame, plain: bool = False) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for many rows that are read several times.
+
+    ``plain`` files have no dictionaries. They are larger, but text is written faster.
+    """
     spark = df.sparkSession
     folder = fresh_dir(spark, "stage")
-    df.write.parquet(folder)
+    writer = df.write.option("parquet.enable.dictionary", False) if plain else df.write
+    writer.parquet(folder)
     if (noted := _staged_folders.get()) is not None:
         noted.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
